@@ -1,0 +1,165 @@
+"""A Parquet table, partitioned by month, that is changed in restartable steps.
+
+A step rewrites only the months that it touches. Their new contents are written aside first and then
+copied in, so a step that stops half-way is finished by the next one, and a repeated step is skipped.
+The table takes one writer at a time. Its folder holds:
+
+    rows/month=.../   the data, readable by any Parquet tool
+    done/<step>       one marker per finished step
+    staged/...        the new contents of a step in progress
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
+
+from periodgrid.functions.dates import day_of, month_of
+from periodgrid.operators.columns import stack
+from periodgrid.storage import Folder, ScratchFolder, cached
+
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's name, columns and non-null key. Rows are filed under the ``month`` of ``dated_by``."""
+
+    name: str
+    schema: str
+    keys: Sequence[str]
+    dated_by: str = "date"
+
+
+def months_in(rows: DataFrame, dated_by: str = "date") -> list[date | None]:
+    """The distinct months of a date or time column: a list that the calendar keeps short."""
+    return [row[0] for row in rows.select(month_of(day_of(dated_by))).distinct().collect()]
+
+
+def in_months(months: Collection[date | None], month: Column) -> Column:
+    """Whether ``month`` is one of ``months``, in a form that prunes partitions."""
+    listed = month.isin([value for value in months if value is not None])
+    return listed | month.isNull() if None in months else listed
+
+
+class MonthlyTable:
+    """The table ``layout`` inside ``folder``. Opening it finishes any step that was interrupted."""
+
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
+        self.spark = spark
+        self.layout = layout
+        self.schema = StructType.fromDDL(layout.schema)
+        self.columns = self.schema.fieldNames()
+        if "month" not in self.columns:
+            self.schema.add("month", DateType())
+        home = Folder(spark, folder) / layout.name
+        self._rows, self._done, self._staged = home / "rows", home / "done", home / "staged"
+        self._recover()
+
+    def exists(self) -> bool:
+        """Whether any step has finished. Files of an unfinished first load do not count."""
+        return self._done.exists()
+
+    def is_done(self, step: str) -> bool:
+        return (self._done / step).exists()
+
+    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
+        """The stored rows, of the given months only if any are given."""
+        if not self.exists():
+            return self.spark.createDataFrame([], self.layout.schema).limit(0)
+        rows = self.spark.read.schema(self.schema).parquet(self._rows.path)
+        return (rows if months is None else rows.where(in_months(months, F.col("month")))).select(*self.columns)
+
+    def load(self, rows: DataFrame, *steps: str) -> None:
+        """Store ``rows`` as the whole contents of their months, and record ``steps`` as finished.
+
+        The rows must not be derived from this table, which makes it safe to load them again.
+        """
+        self._recover()
+        self._write_months(rows)
+        for step in steps:
+            (self._done / step).create()
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        step: str | None = None,
+        also_affects: DataFrame | None = None,
+    ) -> None:
+        """Stack ``changes`` on the stored rows of their months, and keep what ``combine`` makes of them.
+
+        Name the ``step`` if merging twice would count twice. If ``combine`` joins up rows of different
+        months, pass the stored rows that it may reach as ``also_affects``.
+        """
+        self._change(changes, lambda stored, new: combine(stack(stored, new)), step, also_affects)
+
+    def upsert(self, changes: DataFrame, step: str | None = None, delete_when: Column | None = None) -> None:
+        """Insert or replace rows by key; a change that meets ``delete_when`` removes its key instead."""
+
+        def apply(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = stored.join(new, list(self.layout.keys), "left_anti")
+            return stack(kept, new if delete_when is None else new.where(~delete_when))
+
+        keys = list(self.layout.keys)
+        # Unless its date is part of its key, a row may move, and then also affects the month that it leaves.
+        replaced = None if self.layout.dated_by in keys else self.read().join(changes, keys, "left_semi")
+        self._change(changes, apply, step, replaced)
+
+    def _recover(self) -> None:
+        for name in self._staged.names():
+            step = name.rpartition(".")[0]
+            if (self._staged / name / "ready").exists() and not self.is_done(step):
+                self._copy_in(self._staged / name, step)
+
+    def _change(
+        self,
+        changes: DataFrame,
+        apply: Callable[[DataFrame, DataFrame], DataFrame],
+        step: str | None,
+        also_affects: DataFrame | None,
+    ) -> None:
+        step = step or uuid.uuid4().hex
+        self._recover()
+        if self.is_done(step):
+            return
+        if not self.exists():
+            self.load(apply(self.read(), changes), step)
+            return
+
+        staged = ScratchFolder(self._staged, step)
+        with cached(changes):
+            months = months_in(changes if also_affects is None else stack(changes, also_affects), self.layout.dated_by)
+            contents = self._with_month(apply(self.read(months), changes)).withColumn("_is_row", F.lit(True))
+            # One placeholder per touched month tells a month that was emptied from one left alone.
+            placeholders = self.spark.range(1).select(F.explode(F.lit(months).cast("array<date>")).alias("month"))
+            stack(contents, placeholders).write.parquet((staged / "contents").path)
+        (staged / "ready").create()
+        self._copy_in(staged, step)
+        staged.remove()
+
+    def _copy_in(self, staged: Folder, step: str) -> None:
+        schema = StructType(list(self.schema)).add("_is_row", "boolean")
+        contents = self.spark.read.schema(schema).parquet((staged / "contents").path)
+        self._write_months(contents.where("_is_row"))
+        emptied = contents.groupBy("month").agg(F.count("_is_row").alias("rows")).where("rows = 0")
+        for month, _ in emptied.collect():
+            nothing = contents.limit(0).drop("month", "_is_row")
+            nothing.write.mode("overwrite").parquet((self._rows / f"month={month or NO_MONTH}").path)
+        (self._done / step).create()
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("month", month_of(day_of(self.layout.dated_by)))
+        return dated.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+
+    def _write_months(self, rows: DataFrame) -> None:
+        """Rebalancing gives a small month one file, and spreads a large month over many tasks."""
+        writer = self._with_month(rows).hint("rebalance", "month").write.partitionBy("month")
+        scope = "dynamic" if self.exists() else "static"
+        writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._rows.path)
