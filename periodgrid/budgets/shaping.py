@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import month_of
-from periodgrid.functions.numbers import money, whole_times
+from periodgrid.functions.numbers import CENT, money, whole_times
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.balancing import balance
 from periodgrid.operators.columns import stack
@@ -18,8 +17,6 @@ from periodgrid.plans.activity import BUDGET_CELL, SERVICE, budget_lines, budget
 from periodgrid.plans.calendar import with_working_days
 from periodgrid.sources.tables import Source, open_tables
 
-CENT = Decimal("0.01")
-
 
 def budget_daily_phasing(spark: SparkSession, source: Source) -> DataFrame:
     """Spread each month's revenue budget over its working days; leftover cents go to the earliest days."""

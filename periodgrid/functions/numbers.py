@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
+CENT = Decimal("0.01")
 PLAIN_DECIMAL = r"\A-?[0-9]{1,12}(\.[0-9]{1,2})?\z"
 
 
@@ -28,6 +32,16 @@ def whole_times(amount: Column, unit: Column) -> Column:
     return F.call_function("div", amount, unit)
 
 
+def repeatable_sum(number: Column) -> Column:
+    """Sum doubles in fixed point, so that the last digit does not depend on the order of the rows."""
+    return F.sum(number.cast("decimal(38,16)")).cast("double")
+
+
+def array_literal(values: list, kind: str = "array<double>") -> Column:
+    """A constant, possibly nested array that enters the plan as one value rather than one per element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def null_if_nan(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None).cast("double"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodgrid.functions.numbers import as_double
+from periodgrid.functions.numbers import array_literal, as_double
 from periodgrid.storage import materialize
 
 
@@ -28,7 +28,7 @@ def balance(cells: DataFrame, row: str, column: str, seed: str, target: str, swe
 
     def fitted(before: list[float], after: list[float]) -> DataFrame:
         """The cells, with rows scaled under the column factors ``before`` and columns by those ``after``."""
-        old, new = (F.lit(factors).cast("array<double>") for factors in (before, after))
+        old, new = array_literal(before), array_literal(after)
         row_total = F.aggregate("cells", F.lit(0.0), lambda total, one: total + one["seed"] * old[one["position"]])
         unpacked = packed.select((F.col("target") / row_total).alias("row_factor"), "cells").select("row_factor", F.inline("cells"))
         return unpacked.withColumn("balanced", F.col("seed") * F.col("row_factor") * new[F.col("position")])

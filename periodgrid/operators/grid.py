@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.operators.columns import fill_zero, stack
@@ -19,6 +19,11 @@ from periodgrid.session import shuffle_partitions
 MAX_SHIPPED_BYTES = 1 << 20
 
 
+def days_of(spark: SparkSession, period: Period) -> DataFrame:
+    """One row for each ``date`` of a period."""
+    return spark.range(1, numPartitions=1).select(_each_day(period).alias("date"))
+
+
 def all_dates(*tables: DataFrame) -> DataFrame:
     """The ``date`` of every row of every table."""
     return stack(*(rows.select("date") for rows in tables))
@@ -54,7 +59,7 @@ def for_each_date_in(rows: DataFrame, *tables: DataFrame) -> DataFrame:
 
 def for_each_day(rows: DataFrame, period: Period) -> DataFrame:
     """Repeat every row for each ``date`` of a period."""
-    return _spread(rows).withColumn("date", F.explode(F.sequence(F.lit(period.first), F.lit(period.last))))
+    return _spread(rows).withColumn("date", _each_day(period))
 
 
 def densify(facts: DataFrame, dimensions: Sequence[DataFrame], period: Period) -> DataFrame:
@@ -68,6 +73,10 @@ def densify(facts: DataFrame, dimensions: Sequence[DataFrame], period: Period) -
     return fill_zero(cells, (name for name in facts.columns if name not in cell))
 
 
+def _each_day(period: Period) -> Column:
+    return F.explode(F.sequence(F.lit(period.first), F.lit(period.last)))
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before they multiply; Spark would keep so small an input in one task."""
     return rows.repartition(shuffle_partitions(rows.sparkSession))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 DEFAULT_AS_OF = date(2025, 3, 15)
 FINANCIAL_YEAR_START_MONTH = 7
 ONE_DAY = timedelta(days=1)
+DAYS_IN_52_WEEKS = 364
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,9 @@ class Period:
     def year_earlier(self) -> Period:
         return Period(add_months(self.first, -12), add_months(self.last, -12))
 
+    def weeks_earlier(self, weeks: int) -> Period:
+        return Period(self.first - timedelta(weeks=weeks), self.last - timedelta(weeks=weeks))
+
 
 ALL_DATES = Period()
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from periodgrid.errors import require_settings
 from periodgrid.operators.columns import coerce_date, rename, stack
 from periodgrid.periods import DEFAULT_AS_OF, Period, prior_trailing_year, trailing_year
 from periodgrid.plans.daily_fact import DELIVERED_NAMES, fact_rows
+from periodgrid.sources.database import Database
 from periodgrid.sources.queries import QueryRunner, run_query_files, spark_sql_runner, stage_tables
 from periodgrid.sources.tables import Source, Tables, federate, open_tables
 from periodgrid.storage import materialize, scratch_path
@@ -43,6 +46,26 @@ def run_extracts(runners: Mapping[str, QueryRunner], query_folder: Path = QUERY_
     return federate(*(run_query_files(files[system], run) for system, run in runners.items()))
 
 
+@dataclass(frozen=True)
+class SourceDatabases:
+    """The two source systems as live databases, which run the query files in their own SQL dialects.
+
+    ``query_folder`` has the sub-folders ``planning`` and ``clinical``, like the built-in one.
+    """
+
+    planning: Database
+    clinical: Database
+    query_folder: Path
+
+    def __post_init__(self) -> None:
+        require_settings(planning=self.planning, clinical=self.clinical, query_folder=self.query_folder)
+
+    def extract(self) -> Tables:
+        """Run every query once and keep its result, so that later steps spare the databases."""
+        results = run_extracts({"planning": self.planning.query, "clinical": self.clinical.query}, self.query_folder)
+        return {name: materialize(rows) for name, rows in results.items()}
+
+
 def extract(
     spark: SparkSession, tables: Tables, current: Period, prior: Period, fact: DataFrame | None = None
 ) -> Tables:

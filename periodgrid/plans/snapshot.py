@@ -86,6 +86,9 @@ class SnapshotInputs:
     def as_of(cls, spark: SparkSession, source: Source, as_of: date) -> SnapshotInputs:
         return cls.from_extracts(extract_as_of(spark, source, as_of))
 
+    def aligned_prior(self) -> DataFrame:
+        return align_prior_year(self.prior, self.current, SERVICE, PRIOR_ACTUALS).drop("discarded")
+
     def dated(self) -> list[DataFrame]:
         """The inputs whose dates the snapshot covers. Budget and holidays add none of their own."""
         return [self.calendar, self.current, move_to_next_year(self.prior, self.current)]
@@ -98,8 +101,7 @@ class SnapshotInputs:
         return lookup(cells, self.current, SERVICE_DAY)
 
     def with_prior_year(self, cells: DataFrame) -> DataFrame:
-        aligned = align_prior_year(self.prior, self.current, SERVICE, PRIOR_ACTUALS)
-        return lookup(cells, aligned.drop("discarded"), SERVICE_DAY)
+        return lookup(cells, self.aligned_prior(), SERVICE_DAY)
 
     def with_budget(self, cells: DataFrame) -> DataFrame:
         """The budget is the one input that is not summed first, so one cell may hold much of it."""

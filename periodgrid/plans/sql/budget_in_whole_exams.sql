@@ -1,0 +1,2 @@
+SELECT * REPLACE (CAST(trunc(budget_exams) AS BIGINT) AS budget_exams, CAST(budget_revenue AS DOUBLE) AS budget_revenue)
+FROM {filled_budget}

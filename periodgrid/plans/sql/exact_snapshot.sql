@@ -10,7 +10,7 @@ SELECT
     coalesce(a.exams, 0) AS exams, coalesce(a.revenue, 0) AS revenue,
     coalesce(p.exams_prior, 0) AS exams_prior, coalesce(p.revenue_prior, 0) AS revenue_prior,
     h.public_holiday
-FROM {dense_grid} g
+FROM {snapshot_grid} g
 LEFT JOIN calendar k ON k.date_value IS NOT DISTINCT FROM g.date
 LEFT JOIN {dated_holidays} h ON h.date IS NOT DISTINCT FROM g.date
 LEFT JOIN budget b ON (b.date, b.clinic, b.modality) IS NOT DISTINCT FROM (g.date, g.clinic, g.modality)

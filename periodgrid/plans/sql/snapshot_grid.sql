@@ -4,5 +4,5 @@ WITH services AS (
 SELECT
     sl_key AS clinic_key, clinic_short AS clinic, clinic_description,
     m.sl_key AS modality_key, m.modality_short AS modality, m.modality_description AS modality_description,
-    unnest((SELECT list(date) FROM {distinct_dates})) AS date
+    unnest((SELECT list(date) FROM {snapshot_dates})) AS date
 FROM services

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,15 +11,22 @@ from periodgrid.functions.dates import month_number, month_of
 from periodgrid.functions.numbers import as_double, money, ratio
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
+from periodgrid.operators.grid import days_of
 from periodgrid.operators.joins import flag_members
 from periodgrid.operators.prior_year import prior_names, with_prior
-from periodgrid.periods import DEFAULT_AS_OF, Period, add_months, financial_year_of, last_month_end, trailing_year
+from periodgrid.periods import (
+    DAYS_IN_52_WEEKS,
+    DEFAULT_AS_OF,
+    Period,
+    add_months,
+    financial_year_of,
+    last_month_end,
+    trailing_year,
+)
 from periodgrid.plans.activity import ACTUALS, CLINIC, SERVICE, SERVICE_DAY, activity_lines, exam_lines
 from periodgrid.plans.calendar import holiday_dates, with_working_days
 from periodgrid.sources.tables import Source, open_tables
 
-DAYS_IN_52_WEEKS = 364
-
 
 def price_volume_mix(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Bridge each clinic's revenue in the financial year's finished months from last year's to this year's.
@@ -59,7 +66,7 @@ def same_weekday_comparison(spark: SparkSession, source: Source, as_of: date = D
     """Each service's day beside the same weekday 52 weeks earlier, flagged if just one is a holiday."""
     tables = open_tables(spark, source)
     shown = Period(trailing_year(as_of).first, as_of)
-    lines = activity_lines(tables, SERVICE, Period(shown.first - timedelta(days=DAYS_IN_52_WEEKS), as_of))
+    lines = activity_lines(tables, SERVICE, shown.spanning(shown.weeks_earlier(52)))
     paired = with_prior(lines, ACTUALS, F.col("date") + DAYS_IN_52_WEEKS).where(shown.contains())
     measures = [*ACTUALS, *prior_names(ACTUALS)]
     holidays = holiday_dates(tables)
@@ -92,7 +99,7 @@ def like_for_like_growth(spark: SparkSession, source: Source, as_of: date = DEFA
         "revenue_prior": F.when(comparable, F.col("year_ago")),
         "other_revenue": F.when(~comparable, F.col("revenue")),
     }
-    every_month = spark.range(months, numPartitions=1).select(F.add_months(F.lit(shown.first), F.col("id").cast("int")).alias("month"))
+    every_month = days_of(spark, shown).select(month_of().alias("month"))
     totals = sum_by(stack(clinic_months.withColumns(parts), every_month), ["month"], list(parts))
     growth = ratio("revenue", "revenue_prior").alias("growth_ratio")
     return totals.select("month", "comparable_clinics", "revenue", "revenue_prior", growth, "other_revenue")
