@@ -81,7 +81,8 @@ def extract(
         "prior_first": prior.first,
         "prior_last": prior.last,
     }
-    run = spark_sql_runner(spark, federate(tables, {"daily_fact": materialize(rename(fact, DELIVERED_NAMES))}), dates)
+    views = federate(tables, {"daily_fact": materialize(rename(fact, DELIVERED_NAMES))})
+    run = spark_sql_runner(spark, views, {name: day.isoformat() for name, day in dates.items()})
     return run_extracts(dict.fromkeys(EXTRACTS, run))
 
 

@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from periodgrid.functions.dates import day_of, month_of
+from periodgrid.functions.dates import date_literal, day_of, month_of
 from periodgrid.operators.columns import stack
-from periodgrid.storage import Folder, ScratchFolder, cached
+from periodgrid.storage import Folder, ScratchFolder, materialize
 
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,7 +46,7 @@ def months_in(rows: DataFrame, dated_by: str = "date") -> list[date | None]:
 
 def in_months(months: Collection[date | None], month: Column) -> Column:
     """Whether ``month`` is one of ``months``, in a form that prunes partitions."""
-    listed = month.isin([value for value in months if value is not None])
+    listed = month.isin([date_literal(value) for value in months if value is not None])
     return listed | month.isNull() if None in months else listed
 
 
@@ -87,30 +89,27 @@ class MonthlyTable:
             (self._done / step).create()
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        step: str | None = None,
-        also_affects: DataFrame | None = None,
+        self, changes: DataFrame, combine: Transform, step: str | None = None, reach: Transform | None = None
     ) -> None:
         """Stack ``changes`` on the stored rows of their months, and keep what ``combine`` makes of them.
 
         Name the ``step`` if merging twice would count twice. If ``combine`` joins up rows of different
-        months, pass the stored rows that it may reach as ``also_affects``.
+        months, ``reach`` must give the stored rows that the changes may be joined with.
         """
-        self._change(changes, lambda stored, new: combine(stack(stored, new)), step, also_affects)
+        self._change(changes, lambda stored, new: combine(stack(stored, new)), step, reach)
 
     def upsert(self, changes: DataFrame, step: str | None = None, delete_when: Column | None = None) -> None:
         """Insert or replace rows by key; a change that meets ``delete_when`` removes its key instead."""
+        keys = list(self.layout.keys)
 
         def apply(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = stored.join(new, list(self.layout.keys), "left_anti")
-            return stack(kept, new if delete_when is None else new.where(~delete_when))
+            return stack(stored.join(new, keys, "left_anti"), new if delete_when is None else new.where(~delete_when))
 
-        keys = list(self.layout.keys)
-        # Unless its date is part of its key, a row may move, and then also affects the month that it leaves.
-        replaced = None if self.layout.dated_by in keys else self.read().join(changes, keys, "left_semi")
-        self._change(changes, apply, step, replaced)
+        def replaced(new: DataFrame) -> DataFrame:
+            return self.read().join(new, keys, "left_semi")
+
+        # Unless its date is part of its key, a row may move, and then also changes the month that it leaves.
+        self._change(changes, apply, step, None if self.layout.dated_by in keys else replaced)
 
     def _recover(self) -> None:
         for name in self._staged.names():
@@ -123,7 +122,7 @@ class MonthlyTable:
         changes: DataFrame,
         apply: Callable[[DataFrame, DataFrame], DataFrame],
         step: str | None,
-        also_affects: DataFrame | None,
+        reach: Transform | None,
     ) -> None:
         step = step or uuid.uuid4().hex
         self._recover()
@@ -133,13 +132,13 @@ class MonthlyTable:
             self.load(apply(self.read(), changes), step)
             return
 
+        changes = materialize(changes)
+        months = months_in(stack(changes, reach(changes)) if reach else changes, self.layout.dated_by)
+        contents = self._with_month(apply(self.read(months), changes)).withColumn("_is_row", F.lit(True))
+        # One placeholder per touched month tells a month that was emptied from one left alone.
+        each_month = F.explode(F.array(*map(date_literal, months))).alias("month")
         staged = ScratchFolder(self._staged, step)
-        with cached(changes):
-            months = months_in(changes if also_affects is None else stack(changes, also_affects), self.layout.dated_by)
-            contents = self._with_month(apply(self.read(months), changes)).withColumn("_is_row", F.lit(True))
-            # One placeholder per touched month tells a month that was emptied from one left alone.
-            placeholders = self.spark.range(1).select(F.explode(F.lit(months).cast("array<date>")).alias("month"))
-            stack(contents, placeholders).write.parquet((staged / "contents").path)
+        stack(contents, self.spark.range(1, numPartitions=1).select(each_month)).write.parquet((staged / "contents").path)
         (staged / "ready").create()
         self._copy_in(staged, step)
         staged.remove()

@@ -74,7 +74,7 @@ def _new_standings(arrived: DataFrame, standings: MonthlyTable, log: BatchLog, b
     reached_before = F.isnotnull("opening.reached_serial")
     return progress.join(touched, CLINIC_MONTH).withColumns(
         {
-            "revenue": F.col("revenue") + F.zeroifnull("opening.revenue"),
+            "revenue": F.zeroifnull("revenue") + F.zeroifnull("opening.revenue"),
             "reached_serial": F.coalesce("opening.reached_serial", "reached_serial"),
             "reached_at": F.when(reached_before, F.col("opening.reached_at")).otherwise(F.col("reached_at")),
         }

@@ -14,7 +14,7 @@ from periodgrid.operators.series import label_sessions
 from periodgrid.periods import DEFAULT_AS_OF
 from periodgrid.plans.activity import CLINIC, cases
 from periodgrid.sinks.monthly import Layout
-from periodgrid.storage import cached
+from periodgrid.storage import materialize
 from periodgrid.streaming.runner import CATCH_UP, BatchLog, Pace, StreamJob
 
 CASE_STATES = Layout(
@@ -71,21 +71,20 @@ def stream_clinic_sessions(
     def join_up(rows: DataFrame) -> DataFrame:
         return spans(label_sessions(rows, CLINIC, "first_start", "last_start", gap), "session")
 
+    def within_reach(arrived: DataFrame) -> DataFrame:
+        extents = arrived.groupBy(*CLINIC).agg(
+            (F.min("first_start") - F.lit(gap)).alias("earliest"), (F.max("last_start") + F.lit(gap)).alias("latest")
+        )
+        return sessions.read().join(extents, CLINIC).where("last_start >= earliest AND first_start <= latest")
+
     def extend(visits: DataFrame, batch: int) -> None:
-        with cached(spans(visits, "slot")) as arrived:
-            reach = arrived.groupBy(*CLINIC).agg(F.min("first_start").alias("earliest"), F.max("last_start").alias("latest"))
-            within_reach = sessions.read().join(reach, CLINIC).where(
-                (F.col("last_start") >= F.col("earliest") - F.lit(gap)) & (F.col("first_start") <= F.col("latest") + F.lit(gap))
-            )
-            sessions.merge(arrived, join_up, step=f"batch-{batch}", also_affects=within_reach)
-
-    start = F.col("ce_start")
-    visits = cases({"case_event": job.stream("case_event")}).dropna(subset=["ce_start", *CLINIC]).select(
-        *CLINIC,
-        time_slot("ce_start", gap).alias("slot"),
-        start.alias("first_start"),
-        start.alias("last_start"),
-        F.lit(1).alias("case_count"),
+        sessions.merge(spans(visits, "slot"), join_up, step=f"batch-{batch}", reach=within_reach)
+
+    visits = (
+        cases({"case_event": job.stream("case_event")})
+        .dropna(subset=["ce_start", *CLINIC])
+        .withColumns({"first_start": F.col("ce_start"), "last_start": F.col("ce_start"), "case_count": F.lit(1)})
+        .select(*sessions.columns, time_slot("ce_start", gap).alias("slot"))
     )
     job.run(visits.writeStream.foreachBatch(extend))
     return sessions.read()
@@ -113,16 +112,14 @@ def stream_invoice_deadline(
         timely = F.when(F.col("invoiced_at").between(F.col("ce_start"), deadline), F.struct("invoiced_at", "invoice_serial"))
         return rows.groupBy(*visit).agg(F.min(timely).alias("invoice")).select(*visit, "invoice.*")
 
-    def match(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived):
-            new_visits = arrived.where(F.isnull("invoice_serial")).select(*visit)
-            new_invoices = arrived.where(F.isnotnull("invoice_serial")).drop("ce_start")
-            known_visits = stack(new_visits, table.read().select(*visit))
-            with cached(new_invoices.join(known_visits, "ce_serial", "left")) as looked_up:
-                waiting.write(looked_up.where(F.isnull("ce_start")).drop("ce_start"), batch)
-                claimed = waiting.read().join(new_visits, "ce_serial")
-                news = stack(new_visits, looked_up.where(F.isnotnull("ce_start")), claimed)
-                table.merge(earliest_timely(news), earliest_timely, step=f"batch-{batch}")
+    def match(rows: DataFrame, batch: int) -> None:
+        arrived = materialize(rows)
+        new_visits = arrived.where(F.isnull("invoice_serial")).select(*visit)
+        new_invoices = arrived.where(F.isnotnull("invoice_serial")).drop("ce_start")
+        looked_up = materialize(new_invoices.join(stack(new_visits, table.read().select(*visit)), "ce_serial", "left"))
+        waiting.write(looked_up.where(F.isnull("ce_start")).drop("ce_start"), batch)
+        news = stack(new_visits, looked_up.where(F.isnotnull("ce_start")), waiting.read().join(new_visits, "ce_serial"))
+        table.merge(earliest_timely(news), earliest_timely, step=f"batch-{batch}")
 
     visits = job.stream("case_event").where(F.isnotnull("ce_start")).select(*visit)
     invoices = (

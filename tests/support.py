@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,7 +13,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from periodgrid.sources.schemas import SCHEMAS
 
@@ -33,6 +36,12 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A small DataFrame, handed over through Arrow so that no Python worker has to start."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
 def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
     """A source table from tuples in schema order. Columns left off the end of a tuple are null."""
     columns = {}
@@ -116,3 +125,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping(owner: type, method: str, moment: str) -> Iterator[None]:
+    """Expect the block to be stopped just ``"before"`` or ``"after"`` its first call of a method."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if moment == "after":
+            original(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="stopped by the test"):
+        patched.setattr(owner, method, stop)
+        yield
