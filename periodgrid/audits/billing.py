@@ -39,10 +39,11 @@ def billing_mismatches(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 def double_postings(spark: SparkSession, source: Source, within_seconds: int = 600) -> DataFrame:
     """Journal lines posted again shortly after a like one, with the line that started their burst."""
+    alike = F.struct("jo_at_serial", "jo_cx_serial", "jo_ref_key", "jo_amount")
     candidates = (
         open_tables(spark, source)["account_journal"]
         .where("jo_at_serial IS NOT NULL AND jo_posted IS NOT NULL AND jo_amount <> 0")
-        .select(F.struct("jo_at_serial", "jo_cx_serial", "jo_ref_key", "jo_amount").alias("alike"), "jo_posted", "jo_serial")
+        .select(alike.alias("alike"), "jo_posted", "jo_serial")
     )
     lines, ordering = order_by(candidates, ["alike"], ["jo_posted", "jo_serial"])
     deadline = F.col("previous_posted") + F.lit(timedelta(seconds=within_seconds))

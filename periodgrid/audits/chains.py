@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.numbers import money
+from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.hierarchy import trace_roots
 from periodgrid.sources.tables import Source, open_tables
 
@@ -13,17 +14,17 @@ from periodgrid.sources.tables import Source, open_tables
 def correction_chain_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Trace credits, rebills and adjustments back to their original document, and net each chain's revenue."""
     tables = open_tables(spark, source)
-    amounts = tables["account_journal"].groupBy(F.col("jo_at_serial").alias("node")).agg(F.sum("jo_amount").alias("amount"))
+    amounts = sum_by(tables["account_journal"], [F.col("jo_at_serial").alias("node")], ["jo_amount"])
     corrections = (
         trace_roots(tables["account_transact"], "at_serial", "at_parent_serial")
         .join(amounts, "node", "left")
         .groupBy(F.col("root").alias("node"))
-        .agg(F.count("*").alias("corrections"), F.max("depth").alias("depth"), money(F.sum("amount")).alias("corrected"))
+        .agg(F.count("*").alias("corrections"), F.max("depth").alias("depth"), F.sum("jo_amount").alias("corrected"))
     )
     return corrections.join(amounts, "node", "left").select(
         F.col("node").alias("root_serial"),
         (F.col("corrections") + 1).alias("transaction_count"),
         F.col("depth").cast("int"),
-        money("amount").alias("original_amount"),
-        money(money("amount") + F.col("corrected")).alias("net_amount"),
+        money("jo_amount").alias("original_amount"),
+        money(money("jo_amount") + money("corrected")).alias("net_amount"),
     )

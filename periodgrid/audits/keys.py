@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import parse_leading_date
 from periodgrid.functions.keys import normalize_key
+from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.joins import flag_members
 from periodgrid.sources.tables import Source, Tables, open_tables
@@ -33,10 +34,10 @@ def orphan_link_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _audit_link(tables: Tables, table: str, link: str, target: str, key: str) -> DataFrame:
-    """References and target keys meet in one aggregation, so a much-used value never crowds a join."""
-    references = tables[table].select(F.col(link).alias("value"), F.lit(1).alias("reference"))
-    targets = tables[target].select(F.col(key).alias("value"), F.lit(1).alias("target"))
-    values = stack(references, targets).groupBy("value").agg(F.count("reference").alias("uses"), F.count("target").alias("found"))
+    """Link values and target keys meet in one aggregation, so a much-used value never crowds a join."""
+    used = tables[table].select(F.col(link).alias("value"), F.lit(1).alias("uses"))
+    present = tables[target].select(F.col(key).alias("value"), F.lit(1).alias("found"))
+    values = sum_by(stack(used, present), ["value"], ["uses", "found"])
     orphan = F.isnotnull("value") & (F.col("found") == 0)
 
     def uses(condition: Column) -> Column:

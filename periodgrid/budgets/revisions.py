@@ -80,7 +80,8 @@ def budget_revision_upsert(spark: SparkSession, source: Source, target: str | No
 
     parsed = materialize(parse_revisions(tables["budget_revisions"]))
     quarantine_revisions(parsed, target)
-    budget.merge(valid_revisions(parsed).select(*budget.columns), lambda rows: keep_latest(rows, BUDGET_CELL, "revision_id"))
+    revised = valid_revisions(parsed).select(*budget.columns)
+    budget.merge(revised, lambda rows: keep_latest(rows, BUDGET_CELL, "revision_id"))
     return budget.read()
 
 

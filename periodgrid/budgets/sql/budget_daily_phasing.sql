@@ -1,5 +1,7 @@
 WITH monthly AS (
-    SELECT date_trunc('month', date) AS month, clinic, modality, CAST(sum(budget_revenue_amount) * 100 AS BIGINT) AS cents
+    SELECT
+        date_trunc('month', date) AS month, clinic, modality,
+        CAST(sum(budget_revenue_amount) * 100 AS BIGINT) AS cents
     FROM budget
     WHERE clinic IS NOT NULL AND modality IS NOT NULL AND budget_revenue_amount IS NOT NULL
     GROUP BY ALL

@@ -13,11 +13,6 @@ ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FIRST_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
-def date_literal(day: date | None) -> Column:
-    """A constant date. Unlike ``lit``, this also takes years before 1000, which typing errors produce."""
-    return F.lit(day and day.isoformat()).cast("date")
-
-
 def day_of(moment: str) -> Column:
     """The date of a local time. Spark pushes comparisons with it down to the scan."""
     return F.col(moment).cast("date")

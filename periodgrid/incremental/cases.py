@@ -24,7 +24,8 @@ def case_changes(log: DataFrame) -> DataFrame:
     """The log's inserts, updates and deletes, each as the state in which it leaves its case."""
     deleted = F.col("change_kind") == "D"
     values = (F.when(~deleted, F.col(name)).alias(name) for name in ("ce_start", "ce_site"))
-    return log.where(F.col("change_kind").isin("I", "U", "D")).select("ce_serial", "change_id", deleted.alias("deleted"), *values)
+    known = log.where(F.col("change_kind").isin("I", "U", "D"))
+    return known.select("ce_serial", "change_id", deleted.alias("deleted"), *values)
 
 
 def deciding_changes(log: DataFrame) -> DataFrame:

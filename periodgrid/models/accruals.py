@@ -11,7 +11,7 @@ from periodgrid.functions.dates import day_of
 from periodgrid.functions.labels import first_label
 from periodgrid.functions.numbers import as_double, money, ratio
 from periodgrid.operators.aggregates import sum_by
-from periodgrid.operators.factors import fit_rates
+from periodgrid.operators.factors import credible_ratio, fit_rates
 from periodgrid.operators.medians import middle_values
 from periodgrid.operators.series import accumulate
 from periodgrid.periods import DEFAULT_AS_OF, ONE_DAY, Period, financial_year_of, last_days
@@ -45,7 +45,8 @@ def revenue_by_lag(tables: Tables, as_of: date) -> DataFrame:
 
 def with_completion(rows: DataFrame, by_lag: DataFrame, as_of: date) -> DataFrame:
     """Add ``completion``: the share of a settled day's revenue that its modality had posted at the row's age."""
-    settled = sum_by(by_lag.where(F.col("date") <= as_of - timedelta(days=SETTLED_DAYS)), [*MODALITY, "lag"], ["revenue"])
+    settled_days = Period(last=as_of - timedelta(days=SETTLED_DAYS))
+    settled = sum_by(by_lag.where(settled_days.contains()), [*MODALITY, "lag"], ["revenue"])
     final = F.sum("revenue").over(Window.partitionBy(*MODALITY))
     curve = accumulate(settled, MODALITY, "lag", "revenue", first=F.lit(0), last=F.lit(SETTLED_DAYS)).select(
         *MODALITY,
@@ -70,21 +71,13 @@ def unbilled_revenue_accrual(spark: SparkSession, source: Source, since: date =
     from earlier procedures. Medians ignore the credits and keying errors that would drag a mean.
     """
     tables = open_tables(spark, source)
-    charges = tables["account_journal"].groupBy(F.col("jo_cx_serial").alias("cx_serial")).agg(F.sum("jo_amount").alias("billed"))
-    work = materialize(
-        exam_lines(tables, [])
-        .where("exams > 0")
-        .join(charges, "cx_serial", "left")
-        .select("cx_serial", "ex_serial", *CLINIC, "date", "exams", "billed")
-    )
-    history = work.where((F.col("date") < since) & F.isnotnull("billed")).withColumn("unit_fee", money(F.col("billed") / F.col("exams")))
+    work = materialize(_billed_procedures(tables))
+    unit_fee = money(F.col("billed") / F.col("exams"))
+    history = work.where((F.col("date") < since) & F.isnotnull("billed")).withColumn("unit_fee", unit_fee)
     fees = materialize(_fee_list(history, catalogue(tables)))
-
     # Fees are revised every financial year, so only the latest one tells a clinic's price level.
-    latest = history.where(financial_year_of(since - ONE_DAY).contains()).join(fees, "ex_serial")
-    levels = middle_values(latest.withColumn("markup", ratio("unit_fee", "fee")), CLINIC, "markup").select(
-        *CLINIC, ((F.col("n") * F.col("lower") + CREDIBILITY) / (F.col("n") + CREDIBILITY)).alias("price_level")
-    )
+    levels = _price_levels(history.where(financial_year_of(since - ONE_DAY).contains()), fees)
+
     estimate = F.col("exams") * as_double("fee") * F.coalesce("price_level", F.lit(1.0))
     return (
         work.where(F.col("date") >= since)
@@ -95,9 +88,28 @@ def unbilled_revenue_accrual(spark: SparkSession, source: Source, since: date =
     )
 
 
+def _billed_procedures(tables: Tables) -> DataFrame:
+    """Dated procedures with a positive quantity, and what the journal lines that name them have ``billed``."""
+    charges = (
+        tables["account_journal"]
+        .groupBy(F.col("jo_cx_serial").alias("cx_serial"))
+        .agg(F.sum("jo_amount").alias("billed"))
+    )
+    work = exam_lines(tables, []).where("exams > 0").select("cx_serial", "ex_serial", *CLINIC, "date", "exams")
+    return work.join(charges, "cx_serial", "left")
+
+
+def _price_levels(history: DataFrame, fees: DataFrame) -> DataFrame:
+    """Each clinic's ``price_level``: its median markup on the fee list, drawn towards 1 if it has few charges."""
+    markups = history.join(fees, "ex_serial").withColumn("markup", ratio("unit_fee", "fee"))
+    level = credible_ratio(F.col("n") * F.col("lower"), F.col("n"), CREDIBILITY)
+    return middle_values(markups, CLINIC, "markup").select(*CLINIC, level.alias("price_level"))
+
+
 def _fee_list(history: DataFrame, exams: DataFrame) -> DataFrame:
     """A ``fee`` for every exam: its own median, else the average in its modality, else in the catalogue."""
-    known = materialize(exams.select("ex_serial", *MODALITY).join(middle_values(history, ["ex_serial"], "unit_fee"), "ex_serial", "left"))
+    medians = middle_values(history, ["ex_serial"], "unit_fee")
+    known = materialize(exams.select("ex_serial", *MODALITY).join(medians, "ex_serial", "left"))
     by_modality = known.groupBy(*MODALITY).agg(F.avg("lower").alias("modality_fee"))
     fee = F.coalesce("lower", "modality_fee", known.select(F.avg("lower")).scalar())
     return known.join(by_modality, MODALITY, "left").select("ex_serial", money(fee).alias("fee"))
@@ -118,7 +130,8 @@ def invoice_credit_risk(
     """
     tables = open_tables(spark, source)
     learned, scored = Period(last=learn_before - ONE_DAY), Period(score_from, as_of - timedelta(days=within_days))
-    invoices = materialize(_invoices(tables, within_days).where(learned.contains("created") | scored.contains("created")))
+    needed = learned.contains("created") | scored.contains("created")
+    invoices = materialize(_invoices(tables, within_days).where(needed))
     features = [*MODALITY, "delay", *CLINIC]
     cells = invoices.where(learned.contains("created")).groupBy(*features).agg(
         F.count("*").alias("invoices"), F.count_if("credited").alias("credits")
@@ -143,12 +156,14 @@ def _invoices(tables: Tables, within_days: int) -> DataFrame:
         .groupBy("ce_serial")
         .agg(F.min_by("modality_key", "cx_serial").alias("modality_key"))
     )
+    # Stored, because Spark cannot split a much-invoiced case in a join that follows straight on an aggregation.
+    visits = materialize(cases(tables).join(main_modality, "ce_serial", "left").select("ce_serial", *SERVICE_DAY))
     days = F.datediff("created", "date")
     delay = first_label(same_day=days <= 0, within_a_week=days <= 7, within_a_month=days <= 30, later=days > 30)
     credited = F.exists("credit_days", lambda day: F.datediff(day, "created").between(0, within_days))
     return (
         documents.where("at_kind = 'INVOICE'")
         .join(credits, "at_serial", "left")
-        .join(cases(tables).join(main_modality, "ce_serial", "left"), F.col("at_source_key") == F.col("ce_serial"))
+        .join(visits, F.col("at_source_key") == F.col("ce_serial"))
         .select("at_serial", "created", *SERVICE, delay.alias("delay"), credited.eqNullSafe(True).alias("credited"))
     )

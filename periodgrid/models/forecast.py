@@ -21,7 +21,7 @@ from periodgrid.operators.prior_year import with_prior
 from periodgrid.periods import DAYS_IN_52_WEEKS, Period, last_days
 from periodgrid.plans.activity import CLINIC, SERVICE, SERVICE_DAY, exam_lines
 from periodgrid.plans.calendar import holiday_dates
-from periodgrid.sources.tables import Source, Tables, open_tables
+from periodgrid.sources.tables import Source, open_tables
 from periodgrid.storage import materialize
 
 LEVEL_HALF_LIFE_DAYS = 35
@@ -32,8 +32,11 @@ CLINIC_CREDIBILITY = 30
 
 def network_pattern(daily: DataFrame, holidays: DataFrame, history: Period, span: Period) -> DataFrame:
     """For each ``date`` of ``span``: the network's ``typical`` exams on such a day during ``history``."""
-    days = flag_members(days_of(daily.sparkSession, span), holidays, "is_holiday").withColumn("weekday", F.weekday("date"))
-    network = materialize(fill_zero(days.join(sum_by(daily, ["date"], ["exams"]), "date", "left"), ["exams"]))
+    network = materialize(
+        flag_members(days_of(daily.sparkSession, span), holidays, "is_holiday")
+        .join(sum_by(daily, ["date"], ["exams"]), "date", "left")
+        .withColumn("weekday", F.weekday("date"))
+    )
     observed = network.where(history.contains()).withColumn("days", F.lit(1))
     model = fit_rates(observed, "exams", "days", [["is_holiday"], ["weekday"]], NETWORK_CREDIBILITY)
     return materialize(model.predict(network, "typical").select("date", "typical"))
@@ -43,17 +46,21 @@ def service_levels(daily: DataFrame, pattern: DataFrame, history: Period) -> Dat
     """Per service active in ``history``: its ``level``, the share of the network pattern that it did lately."""
     weight = F.pow(0.5, F.datediff(F.lit(history.last), "date") / LEVEL_HALF_LIFE_DAYS)
     typical = pattern.where(history.contains()).select(repeatable_sum(weight * F.col("typical"))).scalar()
-    recent = daily.where(history.contains()).groupBy(*SERVICE).agg(repeatable_sum(weight * F.col("exams")).alias("recent"))
+    weighted_exams = repeatable_sum(weight * F.col("exams"))
+    recent = daily.where(history.contains()).groupBy(*SERVICE).agg(weighted_exams.alias("recent"))
     return recent.select(*SERVICE, F.greatest(ratio("recent", typical), F.lit(0.0)).alias("level"))
 
 
 def _clinic_weekdays(past: DataFrame) -> DataFrame:
     """Per clinic: seven ``weekday_factors`` that say how its week differs from the network's."""
-    by_weekday = F.array(*(F.zeroifnull(F.sum(F.when(F.weekday("date") == day, F.col("exams")))) for day in range(7)))
-    shares = past.select(F.array(*(ratio(by_weekday[day], F.sum("exams")) for day in range(7)))).scalar()
-    clinics = past.groupBy(*CLINIC).agg(by_weekday.alias("own"), F.sum("exams").alias("total")).withColumn("shares", shares)
-    factors = (credible_ratio(F.col("own")[day], F.col("total") * F.col("shares")[day], CLINIC_CREDIBILITY) for day in range(7))
-    return clinics.select(*CLINIC, F.array(*factors).alias("weekday_factors"))
+    total = F.sum("exams")
+    by_weekday = [F.sum(F.when(F.weekday("date") == day, F.col("exams"))) for day in range(7)]
+    network_shares = past.select(F.array(*(ratio(exams, total) for exams in by_weekday))).first()[0]
+    factors = (
+        credible_ratio(exams, total * (share or 0.0), CLINIC_CREDIBILITY)
+        for exams, share in zip(by_weekday, network_shares, strict=True)
+    )
+    return past.groupBy(*CLINIC).agg(F.array(*factors).alias("weekday_factors"))
 
 
 def exam_volume_forecast(
@@ -75,5 +82,6 @@ def exam_volume_forecast(
         .join(F.broadcast(pattern), "date")
         .withColumn("forecast", forecast)
         .join(sum_by(compared, SERVICE_DAY, ["exams", "exams_prior"]), SERVICE_DAY, "left")
-        .select(*SERVICE_DAY, F.zeroifnull("exams").alias("exams"), F.zeroifnull("exams_prior").alias("baseline"), "forecast")
+        .transform(fill_zero, ["exams", "exams_prior"])
+        .select(*SERVICE_DAY, "exams", F.col("exams_prior").alias("baseline"), "forecast")
     )

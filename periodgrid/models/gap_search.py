@@ -23,6 +23,7 @@ from periodgrid.storage import materialize
 
 DIMENSIONS = ["clinic_key", "modality_key", "ex_serial", "weekday", "month"]
 SEGMENT = ["comparison", *DIMENSIONS]
+AMOUNTS = ["revenue", "baseline"]
 
 
 def variance_driver_search(
@@ -43,20 +44,21 @@ def variance_driver_search(
             break
         found += best
 
-    types = dict(cells.dtypes)
+    totals = sum_by(cells, ["comparison", _segment_of(cells, found).alias("segment")], AMOUNTS)
+    gap = money(F.col("revenue") - F.col("baseline"))
+    return totals.select("comparison", "segment.*", *AMOUNTS, gap.alias("gap")).orderBy("comparison", "rank")
 
-    def label(rank: Column, values: Row | None = None) -> Column:
-        fixed = (F.lit(values and values[name]).cast(types[name]).alias(name) for name in DIMENSIONS)
-        return F.struct(rank.alias("rank"), *fixed)
 
-    labels = []
+def _segment_of(cells: DataFrame, found: list[Row]) -> Column:
+    """The rank and values of the first found segment that covers a cell, or else of the remainder."""
+    types = dict(cells.dtypes)
+    choices = []
     for comparison in ("budget", "prior_year"):
-        own = [segment for segment in found if segment.comparison == comparison]
-        labels += [F.when(_covers(segment), label(F.lit(rank), segment)) for rank, segment in enumerate(own, 1)]
-        labels.append(F.when(F.col("comparison") == comparison, label(F.lit(len(own) + 1))))
-    totals = sum_by(cells, ["comparison", F.coalesce(*labels).alias("segment")], ["revenue", "baseline"])
-    gap = money(F.col("revenue") - F.col("baseline"))
-    return totals.select("comparison", "segment.*", "revenue", "baseline", gap.alias("gap")).orderBy("comparison", "rank")
+        remainder = Row(comparison=comparison, **dict.fromkeys(DIMENSIONS))
+        for rank, segment in enumerate([*(row for row in found if row.comparison == comparison), remainder], 1):
+            values = (F.lit(segment[name]).cast(types[name]).alias(name) for name in DIMENSIONS)
+            choices.append(F.when(_covers(segment), F.struct(F.lit(rank).alias("rank"), *values)))
+    return F.coalesce(*choices)
 
 
 def _gap_cells(tables: Tables, period: Period) -> DataFrame:
@@ -69,10 +71,10 @@ def _gap_cells(tables: Tables, period: Period) -> DataFrame:
     budgeted = [name for name in DIMENSIONS if name != "ex_serial"]
     comparisons = {
         "prior_year": earned.withColumnRenamed("revenue_prior", "baseline"),
-        "budget": sum_by(stack(earned, planned.withColumnRenamed("budget_revenue", "baseline")), budgeted, ["revenue", "baseline"]),
+        "budget": sum_by(stack(earned, planned.withColumnRenamed("budget_revenue", "baseline")), budgeted, AMOUNTS),
     }
     cells = stack(*(rows.withColumn("comparison", F.lit(name)) for name, rows in comparisons.items()))
-    revenue, baseline = (whole_times(F.col(name), F.lit(CENT)) for name in ("revenue", "baseline"))
+    revenue, baseline = (whole_times(F.col(name), F.lit(CENT)) for name in AMOUNTS)
     in_cents = cells.withColumns({"gap": revenue - baseline, "size": F.abs(revenue) + F.abs(baseline)})
     # Every cell is about to count in some twenty segments, so spread the cells before they multiply.
     return materialize(in_cents.repartition(shuffle_partitions(cells.sparkSession), *SERVICE, "month"))

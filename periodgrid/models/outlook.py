@@ -55,8 +55,12 @@ def year_end_outlook(
 
     measures = [*PARTS, "budget_revenue", "variance"]
     clinics = with_drift(sum_by(services, CLINIC, measures), clinic_drift)
-    levels = {"service": with_drift(services, clinic_drift), "clinic": clinics, "network": sum_by(clinics, [], measures)}
-    outlook = with_drift(stack(*(rows.withColumn("level", F.lit(name)) for name, rows in levels.items())), network_drift)
+    levels = stack(
+        with_drift(services, clinic_drift).withColumn("level", F.lit("service")),
+        clinics.withColumn("level", F.lit("clinic")),
+        sum_by(clinics, [], measures).withColumn("level", F.lit("network")),
+    )
+    outlook = with_drift(levels, network_drift)
 
     expected, deviation = money(sum(map(F.col, PARTS))), F.sqrt("variance")
     margin = expected - F.col("budget_revenue")

@@ -47,10 +47,13 @@ def revenue_trend_fit(spark: SparkSession, source: Source, as_of: date = DEFAULT
     )
 
 
-def volume_level_shifts(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, min_weeks: int = 8) -> DataFrame:
+def volume_level_shifts(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, min_weeks: int = 8
+) -> DataFrame:
     """The week in which each clinic's exams most clearly stepped up or down, with ``min_weeks`` on each side."""
     year = finished_weeks(as_of, WEEKS)
-    weeks = _weekly_exams(open_tables(spark, source), year).select(*CLINIC, F.posexplode("series").alias("week", "exams"))
+    clinics = _weekly_exams(open_tables(spark, source), year)
+    weeks = clinics.select(*CLINIC, F.posexplode("series").alias("week", "exams"))
     so_far = to_date_window(CLINIC, "week")
     splits = weeks.select(
         *CLINIC,
@@ -102,7 +105,9 @@ def daily_volume_anomalies(
     )
 
 
-def weekly_volume_decomposition(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, sweeps: int = 5) -> DataFrame:
+def weekly_volume_decomposition(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, sweeps: int = 5
+) -> DataFrame:
     """Split weekly exams into a clinic level, a network-wide week effect and a remainder, by median polish.
 
     A clinic's effect is the median of its exams less the week effects, and vice versa. So the
@@ -112,7 +117,9 @@ def weekly_volume_decomposition(spark: SparkSession, source: Source, as_of: date
     year = finished_weeks(as_of, WEEKS)
     no_exams = F.array_repeat(F.lit(0).cast("long"), WEEKS)
     clinics = materialize(
-        listed_clinics(tables).join(_weekly_exams(tables, year), CLINIC, "left").withColumn("series", F.coalesce("series", no_exams))
+        listed_clinics(tables)
+        .join(_weekly_exams(tables, year), CLINIC, "left")
+        .withColumn("series", F.coalesce("series", no_exams))
     )
 
     def less_clinic_effects(week_effects: list[float]) -> DataFrame:

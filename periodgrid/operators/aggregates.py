@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from periodgrid.functions.numbers import money, null_if_nan
 from periodgrid.operators.columns import stack
 
-GROUP_LIMIT_SETTING = "spark.periodgrid.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 100_000
-
 
 def sum_by(rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[str], *extra: Column) -> DataFrame:
     """Total ``measures`` per key, with null and NaN counting 0, beside any ``extra`` aggregates."""
@@ -50,12 +47,3 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     )
     return stack(*counts)
-
-
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the number of ``pieces`` each needs.
-
-    The limit is the session's ``spark.periodgrid.maxGroupRows``. It chooses a method, never a result.
-    """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("pieces")).where("pieces > 1")

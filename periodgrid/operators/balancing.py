@@ -17,20 +17,22 @@ def balance(cells: DataFrame, row: str, column: str, seed: str, target: str, swe
     scan that shuffles nothing but a partial sum per column. ``column`` must be a short dimension.
     """
     cells = materialize(cells)
-    targets = cells.groupBy(column).agg(as_double(F.sum(target))).orderBy(column).collect()
+    total_target = as_double(F.sum(target))
+    targets = cells.groupBy(column).agg(total_target).orderBy(column).collect()
     members = F.lit([member for member, _ in targets]).cast(f"array<{dict(cells.dtypes)[column]}>")
     cell = F.struct(
         (F.array_position(members, F.col(column)) - 1).alias("position"),
         as_double(seed).alias("seed"),
         F.struct(*cells.columns).alias("source"),
     )
-    packed = materialize(cells.groupBy(row).agg(as_double(F.sum(target)).alias("target"), F.collect_list(cell).alias("cells")))
+    packed = materialize(cells.groupBy(row).agg(total_target.alias("target"), F.collect_list(cell).alias("cells")))
 
     def fitted(before: list[float], after: list[float]) -> DataFrame:
         """The cells, with rows scaled under the column factors ``before`` and columns by those ``after``."""
         old, new = array_literal(before), array_literal(after)
         row_total = F.aggregate("cells", F.lit(0.0), lambda total, one: total + one["seed"] * old[one["position"]])
-        unpacked = packed.select((F.col("target") / row_total).alias("row_factor"), "cells").select("row_factor", F.inline("cells"))
+        scaled = packed.withColumn("row_factor", F.col("target") / row_total)
+        unpacked = scaled.select("row_factor", F.inline("cells"))
         return unpacked.withColumn("balanced", F.col("seed") * F.col("row_factor") * new[F.col("position")])
 
     previous = factors = [1.0] * len(targets)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodgrid.operators.aggregates import crowded_groups
 from periodgrid.operators.columns import rename
-from periodgrid.session import shuffle_partitions
+from periodgrid.operators.skew import crowded_keys, shuffle_load
+from periodgrid.storage import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,16 +25,12 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     Spark cannot split a skewed key on the optional side of an outer join. Here such a key's rows
     are dealt out over several salts, and the row that looks them up is sent to each salt.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    # A key that is not among the `tasks` largest holds at most one task's share, and needs no salt.
-    largest = crowded_groups(table, keys).orderBy(F.desc("pieces")).limit(tasks)
-    found = largest.collect()
-    if not found:
+    load = shuffle_load(table, keys)
+    if not load.is_skewed:
         return lookup(rows, table, keys)
 
-    crowded = F.broadcast(spark.createDataFrame(found, largest.schema))
-    salts = F.least(F.coalesce("pieces", F.lit(1)), F.lit(tasks))
+    crowded = F.broadcast(materialize(crowded_keys(table, keys, load)))
+    salts = F.coalesce("pieces", F.lit(1))
     # Exact copies cannot be told apart by a hash. Their partition differs, and is the same on a retry.
     dealt = lookup(table, crowded, keys).select(
         *table.columns, (F.spark_partition_id() % salts).alias("_salt"), F.lit(True).alias("_found")

@@ -62,7 +62,8 @@ def kmeans(points: DataFrame, vector: str, k: int, starts: int = 32) -> Clusteri
         every_start = F.posexplode(array_literal(running, "array<array<array<double>>>")).alias("start", "centres")
         assigned = points.select(vector, every_start).select(vector, "start", nearest)
         clusters = sorted(assigned.groupBy("start", "nearest.cluster").agg(*summary).collect())
-        steps = [_step(running[start], list(rows), candidates) for start, rows in groupby(clusters, lambda row: row.start)]
+        by_start = groupby(clusters, lambda row: row.start)
+        steps = [_step(running[start], list(rows), candidates) for start, rows in by_start]
         running = []
         for step in steps:
             if iteration == MAX_ITERATIONS or np.square(np.subtract(step.means, step.centres)).sum() <= SETTLED:

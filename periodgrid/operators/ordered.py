@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodgrid.operators.aggregates import crowded_groups
+from periodgrid.operators.skew import shuffle_load
 from periodgrid.session import shuffle_partitions
 from periodgrid.storage import materialize
 
@@ -54,12 +54,13 @@ def order_by_serial(rows: DataFrame, keys: Sequence[str], serial: str) -> tuple[
 
 
 def order_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Ordering]:
-    """Order groups by any columns, cutting the rows into even ranges if some group is crowded."""
-    if crowded_groups(rows, keys).isEmpty():
+    """Order groups by any columns, cutting the rows into even ranges if whole groups would overload a task."""
+    if not shuffle_load(rows, keys).is_skewed:
         return rows, Ordering(keys, order)
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    tasks = shuffle_partitions(rows.sparkSession)
     # Range boundaries differ from one evaluation to the next, so they are fixed by storing the rows.
-    return materialize(ranges.withColumn("_range", F.spark_partition_id())), Ordering(keys, order, ["_range"])
+    ranges = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumn("_range", F.spark_partition_id()))
+    return ranges.repartitionById(tasks, "_range"), Ordering(keys, order, ["_range"])
 
 
 def sum_before(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:

@@ -37,10 +37,13 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], position: str, first: Column
         "_from": F.when(F.row_number().over(in_order) == 1, first).otherwise(F.col(position)),
         "_until": F.coalesce(F.lead(position).over(in_order) - 1, last),
     }
-    return rows.withColumns(spans).withColumn(position, F.explode(F.sequence("_from", "_until"))).drop("_from", "_until")
+    filled = rows.withColumns(spans).withColumn(position, F.explode(F.sequence("_from", "_until")))
+    return filled.drop("_from", "_until")
 
 
-def accumulate(rows: DataFrame, keys: Sequence[str], position: str, amount: str, first: Column, last: Column) -> DataFrame:
+def accumulate(
+    rows: DataFrame, keys: Sequence[str], position: str, amount: str, first: Column, last: Column
+) -> DataFrame:
     """An amount of money at every position from ``first`` through ``last``, with its ``cumulative`` total."""
     running = rows.withColumn("cumulative", F.sum(amount).over(to_date_window(keys, position)))
     at, observed = F.col(position), F.col("observed")

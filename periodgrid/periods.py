@@ -16,6 +16,11 @@ ONE_DAY = timedelta(days=1)
 DAYS_IN_52_WEEKS = 364
 
 
+def date_literal(day: date | None) -> Column:
+    """A constant date. Unlike ``lit``, this also takes years before 1000, which typing errors produce."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``first`` through ``last``. An end that is left out is open."""
@@ -32,9 +37,9 @@ class Period:
         day = F.col(day) if isinstance(day, str) else day
         inside = day.isNotNull()
         if self.first != date.min:
-            inside &= day >= self.first
+            inside &= day >= date_literal(self.first)
         if self.last != date.max:
-            inside &= day <= self.last
+            inside &= day <= date_literal(self.last)
         return inside
 
     def spanning(self, other: Period) -> Period:

@@ -42,15 +42,27 @@ def catalogue(tables: Tables) -> DataFrame:
 
 def procedures(tables: Tables) -> DataFrame:
     """Every procedure, with the case and exam that it names and its quantity as ``exams``."""
-    names = {"cx_ce_serial": "ce_serial", "cx_key": "ex_serial", "cx_quantity": "exams", "cx_entered": "recorded_at"}
-    return project(tables["case_procedure"], {"cx_serial": "cx_serial", **names})
+    names = {
+        "cx_serial": "cx_serial",
+        "cx_ce_serial": "ce_serial",
+        "cx_key": "ex_serial",
+        "cx_quantity": "exams",
+        "cx_entered": "recorded_at",
+    }
+    return project(tables["case_procedure"], names)
 
 
 def postings(tables: Tables) -> DataFrame:
     """Journal lines whose transaction exists, with that transaction's case and the amount as ``revenue``."""
     lines = tables["account_journal"].join(tables["account_transact"], F.col("jo_at_serial") == F.col("at_serial"))
-    names = {"at_source_key": "ce_serial", "jo_ref_key": "ex_serial", "jo_amount": "revenue", "jo_posted": "recorded_at"}
-    return project(lines, {"jo_serial": "jo_serial", **names})
+    names = {
+        "jo_serial": "jo_serial",
+        "at_source_key": "ce_serial",
+        "jo_ref_key": "ex_serial",
+        "jo_amount": "revenue",
+        "jo_posted": "recorded_at",
+    }
+    return project(lines, names)
 
 
 def place(lines: DataFrame, tables: Tables, keys: Sequence[str] = SERVICE, period: Period = ALL_DATES) -> DataFrame:

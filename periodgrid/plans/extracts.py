@@ -101,7 +101,11 @@ def describe_extracts(extracts: Tables) -> DataFrame:
 
     def describe(system: str, name: str) -> DataFrame:
         rows = conformed(extracts, name)
-        size = [F.lit(name).alias("extract_name"), F.lit(system).alias("source_system"), F.count("*").alias("row_count")]
+        size = [
+            F.lit(name).alias("extract_name"),
+            F.lit(system).alias("source_system"),
+            F.count("*").alias("row_count"),
+        ]
         if "date" not in rows.columns:
             return rows.select(*size)
         return rows.select(
@@ -118,5 +122,5 @@ def stage_source_extracts(
     spark: SparkSession, source: Source, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run the seven source queries, store each result in ``target``, and report what was staged."""
-    staged = stage_tables(extract_as_of(spark, source, as_of), target or scratch_path(spark, "extracts"))
+    staged = stage_tables(spark, extract_as_of(spark, source, as_of), target or scratch_path(spark, "extracts"))
     return describe_extracts(staged)

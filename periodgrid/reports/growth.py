@@ -79,7 +79,9 @@ def same_weekday_comparison(spark: SparkSession, source: Source, as_of: date = D
     )
 
 
-def like_for_like_growth(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, months: int = 14) -> DataFrame:
+def like_for_like_growth(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, months: int = 14
+) -> DataFrame:
     """Revenue growth in the latest finished months, over clinics that did exams thirteen months running."""
     last = last_month_end(as_of)
     shown = Period(add_months(last.replace(day=1), 1 - months), last)

@@ -17,7 +17,9 @@ from periodgrid.plans.calendar import holiday_dates
 from periodgrid.sources.tables import Source, open_tables
 
 
-def idle_service_spells(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, min_days: int = 7) -> DataFrame:
+def idle_service_spells(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, min_days: int = 7
+) -> DataFrame:
     """Stretches of ``min_days`` or more in which a service that had been working did no exams.
 
     A spell is the gap between two active days, so idle days never have to be generated.
@@ -53,7 +55,8 @@ def holiday_impact(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS
     earlier = F.explode(F.array(*(F.col("holiday") - 7 * back for back in range(1, weeks + 1))))
     ordinary = past.withColumn("date", earlier).join(holidays, "date", "left_anti")
     is_ordinary = F.col("date") != F.col("holiday")
-    days = stack(past, ordinary).withColumn("ordinary_days", F.count_if(is_ordinary).over(Window.partitionBy("holiday")))
+    ordinary_days = F.count_if(is_ordinary).over(Window.partitionBy("holiday"))
+    days = stack(past, ordinary).withColumn("ordinary_days", ordinary_days)
 
     daily = sum_by(exam_lines(tables, CLINIC).join(days, "date", "left_semi"), ["date", *CLINIC], ["exams"])
     split = {"exams": F.when(~is_ordinary, F.col("exams")), "ordinary_exams": F.when(is_ordinary, F.col("exams"))}

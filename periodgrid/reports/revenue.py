@@ -37,7 +37,8 @@ def fiscal_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     it. Reducing to one row per case and modality, and one per case, makes every count a plain sum.
     """
     tables = open_tables(spark, source)
-    lines = stack(procedures(tables), postings(tables)).join(catalogue(tables), "ex_serial").where(F.isnotnull("modality_key"))
+    typed_exams = catalogue(tables).where(F.isnotnull("modality_key"))
+    lines = stack(procedures(tables), postings(tables)).join(typed_exams, "ex_serial")
     per_case = lines.groupingSets([["ce_serial", "modality_key"], ["ce_serial"]], "ce_serial", "modality_key").agg(
         *(F.sum(name).alias(name) for name in ACTUALS)
     )
@@ -52,7 +53,9 @@ def fiscal_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def monthly_revenue_matrix(spark: SparkSession, source: Source, start_month: int = FINANCIAL_YEAR_START_MONTH) -> DataFrame:
+def monthly_revenue_matrix(
+    spark: SparkSession, source: Source, start_month: int = FINANCIAL_YEAR_START_MONTH
+) -> DataFrame:
     """Revenue in the finance team's layout: a line per service and financial year, a column per month."""
     months = [(start_month - 1 + offset) % 12 + 1 for offset in range(12)]
     line = ["financial_year", *SERVICE]

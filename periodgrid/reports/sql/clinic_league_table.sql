@@ -5,7 +5,9 @@ WITH monthly AS (
     SELECT
         *,
         rank() OVER (league ORDER BY revenue DESC) AS revenue_rank,
-        CASE WHEN sum(revenue) OVER league > 0 THEN CAST(revenue AS DOUBLE) / sum(revenue) OVER league END AS revenue_share
+        CASE
+            WHEN sum(revenue) OVER league > 0 THEN CAST(revenue AS DOUBLE) / sum(revenue) OVER league
+        END AS revenue_share
     FROM monthly
     WINDOW league AS (PARTITION BY month, modality_key)
 )

@@ -12,7 +12,9 @@ WITH working AS (
 ), projection AS (
     SELECT
         clinic_key, coalesce(earned.amount, 0) AS revenue_mtd, coalesce(planned.amount, 0) AS budget_revenue,
-        revenue_mtd * (SELECT count(*) / nullif(count(*) FILTER (day <= DATE '2025-03-15'), 0) FROM working) AS projected
+        revenue_mtd * (
+            SELECT count(*) / nullif(count(*) FILTER (day <= DATE '2025-03-15'), 0) FROM working
+        ) AS projected
     FROM earned
     FULL JOIN planned USING (clinic_key)
 )

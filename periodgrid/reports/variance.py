@@ -83,7 +83,8 @@ def fiscal_running_totals(spark: SparkSession, source: Source, as_of: date = DEF
         "budget_mtd": same_month,
         "budget_fytd": reached,
     }
-    return days.select(*SERVICE_DAY, *(money(F.when(holds, F.col(name))).alias(name) for name, holds in applies.items()))
+    amounts = (money(F.when(holds, F.col(name))).alias(name) for name, holds in applies.items())
+    return days.select(*SERVICE_DAY, *amounts)
 
 
 def month_end_run_rate(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -99,7 +100,9 @@ def month_end_run_rate(spark: SparkSession, source: Source, as_of: date = DEFAUL
     ).withColumn("projected_ratio", ratio("projected", "budget_revenue"))
 
 
-def budget_miss_streaks(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, min_weeks: int = 3) -> DataFrame:
+def budget_miss_streaks(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, min_weeks: int = 3
+) -> DataFrame:
     """Runs of at least ``min_weeks`` finished weeks in which a service stayed under its revenue budget."""
     lines = _revenue_and_budget(open_tables(spark, source), Period(last=last_sunday(as_of)))
     weekly = sum_by(lines, [*SERVICE, monday_of().alias("week")], REVENUE_AND_BUDGET)

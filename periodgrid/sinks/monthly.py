@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from periodgrid.functions.dates import date_literal, day_of, month_of
+from periodgrid.functions.dates import day_of, month_of
 from periodgrid.operators.columns import stack
+from periodgrid.periods import date_literal
 from periodgrid.storage import Folder, ScratchFolder, materialize
 
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -137,8 +138,9 @@ class MonthlyTable:
         contents = self._with_month(apply(self.read(months), changes)).withColumn("_is_row", F.lit(True))
         # One placeholder per touched month tells a month that was emptied from one left alone.
         each_month = F.explode(F.array(*map(date_literal, months))).alias("month")
+        placeholders = self.spark.range(1, numPartitions=1).select(each_month)
         staged = ScratchFolder(self._staged, step)
-        stack(contents, self.spark.range(1, numPartitions=1).select(each_month)).write.parquet((staged / "contents").path)
+        stack(contents, placeholders).write.parquet((staged / "contents").path)
         (staged / "ready").create()
         self._copy_in(staged, step)
         staged.remove()

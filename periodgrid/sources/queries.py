@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from string import Formatter
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from periodgrid.sources.tables import Tables
@@ -43,6 +45,15 @@ def warn_if_empty(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def stage_tables(tables: Tables, folder: str) -> dict[str, DataFrame]:
-    """Write every table to ``folder``, so that later steps see one state and spare the source."""
-    return {name: warn_if_empty(store(rows, folder, name), name) for name, rows in tables.items()}
+def stage_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str, DataFrame]:
+    """Write every table to ``folder``, so that later steps see one state and spare the source.
+
+    The tables are written side by side; a small one would otherwise leave the cluster idle.
+    """
+
+    def stage(name: str) -> DataFrame:
+        return warn_if_empty(store(tables[name], folder, name), name)
+
+    with ThreadPoolExecutor() as pool:
+        writes = {name: pool.submit(inheritable_thread_target(spark)(stage), name) for name in tables}
+    return {name: write.result() for name, write in writes.items()}

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import month_of
+from periodgrid.functions.numbers import money
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.ordered import order_by_serial, sum_before
 from periodgrid.plans.activity import CLINIC, budget_lines, revenue_lines
-from periodgrid.sinks.monthly import Layout, MonthlyTable, in_months, months_in
+from periodgrid.sinks.monthly import Layout, in_months, months_in
 from periodgrid.sources.tables import federate
 from periodgrid.storage import materialize
 from periodgrid.streaming.runner import CATCH_UP, BatchLog, Pace, StreamJob
@@ -26,7 +27,9 @@ STANDINGS = Layout(
 )
 
 
-def stream_budget_reached(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_budget_reached(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Track each clinic's monthly revenue, and name the posting with which it first reached its budget.
 
     Lines normally arrive in serial order and just continue a clinic's standing. Only where one
@@ -35,47 +38,64 @@ def stream_budget_reached(spark: SparkSession, source: str, target: str | None =
     job = StreamJob(spark, "budget_reached", source, target, pace)
     standings, log = job.table(STANDINGS), BatchLog(job, "budget_standing_lines", LINE_COLUMNS)
     month = month_of().alias("month")
-    budgets = materialize(sum_by(budget_lines(job.tables, CLINIC), [month, *CLINIC], ["budget_revenue"]).where("budget_revenue > 0"))
+    monthly_budgets = sum_by(budget_lines(job.tables, CLINIC), [month, *CLINIC], ["budget_revenue"])
+    budgets = materialize(monthly_budgets.where("budget_revenue > 0"))
 
     def advance(lines: DataFrame, batch: int) -> None:
         arrived = log.write(lines, batch)
-        standings.upsert(_new_standings(arrived, standings, log, budgets), step=f"batch-{batch}")
+        openings = materialize(_openings(arrived, standings.read(), budgets))
+        standings.upsert(_standings_after(_lines_to_count(arrived, openings, log), openings), step=f"batch-{batch}")
 
     lines = revenue_lines(federate(job.tables, {"account_journal": job.stream("account_journal")}), CLINIC)
     job.run(lines.select(month, *CLINIC, "jo_serial", "recorded_at", "revenue").writeStream.foreachBatch(advance))
     return standings.read().drop("last_serial")
 
 
-def _new_standings(arrived: DataFrame, standings: MonthlyTable, log: BatchLog, budgets: DataFrame) -> DataFrame:
-    """The standings of the clinics and months that the ``arrived`` lines touch."""
-    stored = standings.read().select(*CLINIC_MONTH, F.struct("*").alias("stored"))
-    continues = (F.col("first_serial") > F.col("stored.last_serial")) & (F.col("budget_revenue") == F.col("stored.budget_revenue"))
-    touched = materialize(
+def _openings(arrived: DataFrame, standings: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per clinic and month with new lines: the ``opening`` standing to continue, or whether to ``replay``."""
+    continues = F.expr("first_serial > stored.last_serial AND budget_revenue = stored.budget_revenue")
+    return (
         arrived.groupBy(*CLINIC_MONTH)
         .agg(F.min("jo_serial").alias("first_serial"))
         .join(budgets, CLINIC_MONTH)
-        .join(stored, CLINIC_MONTH, "left")
-        .select(*CLINIC_MONTH, "budget_revenue", F.when(continues, F.col("stored")).alias("opening"), (~continues).alias("replay"))
+        .join(standings.select(*CLINIC_MONTH, F.struct("*").alias("stored")), CLINIC_MONTH, "left")
+        .withColumns({"opening": F.when(continues, F.col("stored")), "replay": ~continues})
+        .drop("first_serial", "stored")
     )
-    lines, replayed = arrived, touched.where("replay")
-    if months := months_in(replayed, "month"):
-        history = log.read().where(in_months(months, F.col("month"))).join(replayed, CLINIC_MONTH, "left_semi")
-        lines = stack(arrived.join(replayed, CLINIC_MONTH, "left_anti"), history)
 
-    running = sum_before(*order_by_serial(lines, CLINIC_MONTH, "jo_serial"), F.col("revenue"), "earlier")
-    needed = touched.select(*CLINIC_MONTH, (F.col("budget_revenue") - F.zeroifnull("opening.revenue")).alias("needed"))
+
+def _lines_to_count(arrived: DataFrame, openings: DataFrame, log: BatchLog) -> DataFrame:
+    """The new lines, and for a replayed clinic and month all its earlier ones as well."""
+    replayed = openings.where("replay")
+    months = months_in(replayed, "month")
+    if not months:
+        return arrived
+    history = log.read().where(in_months(months, F.col("month"))).join(replayed, CLINIC_MONTH, "left_semi")
+    return stack(arrived.join(replayed, CLINIC_MONTH, "left_anti"), history)
+
+
+def _standings_after(lines: DataFrame, openings: DataFrame) -> DataFrame:
+    """Add ``lines``, in serial order, to the opening standings."""
+    needed = (F.col("budget_revenue") - F.zeroifnull("opening.revenue")).alias("needed")
+    counted, ordering = order_by_serial(
+        lines.join(openings.select(*CLINIC_MONTH, needed), CLINIC_MONTH), CLINIC_MONTH, "jo_serial"
+    )
     reaching = F.when(F.col("earlier") + F.col("revenue") >= F.col("needed"), F.col("jo_serial"))
-    progress = running.join(needed, CLINIC_MONTH).groupBy(*CLINIC_MONTH).agg(
-        F.sum("revenue").alias("revenue"),
-        F.min(reaching).alias("reached_serial"),
-        F.min_by("recorded_at", reaching).alias("reached_at"),
-        F.max("jo_serial").alias("last_serial"),
+    progress = (
+        sum_before(counted, ordering, F.col("revenue"), "earlier")
+        .groupBy(*CLINIC_MONTH)
+        .agg(
+            money(F.sum("revenue")).alias("added"),
+            F.min(reaching).alias("serial"),
+            F.min_by("recorded_at", reaching).alias("posted"),
+            F.max("jo_serial").alias("last_serial"),
+        )
+    )
+    return progress.join(openings, CLINIC_MONTH).select(
+        *CLINIC_MONTH,
+        "budget_revenue",
+        (money("opening.revenue") + F.col("added")).alias("revenue"),
+        F.coalesce("opening.reached_serial", "serial").alias("reached_serial"),
+        F.nvl2("opening.reached_serial", "opening.reached_at", "posted").alias("reached_at"),
+        "last_serial",
     )
-    reached_before = F.isnotnull("opening.reached_serial")
-    return progress.join(touched, CLINIC_MONTH).withColumns(
-        {
-            "revenue": F.zeroifnull("revenue") + F.zeroifnull("opening.revenue"),
-            "reached_serial": F.coalesce("opening.reached_serial", "reached_serial"),
-            "reached_at": F.when(reached_before, F.col("opening.reached_at")).otherwise(F.col("reached_at")),
-        }
-    ).select(*standings.columns)

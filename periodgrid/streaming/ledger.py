@@ -12,7 +12,6 @@ from periodgrid.functions.labels import first_label
 from periodgrid.functions.numbers import money
 from periodgrid.incremental.facts import FACT_COLUMNS
 from periodgrid.operators.aggregates import sum_by
-from periodgrid.operators.columns import stack
 from periodgrid.periods import DEFAULT_AS_OF, trailing_year
 from periodgrid.plans.activity import ACTUALS, MODALITY, SERVICE, SERVICE_DAY, activity_lines, catalogue
 from periodgrid.sinks.monthly import Layout
@@ -28,7 +27,9 @@ POSTING_WINDOWS = Layout(
 )
 
 
-def stream_journal_ingest(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_journal_ingest(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Land journal lines exactly once, by posting date, quarantining unusable ones; return the day totals.
 
     Accepted and quarantined lines are two areas of one file sink, so a batch commits both or neither.
@@ -42,7 +43,10 @@ def stream_journal_ingest(spark: SparkSession, source: str, target: str | None =
     ).otherwise("accepted")
     accepted = F.col("status") == "accepted"
     # The few quarantined lines stay together instead of adding a tiny file to every day.
-    folders = {"area": F.when(accepted, "accepted").otherwise("quarantine"), "day": F.when(accepted, day_of("jo_posted"))}
+    folders = {
+        "area": F.when(accepted, "accepted").otherwise("quarantine"),
+        "day": F.when(accepted, day_of("jo_posted")),
+    }
     lines = (
         job.stream("account_journal")
         .join(job.tables["exams"].select("ex_serial"), F.col("jo_ref_key") == F.col("ex_serial"), "left")
@@ -82,7 +86,9 @@ def stream_daily_fact(
     return fact.read()
 
 
-def stream_posting_monitor(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_posting_monitor(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Charges and credits per modality over 24-hour windows, to spot a stalled or runaway billing run.
 
     The state is four small rows per day and modality, however many lines are posted.

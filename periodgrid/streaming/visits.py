@@ -42,11 +42,12 @@ def stream_case_state(spark: SparkSession, source: str, target: str | None = Non
     """Follow the change log, which repeats and reorders messages, and keep every changed case's latest state."""
     job = StreamJob(spark, "case_state", source, target, pace)
     states = job.table(CASE_STATES)
+    state = F.struct("change_id", "deleted", "ce_start", "ce_site")
     latest = (
         case_changes(job.stream("case_event_changes"))
         .dropDuplicates(["change_id"])
         .groupBy("ce_serial")
-        .agg(F.max(F.struct("change_id", "deleted", "ce_start", "ce_site")).alias("latest"), F.count("*").alias("change_count"))
+        .agg(F.max(state).alias("latest"), F.count("*").alias("change_count"))
         .select("ce_serial", "change_count", "latest.*")
     )
     job.run(latest.writeStream.outputMode("update").foreachBatch(lambda rows, _: states.upsert(rows)))
@@ -109,7 +110,8 @@ def stream_invoice_deadline(
     deadline = F.col("ce_start") + F.lit(timedelta(hours=deadline_hours))
 
     def earliest_timely(rows: DataFrame) -> DataFrame:
-        timely = F.when(F.col("invoiced_at").between(F.col("ce_start"), deadline), F.struct("invoiced_at", "invoice_serial"))
+        in_time = F.col("invoiced_at").between(F.col("ce_start"), deadline)
+        timely = F.when(in_time, F.struct("invoiced_at", "invoice_serial"))
         return rows.groupBy(*visit).agg(F.min(timely).alias("invoice")).select(*visit, "invoice.*")
 
     def match(rows: DataFrame, batch: int) -> None:

@@ -1,16 +1,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from periodgrid.operators.aggregates import GROUP_LIMIT_SETTING
+from periodgrid.operators import skew
 from periodgrid.session import build_session
 from periodgrid.sources.database import Database
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_source
+from tests.support import write_source
 
 
 @pytest.fixture(scope="session")
@@ -50,7 +49,7 @@ def database(spark: SparkSession) -> Database:
 
 
 @pytest.fixture
-def tiny_group_limit(spark: SparkSession) -> Iterator[None]:
-    """Treat a group of three rows as too large for one task."""
-    with session_settings(spark, {GROUP_LIMIT_SETTING: 2}):
-        yield
+def always_skewed(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make operators take the path for skewed data, however small and even their input is."""
+    monkeypatch.setattr(skew, "OVERLOAD_FACTOR", 0)
+    monkeypatch.setattr(skew, "TRIVIAL_ROWS", 0)

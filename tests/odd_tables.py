@@ -151,5 +151,5 @@ def odd_tables(seed: int = 1, case_count: int = 400) -> dict[str, list[tuple]]:
         "customer": [(key, pick(range(3))) for key in range(10)],
         "part": [(0, "TIN"), (1, "tin "), (2, None), (3, "TIN"), (9, "UNSOLD")],
         "orders": [(key, pick(range(11)), pick(order_days)) for key in range(40)],
-        "lineitem": [(rng.randrange(42), pick(range(5)), pick([1, 2.5, "nan"]), pick([9.75, "nan"])) for _ in range(200)],
+        "lineitem": [(line % 42, pick(range(5)), pick([1, 2.5, "nan"]), pick([9.75, "nan"])) for line in range(200)],
     }

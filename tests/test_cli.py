@@ -32,7 +32,8 @@ def test_a_job_takes_its_parameters_as_options(spark, source, tmp_path):
 
 
 def test_a_stream_keeps_its_checkpoint_in_its_target(source, tmp_path, capsys):
-    assert main(["stream_clinic_sessions", "--source", source, "--target", str(tmp_path), "--files-per-batch", "1"]) == 0
+    arguments = ["--source", source, "--target", str(tmp_path), "--files-per-batch", "1"]
+    assert main(["stream_clinic_sessions", *arguments]) == 0
     assert "2020-01-10 00:00:00" in capsys.readouterr().out
     assert (tmp_path / "checkpoints" / "clinic_sessions").is_dir()
 

@@ -93,7 +93,10 @@ def test_a_stopped_or_repeated_rollover_ends_in_the_new_run(spark, odd_source, t
 
 @pytest.mark.parametrize(
     ("job", "log", "number"),
-    [(case_change_upsert, "case_event_changes", "change_id"), (budget_revision_upsert, "budget_revisions", "revision_id")],
+    [
+        (case_change_upsert, "case_event_changes", "change_id"),
+        (budget_revision_upsert, "budget_revisions", "revision_id"),
+    ],
 )
 def test_a_log_can_be_applied_in_pieces_out_of_order_and_twice(spark, odd_source, tmp_path, job, log, number):
     tables = open_tables(spark, odd_source)

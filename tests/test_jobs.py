@@ -1,6 +1,9 @@
 """Every job against its plain SQL statement, run by DuckDB over the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from periodgrid.crosscheck import has_sql, sql_for
 from periodgrid.jobs import JOBS
@@ -11,36 +14,49 @@ WHOLE_JOBS = [name for name, job in JOBS.items() if job.__module__ != stages.__n
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_sql(name)])
-def test_matches_sql_on_odd_rows(spark, odd_source, name, capsys):
-    result = JOBS[name](spark, odd_source)
-    rows = result.toArrow()
-    assert rows.num_rows > 0
-    assert_same_rows(rows, run_sql(sql_for(name), odd_source))
+@pytest.fixture(scope="module")
+def sources(odd_source, empty_source):
+    return {"odd": odd_source, "empty": empty_source, "sample": data_folder("sf0.01")}
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
+@pytest.fixture(scope="module")
+def runs(request, spark, sources):
+    """The rows and plan of each selected job. Small jobs mostly wait, so they are run side by side."""
+
+    def run(name, data):
+        result = JOBS[name](spark, sources[data])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    # PySpark sets up its callbacks for foreachBatch on first use, which must not happen in two threads at once.
+    ensure_callback_server_started(spark.sparkContext._gateway)
+    selected = [test.callspec.params for test in request.session.items if "runs" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
 
-@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if has_sql(name)])
-def test_matches_sql_on_sample_data(spark, name):
-    source = data_folder("sf0.001")
-    assert_matches_sql(JOBS[name](spark, source), sql_for(name), source)
+
+@pytest.mark.parametrize(
+    ("name", "data"),
+    [(name, "odd") for name in JOBS if has_sql(name)] + [(name, "sample") for name in WHOLE_JOBS if has_sql(name)],
+)
+def test_matches_sql_with_a_scalable_plan(runs, sources, name, data):
+    rows, plan = runs[name, data].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(sql_for(name), sources[data]))
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name != "refresh_snapshot"])
-def test_copes_with_empty_tables(spark, empty_source, name):
-    result = JOBS[name](spark, empty_source)
+@pytest.mark.parametrize(("name", "data"), [(name, "empty") for name in WHOLE_JOBS if name != "refresh_snapshot"])
+def test_copes_with_empty_tables(runs, sources, name, data):
+    rows, _ = runs[name, data].result()
     if has_sql(name):
-        assert_matches_sql(result, sql_for(name), empty_source)
+        assert_same_rows(rows, run_sql(sql_for(name), sources[data]))
     else:
-        assert result.count() == (1 if name == "year_end_outlook" else 0)
+        assert rows.num_rows == (1 if name == "year_end_outlook" else 0)
 
 
 @pytest.mark.parametrize(
     "name",
     ["comparison_snapshot", "double_postings", "reversal_matching", "clinic_league_table", "budget_version_history"],
 )
-def test_splitting_crowded_groups_changes_nothing(spark, odd_source, tiny_group_limit, name):
+def test_splitting_crowded_groups_changes_nothing(spark, odd_source, always_skewed, name):
     assert_matches_sql(JOBS[name](spark, odd_source), sql_for(name), odd_source)

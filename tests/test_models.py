@@ -66,7 +66,10 @@ def test_decomposition_equals_median_polish_of_the_whole_matrix(spark, source):
     result = weekly_volume_decomposition(spark, source)
     weekly = f"""
         SELECT clinic_key, week_start, CAST(coalesce(sum(exams), 0) AS BIGINT) AS exams
-        FROM (SELECT DISTINCT sl_key AS clinic_key, DATE '2024-03-11' + 7 * unnest(range(52))::INT AS week_start FROM clinics)
+        FROM (
+            SELECT DISTINCT sl_key AS clinic_key, DATE '2024-03-11' + 7 * unnest(range(52))::INT AS week_start
+            FROM clinics
+        )
         LEFT JOIN (SELECT *, date_trunc('week', date) AS week_start FROM {LINES}) USING (clinic_key, week_start)
         WHERE clinic_key IS NOT NULL GROUP BY ALL"""
     assert_matches_sql(result.select("clinic_key", "week_start", "exams"), weekly, source)
@@ -122,7 +125,8 @@ def test_quantiles_are_real_case_revenues_of_nearly_the_right_rank(spark, source
 def test_peer_groups_are_settled_and_repeatable(spark, source):
     exams = table_of(
         f"""SELECT clinic_key, modality_key, exams FROM {SERVICE_LINES}
-            WHERE exams > 0 AND clinic_key IN (SELECT sl_key FROM clinics) AND modality_key IN (SELECT sl_key FROM modalities)""",
+            WHERE exams > 0 AND clinic_key IN (SELECT sl_key FROM clinics)
+                AND modality_key IN (SELECT sl_key FROM modalities)""",
         source,
     ).pivot_table("exams", "clinic_key", "modality_key", aggfunc="sum", fill_value=0)
     profiles = exams.div(exams.sum(axis=1), axis=0)
@@ -136,7 +140,8 @@ def test_peer_groups_are_settled_and_repeatable(spark, source):
     assert len(means) == min(4, len(profiles.drop_duplicates()))
     np.testing.assert_allclose(groups.distance, distances.min(axis=1), atol=1e-12)
     assert list(means.index[distances.argmin(axis=1)]) == list(groups.peer_group)
-    assert rows_of(clinic_peer_groups(spark, altered(spark, source, "case_procedure", lambda rows: rows))) == rows_of(result)
+    repartitioned = altered(spark, source, "case_procedure", lambda rows: rows)
+    assert rows_of(clinic_peer_groups(spark, repartitioned)) == rows_of(result)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -150,7 +155,8 @@ def test_the_forecast_covers_every_recent_service_and_cannot_see_the_future(spar
     actuals = f"""
         WITH done AS (FROM {SERVICE_LINES} WHERE cx_serial IS NOT NULL)
         SELECT day AS date, clinic_key, modality_key,
-            sum(if(done.date = day, exams, 0))::BIGINT AS exams, sum(if(done.date = day - 364, exams, 0))::BIGINT AS baseline
+            sum(if(done.date = day, exams, 0))::BIGINT AS exams,
+            sum(if(done.date = day - 364, exams, 0))::BIGINT AS baseline
         FROM (
             SELECT DISTINCT clinic_key, modality_key, DATE '2025-02-16' + unnest(range(28))::INT AS day
             FROM done WHERE DATE '2025-02-15' - date BETWEEN 0 AND 363
@@ -179,7 +185,8 @@ def test_every_recent_procedure_is_valued_without_its_own_charges(spark, odd_sou
     assert all(0 <= row.estimate < np.inf and row.accrual == (row.billed is None) * row.estimate for row in rows)
 
     own = F.col("jo_cx_serial").isin([row.cx_serial for row in rows])
-    unbilled = unbilled_revenue_accrual(spark, altered(spark, odd_source, "account_journal", lambda lines: lines.where(~own)))
+    without_own_charges = altered(spark, odd_source, "account_journal", lambda lines: lines.where(~own))
+    unbilled = unbilled_revenue_accrual(spark, without_own_charges)
     assert rows_of(unbilled, "cx_serial", "accrual") == rows_of(valued, "cx_serial", "estimate")
 
 
@@ -256,7 +263,8 @@ def test_the_gap_search_picks_what_an_exhaustive_search_would(spark, odd_source)
 
     def gain(part, whole):
         rest = whole - part
-        return (part.gap**2 / part.weight + rest.gap**2 / rest.weight - whole.gap**2 / whole.weight)[rest.weight > 0.001]
+        explained = part.gap**2 / part.weight + rest.gap**2 / rest.weight - whole.gap**2 / whole.weight
+        return explained[rest.weight > 0.001]
 
     found = result_of(variance_driver_search(spark, odd_source, length=3))
     for comparison, cells in lines.groupby("comparison"):

@@ -54,7 +54,7 @@ def test_keep_first_puts_nulls_last_and_groups_null_keys(spark):
 
 
 @pytest.mark.parametrize("join", [lookup, salted_lookup])
-def test_lookups_match_nulls_repeat_rows_and_keep_the_unmatched(spark, tiny_group_limit, join):
+def test_lookups_match_nulls_repeat_rows_and_keep_the_unmatched(spark, always_skewed, join):
     left = [("hot", 1), ("hot", 2), (None, 3), ("lonely", 4), ("once", 5)]
     right = [("hot", 7)] * 30 + [(None, 8)] * 3 + [("once", 9), ("unused", 0)]
     joined = join(frame(spark, "key string, l int", left), frame(spark, "key string, r int", right), ["key"])
@@ -62,7 +62,7 @@ def test_lookups_match_nulls_repeat_rows_and_keep_the_unmatched(spark, tiny_grou
     assert sorted(rows_of(joined), key=repr) == sorted(expected, key=repr)
 
 
-def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, tiny_group_limit):
+def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, always_skewed):
     copies = spark.range(8000, numPartitions=8).select((F.col("id") * 0).alias("key"))
     with session_settings(spark, NO_BROADCAST_OR_COALESCING):
         assert largest_partition(lookup(spark.range(5).toDF("key"), copies, ["key"])) >= 8000
@@ -73,7 +73,8 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, tiny_group_limit):
 def test_every_row_meets_every_member(spark, max_bytes):
     names, numbers = ["a", "a", "b", None], [1, 1, None]
     rows, members = frame(spark, "name string", zip(names)), frame(spark, "number int", zip(numbers))
-    assert sorted(rows_of(for_each_member(rows, members, max_bytes)), key=repr) == sorted(product(names, numbers), key=repr)
+    grid = for_each_member(rows, members, max_bytes)
+    assert sorted(rows_of(grid), key=repr) == sorted(product(names, numbers), key=repr)
 
 
 def test_a_grid_is_generated_by_many_tasks(spark):
@@ -82,12 +83,15 @@ def test_a_grid_is_generated_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize("by_serial", [True, False], ids=["serial blocks", "ranges"])
-def test_blocked_scans_equal_a_plain_loop(spark, tiny_group_limit, by_serial):
+def test_blocked_scans_equal_a_plain_loop(spark, always_skewed, by_serial):
     rng = random.Random(3)
     serials = sorted({rng.randrange(-(2**bits), 2**bits) for bits in (8, 16, 42, 63) for _ in range(60)})
     data = [(rng.choice("aaab"), serial, rng.choice([None, None, -2, 1, 5])) for serial in serials]
     rows = frame(spark, "key string, serial long, value long", rng.sample(data, len(data)))
-    rows, ordering = ordered.order_by_serial(rows, ["key"], "serial") if by_serial else ordered.order_by(rows, ["key"], ["serial"])
+    if by_serial:
+        rows, ordering = ordered.order_by_serial(rows, ["key"], "serial")
+    else:
+        rows, ordering = ordered.order_by(rows, ["key"], ["serial"])
     assert ordering.blocks
 
     expected = {ordered.sum_before: [], ordered.value_before: [], ordered.value_after: []}

@@ -15,7 +15,9 @@ from periodgrid.sinks.definition import Field, TableDefinition
 from periodgrid.sources.database import Database
 from tests.support import frame, rows_of
 
-DEFINITION = TableDefinition([Field("date", "date", required=True), Field("code", "string", 3), Field("amount", "double")])
+DEFINITION = TableDefinition(
+    [Field("date", "date", required=True), Field("code", "string", 3), Field("amount", "double")]
+)
 SCHEMA = "date date, code string, amount double"
 DAY = date(2025, 1, 1)
 ROWS = [(DAY, " ö ", 0.1), (DAY, " ö ", 0.1), (DAY, "", None), (DAY, None, -2.0), (DAY, "🦴🦴🦴", 1e300)]

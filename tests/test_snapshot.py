@@ -7,10 +7,10 @@ from datetime import date
 import pytest
 
 from periodgrid.periods import calendar_year
+from periodgrid.plans.calendar import describe_days, flag_periods_to_date
 from periodgrid.plans.extracts import QUERY_FOLDER, run_extracts, stage_source_extracts
 from periodgrid.plans.orders import orders_comparison_grid
 from periodgrid.plans.snapshot import SnapshotInputs, build_snapshot, comparison_snapshot
-from periodgrid.plans.calendar import describe_days, flag_periods_to_date
 from periodgrid.sources.queries import run_query_files, spark_sql_runner
 from periodgrid.sources.tables import federate
 from tests.support import frame, rows_of, write_source
@@ -34,7 +34,9 @@ def inputs(spark):
             "clinic_key string, clinic string, clinic_description string",
             [("AAA", "ALPHA", None), ("BBB", "BETA", None)],
         ),
-        modalities=frame(spark, "modality_key string, modality string, modality_description string", [("US", "ULTRA", None)]),
+        modalities=frame(
+            spark, "modality_key string, modality string, modality_description string", [("US", "ULTRA", None)]
+        ),
         budget=frame(
             spark,
             "date date, clinic string, modality string, budget_exams double, budget_revenue double",
@@ -53,7 +55,9 @@ def inputs(spark):
                 (january(2), "ZZZ", "US", 9.0, 900.0),
             ],
         ),
-        prior=frame(spark, f"{fact}, exams_prior double, revenue_prior double", [(january(3, 2024), "BBB", "US", 3.0, 300.0)]),
+        prior=frame(
+            spark, f"{fact}, exams_prior double, revenue_prior double", [(january(3, 2024), "BBB", "US", 3.0, 300.0)]
+        ),
     )
 
 
