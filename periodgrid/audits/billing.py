@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import day_of, financial_year
 from periodgrid.functions.labels import first_label
-from periodgrid.functions.numbers import money, whole_times
+from periodgrid.functions.numbers import in_cents, money, whole_times
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.medians import middle_values
-from periodgrid.operators.ordered import order_by, order_by_serial, sum_before, value_before
+from periodgrid.operators.ordered import order_by, order_by_serial, repeats, sum_before
 from periodgrid.periods import DEFAULT_AS_OF, Period
 from periodgrid.plans.activity import ACTUALS, place, postings, procedures
 from periodgrid.sources.tables import Source, open_tables
@@ -39,21 +39,17 @@ def billing_mismatches(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 def double_postings(spark: SparkSession, source: Source, within_seconds: int = 600) -> DataFrame:
     """Journal lines posted again shortly after a like one, with the line that started their burst."""
-    alike = F.struct("jo_at_serial", "jo_cx_serial", "jo_ref_key", "jo_amount")
-    candidates = (
-        open_tables(spark, source)["account_journal"]
-        .where("jo_at_serial IS NOT NULL AND jo_posted IS NOT NULL AND jo_amount <> 0")
-        .select(alike.alias("alike"), "jo_posted", "jo_serial")
-    )
-    lines, ordering = order_by(candidates, ["alike"], ["jo_posted", "jo_serial"])
-    deadline = F.col("previous_posted") + F.lit(timedelta(seconds=within_seconds))
-    is_repeat = (F.col("jo_posted") <= deadline).eqNullSafe(True)
-    return (
-        lines.transform(value_before, ordering, F.col("jo_posted"), "previous_posted")
-        .transform(value_before, ordering, F.when(~is_repeat, F.col("jo_serial")), "original_serial")
-        .where(is_repeat)
-        .select("jo_serial", "original_serial", "alike.jo_amount")
-    )
+    lines = open_tables(spark, source)["account_journal"].where("jo_at_serial IS NOT NULL AND jo_amount <> 0")
+    alike = ["jo_at_serial", "jo_cx_serial", "jo_ref_key", "jo_amount"]
+    repeated = repeats(lines, alike, "jo_posted", "jo_serial", timedelta(seconds=within_seconds))
+    return repeated.select("jo_serial", "original_serial", "jo_amount")
+
+
+def duplicate_procedures(spark: SparkSession, source: Source, within_seconds: int = 600) -> DataFrame:
+    """Procedures keyed in again shortly after the same exam and quantity in their case, which overstate exams."""
+    entries = open_tables(spark, source)["case_procedure"].where("cx_ce_serial IS NOT NULL AND cx_quantity <> 0")
+    alike = ["cx_ce_serial", "cx_key", "cx_quantity"]
+    return repeats(entries, alike, "cx_entered", "cx_serial", timedelta(seconds=within_seconds))
 
 
 def reversal_matching(spark: SparkSession, source: Source) -> DataFrame:
@@ -115,7 +111,10 @@ def journal_audit_sample(
     lines, ordering = order_by_serial(open_tables(spark, source)["account_journal"], [], "jo_serial")
 
     def marks_through(total: Column) -> Column:
-        return F.when(total >= first_mark, whole_times(total - first_mark, F.lit(interval)) + 1).otherwise(0)
+        beyond = total - first_mark
+        # Whole cents divide many times faster than decimals, which are left for totals beyond 64 bits.
+        quickly = whole_times((beyond * 100).try_cast("long"), in_cents(F.lit(interval)))
+        return F.when(beyond >= 0, F.coalesce(quickly, whole_times(beyond, F.lit(interval))) + 1).otherwise(0)
 
     return (
         sum_before(lines, ordering, size, "total_before")

@@ -99,3 +99,31 @@ def revenue_path_reconciliation(spark: SparkSession, source: Source) -> DataFram
     lines = activity.place(stack(by_document, by_procedure), tables)
     totals = sum_by(lines, [month_of().alias("month"), *SERVICE], ["ledger_revenue", "procedure_revenue"])
     return totals.withColumn("difference", money(F.col("ledger_revenue") - F.col("procedure_revenue")))
+
+
+def misattributed_postings(spark: SparkSession, source: Source) -> DataFrame:
+    """The journal lines whose link to a procedure is wrong, and so make the two revenue paths differ.
+
+    ``fault`` says whether that procedure does not exist, belongs to another case than the line's
+    transaction does, or is another exam than the line charges for.
+    """
+    tables = open_tables(spark, source)
+    fault = first_label(
+        unknown_procedure=F.isnull("cx_serial"),
+        other_case=F.col("cx_ce_serial") != F.col("at_source_key"),
+        other_exam=F.col("cx_key") != F.col("jo_ref_key"),
+    )
+    linked = (
+        tables["account_journal"]
+        .where(F.isnotnull("jo_cx_serial"))
+        .join(tables["account_transact"], F.col("jo_at_serial") == F.col("at_serial"), "left")
+        .join(tables["case_procedure"], F.col("jo_cx_serial") == F.col("cx_serial"), "left")
+    )
+    return linked.where(fault.isNotNull()).select(
+        "jo_serial",
+        "jo_cx_serial",
+        fault.alias("fault"),
+        F.col("at_source_key").alias("ledger_case"),
+        F.col("cx_ce_serial").alias("procedure_case"),
+        "jo_amount",
+    )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodgrid.functions.dates import parse_typed_date
+from periodgrid.functions.dates import month_of, parse_typed_date
 from periodgrid.functions.keys import non_blank
 from periodgrid.functions.labels import first_label
-from periodgrid.functions.numbers import parse_amount
+from periodgrid.functions.numbers import money, parse_amount
 from periodgrid.operators.aggregates import keep_latest, sum_by
+from periodgrid.operators.columns import stack
 from periodgrid.operators.ordered import order_by, sum_before, value_after, value_before
 from periodgrid.plans.activity import BUDGET_CELL, BUDGETS, budget_rows
 from periodgrid.sinks.monthly import Layout, MonthlyTable
@@ -85,6 +86,22 @@ def budget_revision_upsert(spark: SparkSession, source: Source, target: str | No
     return budget.read()
 
 
+def budget_revision_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """What the revisions do to each revised service's monthly revenue budget, for approval before merging."""
+    tables = open_tables(spark, source)
+    deciding = keep_latest(valid_revisions(parse_revisions(tables["budget_revisions"])), BUDGET_CELL, "revision_id")
+    cells = sum_by(
+        stack(
+            budget_rows(tables).select(*BUDGET_CELL, F.col("budget_revenue").alias("planned")),
+            deciding.select(*BUDGET_CELL, F.col("budget_revenue").alias("revised"), F.lit(1).alias("revised_days")),
+        ),
+        BUDGET_CELL,
+        ["revised_days", "planned", "revised"],
+    ).withColumn("revised", F.when(F.col("revised_days") > 0, F.col("revised")).otherwise(F.col("planned")))
+    monthly = sum_by(cells, [month_of().alias("month"), "clinic", "modality"], ["revised_days", "planned", "revised"])
+    return monthly.where("revised_days > 0").withColumn("change", money(F.col("revised") - F.col("planned")))
+
+
 def budget_version_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store every version of each revised budget cell with the time during which it was valid.
 

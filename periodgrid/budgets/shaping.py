@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import month_of
-from periodgrid.functions.numbers import CENT, money, whole_times
+from periodgrid.functions.numbers import CENT, in_cents, money, whole_times
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.balancing import balance
 from periodgrid.operators.columns import stack
@@ -23,7 +23,7 @@ def budget_daily_phasing(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     planned = budget_rows(tables).dropna(subset=[*BUDGET_CELL, "budget_revenue"])
     monthly = sum_by(planned, [month_of().alias("month"), "clinic", "modality"], ["budget_revenue"])
-    cents, day_count = whole_times(F.col("budget_revenue"), F.lit(CENT)), F.size("working_dates")
+    cents, day_count = in_cents(F.col("budget_revenue")), F.size("working_dates")
     days = with_working_days(monthly, tables).where(day_count > 0).select(
         "clinic",
         "modality",

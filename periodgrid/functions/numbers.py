@@ -27,6 +27,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.when(as_double(whole) > 0, as_double(part) / as_double(whole))
 
 
+def in_cents(amount: Column) -> Column:
+    """An amount of money as a whole number, for arithmetic that is slow or inexact on decimals."""
+    return (amount * 100).cast("long")
+
+
 def whole_times(amount: Column, unit: Column) -> Column:
     """How many whole times ``unit`` fits into ``amount``, computed exactly and cut toward zero."""
     return F.call_function("div", amount, unit)

@@ -37,6 +37,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         reconciliation.snapshot_control_totals,
         reconciliation.ledger_to_report_bridge,
         reconciliation.revenue_path_reconciliation,
+        reconciliation.misattributed_postings,
         keys.orphan_link_audit,
         keys.key_spelling_audit,
         keys.duplicate_key_audit,
@@ -45,6 +46,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         coverage.calendar_gap_audit,
         billing.billing_mismatches,
         billing.double_postings,
+        billing.duplicate_procedures,
         billing.reversal_matching,
         billing.fee_outliers,
         billing.journal_audit_sample,
@@ -67,12 +69,14 @@ JOB_GROUPS: dict[str, list[Job]] = {
         growth.working_day_rates,
         operations.idle_service_spells,
         operations.holiday_impact,
+        operations.forward_bookings,
         restatement.posting_lag_triangle,
         restatement.weekly_revenue_vintages,
     ],
     "Budgets": [
         revisions.budget_revision_load,
         revisions.budget_revision_upsert,
+        revisions.budget_revision_impact,
         revisions.budget_version_history,
         shaping.budget_daily_phasing,
         shaping.budget_balancing,

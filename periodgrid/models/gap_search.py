@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import month_of
-from periodgrid.functions.numbers import CENT, as_double, money, whole_times
+from periodgrid.functions.numbers import as_double, in_cents, money
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.prior_year import LeapDay, with_prior
@@ -74,10 +74,10 @@ def _gap_cells(tables: Tables, period: Period) -> DataFrame:
         "budget": sum_by(stack(earned, planned.withColumnRenamed("budget_revenue", "baseline")), budgeted, AMOUNTS),
     }
     cells = stack(*(rows.withColumn("comparison", F.lit(name)) for name, rows in comparisons.items()))
-    revenue, baseline = (whole_times(F.col(name), F.lit(CENT)) for name in AMOUNTS)
-    in_cents = cells.withColumns({"gap": revenue - baseline, "size": F.abs(revenue) + F.abs(baseline)})
+    revenue, baseline = (in_cents(F.col(name)) for name in AMOUNTS)
+    measured = cells.withColumns({"gap": revenue - baseline, "size": F.abs(revenue) + F.abs(baseline)})
     # Every cell is about to count in some twenty segments, so spread the cells before they multiply.
-    return materialize(in_cents.repartition(shuffle_partitions(cells.sparkSession), *SERVICE, "month"))
+    return materialize(measured.repartition(shuffle_partitions(cells.sparkSession), *SERVICE))
 
 
 def _best_segments(cells: DataFrame, depth: int) -> list[Row]:

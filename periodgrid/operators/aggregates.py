@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from periodgrid.functions.numbers import money, null_if_nan
 from periodgrid.operators.columns import stack
 
+MAX_SHORT_DIMENSION = 10_000
+
 
 def sum_by(rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[str], *extra: Column) -> DataFrame:
     """Total ``measures`` per key, with null and NaN counting 0, beside any ``extra`` aggregates."""
@@ -47,3 +49,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     )
     return stack(*counts)
+
+
+def collect_dimension(members: DataFrame) -> list[Row]:
+    """The sorted rows of a short dimension that a model has a parameter for. A long one is an error."""
+    rows = members.take(MAX_SHORT_DIMENSION + 1)
+    if len(rows) > MAX_SHORT_DIMENSION:
+        raise ValueError(f"{members.columns[0]} has more than {MAX_SHORT_DIMENSION} values")
+    return sorted(rows)

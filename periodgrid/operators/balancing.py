@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodgrid.functions.numbers import array_literal, as_double
+from periodgrid.operators.aggregates import collect_dimension
 from periodgrid.storage import materialize
 
 
@@ -18,7 +19,7 @@ def balance(cells: DataFrame, row: str, column: str, seed: str, target: str, swe
     """
     cells = materialize(cells)
     total_target = as_double(F.sum(target))
-    targets = cells.groupBy(column).agg(total_target).orderBy(column).collect()
+    targets = collect_dimension(cells.groupBy(column).agg(total_target))
     members = F.lit([member for member, _ in targets]).cast(f"array<{dict(cells.dtypes)[column]}>")
     cell = F.struct(
         (F.array_position(members, F.col(column)) - 1).alias("position"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,6 +80,22 @@ def value_after(rows: DataFrame, ordering: Ordering, value: Column, name: str) -
     return _nearest(rows, ordering, value, name, _NEXT)
 
 
+def repeats(rows: DataFrame, alike: Sequence[str], moment: str, serial: str, gap: timedelta) -> DataFrame:
+    """The rows that follow a row with equal ``alike`` columns within ``gap``, nulls being equal.
+
+    ``original_serial`` is that of the row that started the burst. Rows without a ``moment`` are ignored.
+    """
+    timed = rows.where(F.isnotnull(moment)).select(F.struct(*alike).alias("_alike"), moment, serial)
+    timed, ordering = order_by(timed, ["_alike"], [moment, serial])
+    is_repeat = (F.col(moment) <= F.col("_previous") + F.lit(gap)).eqNullSafe(True)
+    return (
+        timed.transform(value_before, ordering, F.col(moment), "_previous")
+        .transform(value_before, ordering, F.when(~is_repeat, F.col(serial)), "original_serial")
+        .where(is_repeat)
+        .select(serial, "original_serial", "_alike.*")
+    )
+
+
 def _nearest(rows: DataFrame, ordering: Ordering, value: Column, name: str, fold: _Fold) -> DataFrame:
     placed = F.when(value.isNotNull(), F.struct(*ordering.order, value.alias("_held")))
     scanned = _scan(rows.withColumn("_value", placed), ordering, fold)

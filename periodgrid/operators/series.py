@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from periodgrid.functions.numbers import money
+from periodgrid.session import shuffle_partitions
 
 
 def to_date_window(keys: Sequence[Column | str], position: str) -> WindowSpec:
@@ -60,7 +61,9 @@ def as_array(rows: DataFrame, keys: Sequence[str], position: Column, value: str,
     totals = rows.groupBy(*keys, position.alias("_position")).agg(F.sum(value).alias(value))
     by_position = F.map_from_entries(F.collect_list(F.struct("_position", value)))
     dense = F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda at: F.zeroifnull(F.col("_totals")[at]))
-    return totals.groupBy(*keys).agg(by_position.alias("_totals")).select(*keys, dense.alias("series"))
+    # The sparse totals are small enough for Spark to put into a few tasks, but the dense work on them is not.
+    spread = totals.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return spread.groupBy(*keys).agg(by_position.alias("_totals")).select(*keys, dense.alias("series"))
 
 
 def label_sessions(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:

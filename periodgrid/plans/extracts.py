@@ -61,9 +61,7 @@ class SourceDatabases:
         require_settings(planning=self.planning, clinical=self.clinical, query_folder=self.query_folder)
 
     def extract(self) -> Tables:
-        """Run every query once and keep its result, so that later steps spare the databases."""
-        results = run_extracts({"planning": self.planning.query, "clinical": self.clinical.query}, self.query_folder)
-        return {name: materialize(rows) for name, rows in results.items()}
+        return run_extracts({"planning": self.planning.query, "clinical": self.clinical.query}, self.query_folder)
 
 
 def extract(

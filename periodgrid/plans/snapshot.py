@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodgrid.operators.columns import cast_columns, fill_zero, slice_rows
-from periodgrid.operators.grid import for_each_date_in, for_each_member
+from periodgrid.operators.columns import cast_columns, fill_zero, nan_to_null, slice_rows
+from periodgrid.operators.grid import date_spine, for_each_date_in, for_each_member
 from periodgrid.operators.joins import lookup, salted_lookup
 from periodgrid.operators.prior_year import align_prior_year, move_to_next_year, prior_names
 from periodgrid.periods import DEFAULT_AS_OF, Period, prior_trailing_year, trailing_year
@@ -113,9 +113,15 @@ class SnapshotInputs:
     def with_holidays(self, cells: DataFrame) -> DataFrame:
         return lookup(cells, self.holidays, ["date"])
 
+    def with_day_details(self, cells: DataFrame) -> DataFrame:
+        """Calendar and holidays together. They are combined per day, so each cell takes one value in one lookup."""
+        days = self.with_holidays(self.with_calendar(date_spine(self.calendar, self.holidays)))
+        details = days.select("date", F.struct(*days.drop("date").columns).alias("details"))
+        return lookup(cells, details, ["date"]).select(*cells.columns, "details.*")
+
 
 def exact_snapshot(inputs: SnapshotInputs) -> DataFrame:
-    """The snapshot's rows with amounts still in their source types, so that cents are exact.
+    """The snapshot's rows with every figure in the type of its input, so that decimal cents stay exact.
 
     Actual and prior figures share a key and so one shuffle of the grid; the budget needs a second.
     The wide calendar columns are attached after both.
@@ -125,20 +131,23 @@ def exact_snapshot(inputs: SnapshotInputs) -> DataFrame:
         .transform(inputs.with_actuals)
         .transform(inputs.with_prior_year)
         .transform(inputs.with_budget)
-        .transform(inputs.with_calendar)
-        .transform(inputs.with_holidays)
+        .transform(inputs.with_day_details)
     )
     return fill_zero(rows.select(*SNAPSHOT_TABLE.names), SNAPSHOT_TABLE.names)
 
 
-def with_report_types(rows: DataFrame) -> DataFrame:
-    """Exams done are whole numbers; money and budgeted exams are doubles."""
-    counts = dict.fromkeys(["exams", "exams_prior"], "bigint")
-    return cast_columns(rows, counts | dict.fromkeys([*BUDGETS, "revenue", "revenue_prior"], "double"))
-
-
 def build_snapshot(inputs: SnapshotInputs) -> DataFrame:
-    return with_report_types(exact_snapshot(inputs))
+    """The snapshot, with exams done as whole numbers and all other figures as doubles.
+
+    The sparse inputs are converted rather than the dense result, which also makes the shuffles narrower.
+    """
+    converted = replace(
+        inputs,
+        budget=cast_columns(inputs.budget, dict.fromkeys(BUDGETS, "double")),
+        current=cast_columns(nan_to_null(inputs.current), {"exams": "bigint", "revenue": "double"}),
+        prior=cast_columns(nan_to_null(inputs.prior), {"exams_prior": "bigint", "revenue_prior": "double"}),
+    )
+    return exact_snapshot(converted)
 
 
 def comparison_snapshot(

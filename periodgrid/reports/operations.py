@@ -1,17 +1,18 @@
-"""When services stood still."""
+"""When services stood still, and how much work they have ahead."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from periodgrid.functions.dates import weeks_since
 from periodgrid.functions.numbers import money, ratio
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.series import to_date_window
-from periodgrid.periods import DEFAULT_AS_OF, Period
+from periodgrid.periods import DEFAULT_AS_OF, ONE_DAY, Period
 from periodgrid.plans.activity import CLINIC, SERVICE, SERVICE_DAY, budget_lines, exam_lines
 from periodgrid.plans.calendar import holiday_dates
 from periodgrid.sources.tables import Source, open_tables
@@ -64,3 +65,17 @@ def holiday_impact(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS
     return totals.select(
         F.col("holiday").alias("date"), *CLINIC, "exams", ratio("ordinary_exams", "ordinary_days").alias("usual_exams")
     ).withColumn("ratio", ratio("exams", "usual_exams"))
+
+
+def forward_bookings(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, weeks: int = 13) -> DataFrame:
+    """Each service's booked exams in the coming ``weeks``, against its budgeted exams.
+
+    The snapshot shows these bookings as actual exams on their future dates. ``fill`` is how much of
+    the budget they already cover.
+    """
+    tables = open_tables(spark, source)
+    ahead = Period(as_of + ONE_DAY, as_of + timedelta(weeks=weeks))
+    lines = stack(exam_lines(tables, SERVICE, ahead), budget_lines(tables, SERVICE, ahead))
+    week_start = (F.lit(ahead.first) + 7 * weeks_since(ahead.first)).alias("week_start")
+    totals = sum_by(lines, [week_start, *SERVICE], ["exams", "budget_exams"])
+    return totals.withColumn("fill", ratio("exams", "budget_exams")).withColumnRenamed("exams", "booked_exams")

@@ -16,27 +16,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """The table ``name``, optionally qualified by a database, with its files inside ``folder``."""
+    """The table ``name``, which may be qualified by a database, with its files at ``location``."""
 
     spark: SparkSession
     name: str
     definition: TableDefinition
-    folder: str
+    location: str
 
     def create_if_absent(self) -> None:
-        database, _, table = self.name.rpartition(".")
-        home = Folder(self.spark, self.folder)
-        location = (home / table).uri()
-        if database:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{home}}", home=home.uri())
-        columns = ", ".join(map(_declaration, self.definition.fields))
-        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet LOCATION {{location}}"
-        self.spark.sql(statement, location=location)
-
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
-        actual = details.where("col_name = 'Location'").first().data_type
-        if Folder(self.spark, actual).uri() != location:
-            raise PublishError(f"table {self.name} already exists at {actual}, not at {location}")
+        """Create the table. One of that name elsewhere, or other files at its location, are an error."""
+        home = Folder(self.spark, self.location)
+        home.require_replaceable()
+        if self.spark.catalog.tableExists(self.name):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+            locations = [Folder(self.spark, row.data_type).uri() for row in details if row.col_name == "Location"]
+            if locations != [home.uri()]:
+                raise PublishError(f"table {self.name} already exists, but not at {self.location}")
+        else:
+            columns = ", ".join(map(_declaration, self.definition.fields))
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet LOCATION {{home}}", home=home.uri())
 
     def replace(self, rows: DataFrame) -> bool:
         """Replace all rows, keeping the definition. Return false, changing nothing, if there are none.

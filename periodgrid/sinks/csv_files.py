@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from periodgrid.errors import PublishError
 from periodgrid.storage import Folder
 
 DIALECT = {
@@ -21,7 +18,6 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-EXPORT_ENTRY = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
 
 
 def export_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -30,8 +26,7 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> str:
     A folder that holds anything but an earlier export is left alone.
     """
     destination = Folder(rows.sparkSession, folder) / name
-    if not all(map(EXPORT_ENTRY.fullmatch, destination.names())):
-        raise PublishError(f"{destination.path} holds files that are not part of an export")
+    destination.require_replaceable()
     rows.write.mode("overwrite").options(**DIALECT).csv(destination.path)
     return destination.path
 

@@ -37,6 +37,10 @@ class TableDefinition:
     def names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{field.name}` {field.type}" for field in self.fields)
+
     @property
     def limited_fields(self) -> list[Field]:
         return [field for field in self.fields if field.required or field.max_length is not None]

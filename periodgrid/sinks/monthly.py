@@ -23,7 +23,7 @@ from pyspark.sql.types import DateType, StructType
 from periodgrid.functions.dates import day_of, month_of
 from periodgrid.operators.columns import stack
 from periodgrid.periods import date_literal
-from periodgrid.storage import Folder, ScratchFolder, materialize
+from periodgrid.storage import Folder, ScratchFolder, materialize, store
 
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -87,7 +87,7 @@ class MonthlyTable:
         self._recover()
         self._write_months(rows)
         for step in steps:
-            (self._done / step).create()
+            self._done.mark(step)
 
     def merge(
         self, changes: DataFrame, combine: Transform, step: str | None = None, reach: Transform | None = None
@@ -141,7 +141,7 @@ class MonthlyTable:
         placeholders = self.spark.range(1, numPartitions=1).select(each_month)
         staged = ScratchFolder(self._staged, step)
         stack(contents, placeholders).write.parquet((staged / "contents").path)
-        (staged / "ready").create()
+        staged.mark("ready")
         self._copy_in(staged, step)
         staged.remove()
 
@@ -151,9 +151,8 @@ class MonthlyTable:
         self._write_months(contents.where("_is_row"))
         emptied = contents.groupBy("month").agg(F.count("_is_row").alias("rows")).where("rows = 0")
         for month, _ in emptied.collect():
-            nothing = contents.limit(0).drop("month", "_is_row")
-            nothing.write.mode("overwrite").parquet((self._rows / f"month={month or NO_MONTH}").path)
-        (self._done / step).create()
+            store(contents.limit(0).drop("month", "_is_row"), self._rows.path, f"month={month or NO_MONTH}")
+        self._done.mark(step)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("month", month_of(day_of(self.layout.dated_by)))

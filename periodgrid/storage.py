@@ -11,9 +11,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodgrid.errors import MissingSettingError
+from periodgrid.errors import MissingSettingError, PublishError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SPARK_OUTPUT = re.compile(r"part-\d+.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
 class Folder:
@@ -31,8 +32,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path)
+    def mark(self, name: str) -> None:
+        """Leave an empty marker file inside."""
+        self._files.createNewFile((self / name)._path)
 
     def names(self) -> set[str]:
         """The names of the entries directly inside; none if the folder is absent."""
@@ -40,6 +42,11 @@ class Folder:
             return set()
         return {status.getPath().getName() for status in self._files.listStatus(self._path)}
 
+    def require_replaceable(self) -> None:
+        """Refuse to go on if the folder holds anything but the files of an earlier Spark write."""
+        if not all(map(SPARK_OUTPUT.fullmatch, self.names())):
+            raise PublishError(f"{self.path} holds other files and is left alone")
+
     def uri(self) -> str:
         """The absolute form of the path, for comparing two spellings of one location."""
         return self._files.makeQualified(self._path).toString()
@@ -50,7 +57,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, parent: Folder, label: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{label}.{uuid.uuid4().hex}")
-        self.create()
+        self._files.mkdirs(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
@@ -89,7 +96,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table ``name`` inside ``folder``, and return that table."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write ``rows`` as the Parquet table ``name`` inside ``folder``, replacing an earlier one, and return it."""
+    table = Folder(rows.sparkSession, folder) / name
+    table.require_replaceable()
+    rows.write.mode("overwrite").parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

@@ -33,13 +33,13 @@ def stream_budget_reached(
     """Track each clinic's monthly revenue, and name the posting with which it first reached its budget.
 
     Lines normally arrive in serial order and just continue a clinic's standing. Only where one
-    arrives out of order, or the budget has changed, is that clinic's month replayed from the log.
+    arrives out of order is that clinic's month replayed from the log. Budgets are read when the job
+    starts; a changed one causes a replay too, as soon as its clinic and month get another line.
     """
     job = StreamJob(spark, "budget_reached", source, target, pace)
     standings, log = job.table(STANDINGS), BatchLog(job, "budget_standing_lines", LINE_COLUMNS)
     month = month_of().alias("month")
-    monthly_budgets = sum_by(budget_lines(job.tables, CLINIC), [month, *CLINIC], ["budget_revenue"])
-    budgets = materialize(monthly_budgets.where("budget_revenue > 0"))
+    budgets = materialize(sum_by(budget_lines(job.tables, CLINIC), [month, *CLINIC], ["budget_revenue"]))
 
     def advance(lines: DataFrame, batch: int) -> None:
         arrived = log.write(lines, batch)
@@ -48,16 +48,16 @@ def stream_budget_reached(
 
     lines = revenue_lines(federate(job.tables, {"account_journal": job.stream("account_journal")}), CLINIC)
     job.run(lines.select(month, *CLINIC, "jo_serial", "recorded_at", "revenue").writeStream.foreachBatch(advance))
-    return standings.read().drop("last_serial")
+    return standings.read().where("budget_revenue > 0").drop("last_serial")
 
 
 def _openings(arrived: DataFrame, standings: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per clinic and month with new lines: the ``opening`` standing to continue, or whether to ``replay``."""
-    continues = F.expr("first_serial > stored.last_serial AND budget_revenue = stored.budget_revenue")
+    continues = F.expr("first_serial > stored.last_serial AND budget_revenue <=> stored.budget_revenue")
     return (
         arrived.groupBy(*CLINIC_MONTH)
         .agg(F.min("jo_serial").alias("first_serial"))
-        .join(budgets, CLINIC_MONTH)
+        .join(budgets, CLINIC_MONTH, "left")
         .join(standings.select(*CLINIC_MONTH, F.struct("*").alias("stored")), CLINIC_MONTH, "left")
         .withColumns({"opening": F.when(continues, F.col("stored")), "replay": ~continues})
         .drop("first_serial", "stored")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from periodgrid.sinks.monthly import Layout, MonthlyTable
 from periodgrid.sources.tables import ParquetFolder
-from periodgrid.storage import scratch_path
+from periodgrid.storage import scratch_path, store
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,7 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch's rows, and return them from storage."""
-        rows.write.mode("overwrite").parquet(f"{self._path}/batch={batch}")
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/batch={batch}")
+        return store(rows, self._path, f"batch={batch}")
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(self._path).drop("batch")

@@ -13,6 +13,7 @@ from periodgrid.sinks.csv_files import export_csv, read_csv
 from periodgrid.sinks.database import DatabaseTable
 from periodgrid.sinks.definition import Field, TableDefinition
 from periodgrid.sources.database import Database
+from periodgrid.storage import store
 from tests.support import frame, rows_of
 
 DEFINITION = TableDefinition(
@@ -32,7 +33,7 @@ def rows(spark):
 def table(request, spark, tmp_path, database):
     if request.param == "database":
         return DatabaseTable(database, "figures", DEFINITION, batch_size=2)
-    return CatalogTable(spark, f"db_{uuid.uuid4().hex}.figures", DEFINITION, str(tmp_path / "with space"))
+    return CatalogTable(spark, f"default.figures_{uuid.uuid4().hex}", DEFINITION, str(tmp_path / "with space"))
 
 
 def user_tables(database):
@@ -129,9 +130,12 @@ def test_any_text_survives_a_csv_round_trip_and_other_tools_read_it(spark, tmp_p
     assert sorted(lines) == sorted([text, "2025-01-01", text] for text in texts[:-1])
 
 
-def test_an_export_never_replaces_other_files(rows, tmp_path):
-    (tmp_path / "export").mkdir()
-    (tmp_path / "export" / "notes.txt").write_text("keep me")
-    with pytest.raises(PublishError, match="not part of an export"):
-        export_csv(rows, str(tmp_path), "export")
-    assert (tmp_path / "export" / "notes.txt").exists()
+def test_no_target_replaces_other_files(spark, rows, tmp_path):
+    (tmp_path / "taken").mkdir()
+    (tmp_path / "taken" / "notes.txt").write_text("keep me")
+    for write in (export_csv, store):
+        with pytest.raises(PublishError, match="holds other files"):
+            write(rows, str(tmp_path), "taken")
+    with pytest.raises(PublishError, match="holds other files"):
+        CatalogTable(spark, "taken", DEFINITION, str(tmp_path / "taken")).replace(rows)
+    assert (tmp_path / "taken" / "notes.txt").exists()
