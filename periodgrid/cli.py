@@ -24,9 +24,6 @@ from periodgrid.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
-# A job parameter becomes an option if its default has one of these types.
-OPTION_PARSERS = {date: date.fromisoformat, int: int, float: float, Decimal: Decimal, str: str}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -68,17 +65,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    """Offer each of the job's parameters that can be typed as an option."""
     command.add_argument("--source", required=True, help="folder of Parquet source tables")
     command.add_argument("--output", help="new folder to write the result to; without it the first rows are shown")
     for name, parameter in inspect.signature(job).parameters.items():
+        flag = f"--{name.replace('_', '-')}"
         if name == "target":
-            command.add_argument("--target", help="folder of the job's stored tables; without it they are not kept")
+            command.add_argument(flag, help="folder of the job's stored tables; without it they are not kept")
         elif name == "pace":
             command.add_argument("--files-per-batch", type=int, help="most source files in one batch")
             command.add_argument("--every-seconds", type=int, help="keep polling instead of ending once caught up")
-        elif parse := OPTION_PARSERS.get(type(parameter.default)):
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        elif isinstance(parameter.default, date):
+            # A schedule that forgot its date would otherwise repeat one day's report for ever.
+            command.add_argument(flag, type=date.fromisoformat, required=True, help=f"such as {parameter.default}")
+        elif isinstance(parameter.default, int | float | Decimal | str):
+            kind = type(parameter.default)
+            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
     command.set_defaults(run=_run_job)
 
 

@@ -4,39 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Ledger joins are many-to-one, so a busy case or document is split over several tasks at run time.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+QUERY_DEFAULTS = {
+    # Ledger joins are many-to-one, so a busy case or document can be split over several tasks at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose partitions all measure less than this hashes them instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Daily totals compress well, so a partition of the default megabyte would leave most cores idle.
+    # Daily totals compress well, so partitions of the default megabyte would leave most cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streams and iterations repeat more distinct stages than the default cache of generated code holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # No stream has a watermark, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
     name: str = "periodgrid", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, unless ``settings`` gives other values."""
-    conf = SparkConf().setAppName(name).setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` and the cluster's own configuration win over the query defaults."""
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for setting, value in QUERY_DEFAULTS.items():
+        if not configured.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -33,6 +33,7 @@ class CatalogTable:
             if locations != [home.uri()]:
                 raise PublishError(f"table {self.name} already exists, but not at {self.location}")
         else:
+            home.create()
             columns = ", ".join(map(_declaration, self.definition.fields))
             self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet LOCATION {{home}}", home=home.uri())
 

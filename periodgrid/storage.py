@@ -32,6 +32,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file inside."""
         self._files.createNewFile((self / name)._path)
@@ -57,7 +60,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, parent: Folder, label: str) -> None:
         super().__init__(parent.spark, f"{parent.path}/{label}.{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -53,6 +53,8 @@ def test_a_failed_refresh_ends_with_an_error_status(source, tmp_path, caplog):
     assert "missing setting: planning, clinical" in caplog.messages
 
 
-def test_refresh_does_not_guess_the_reporting_date(source, tmp_path):
+@pytest.mark.parametrize("command", ["refresh", "snapshot_csv_export"])
+def test_the_reporting_date_is_never_guessed(command, capsys):
     with pytest.raises(SystemExit):
-        main(["refresh", "--source", source, "--target", str(tmp_path)])
+        main([command, "--source", "somewhere", "--target", "elsewhere"])
+    assert "required: --as-of" in capsys.readouterr().err
