@@ -26,12 +26,14 @@ SERIAL_BLOCK_BITS = {"_coarse_block": 39, "_fine_block": 14}
 class Ordering:
     """Groups by ``keys``, in an ``order`` without ties, cut into nested ``blocks`` from coarse to fine.
 
-    Keys must not be null; pack columns that may be null into one struct.
+    Keys must not be null; pack columns that may be null into one struct. If the blocks are the ranges
+    that the rows are already partitioned in, ``cut_groups`` holds the keys that a range ends with.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     blocks: Sequence[str] = ()
+    cut_groups: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,8 @@ def order_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tupl
     tasks = shuffle_partitions(rows.sparkSession)
     # Range boundaries differ from one evaluation to the next, so they are fixed by storing the rows.
     ranges = materialize(rows.repartitionByRange(tasks, *keys, *order).withColumn("_range", F.spark_partition_id()))
-    return ranges.repartitionById(tasks, "_range"), Ordering(keys, order, ["_range"])
+    last_keys = materialize(ranges.groupBy("_range").agg(F.max(F.struct(*keys)).alias("last")).select("last.*"))
+    return ranges.repartitionById(tasks, "_range"), Ordering(keys, order, ["_range"], cut_groups=last_keys)
 
 
 def sum_before(rows: DataFrame, ordering: Ordering, value: Column, name: str) -> DataFrame:
@@ -110,15 +113,29 @@ def _scan(rows: DataFrame, ordering: Ordering, fold: _Fold) -> DataFrame:
         .orderBy(*map(fold.direction, ordering.order))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    within_block = rows.withColumn("_passed", fold.aggregate("_value").over(passed))
-    if not ordering.blocks:
-        return within_block
 
+    def within_blocks(placed: DataFrame) -> DataFrame:
+        return placed.withColumn("_passed", fold.aggregate("_value").over(passed))
+
+    if not ordering.blocks:
+        return within_blocks(rows)
+    if ordering.cut_groups is None:
+        # Without this, rows that arrive partitioned by their keys would stay together in whole groups.
+        placed, carried = rows.repartition(*block), _carried_into_blocks(rows, ordering, fold)
+    else:
+        # Each range cuts at most one group, so both broadcasts have at most one row per task.
+        cut = rows.join(F.broadcast(ordering.cut_groups), list(ordering.keys), "left_semi")
+        placed, carried = rows, F.broadcast(_carried_into_blocks(cut, ordering, fold))
+    joined = within_blocks(placed).join(carried, block, "left")
+    return joined.withColumn("_passed", fold.combine("_carried", "_passed")).drop("_carried")
+
+
+def _carried_into_blocks(rows: DataFrame, ordering: Ordering, fold: _Fold) -> DataFrame:
+    """Per block that has any: what is ``_carried`` into it, found by scanning the blocks' summaries."""
+    block = [*ordering.keys, *ordering.blocks]
     summaries = rows.groupBy(*block).agg(fold.aggregate("_value").alias("_value"))
-    of_blocks = Ordering(ordering.keys, ordering.blocks[-1:], ordering.blocks[:-1])
-    carried = _scan(summaries, of_blocks, fold).select(*block, F.col("_passed").alias("_carried"))
-    return (
-        within_block.join(carried.where(F.isnotnull("_carried")), block, "left")
-        .withColumn("_passed", fold.combine("_carried", "_passed"))
-        .drop("_carried")
-    )
+    if len(ordering.blocks) > 1:
+        # The next level reads the summaries twice.
+        summaries = materialize(summaries)
+    scanned = _scan(summaries, Ordering(ordering.keys, ordering.blocks[-1:], ordering.blocks[:-1]), fold)
+    return scanned.where(F.isnotnull("_passed")).select(*block, F.col("_passed").alias("_carried"))

@@ -59,7 +59,7 @@ def _openings(arrived: DataFrame, standings: DataFrame, budgets: DataFrame) -> D
         .agg(F.min("jo_serial").alias("first_serial"))
         .join(budgets, CLINIC_MONTH, "left")
         .join(standings.select(*CLINIC_MONTH, F.struct("*").alias("stored")), CLINIC_MONTH, "left")
-        .withColumns({"opening": F.when(continues, F.col("stored")), "replay": ~continues})
+        .withColumns({"opening": F.when(continues, F.col("stored")), "replay": F.isnotnull("stored") & ~continues})
         .drop("first_serial", "stored")
     )
 
@@ -74,28 +74,31 @@ def _lines_to_count(arrived: DataFrame, openings: DataFrame, log: BatchLog) -> D
     return stack(arrived.join(replayed, CLINIC_MONTH, "left_anti"), history)
 
 
-def _standings_after(lines: DataFrame, openings: DataFrame) -> DataFrame:
-    """Add ``lines``, in serial order, to the opening standings."""
+def _first_crossings(lines: DataFrame, openings: DataFrame) -> DataFrame:
+    """Per clinic and month: the first of ``lines``, in serial order, that lifts its revenue to its budget."""
     needed = (F.col("budget_revenue") - F.zeroifnull("opening.revenue")).alias("needed")
-    counted, ordering = order_by_serial(
-        lines.join(openings.select(*CLINIC_MONTH, needed), CLINIC_MONTH), CLINIC_MONTH, "jo_serial"
+    crossings = (
+        sum_before(*order_by_serial(lines, CLINIC_MONTH, "jo_serial"), F.col("revenue"), "earlier")
+        .join(openings.select(*CLINIC_MONTH, needed), CLINIC_MONTH)
+        .where("earlier < needed AND earlier + revenue >= needed")
     )
-    reaching = F.when(F.col("earlier") + F.col("revenue") >= F.col("needed"), F.col("jo_serial"))
-    progress = (
-        sum_before(counted, ordering, F.col("revenue"), "earlier")
-        .groupBy(*CLINIC_MONTH)
-        .agg(
-            money(F.sum("revenue")).alias("added"),
-            F.min(reaching).alias("serial"),
-            F.min_by("recorded_at", reaching).alias("posted"),
-            F.max("jo_serial").alias("last_serial"),
+    # Stored, because Spark cannot split a dominant clinic in a join that feeds an aggregation on the same keys.
+    first = F.min("jo_serial").alias("serial"), F.min_by("recorded_at", "jo_serial").alias("posted")
+    return materialize(crossings).groupBy(*CLINIC_MONTH).agg(*first)
+
+
+def _standings_after(lines: DataFrame, openings: DataFrame) -> DataFrame:
+    """Add ``lines`` to the opening standings."""
+    return (
+        sum_by(lines, CLINIC_MONTH, ["revenue"], F.max("jo_serial").alias("last_serial"))
+        .join(openings, CLINIC_MONTH)
+        .join(_first_crossings(lines, openings), CLINIC_MONTH, "left")
+        .select(
+            *CLINIC_MONTH,
+            "budget_revenue",
+            (money("opening.revenue") + F.col("revenue")).alias("revenue"),
+            F.coalesce("opening.reached_serial", "serial").alias("reached_serial"),
+            F.nvl2("opening.reached_serial", "opening.reached_at", "posted").alias("reached_at"),
+            "last_serial",
         )
     )
-    return progress.join(openings, CLINIC_MONTH).select(
-        *CLINIC_MONTH,
-        "budget_revenue",
-        (money("opening.revenue") + F.col("added")).alias("revenue"),
-        F.coalesce("opening.reached_serial", "serial").alias("reached_serial"),
-        F.nvl2("opening.reached_serial", "opening.reached_at", "posted").alias("reached_at"),
-        "last_serial",
-    )

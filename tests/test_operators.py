@@ -29,6 +29,14 @@ def largest_partition(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def in_order(rows, by_serial):
+    """Order rows that arrive partitioned by their key, as they do after a join."""
+    rows = rows.repartition("key")
+    if by_serial:
+        return ordered.order_by_serial(rows, ["key"], "serial")
+    return ordered.order_by(rows, ["key"], ["serial"])
+
+
 def test_rename_swaps_names_takes_dots_and_ignores_absent_ones(spark):
     rows = frame(spark, "a int, b int, `c.amount` int", [(1, 2, 3)])
     renamed = columns.rename(rows, {"a": "b", "b": "a", "c.amount": "c", "absent": "x"})
@@ -88,10 +96,7 @@ def test_blocked_scans_equal_a_plain_loop(spark, always_skewed, by_serial):
     serials = sorted({rng.randrange(-(2**bits), 2**bits) for bits in (8, 16, 42, 63) for _ in range(60)})
     data = [(rng.choice("aaab"), serial, rng.choice([None, None, -2, 1, 5])) for serial in serials]
     rows = frame(spark, "key string, serial long, value long", rng.sample(data, len(data)))
-    if by_serial:
-        rows, ordering = ordered.order_by_serial(rows, ["key"], "serial")
-    else:
-        rows, ordering = ordered.order_by(rows, ["key"], ["serial"])
+    rows, ordering = in_order(rows, by_serial)
     assert ordering.blocks
 
     expected = {ordered.sum_before: [], ordered.value_before: [], ordered.value_after: []}
@@ -105,6 +110,15 @@ def test_blocked_scans_equal_a_plain_loop(spark, always_skewed, by_serial):
         assert rows_of(scan(rows, ordering, F.col("value"), "result"), "serial", "result") == wanted
 
 
+@pytest.mark.parametrize("by_serial", [True, False], ids=["serial blocks", "ranges"])
+def test_a_dominant_group_is_scanned_by_many_tasks(spark, by_serial):
+    count = 600_000
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 1000)
+    with session_settings(spark, NO_BROADCAST_OR_COALESCING):
+        rows, ordering = in_order(spark.range(count).select(key.alias("key"), F.col("id").alias("serial")), by_serial)
+        assert largest_partition(ordered.sum_before(rows, ordering, F.lit(1), "place").where("place >= 0")) < count / 3
+
+
 def test_middle_values_are_exact(spark):
     rng = random.Random(4)
     groups = {

@@ -93,3 +93,5 @@ def test_a_standing_continues_in_order_and_is_replayed_otherwise(spark, tmp_path
     assert post({12: 40, 13: -50}) == [(50, 12, "2025-01-12 00:00:00")]
     assert post({14: 70}) == [(120, 12, "2025-01-12 00:00:00")]
     assert post({10: -1}) == [(119, 14, "2025-01-14 00:00:00")]
+    deliver(source, "budget", [("2025-01-20", "ALPHA", None, None, -45)])
+    assert post({15: 1}) == [(120, 11, "2025-01-11 00:00:00")]
