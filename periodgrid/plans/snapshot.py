@@ -60,7 +60,7 @@ PRIOR_ACTUALS = prior_names(ACTUALS)
 
 @dataclass(frozen=True)
 class SnapshotInputs:
-    """The seven inputs, under the snapshot's column names."""
+    """The seven inputs under the snapshot's column names, and the steps that put each of them on the grid."""
 
     calendar: DataFrame
     holidays: DataFrame

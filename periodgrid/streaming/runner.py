@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from periodgrid.sinks.monthly import Layout, MonthlyTable
@@ -64,5 +65,7 @@ class BatchLog:
         """Store one batch's rows, and return them from storage."""
         return store(rows, self._path, f"batch={batch}")
 
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all stored batches, or of those ``before`` one."""
+        rows = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._path)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")

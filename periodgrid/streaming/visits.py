@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import time_slot
 from periodgrid.incremental.cases import case_changes
+from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.series import label_sessions
 from periodgrid.periods import DEFAULT_AS_OF
@@ -39,18 +40,28 @@ VISIT_INVOICES = Layout(
 
 
 def stream_case_state(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Follow the change log, which repeats and reorders messages, and keep every changed case's latest state."""
+    """Follow the change log, which repeats and reorders messages, and keep every changed case's latest state.
+
+    Copies are removed per batch, where Spark combines them on the map side. Its streaming
+    ``dropDuplicates`` would send every copy of an endlessly redelivered message to one task.
+    """
     job = StreamJob(spark, "case_state", source, target, pace)
-    states = job.table(CASE_STATES)
-    state = F.struct("change_id", "deleted", "ce_start", "ce_site")
-    latest = (
-        case_changes(job.stream("case_event_changes"))
-        .dropDuplicates(["change_id"])
-        .groupBy("ce_serial")
-        .agg(F.max(state).alias("latest"), F.count("*").alias("change_count"))
-        .select("ce_serial", "change_count", "latest.*")
-    )
-    job.run(latest.writeStream.outputMode("update").foreachBatch(lambda rows, _: states.upsert(rows)))
+    changes = case_changes(job.stream("case_event_changes"))
+    states, seen = job.table(CASE_STATES), BatchLog(job, "seen_changes", changes.schema.toDDL())
+
+    def latest_state(rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("change_id", "deleted", "ce_start", "ce_site")).alias("latest")
+        return sum_by(rows, ["ce_serial"], ["change_count"], latest).select("ce_serial", "change_count", "latest.*")
+
+    def stored_states(changed: DataFrame) -> DataFrame:
+        return states.read().join(changed, "ce_serial", "left_semi")
+
+    def advance(rows: DataFrame, batch: int) -> None:
+        arrived = seen.write(rows.distinct(), batch)
+        news = arrived.join(seen.read(before=batch), "change_id", "left_anti").withColumn("change_count", F.lit(1))
+        states.merge(latest_state(news), latest_state, step=f"batch-{batch}", reach=stored_states)
+
+    job.run(changes.writeStream.foreachBatch(advance))
     return states.read()
 
 

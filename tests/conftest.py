@@ -16,16 +16,20 @@ from tests.support import write_source
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.driver.memory": "4g",
         # Tests run many short queries, for which the JVM's quick compiler is the faster one.
         "spark.driver.extraJavaOptions": (
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={home}/derby.log"
         ),
+        # Checksum files would double the number of the tiny files that tests write.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Australia/Sydney",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
