@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import month_of
-from periodgrid.functions.numbers import CENT, in_cents, money, whole_times
+from periodgrid.functions.numbers import CENT, in_cents, money
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.balancing import balance
 from periodgrid.operators.columns import stack
@@ -23,16 +23,16 @@ def budget_daily_phasing(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     planned = budget_rows(tables).dropna(subset=[*BUDGET_CELL, "budget_revenue"])
     monthly = sum_by(planned, [month_of().alias("month"), "clinic", "modality"], ["budget_revenue"])
-    cents, day_count = in_cents(F.col("budget_revenue")), F.size("working_dates")
-    days = with_working_days(monthly, tables).where(day_count > 0).select(
-        "clinic",
-        "modality",
-        whole_times(cents, day_count).alias("share"),
-        (cents % day_count).alias("leftover"),
-        F.posexplode("working_dates").alias("position", "date"),
+    total, day_count = F.col("budget_revenue"), F.size("working_dates")
+    leftover = total % (day_count * CENT)
+    days = (
+        with_working_days(monthly, tables)
+        .where(day_count > 0)
+        .withColumns({"share": money((total - leftover) / day_count), "leftover": in_cents(leftover)})
+        .select("*", F.posexplode("working_dates").alias("position", "date"))
     )
     extra = F.when(F.col("position") < F.abs("leftover"), F.signum("leftover").cast("int")).otherwise(0)
-    return days.select(*BUDGET_CELL, money((F.col("share") + extra) * CENT).alias("budget_revenue"))
+    return days.select(*BUDGET_CELL, money(F.col("share") + extra * CENT).alias("budget_revenue"))
 
 
 def budget_balancing(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, sweeps: int = 20) -> DataFrame:

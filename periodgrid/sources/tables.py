@@ -31,7 +31,8 @@ class ParquetFolder(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it, however old their modification times are."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        # Opening the table first makes a mistyped path an error instead of a stream that stays empty.
+        reader = self.spark.readStream.schema(self[name].schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream rejects the path of a single file, but accepts a pattern that matches it.

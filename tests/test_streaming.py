@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from periodgrid.crosscheck import sql_for
 from periodgrid.jobs import JOBS
@@ -57,6 +58,11 @@ def test_order_batches_crashes_and_restarts_do_not_change_the_result(spark, tmp_
     assert_matches_sql(result, sql_for(name), source)
 
 
+def test_a_stream_fails_on_a_source_that_does_not_exist(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_clinic_sessions(spark, str(tmp_path / "mistyped"))
+
+
 def test_accepted_lines_are_filed_by_day_and_the_others_apart(spark, tmp_path):
     lines = [(1, 1, None, 1, 5, "2025-01-02 10:00"), (2, 1, None, 99, 5, "2025-01-02 10:00"), (3,)]
     source = write_source(tmp_path / "source", exams=[(1,)], account_journal=lines)
