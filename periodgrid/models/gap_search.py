@@ -37,12 +37,11 @@ def variance_driver_search(
     whole gap. Budgets are not set per exam, so exams explain only the gap to last year.
     """
     cells = _gap_cells(open_tables(spark, source), Period(financial_year_of(as_of).first, as_of))
-    found: list[Row] = []
-    for _ in range(length):
-        best = _best_segments(cells.where(~reduce(or_, map(_covers, found), F.lit(False))), depth)
-        if not best:
-            break
-        found += best
+    remaining, found = cells, _best_segments(cells, depth)
+    for _ in range(length - 1):
+        # Storing what remains lets every step run the same compiled search on ever fewer cells.
+        remaining = materialize(remaining.where(~reduce(or_, map(_covers, found), F.lit(False))))
+        found += _best_segments(remaining, depth)
 
     totals = sum_by(cells, ["comparison", _segment_of(cells, found).alias("segment")], AMOUNTS)
     gap = money(F.col("revenue") - F.col("baseline"))
