@@ -15,8 +15,9 @@ from periodgrid.operators.columns import stack
 from periodgrid.operators.joins import flag_members
 from periodgrid.operators.series import label_runs
 from periodgrid.periods import DEFAULT_AS_OF, Period, last_month_end, trailing_year
-from periodgrid.plans.activity import SERVICE, budget_lines, budget_rows, cases, clinic_list, exam_lines, modality_list
+from periodgrid.plans.activity import SERVICE, budget_lines, budget_rows, cases, clinic_list, modality_list
 from periodgrid.plans.calendar import reporting_days
+from periodgrid.plans.figures import exam_figures
 from periodgrid.sources.tables import Source, open_tables
 
 
@@ -52,7 +53,7 @@ def budget_coverage_gaps(spark: SparkSession, source: Source, as_of: date = DEFA
     finished = Period(last=last_month_end(as_of))
     month = month_of().alias("month")
     planned = budget_lines(tables, SERVICE, finished).withColumn("budget_rows", F.lit(1))
-    lines = stack(exam_lines(tables, SERVICE, finished), planned)
+    lines = stack(exam_figures(tables, SERVICE, finished), planned)
     gap = first_label(
         no_budget=(F.col("exams") > 0) & (F.col("budget_rows") == 0),
         no_activity=(F.col("exams") <= 0) & (F.col("budget_revenue") > 0),

@@ -13,8 +13,9 @@ from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.balancing import balance
 from periodgrid.operators.columns import stack
 from periodgrid.periods import DEFAULT_AS_OF, calendar_year, financial_year_of
-from periodgrid.plans.activity import BUDGET_CELL, SERVICE, budget_lines, budget_rows, revenue_lines
+from periodgrid.plans.activity import BUDGET_CELL, SERVICE, budget_lines, budget_rows
 from periodgrid.plans.calendar import with_working_days
+from periodgrid.plans.figures import revenue_figures
 from periodgrid.sources.tables import Source, open_tables
 
 
@@ -42,7 +43,7 @@ def budget_balancing(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     """
     tables = open_tables(spark, source)
     lines = stack(
-        revenue_lines(tables, SERVICE, calendar_year(as_of.year - 1)),
+        revenue_figures(tables, SERVICE, calendar_year(as_of.year - 1)),
         budget_lines(tables, SERVICE, financial_year_of(as_of)),
     )
     services = sum_by(lines, SERVICE, ["revenue", "budget_revenue"]).where("revenue > 0 AND budget_revenue > 0")

@@ -18,6 +18,7 @@ from periodgrid.jobs import JOB_GROUPS, JOBS, Job
 from periodgrid.plans.extracts import SourceDatabases
 from periodgrid.plans.refresh import catalog_target, database_target, refresh
 from periodgrid.plans.snapshot import SNAPSHOT_NAME
+from periodgrid.report_pack import write_report_pack
 from periodgrid.session import build_session
 from periodgrid.sources.database import Database
 from periodgrid.streaming.runner import Pace
@@ -45,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="periodgrid", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="{list,refresh,JOB}")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="{list,refresh,pack,JOB}")
     commands.add_parser("list", help="name and describe every job")
 
     scheduled = commands.add_parser("refresh", help="rebuild the reporting table", description=_summary(refresh))
@@ -59,6 +60,12 @@ def _parser() -> argparse.ArgumentParser:
     scheduled.add_argument("--require-unique-keys", action="store_true", help="fail if an input repeats a key")
     scheduled.set_defaults(run=_run_refresh)
 
+    pack = commands.add_parser("pack", help="write the weekly reports", description=_summary(write_report_pack))
+    pack.add_argument("--source", required=True, help="folder of Parquet source tables")
+    pack.add_argument("--target", required=True, help="folder for the reports")
+    pack.add_argument("--as-of", required=True, type=date.fromisoformat, help="reporting date, as yyyy-mm-dd")
+    pack.set_defaults(run=_run_pack)
+
     for name, job in JOBS.items():
         _add_job_options(commands.add_parser(name, description=inspect.getdoc(job)), job)
     return parser
@@ -75,15 +82,20 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         elif name == "pace":
             command.add_argument("--files-per-batch", type=int, help="most source files in one batch")
             command.add_argument("--every-seconds", type=int, help="keep polling instead of ending once caught up")
-        elif isinstance(parameter.default, date):
-            # A schedule that forgot its date would otherwise repeat one day's report for ever.
-            command.add_argument(flag, type=date.fromisoformat, required=True, help=f"such as {parameter.default}")
-        elif isinstance(parameter.default, int | float | Decimal | str):
-            kind = type(parameter.default)
-            command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        else:
+            _add_typed_option(command, flag, parameter.default)
     command.set_defaults(run=_run_job)
 
 
+def _add_typed_option(command: argparse.ArgumentParser, flag: str, default: object) -> None:
+    example, count = (default[0], "+") if isinstance(default, tuple) else (default, None)
+    if isinstance(example, date):
+        # A schedule that forgot its date would otherwise repeat one day's report for ever.
+        command.add_argument(flag, type=date.fromisoformat, nargs=count, required=True, help=f"such as {example}")
+    elif isinstance(example, int | float | Decimal | str):
+        command.add_argument(flag, type=type(example), nargs=count, default=default, help="default: %(default)s")
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.command]
     parameters = inspect.signature(job).parameters
@@ -110,6 +122,10 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh(spark, source, options.target, options.as_of, table, options.require_unique_keys)
 
 
+def _run_pack(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_report_pack(spark, options.source, options.target, options.as_of)
+
+
 def _list_jobs() -> None:
     for title, jobs in JOB_GROUPS.items():
         print(title)

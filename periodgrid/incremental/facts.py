@@ -82,6 +82,7 @@ def late_posting_merge(
 
     ``cutoffs`` divide the rows into batches by the day they were keyed in or posted; rows without
     such a day belong to batch 0. ``batches`` are the ones to merge, and a repeated one counts once.
+    So merge a batch only when it is complete.
     """
     fact = MonthlyTable(spark, target or scratch_path(spark, "merge"), MERGED_FACT)
     lines = activity_lines(open_tables(spark, source))

@@ -19,8 +19,9 @@ from periodgrid.operators.grid import days_of, for_each_day
 from periodgrid.operators.joins import flag_members
 from periodgrid.operators.prior_year import with_prior
 from periodgrid.periods import DAYS_IN_52_WEEKS, Period, last_days
-from periodgrid.plans.activity import CLINIC, SERVICE, SERVICE_DAY, exam_lines
+from periodgrid.plans.activity import CLINIC, SERVICE, SERVICE_DAY
 from periodgrid.plans.calendar import holiday_dates
+from periodgrid.plans.figures import exam_figures
 from periodgrid.sources.tables import Source, open_tables
 from periodgrid.storage import materialize
 
@@ -70,7 +71,7 @@ def exam_volume_forecast(
     tables = open_tables(spark, source)
     history = last_days(learn_through, DAYS_IN_52_WEEKS)
     horizon = last_days(learn_through + timedelta(days=days), days)
-    daily = materialize(sum_by(exam_lines(tables, SERVICE, history.spanning(horizon)), SERVICE_DAY, ["exams"]))
+    daily = materialize(sum_by(exam_figures(tables, SERVICE, history.spanning(horizon)), SERVICE_DAY, ["exams"]))
     past = daily.where(history.contains())
     pattern = network_pattern(past, holiday_dates(tables), history, history.spanning(horizon))
     services = service_levels(past, pattern, history).join(_clinic_weekdays(past), CLINIC)

@@ -13,7 +13,8 @@ from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.medians import array_median, median_by
 from periodgrid.operators.series import as_array, to_date_window
 from periodgrid.periods import DEFAULT_AS_OF, Period, finished_weeks, trailing_year
-from periodgrid.plans.activity import CLINIC, SERVICE, exam_lines, listed_clinics, revenue_lines
+from periodgrid.plans.activity import CLINIC, SERVICE, listed_clinics
+from periodgrid.plans.figures import exam_figures, revenue_figures
 from periodgrid.sources.tables import Source, Tables, open_tables
 from periodgrid.storage import materialize
 
@@ -22,7 +23,7 @@ WEEKS = 52
 
 def _weekly_exams(tables: Tables, year: Period) -> DataFrame:
     """Per clinic with a procedure in the 52 weeks: the ``series`` of its weekly exams."""
-    return as_array(exam_lines(tables, CLINIC, year), CLINIC, weeks_since(year.first), "exams", WEEKS)
+    return as_array(exam_figures(tables, CLINIC, year), CLINIC, weeks_since(year.first), "exams", WEEKS)
 
 
 def revenue_trend_fit(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -31,7 +32,7 @@ def revenue_trend_fit(spark: SparkSession, source: Source, as_of: date = DEFAULT
     Weeks without revenue count as 0. They enter the formulas by their number and are never generated.
     """
     year = finished_weeks(as_of, WEEKS)
-    lines = revenue_lines(open_tables(spark, source), SERVICE, year)
+    lines = revenue_figures(open_tables(spark, source), SERVICE, year)
     weekly = sum_by(lines, [*SERVICE, weeks_since(year.first).alias("week")], ["revenue"])
 
     active, total = F.count("*"), as_double(F.sum("revenue"))
@@ -84,7 +85,7 @@ def daily_volume_anomalies(
     """
     tables = open_tables(spark, source)
     span = Period(trailing_year(as_of).first - timedelta(weeks=history_weeks), as_of)
-    lines = exam_lines(tables, CLINIC, span).withColumn("weekday", F.datediff("date", F.lit(span.first)) % 7)
+    lines = exam_figures(tables, CLINIC, span).withColumn("weekday", F.datediff("date", F.lit(span.first)) % 7)
     by_weekday = as_array(lines, [*CLINIC, "weekday"], weeks_since(span.first), "exams", span.day_count // 7 + 1)
     deviations = F.array(*(F.abs(F.col("history")[at] - F.col("expected")) for at in range(history_weeks)))
     return (

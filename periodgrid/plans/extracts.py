@@ -28,7 +28,7 @@ EXTRACTS = {
 }
 
 # The snapshot's names for the columns that each extract delivers.
-FACT_KEY_NAMES = {delivered: name for name, delivered in DELIVERED_NAMES.items()}
+FACT_KEY_NAMES = {"ce_start": "date", "ce_site": "clinic_key", "ex_type": "modality_key"}
 COLUMN_NAMES = {
     "fetch_budget": {"budget_exams.amount": "budget_exams", "budget_revenue.amount": "budget_revenue"},
     "fetch_dates": {"date_value": "date"},

@@ -5,29 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.comparison import comparison_grid
 from periodgrid.operators.prior_year import LeapDay, prior_names
 from periodgrid.periods import DEFAULT_AS_OF, Period, financial_year_of, trailing_year
-from periodgrid.plans.activity import (
-    ACTUALS,
-    BUDGETS,
-    SERVICE_DAY,
-    activity_lines,
-    budget_lines,
-    listed_clinics,
-    listed_modalities,
-)
+from periodgrid.plans.activity import ACTUALS, BUDGETS, SERVICE_DAY, budget_lines, listed_clinics, listed_modalities
+from periodgrid.plans.figures import activity_figures, daily_totals
 from periodgrid.sources.tables import Source, open_tables
 
 
 def daily_fact_reconciled(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The daily fact with spellings merged before summing, keeping null codes and revenue without volume."""
-    lines = activity_lines(open_tables(spark, source), [], trailing_year(as_of))
-    counts = F.count("cx_serial").alias("procedure_count"), F.count("jo_serial").alias("line_count")
-    return sum_by(lines, SERVICE_DAY, ACTUALS, *counts)
+    return daily_totals(open_tables(spark, source), trailing_year(as_of))
 
 
 def snapshot_reconciled(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -37,7 +26,7 @@ def snapshot_reconciled(spark: SparkSession, source: Source, as_of: date = DEFAU
     """
     tables = open_tables(spark, source)
     grid = comparison_grid(
-        activity_lines(tables),
+        activity_figures(tables),
         dimensions=[listed_clinics(tables), listed_modalities(tables)],
         measures=ACTUALS,
         period=Period(trailing_year(as_of).first, financial_year_of(as_of).last),

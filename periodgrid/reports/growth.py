@@ -23,8 +23,9 @@ from periodgrid.periods import (
     last_month_end,
     trailing_year,
 )
-from periodgrid.plans.activity import ACTUALS, CLINIC, SERVICE, SERVICE_DAY, activity_lines, exam_lines
+from periodgrid.plans.activity import ACTUALS, CLINIC, SERVICE, SERVICE_DAY, activity_lines
 from periodgrid.plans.calendar import holiday_dates, with_working_days
+from periodgrid.plans.figures import activity_figures, exam_figures
 from periodgrid.sources.tables import Source, open_tables
 
 
@@ -66,7 +67,7 @@ def same_weekday_comparison(spark: SparkSession, source: Source, as_of: date = D
     """Each service's day beside the same weekday 52 weeks earlier, flagged if just one is a holiday."""
     tables = open_tables(spark, source)
     shown = Period(trailing_year(as_of).first, as_of)
-    lines = activity_lines(tables, SERVICE, shown.spanning(shown.weeks_earlier(52)))
+    lines = activity_figures(tables, SERVICE, shown.spanning(shown.weeks_earlier(52)))
     paired = with_prior(lines, ACTUALS, F.col("date") + DAYS_IN_52_WEEKS).where(shown.contains())
     measures = [*ACTUALS, *prior_names(ACTUALS)]
     holidays = holiday_dates(tables)
@@ -85,7 +86,7 @@ def like_for_like_growth(
     """Revenue growth in the latest finished months, over clinics that did exams thirteen months running."""
     last = last_month_end(as_of)
     shown = Period(add_months(last.replace(day=1), 1 - months), last)
-    lines = activity_lines(open_tables(spark, source), CLINIC, shown.spanning(shown.year_earlier()))
+    lines = activity_figures(open_tables(spark, source), CLINIC, shown.spanning(shown.year_earlier()))
     by_month = Window.partitionBy(*CLINIC).orderBy("month_number")
     clinic_months = (
         sum_by(lines, [month_of().alias("month"), *CLINIC], ACTUALS)
@@ -110,7 +111,7 @@ def like_for_like_growth(
 def working_day_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each clinic's monthly exams per working day, beside its rate in the same month a year earlier."""
     tables = open_tables(spark, source)
-    monthly = sum_by(exam_lines(tables, CLINIC), [month_of().alias("month"), *CLINIC], ["exams"])
+    monthly = sum_by(exam_figures(tables, CLINIC), [month_of().alias("month"), *CLINIC], ["exams"])
     year_ago = Window.partitionBy(*CLINIC).orderBy(month_number("month")).rangeBetween(-12, -12)
     return (
         with_working_days(monthly, tables)

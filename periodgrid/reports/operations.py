@@ -13,8 +13,9 @@ from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.series import to_date_window
 from periodgrid.periods import DEFAULT_AS_OF, ONE_DAY, Period
-from periodgrid.plans.activity import CLINIC, SERVICE, SERVICE_DAY, budget_lines, exam_lines
+from periodgrid.plans.activity import CLINIC, SERVICE, SERVICE_DAY, budget_lines
 from periodgrid.plans.calendar import holiday_dates
+from periodgrid.plans.figures import exam_figures
 from periodgrid.sources.tables import Source, open_tables
 
 
@@ -27,7 +28,7 @@ def idle_service_spells(
     """
     tables = open_tables(spark, source)
     history = Period(last=as_of)
-    lines = stack(exam_lines(tables, SERVICE, history), budget_lines(tables, SERVICE, history))
+    lines = stack(exam_figures(tables, SERVICE, history), budget_lines(tables, SERVICE, history))
     active = F.col("exams") > 0
     next_active = F.lead("last_active").over(Window.partitionBy(*SERVICE).orderBy("last_active"))
     gaps = (
@@ -59,7 +60,7 @@ def holiday_impact(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS
     ordinary_days = F.count_if(is_ordinary).over(Window.partitionBy("holiday"))
     days = stack(past, ordinary).withColumn("ordinary_days", ordinary_days)
 
-    daily = sum_by(exam_lines(tables, CLINIC).join(days, "date", "left_semi"), ["date", *CLINIC], ["exams"])
+    daily = sum_by(exam_figures(tables, CLINIC).join(days, "date", "left_semi"), ["date", *CLINIC], ["exams"])
     split = {"exams": F.when(~is_ordinary, F.col("exams")), "ordinary_exams": F.when(is_ordinary, F.col("exams"))}
     totals = sum_by(daily.join(days, "date").withColumns(split), ["holiday", "ordinary_days", *CLINIC], list(split))
     return totals.select(
@@ -75,7 +76,7 @@ def forward_bookings(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     """
     tables = open_tables(spark, source)
     ahead = Period(as_of + ONE_DAY, as_of + timedelta(weeks=weeks))
-    lines = stack(exam_lines(tables, SERVICE, ahead), budget_lines(tables, SERVICE, ahead))
+    lines = stack(exam_figures(tables, SERVICE, ahead), budget_lines(tables, SERVICE, ahead))
     week_start = (F.lit(ahead.first) + 7 * weeks_since(ahead.first)).alias("week_start")
     totals = sum_by(lines, [week_start, *SERVICE], ["exams", "budget_exams"])
     return totals.withColumn("fill", ratio("exams", "budget_exams")).withColumnRenamed("exams", "booked_exams")

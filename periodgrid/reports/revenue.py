@@ -24,6 +24,7 @@ from periodgrid.plans.activity import (
     procedures,
     revenue_lines,
 )
+from periodgrid.plans.figures import revenue_figures
 from periodgrid.sources.tables import Source, open_tables
 from periodgrid.storage import materialize
 
@@ -60,7 +61,7 @@ def monthly_revenue_matrix(
     months = [(start_month - 1 + offset) % 12 + 1 for offset in range(12)]
     line = ["financial_year", *SERVICE]
     monthly = sum_by(
-        revenue_lines(open_tables(spark, source)).withColumn("financial_year", financial_year("date", start_month)),
+        revenue_figures(open_tables(spark, source)).withColumn("financial_year", financial_year("date", start_month)),
         [*line, F.month("date").alias("month")],
         ["revenue"],
     )
@@ -78,7 +79,7 @@ def clinic_league_table(spark: SparkSession, source: Source) -> DataFrame:
     running count over the league's distinct revenues, which is split into ranges when it is long.
     """
     league = ["month", "modality_key"]
-    lines = revenue_lines(open_tables(spark, source)).withColumn("month", month_of())
+    lines = revenue_figures(open_tables(spark, source)).withColumn("month", month_of())
     entries = materialize(sum_by(lines, [*league, *CLINIC], ["revenue"]))
 
     tiers = entries.groupBy(*league, "revenue").count().withColumn("descending", -F.col("revenue"))
@@ -118,7 +119,7 @@ def top_exams_per_clinic(spark: SparkSession, source: Source, places: int = 10)
 
 def moving_revenue_totals(spark: SparkSession, source: Source, spans: Sequence[int] = (7, 28, 365)) -> DataFrame:
     """Each service's revenue over the trailing ``spans`` of calendar days, for smooth trend lines."""
-    daily = sum_by(revenue_lines(open_tables(spark, source)), SERVICE_DAY, ["revenue"])
+    daily = sum_by(revenue_figures(open_tables(spark, source)), SERVICE_DAY, ["revenue"])
     by_day = Window.partitionBy(*SERVICE).orderBy("day_number")
 
     def total_until(days_back: int) -> Column:

@@ -14,24 +14,16 @@ from periodgrid.operators.columns import stack
 from periodgrid.operators.prior_year import LeapDay, prior_names, with_prior
 from periodgrid.operators.series import fill_gaps, label_runs, to_date_window
 from periodgrid.periods import DEFAULT_AS_OF, Period, calendar_month, last_sunday
-from periodgrid.plans.activity import (
-    ACTUALS,
-    BUDGETS,
-    CLINIC,
-    SERVICE,
-    SERVICE_DAY,
-    activity_lines,
-    budget_lines,
-    revenue_lines,
-)
+from periodgrid.plans.activity import ACTUALS, BUDGETS, CLINIC, SERVICE, SERVICE_DAY, budget_lines
 from periodgrid.plans.calendar import reporting_days, with_working_days
+from periodgrid.plans.figures import activity_figures, revenue_figures
 from periodgrid.sources.tables import Source, Tables, open_tables
 
 REVENUE_AND_BUDGET = ["revenue", "budget_revenue"]
 
 
 def _revenue_and_budget(tables: Tables, period: Period) -> DataFrame:
-    return stack(revenue_lines(tables, SERVICE, period), budget_lines(tables, SERVICE, period))
+    return stack(revenue_figures(tables, SERVICE, period), budget_lines(tables, SERVICE, period))
 
 
 def weekly_variance_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,7 +31,7 @@ def weekly_variance_report(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     week = ["financial_year", "financial_week"]
     weeks = reporting_days(tables).select("date", *week).dropna().distinct()
-    lines = stack(with_prior(activity_lines(tables), ACTUALS, LeapDay.DROP.next_year()), budget_lines(tables))
+    lines = stack(with_prior(activity_figures(tables), ACTUALS, LeapDay.DROP.next_year()), budget_lines(tables))
     totals = sum_by(lines.join(weeks, "date"), [*week, *SERVICE], [*ACTUALS, *BUDGETS, *prior_names(ACTUALS)])
     return totals.withColumn("revenue_variance", money(F.col("revenue") - F.col("budget_revenue")))
 
@@ -49,7 +41,7 @@ def period_to_date_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     flags = reporting_days(tables).unpivot("date", ["mtd", "fytd"], "flag", "is_set")
     days = flags.where("is_set = 1").select("date", F.upper("flag").alias("period_name")).distinct()
-    lines = stack(with_prior(revenue_lines(tables), ["revenue"], LeapDay.DROP.next_year()), budget_lines(tables))
+    lines = stack(with_prior(revenue_figures(tables), ["revenue"], LeapDay.DROP.next_year()), budget_lines(tables))
     totals = sum_by(lines.join(days, "date"), ["period_name", *SERVICE], [*REVENUE_AND_BUDGET, "revenue_prior"])
     return totals.withColumns(
         {"budget_ratio": ratio("revenue", "budget_revenue"), "prior_ratio": ratio("revenue", "revenue_prior")}
@@ -91,7 +83,7 @@ def month_end_run_rate(spark: SparkSession, source: Source, as_of: date = DEFAUL
     """Project each clinic's revenue to the month's end from its working days so far, against its budget."""
     tables = open_tables(spark, source)
     month = calendar_month(as_of)
-    lines = stack(revenue_lines(tables, CLINIC, Period(month.first, as_of)), budget_lines(tables, CLINIC, month))
+    lines = stack(revenue_figures(tables, CLINIC, Period(month.first, as_of)), budget_lines(tables, CLINIC, month))
     totals = with_working_days(sum_by(lines, [month_of().alias("month"), *CLINIC], REVENUE_AND_BUDGET), tables)
     days_so_far = F.size(F.filter("working_dates", lambda day: day <= as_of))
     projected = ratio(F.col("revenue").cast("double") * F.size("working_dates"), days_so_far)

@@ -31,6 +31,11 @@ def test_a_job_takes_its_parameters_as_options(spark, source, tmp_path):
     assert rows_of(spark.read.parquet(output), "ce_start", "exams") == [("2020-01-10", 2)]
 
 
+def test_a_parameter_can_take_several_values(source, capsys):
+    assert main(["moving_revenue_totals", "--source", source, "--spans", "3", "90"]) == 0
+    assert "|revenue_3|revenue_90|" in capsys.readouterr().out
+
+
 def test_a_stream_keeps_its_checkpoint_in_its_target(source, tmp_path, capsys):
     arguments = ["--source", source, "--target", str(tmp_path), "--files-per-batch", "1"]
     assert main(["stream_clinic_sessions", *arguments]) == 0
