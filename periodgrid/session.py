@@ -23,11 +23,6 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Daily totals compress well, so partitions of the default megabyte would leave most cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # No stream has a watermark, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
