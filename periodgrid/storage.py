@@ -39,6 +39,16 @@ class Folder:
         """Leave an empty marker file inside."""
         self._files.createNewFile((self / name)._path)
 
+    def write(self, name: str, content: bytes) -> str:
+        """Put a small new file inside, and return its path."""
+        file = self / name
+        stream = self._files.create(file._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.uri()
+
     def names(self) -> set[str]:
         """The names of the entries directly inside; none if the folder is absent."""
         if not self.exists():
@@ -104,3 +114,8 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     table.require_replaceable()
     rows.write.mode("overwrite").parquet(table.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet: smaller, and later steps read only the columns that they use."""
+    return store(rows, scratch_path(rows.sparkSession, label), label)
