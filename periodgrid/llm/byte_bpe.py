@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -32,12 +31,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The fold is quadratic in a word's length, so longer words are merged through a heap, with the same result.
 LONGEST_FOLDED_WORD = 256
+# A task reads about this much stored text if all cores still get one, since the share of new words falls as it reads on.
+TASK_BYTES = 128 << 20
 # A task forgets its words and starts afresh when they take about this much memory.
-DICTIONARY_BYTES = 128 << 20
+DICTIONARY_BYTES = 160 << 20
 BYTES_PER_ENTRY = 120
-NO_MERGE = 2**31 - 1
+# In the fold, a piece is one long: its id in the low bits, and the rank of its merge with the next piece above.
+ID_BITS = 32
+NO_MERGE = 1 << 62
+SPREAD = 40_503
 
-NUMBERED = "doc_id long, fresh boolean, codes binary, new_words array<binary>, merged map<int, array<int>>"
+NUMBERED = "doc_id long, fresh boolean, codes binary, new_words array<array<int>>"
 ENCODED = "doc_id long, token_ids array<int>, packed_ids binary"
 
 
@@ -52,6 +56,11 @@ class Vocabulary:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for every single byte")
 
+    @property
+    def slots(self) -> int:
+        """The least power of two above every rank."""
+        return 1 << max(self.ranks.values()).bit_length()
+
     @classmethod
     def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
@@ -62,17 +71,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode every row of ``docs`` (doc_id, text) as ``token_ids``, and as ``packed_ids`` for training shards.
 
     Packed ids are little-endian unsigned 32-bit integers. The strings of special tokens are ordinary text.
-    Among merges of equal rank the leftmost comes first. Null and empty texts have no tokens; texts and words
-    of any length are encoded whole. Each row gives one row, whatever its id, so repeated rows repeat and no
-    rows give none. Other columns are ignored.
+    A word that is a token stays whole, and among merges of equal rank the leftmost comes first.
+
+    Null and empty texts have no tokens; texts and words of any length are encoded whole. Each row gives one
+    row, whatever its id, so repeated rows repeat and no rows give none. Other columns are ignored.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()))
-    numbered = map_rows(texts, partial(_number_words, vocabulary.pattern, ranks, DICTIONARY_BYTES), NUMBERED)
+    number = partial(_number_words, vocabulary.pattern, ranks, DICTIONARY_BYTES)
+    numbered = map_rows(texts.coalesce(_task_count(docs)), number, NUMBERED)
 
     def fold_all(rank_map: Column) -> Column:
-        def ids(word: Column, place: Column) -> Column:
-            return F.when(word.isNull(), F.col("merged")[place]).otherwise(fold_merges(word, rank_map))
+        def ids(word: Column) -> Column:
+            return F.when(F.size(word) > LONGEST_FOLDED_WORD, word).otherwise(fold_merges(word, rank_map, vocabulary.slots))
 
         return F.transform("new_words", ids)
 
@@ -91,64 +102,58 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def literal_rank_map(vocabulary: Vocabulary) -> Column:
-    """The ranks by hexadecimal piece, as one constant.
+    """The rank of every pair of tokens that join into a token, as one constant.
 
-    Spark searches a map entry by entry, so the map is hashed into an array of maps of about two entries.
+    Spark searches a map entry by entry, so the pairs are hashed into an array of maps of about two entries.
+    A pair's slot and its right token determine its left one, so the right token is enough as the key.
     """
-    buckets: list[dict[str, int]] = [{} for _ in range(len(vocabulary.ranks) // 2)]
-    for piece, rank in vocabulary.ranks.items():
-        key = piece.hex().upper()
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>")
+    ranks, slots = vocabulary.ranks, vocabulary.slots
+    maps: list[dict[int, int]] = [{} for _ in range(slots)]
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+            if left is not None and right is not None:
+                maps[(left * SPREAD + right) % slots][right] = rank << ID_BITS
+    return F.from_json(F.lit(json.dumps(maps, separators=(",", ":"))), "array<map<string, long>>")
 
 
-def fold_merges(word: Column, rank_map: Column) -> Column:
-    """The ids of one non-empty binary word.
+def fold_merges(word: Column, rank_map: Column, slots: int) -> Column:
+    """The ids of a word that is given as the ids of its bytes.
 
-    The fold's state is the word's current pieces, and the rank of each piece joined to the next. A step
-    merges the best pair and looks up only the two pairs that this changes.
+    The least piece is the one with the best merge. Each step of the fold makes that merge, and looks up only
+    the two pairs that it changes.
     """
 
-    def rank(piece: Column) -> Column:
-        def find(key: Column) -> Column:
-            return rank_map[F.pmod(F.crc32(key.cast("binary")), F.size(rank_map)).cast("int")][key]
+    def piece(token: Column, following: Column) -> Column:
+        rank = rank_map[(token * SPREAD + following).bitwiseAND(slots - 1)][following.cast("string")]
+        return F.coalesce(rank, F.lit(NO_MERGE)) + token
 
-        return F.coalesce(find(piece), F.lit(NO_MERGE))
+    def token_of(packed: Column) -> Column:
+        return packed.bitwiseAND((1 << ID_BITS) - 1)
 
-    def state(pieces: Column, ranks: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
+    def merge(pieces: Column, at: Column) -> Column:
+        joined = F.shiftright(pieces[at], ID_BITS)
 
-    def merge(pieces: Column, ranks: Column, at: Column) -> Column:
-        def around(joined: Column) -> Column:
-            before, after = F.concat(F.get(pieces, at - 2), joined), F.concat(joined, F.get(pieces, at + 1))
-            head = F.when(at > 1, F.array_append(F.slice(ranks, 1, at - 2), rank(before))).otherwise(F.array())
-            return state(
-                F.concat(F.slice(pieces, 1, at - 1), F.array(joined), F.slice(pieces, at + 2, F.size(pieces))),
-                F.concat(head, F.array(rank(after)), F.slice(ranks, at + 2, F.size(ranks))),
+        def rebuilt(moved_up: Column, place: Column) -> Column:
+            return (
+                F.when(place > at, moved_up)
+                .when(place < at - 1, pieces[place])
+                .when(place < at, piece(token_of(pieces[place]), joined))
+                .otherwise(piece(joined, token_of(F.get(pieces, at + 2))))
             )
 
-        return let(F.concat(pieces[at - 1], pieces[at]), around)
-
-    def step(current: Column, _: Column) -> Column:
-        pieces, ranks = current["pieces"], current["ranks"]
-        best = F.array_position(ranks, F.array_min(ranks)).cast("int")
-        return F.when(F.array_min(ranks) < NO_MERGE, let(best, lambda at: merge(pieces, ranks, at))).otherwise(current)
+        return F.transform(F.slice(pieces, 2, LONGEST_FOLDED_WORD), rebuilt)
 
-    def fold(pieces: Column) -> Column:
-        ranks = F.transform(pieces, lambda piece, place: rank(F.concat(piece, F.get(pieces, place + 1))))
-        return F.aggregate(pieces, state(pieces, ranks), step, lambda end: F.transform(end["pieces"], rank))
+    def step(pieces: Column, _: Column) -> Column:
+        best = F.array_position(pieces, F.array_min(pieces)).cast("int") - 1
+        return F.when(F.array_min(pieces) < NO_MERGE, let(best, lambda at: merge(pieces, at))).otherwise(pieces)
 
-    def whole_or_folded(digits: Column) -> Column:
-        single_bytes = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.hex(F.substring(word, at, 1)))
-        return F.when(rank(digits) < NO_MERGE, F.array(rank(digits))).otherwise(let(single_bytes, fold))
-
-    return let(F.hex(word), whole_or_folded)
+    start = F.transform(word, lambda byte, place: piece(byte.cast("long"), F.get(word, place + 1)))
+    return F.aggregate(word, start, step, lambda pieces: F.transform(pieces, lambda it: token_of(it).cast("int")))
 
 
 def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """What `fold_merges` gives, in time n log n. Pieces are known by the offset at which they start."""
-    if word in ranks:
-        return [ranks[word]]
     size = len(word)
     end, previous = list(range(1, size + 1)), list(range(-1, size))
     offers = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := word[at : at + 2]) in ranks]
@@ -165,15 +170,28 @@ def merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(end) if stop]
 
 
+def _task_count(docs: DataFrame) -> int:
+    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(max(size // TASK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism), 2**31 - 1)
+
+
 class _Dictionary(dict):
-    """Numbers words in the order in which they are first looked up."""
+    """Numbers words in the order in which they are first looked up, and keeps the new ones ready for the fold."""
 
-    def __init__(self) -> None:
-        self.new_words: list[bytes] = []
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self.ranks = ranks
+        self.byte_ids = [ranks[bytes([value])] for value in range(256)]
+        self.new_words: list[list[int]] = []
 
     def __missing__(self, word: str) -> int:
         self[word] = code = len(self)
-        self.new_words.append(word.encode())
+        content = word.encode()
+        if content in self.ranks:
+            self.new_words.append([self.ranks[content]])
+        elif len(content) > LONGEST_FOLDED_WORD:
+            self.new_words.append(merge_by_heap(content, self.ranks))
+        else:
+            self.new_words.append([self.byte_ids[value] for value in content])
         return code
 
 
@@ -184,15 +202,12 @@ def _number_words(pattern: str, ranks: Broadcast, memory: int, rows: Iterator[tu
     for doc_id, text in rows:
         fresh = used >= memory
         if fresh:
-            known, used = _Dictionary(), 0
+            known, used = _Dictionary(ranks.value), 0
         found = split(text)
         codes = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
         new, known.new_words = known.new_words, []
         used += sum(map(len, new)) + BYTES_PER_ENTRY * len(new)
-        merged = {at: merge_by_heap(word, ranks.value) for at, word in enumerate(new) if len(word) > LONGEST_FOLDED_WORD}
-        for at in merged:
-            new[at] = None
-        yield doc_id, fresh, codes.tobytes(), new, merged
+        yield doc_id, fresh, codes.tobytes(), new
 
 
 def _string_together(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
