@@ -34,7 +34,7 @@ def with_group_totals(
         groups = groups.where(having)
     used = F.filter(F.lit(list(range(SALTS))), lambda salt: F.getbit("salts", salt) == 1)
     copies = groups.select(*keys, *totals, F.explode(used).alias("salt"))
-    return join_null_safe(salted, copies, [*keys, "salt"])
+    return join_null_safe(salted, copies, [*keys, "salt"]).drop("salt")
 
 
 def lookup(

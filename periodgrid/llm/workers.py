@@ -52,7 +52,7 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]]
         if pending:
             yield record_batch(zip(*pending), layout)
 
-    return map_batches(rows, run, schema)
+    return map_batches(rows.toDF(*(f"field_{place}" for place in range(len(rows.columns)))), run, schema)
 
 
 def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
