@@ -1,11 +1,13 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
 One dictionary is built from good texts and one from bad. A text's *margin* is the difference of its two
-compressed sizes divided by their sum, and a logistic curve turns the margin into the probability of "good".
+compressed sizes, divided by the square root of its length because chance differences grow that way. A logistic
+curve turns the margin into the probability of "good".
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,6 +24,8 @@ DICTIONARY_BYTES = 110 << 10
 # The lengths of the segments that make up a dictionary, and of the substrings by which they are rated.
 SEGMENT_BYTES, SUBSTRING_BYTES = 200, 8
 FOLDS = 5
+# Margins beyond this size count logarithmically, so that a few extreme ones do not flatten the curve.
+MARGIN_SCALE = 0.25
 
 
 @dataclass(frozen=True)
@@ -32,17 +36,17 @@ class CompressionModel:
     intercept: float = 0.0
 
     def margin_function(self) -> Callable[[bytes], float]:
-        """From a text to its margin, between -1 and 1. Compressors are made here because they cannot be pickled."""
+        """From a text to its margin. Compressors are made here because they cannot be pickled."""
         good, bad = _compressor(self.good), _compressor(self.bad)
 
         def margin(text: bytes) -> float:
             as_good, as_bad = len(good.compress(text)), len(bad.compress(text))
-            return (as_bad - as_good) / (as_bad + as_good)
+            return (as_bad - as_good) / math.sqrt(max(len(text), 1))
 
         return margin
 
     def probability(self, margin: float) -> float:
-        return float(_sigmoid(self.slope * margin + self.intercept))
+        return float(_sigmoid(self.slope * _tempered(margin) + self.intercept))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, sample_bytes: int = 48 << 20) -> CompressionModel:
@@ -61,7 +65,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, sample_by
         unseen = [row for row in sample if row.text_hash % FOLDS == fold]
         margins += [margin(row.text) for row in unseen]
         truth += [row.good for row in unseen]
-    slope, intercept = platt_scaling(np.array(margins), np.array(truth, bool))
+    slope, intercept = platt_scaling(_tempered(np.array(margins)), np.array(truth, bool))
     return replace(_dictionaries(sample), slope=slope, intercept=intercept)
 
 
@@ -145,5 +149,9 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_dict_id=False)
 
 
+def _tempered(margins: np.ndarray | float) -> np.ndarray:
+    return np.arcsinh(margins / MARGIN_SCALE)
+
+
 def _sigmoid(odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)
