@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,21 @@ from pyspark.sql import functions as F
 from periodgrid.errors import require_settings
 from periodgrid.llm import byte_bpe, compression_classifier, urls
 from periodgrid.llm.line_dedup import drop_boilerplate, visible_text
+from periodgrid.llm.minhash import near_duplicates
 from periodgrid.llm.mixing import cycling_weights, plan_mix
 from periodgrid.llm.quality_rules import judge_quality
+from periodgrid.llm.range_join import embedding_duplicates
+from periodgrid.llm.sketches import Similarity
 from periodgrid.llm.token_counts import count_tokens
 from periodgrid.llm.transducer import PieceModel
+from periodgrid.llm.warc import WarcCollection, resolve_revisits
+from periodgrid.storage import scratch_path
 
 GOOD_FROM_SCORE = 0.3
 CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = cycling_weights([5, 2, 1])
+# The pages carry no time of capture, and jobs never read the clock.
+CAPTURED_AT = datetime(2025, 3, 15)
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -45,6 +53,26 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(
+    spark: SparkSession, sf_dir: str, target: str | None = None, captured_at: datetime = CAPTURED_AT
+) -> DataFrame:
+    """Archive all pages in ``target``, then look up every URL in the index and describe the records found."""
+    pages = read_table(spark, sf_dir, "pages")
+    collection = WarcCollection(spark, target or scratch_path(spark, "warc"))
+    collection.write(pages, captured_at)
+    return resolve_revisits(collection.read(collection.index.find(pages)))
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's links and group, where vectors of one label are linked from a cosine of 0.98."""
+    return embedding_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
+def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group, where documents are linked if they share 85% of their 3-word shingles."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"), Similarity(shingle_words=3, percent=85))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts and verdict, under cutoffs that lose at most 5% of any language's good documents."""
     verdicts = judge_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
