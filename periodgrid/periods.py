@@ -49,6 +49,10 @@ class Period:
     def year_earlier(self) -> Period:
         return Period(add_months(self.first, -12), add_months(self.last, -12))
 
+    def with_year_before(self) -> Period:
+        """This period, starting a year earlier."""
+        return Period(add_months(self.first, -12) if self.first.year > 1 else date.min, self.last)
+
     def weeks_earlier(self, weeks: int) -> Period:
         return Period(self.first - timedelta(weeks=weeks), self.last - timedelta(weeks=weeks))
 

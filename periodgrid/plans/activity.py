@@ -52,25 +52,32 @@ def procedures(tables: Tables) -> DataFrame:
     return project(tables["case_procedure"], names)
 
 
-def postings(tables: Tables) -> DataFrame:
-    """Journal lines whose transaction exists, with that transaction's case and the amount as ``revenue``."""
-    lines = tables["account_journal"].join(tables["account_transact"], F.col("jo_at_serial") == F.col("at_serial"))
+def journal_lines(tables: Tables) -> DataFrame:
+    """Every journal line, with the transaction and exam that it names and its amount as ``revenue``."""
     names = {
         "jo_serial": "jo_serial",
-        "at_source_key": "ce_serial",
+        "jo_at_serial": "at_serial",
         "jo_ref_key": "ex_serial",
         "jo_amount": "revenue",
         "jo_posted": "recorded_at",
     }
-    return project(lines, names)
+    return project(tables["account_journal"], names)
+
+
+def transactions(tables: Tables) -> DataFrame:
+    """Every transaction, with the case that it names."""
+    return project(tables["account_transact"], {"at_serial": "at_serial", "at_source_key": "ce_serial"})
+
+
+def postings(tables: Tables) -> DataFrame:
+    """Journal lines whose transaction exists, with that transaction's case."""
+    lines = journal_lines(tables).join(transactions(tables), "at_serial")
+    return lines.select("jo_serial", "ce_serial", "ex_serial", "revenue", "recorded_at")
 
 
 def place(lines: DataFrame, tables: Tables, keys: Sequence[str] = SERVICE, period: Period = ALL_DATES) -> DataFrame:
     """Attach each line's case and exam. Keep lines that have both, lie in ``period`` and have ``keys``."""
-    placed = lines.join(cases(tables).where(period.contains()), "ce_serial").join(catalogue(tables), "ex_serial")
-    for key in keys:
-        placed = placed.where(F.isnotnull(key))
-    return placed
+    return _with_exam(lines.join(cases(tables).where(period.contains()), "ce_serial"), tables, keys)
 
 
 def exam_lines(tables: Tables, keys: Sequence[str] = SERVICE, period: Period = ALL_DATES) -> DataFrame:
@@ -78,12 +85,21 @@ def exam_lines(tables: Tables, keys: Sequence[str] = SERVICE, period: Period = A
 
 
 def revenue_lines(tables: Tables, keys: Sequence[str] = SERVICE, period: Period = ALL_DATES) -> DataFrame:
-    return place(postings(tables), tables, keys, period)
+    """Placed postings. The period's cases meet their transactions first, so the journal is shuffled at most once."""
+    billed = transactions(tables).join(cases(tables).where(period.contains()), "ce_serial")
+    return _with_exam(journal_lines(tables).join(billed, "at_serial").drop("at_serial"), tables, keys)
 
 
 def activity_lines(tables: Tables, keys: Sequence[str] = SERVICE, period: Period = ALL_DATES) -> DataFrame:
-    """Procedures and postings together. Stacking them first joins the cases once and multiplies nothing."""
-    return place(stack(procedures(tables), postings(tables)), tables, keys, period)
+    """Procedures and postings together. They are stacked and not joined, so nothing multiplies."""
+    return stack(exam_lines(tables, keys, period), revenue_lines(tables, keys, period))
+
+
+def _with_exam(lines: DataFrame, tables: Tables, keys: Sequence[str]) -> DataFrame:
+    placed = lines.join(catalogue(tables), "ex_serial")
+    for key in keys:
+        placed = placed.where(F.isnotnull(key))
+    return placed
 
 
 def clinic_list(tables: Tables) -> DataFrame:

@@ -20,6 +20,12 @@ def reporting_days(tables: Tables) -> DataFrame:
     return tables["calendar"].withColumnRenamed("date_value", "date")
 
 
+def period_covered(days: DataFrame) -> Period:
+    """The shortest period that holds every ``date``; an empty one if there is none."""
+    first, last = days.select(F.min("date"), F.max("date")).first()
+    return Period(first or date.max, last or date.min)
+
+
 def holiday_dates(tables: Tables) -> DataFrame:
     """Each readable holiday ``date``, once."""
     return tables["public_holidays"].select(parse_leading_date("date_value").alias("date")).dropna().distinct()

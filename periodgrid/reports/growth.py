@@ -38,7 +38,8 @@ def price_volume_mix(spark: SparkSession, source: Source, as_of: date = DEFAULT_
     last = last_month_end(as_of)
     current = Period(financial_year_of(last).first, last)
     prior = current.year_earlier()
-    lines = activity_lines(open_tables(spark, source), CLINIC).where(current.contains() | prior.contains())
+    lines = activity_lines(open_tables(spark, source), CLINIC, current.spanning(prior))
+    lines = lines.where(current.contains() | prior.contains())
     by_period = {name: F.when(current.contains(), F.col(name)) for name in ACTUALS} | {
         alias: F.when(prior.contains(), F.col(name)) for name, alias in zip(ACTUALS, prior_names(ACTUALS))
     }

@@ -15,7 +15,7 @@ from periodgrid.operators.prior_year import LeapDay, prior_names, with_prior
 from periodgrid.operators.series import fill_gaps, label_runs, to_date_window
 from periodgrid.periods import DEFAULT_AS_OF, Period, calendar_month, last_sunday
 from periodgrid.plans.activity import ACTUALS, BUDGETS, CLINIC, SERVICE, SERVICE_DAY, budget_lines
-from periodgrid.plans.calendar import reporting_days, with_working_days
+from periodgrid.plans.calendar import period_covered, reporting_days, with_working_days
 from periodgrid.plans.figures import activity_figures, revenue_figures
 from periodgrid.sources.tables import Source, Tables, open_tables
 
@@ -31,7 +31,9 @@ def weekly_variance_report(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     week = ["financial_year", "financial_week"]
     weeks = reporting_days(tables).select("date", *week).dropna().distinct()
-    lines = stack(with_prior(activity_figures(tables), ACTUALS, LeapDay.DROP.next_year()), budget_lines(tables))
+    period = period_covered(weeks)
+    actuals = activity_figures(tables, SERVICE, period.with_year_before())
+    lines = stack(with_prior(actuals, ACTUALS, LeapDay.DROP.next_year()), budget_lines(tables, SERVICE, period))
     totals = sum_by(lines.join(weeks, "date"), [*week, *SERVICE], [*ACTUALS, *BUDGETS, *prior_names(ACTUALS)])
     return totals.withColumn("revenue_variance", money(F.col("revenue") - F.col("budget_revenue")))
 
@@ -41,7 +43,9 @@ def period_to_date_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     flags = reporting_days(tables).unpivot("date", ["mtd", "fytd"], "flag", "is_set")
     days = flags.where("is_set = 1").select("date", F.upper("flag").alias("period_name")).distinct()
-    lines = stack(with_prior(revenue_figures(tables), ["revenue"], LeapDay.DROP.next_year()), budget_lines(tables))
+    period = period_covered(days)
+    actuals = revenue_figures(tables, SERVICE, period.with_year_before())
+    lines = stack(with_prior(actuals, ["revenue"], LeapDay.DROP.next_year()), budget_lines(tables, SERVICE, period))
     totals = sum_by(lines.join(days, "date"), ["period_name", *SERVICE], [*REVENUE_AND_BUDGET, "revenue_prior"])
     return totals.withColumns(
         {"budget_ratio": ratio("revenue", "budget_revenue"), "prior_ratio": ratio("revenue", "revenue_prior")}
