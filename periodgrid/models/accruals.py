@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import day_of
@@ -29,39 +29,47 @@ from periodgrid.plans.activity import (
 from periodgrid.sources.tables import Source, Tables, open_tables
 from periodgrid.storage import materialize
 
-# A day's billing is taken to be final at this age.
+# Days of at least this age are the history from which the pace of billing is learned.
 SETTLED_DAYS = 120
 # How many observations of its own a group needs before they weigh as much as the network's norm.
 CREDIBILITY = 5
 
 
+def by_lag(lines: DataFrame, measure: str, recorded: Column) -> DataFrame:
+    """A measure per service day and the ``lag`` in days until it was ``recorded``."""
+    lag = F.greatest(F.datediff(recorded, "date"), F.lit(0))
+    return sum_by(lines, [*SERVICE_DAY, lag.alias("lag")], [measure])
+
+
 def revenue_by_lag(tables: Tables, as_of: date) -> DataFrame:
     """Revenue posted by ``as_of``, per service day and the ``lag`` in days until it was posted."""
     posted = day_of("recorded_at")
-    lag = F.least(F.greatest(F.datediff(posted, "date"), F.lit(0)), F.lit(SETTLED_DAYS))
-    lines = revenue_lines(tables, SERVICE, Period(last=as_of)).where(posted <= as_of)
-    return sum_by(lines, [*SERVICE_DAY, lag.alias("lag")], ["revenue"])
+    return by_lag(revenue_lines(tables, SERVICE, Period(last=as_of)).where(posted <= as_of), "revenue", posted)
 
 
-def with_completion(rows: DataFrame, by_lag: DataFrame, as_of: date) -> DataFrame:
-    """Add ``completion``: the share of a settled day's revenue that its modality had posted at the row's age."""
-    settled_days = Period(last=as_of - timedelta(days=SETTLED_DAYS))
-    settled = sum_by(by_lag.where(settled_days.contains()), [*MODALITY, "lag"], ["revenue"])
-    final = F.sum("revenue").over(Window.partitionBy(*MODALITY))
-    curve = accumulate(settled, MODALITY, "lag", "revenue", first=F.lit(0), last=F.lit(SETTLED_DAYS)).select(
+def with_completion(
+    rows: DataFrame, lagged: DataFrame, recent: Period, measure: str = "revenue", name: str = "completion"
+) -> DataFrame:
+    """Add, for the ``recent`` days: the share of a settled day's measure that its modality had recorded at that age."""
+    settled_days = Period(last=recent.last - timedelta(days=SETTLED_DAYS))
+    # Lags beyond the oldest recent day count only towards the final total, so they share one position.
+    beyond = F.lit(recent.day_count)
+    settled = sum_by(lagged.where(settled_days.contains()), [*MODALITY, F.least("lag", beyond).alias("lag")], [measure])
+    final = F.sum(measure).over(Window.partitionBy(*MODALITY))
+    curve = accumulate(settled, MODALITY, "lag", measure, first=F.lit(0), last=beyond).select(
         *MODALITY,
-        (F.lit(as_of) - F.col("lag")).alias("date"),
-        F.when(F.col("cumulative") > 0, ratio("cumulative", final)).alias("completion"),
+        (F.lit(recent.last) - F.col("lag")).alias("date"),
+        F.when(F.col("cumulative") > 0, ratio("cumulative", final)).alias(name),
     )
-    return rows.join(curve, ["date", *MODALITY], "left")
+    return rows.join(curve.where(recent.contains()), ["date", *MODALITY], "left")
 
 
 def late_revenue_nowcast(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, days: int = 60) -> DataFrame:
     """Gross up the revenue of the latest ``days`` by how quickly settled days were billed."""
-    by_lag = materialize(revenue_by_lag(open_tables(spark, source), as_of))
-    recent = sum_by(by_lag.where(last_days(as_of, days).contains()), SERVICE_DAY, ["revenue"])
+    lagged, recent = materialize(revenue_by_lag(open_tables(spark, source), as_of)), last_days(as_of, days)
+    posted = sum_by(lagged.where(recent.contains()), SERVICE_DAY, ["revenue"])
     expected = ratio("revenue", "completion").alias("expected_revenue")
-    return with_completion(recent, by_lag, as_of).select(*SERVICE_DAY, "revenue", "completion", expected)
+    return with_completion(posted, lagged, recent).select(*SERVICE_DAY, "revenue", "completion", expected)
 
 
 def unbilled_revenue_accrual(spark: SparkSession, source: Source, since: date = date(2025, 1, 1)) -> DataFrame:

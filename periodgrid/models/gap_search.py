@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import month_of
-from periodgrid.functions.numbers import as_double, in_cents, money
+from periodgrid.functions.numbers import as_double, in_cents, money, ratio
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
-from periodgrid.operators.prior_year import LeapDay, with_prior
+from periodgrid.operators.prior_year import LeapDay, prior_names, with_prior
 from periodgrid.periods import DEFAULT_AS_OF, Period, financial_year_of
-from periodgrid.plans.activity import SERVICE, budget_lines, revenue_lines
+from periodgrid.plans.activity import ACTUALS, BUDGETS, SERVICE, activity_lines, budget_lines
 from periodgrid.session import shuffle_partitions
 from periodgrid.sources.tables import Source, Tables, open_tables
 from periodgrid.storage import materialize
@@ -24,28 +24,42 @@ from periodgrid.storage import materialize
 DIMENSIONS = ["clinic_key", "modality_key", "ex_serial", "weekday", "month"]
 SEGMENT = ["comparison", *DIMENSIONS]
 AMOUNTS = ["revenue", "baseline"]
+BASELINES = ["baseline_exams", "baseline"]
+MEASURES = [*ACTUALS, *BASELINES]
 
 
 def variance_driver_search(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, length: int = 5, depth: int = 3
 ) -> DataFrame:
-    """The ``length`` segments that best explain the year-to-date revenue gap to budget, and to last year.
+    """Up to ``length`` segments that best explain the year-to-date revenue gap to budget, and to last year.
 
     A segment fixes up to ``depth`` of clinic, modality, exam, weekday and month; a null means any. Each
-    step takes the segment whose relative gap differs most from the rest, weighted by size, and sets
-    its revenue aside. The last row of each comparison is all that remains, so the rows add up to the
-    whole gap. Budgets are not set per exam, so exams explain only the gap to last year.
+    step takes the segment that holds the most of the remaining gap beyond its share of the business, and
+    sets it aside. So every driver has the sign of the gap, and the search ends once the gap is used up.
+    The last row of each comparison is all that remains, so the rows add up to the whole gap.
+
+    ``volume_effect`` is the change in exams done, at the baseline's prices; ``price_effect`` is the rest.
+    Budgets are not set per exam, so exams explain only the gap to last year.
     """
     cells = _gap_cells(open_tables(spark, source), Period(financial_year_of(as_of).first, as_of))
-    remaining, found = cells, _best_segments(cells, depth)
-    for _ in range(length - 1):
+    directions = dict(cells.groupBy("comparison").agg(F.signum(F.sum("gap"))).collect())
+    remaining, found = cells, []
+    for step in range(1, length + 1):
+        best = [row for row in _best_segments(remaining, depth) if row.direction == directions[row.comparison]]
+        found += best
+        if not best or step == length:
+            break
         # Storing what remains lets every step run the same compiled search on ever fewer cells.
-        remaining = materialize(remaining.where(~reduce(or_, map(_covers, found), F.lit(False))))
-        found += _best_segments(remaining, depth)
+        remaining = materialize(remaining.where(~reduce(or_, map(_covers, best))))
 
-    totals = sum_by(cells, ["comparison", _segment_of(cells, found).alias("segment")], AMOUNTS)
-    gap = money(F.col("revenue") - F.col("baseline"))
-    return totals.select("comparison", "segment.*", *AMOUNTS, gap.alias("gap")).orderBy("comparison", "rank")
+    priced_alike = ["comparison", _segment_of(cells, found).alias("segment"), "modality_key", "ex_serial"]
+    gap, more_exams = money(F.col("revenue") - F.col("baseline")), F.col("exams") - F.col("baseline_exams")
+    # Work that the baseline did not have at all has no earlier price, and counts as volume.
+    volume = F.coalesce(more_exams * ratio("baseline", "baseline_exams"), F.when(more_exams != 0, gap))
+    effects = sum_by(cells, priced_alike, MEASURES).withColumn("volume_effect", money(volume))
+    totals = sum_by(effects, ["comparison", "segment"], [*MEASURES, "volume_effect"])
+    split = "exams", "baseline_exams", "volume_effect", money(gap - F.col("volume_effect")).alias("price_effect")
+    return totals.select("comparison", "segment.*", *AMOUNTS, gap.alias("gap"), *split).orderBy("comparison", "rank")
 
 
 def _segment_of(cells: DataFrame, found: list[Row]) -> Column:
@@ -61,17 +75,16 @@ def _segment_of(cells: DataFrame, found: list[Row]) -> Column:
 
 
 def _gap_cells(tables: Tables, period: Period) -> DataFrame:
-    """Revenue and its baseline for each comparison and finest combination of the dimensions."""
+    """Exams, revenue and their baselines for each comparison and finest combination of the dimensions."""
     weekday = F.dayname("date")
-    lines = revenue_lines(tables, SERVICE, period.spanning(period.year_earlier())).withColumn("weekday", weekday)
-    both_years = with_prior(lines, ["revenue"], LeapDay.DROP.next_year()).where(period.contains())
-    earned = materialize(sum_by(both_years.withColumn("month", month_of()), DIMENSIONS, ["revenue", "revenue_prior"]))
+    lines = activity_lines(tables, SERVICE, period.spanning(period.year_earlier())).withColumn("weekday", weekday)
+    both_years = with_prior(lines, ACTUALS, LeapDay.DROP.next_year()).where(period.contains())
+    both_years = both_years.withColumnsRenamed(dict(zip(prior_names(ACTUALS), BASELINES)))
+    earned = materialize(sum_by(both_years.withColumn("month", month_of()), DIMENSIONS, MEASURES))
     planned = budget_lines(tables, SERVICE, period).withColumns({"weekday": weekday, "month": month_of()})
+    against_plan = stack(earned.drop(*BASELINES), planned.withColumnsRenamed(dict(zip(BUDGETS, BASELINES))))
     budgeted = [name for name in DIMENSIONS if name != "ex_serial"]
-    comparisons = {
-        "prior_year": earned.withColumnRenamed("revenue_prior", "baseline"),
-        "budget": sum_by(stack(earned, planned.withColumnRenamed("budget_revenue", "baseline")), budgeted, AMOUNTS),
-    }
+    comparisons = {"prior_year": earned, "budget": sum_by(against_plan, budgeted, MEASURES)}
     cells = stack(*(rows.withColumn("comparison", F.lit(name)) for name, rows in comparisons.items()))
     revenue, baseline = (in_cents(F.col(name)) for name in AMOUNTS)
     measured = cells.withColumns({"gap": revenue - baseline, "size": F.abs(revenue) + F.abs(baseline)})
@@ -80,7 +93,7 @@ def _gap_cells(tables: Tables, period: Period) -> DataFrame:
 
 
 def _best_segments(cells: DataFrame, depth: int) -> list[Row]:
-    """Per comparison, the segment whose separation from the rest removes the most weighted squared error."""
+    """Per comparison, the segment whose gap most exceeds its share, in the ``direction`` of the whole gap."""
     shapes = [
         ["comparison", *fixed]
         for count in range(1, depth + 1)
@@ -95,16 +108,16 @@ def _best_segments(cells: DataFrame, depth: int) -> list[Row]:
     )
     wholes = cells.groupBy("comparison").agg(F.sum("gap").alias("whole_gap"), F.sum("size").alias("whole_size"))
     share = F.col("size") / F.col("whole_size")
-    surprise = as_double("gap") - F.col("whole_gap") * share
-    gain = surprise * surprise / (F.col("size") * (1 - share))
+    direction = F.signum("whole_gap")
+    gain = direction * (as_double("gap") - F.col("whole_gap") * share)
     # Of equally good segments the simplest wins.
     unfixed = sum(F.isnull(name).cast("int") for name in DIMENSIONS)
     return (
         segments.join(F.broadcast(wholes), "comparison")
         .where("size > 0 AND size < whole_size")
-        .groupBy("comparison")
+        .groupBy("comparison", direction.alias("direction"))
         .agg(F.max(F.struct(gain.alias("gain"), unfixed.alias("unfixed"), *DIMENSIONS)).alias("best"))
-        .select("comparison", "best.*")
+        .select("comparison", "direction", "best.*")
         .where("gain >= 1")
         .collect()
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import day_of
 from periodgrid.functions.numbers import as_double, money, normal_cdf, ratio, repeatable_sum
-from periodgrid.models.accruals import SETTLED_DAYS, revenue_by_lag, with_completion
+from periodgrid.models.accruals import SETTLED_DAYS, by_lag, revenue_by_lag, with_completion
 from periodgrid.models.forecast import network_pattern, service_levels
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
@@ -29,8 +29,6 @@ SEASON_CREDIBILITY = 200
 DISPERSION = 2.5
 # The normal deviate that leaves 10% on either side of the range.
 RANGE_DEVIATE = 1.2816
-# A service without exams in this many days is taken to have closed.
-RECENT_DAYS = 70
 
 
 def year_end_outlook(
@@ -46,6 +44,9 @@ def year_end_outlook(
     is ``booked`` and work that is forecast but still ``unbooked``. Each level is the exact sum of the
     one below. Ranges narrow towards the top because chance variation cancels out, while the drifts,
     given as shares of future revenue, move all services of a clinic or of the network together.
+
+    What is still to come follows a gamma distribution. So a small service's range is skewed, and no range
+    reaches below what is posted; credits beyond all future charges are not foreseen.
     """
     services = materialize(_service_outlook(open_tables(spark, source), as_of))
     future = as_double(F.col("booked") + F.col("unbooked"))
@@ -62,29 +63,45 @@ def year_end_outlook(
     )
     outlook = with_drift(levels, network_drift)
 
-    expected, deviation = money(sum(map(F.col, PARTS))), F.sqrt("variance")
-    margin = expected - F.col("budget_revenue")
-    chance = F.coalesce(normal_cdf(ratio(margin, deviation)), (margin >= 0).cast("double"))
+    expected, posted, variance = money(sum(map(F.col, PARTS))), F.col("posted"), F.col("variance")
+    outlook = outlook.withColumn("to_come", as_double(expected - posted))
+    low = _gamma_quantile(F.col("to_come"), variance, -RANGE_DEVIATE)
+    # As in the exact interval for a count, a service's upper end allows for one exam more than was seen.
+    one_more = F.zeroifnull("price")
+    high = _gamma_quantile(F.col("to_come") + one_more, variance + one_more * one_more, RANGE_DEVIATE)
+    chance = _gamma_chance(F.col("to_come"), variance, as_double(F.col("budget_revenue") - posted))
     return outlook.select(
         "level",
         *SERVICE,
         *PARTS,
         expected.alias("expected"),
-        money(expected - RANGE_DEVIATE * deviation).alias("low"),
-        money(expected + RANGE_DEVIATE * deviation).alias("high"),
+        F.least(money(posted + money(low)), expected).alias("low"),
+        F.greatest(money(posted + money(high)), expected).alias("high"),
         "budget_revenue",
         F.when(F.col("budget_revenue") > 0, chance).alias("budget_chance"),
     )
 
 
+def _gamma_quantile(mean: Column, variance: Column, deviate: float) -> Column:
+    """The cube root of a gamma variable is nearly normal (Wilson and Hilferty, 1931)."""
+    spread = ratio(F.sqrt(variance), 3 * mean)
+    return mean * F.pow(F.greatest(1 - spread * spread + deviate * spread, F.lit(0.0)), 3)
+
+
+def _gamma_chance(mean: Column, variance: Column, needed: Column) -> Column:
+    """The chance that such a variable reaches ``needed``."""
+    spread = ratio(F.sqrt(variance), 3 * mean)
+    deviate = ratio(1 - spread * spread - F.cbrt(ratio(needed, mean)), spread)
+    return F.when(needed <= 0, 1.0).otherwise(F.coalesce(normal_cdf(deviate), (mean >= needed).cast("double")))
+
+
 def _service_outlook(tables: Tables, as_of: date) -> DataFrame:
     """Each service's parts and chance variance, using only what was recorded by the end of ``as_of``."""
     year = financial_year_of(as_of)
     elapsed, remaining = Period(year.first, as_of), Period(as_of + ONE_DAY, year.last)
     span = last_days(as_of, 2 * DAYS_IN_52_WEEKS).spanning(year)
-    known = exam_lines(tables, SERVICE, span).where(F.coalesce(day_of("recorded_at"), "date") <= as_of)
-    daily = materialize(sum_by(known, SERVICE_DAY, ["exams"]))
-    by_lag = materialize(revenue_by_lag(tables, as_of))
+    daily = materialize(_daily_exams(tables, elapsed, year.last))
+    billed = materialize(revenue_by_lag(tables, as_of))
 
     settled = last_days(as_of - timedelta(days=SETTLED_DAYS), DAYS_IN_52_WEEKS).contains()
     exams, revenue = F.col("exams"), F.col("revenue")
@@ -96,11 +113,12 @@ def _service_outlook(tables: Tables, as_of: date) -> DataFrame:
         "settled_revenue": F.when(settled, revenue),
     }
     lines = stack(
-        stack(with_completion(daily, by_lag, as_of), by_lag).where(year.contains() | settled).withColumns(evidence),
-        _remaining_exams(daily, holiday_dates(tables), as_of, span),
+        stack(with_completion(daily, billed, elapsed), billed).where(year.contains() | settled).withColumns(evidence),
+        _remaining_work(daily, billed, holiday_dates(tables), as_of, span),
         budget_lines(tables, SERVICE, year),
     )
-    totals = materialize(sum_by(lines, SERVICE, [*evidence, "remaining_exams", "budget_revenue"]))
+    projections = ["remaining_exams", "fees", "fee_squares"]
+    totals = materialize(sum_by(lines, SERVICE, [*evidence, *projections, "budget_revenue"]))
     prices = fit_rates(totals, "settled_revenue", "settled_exams", [MODALITY, SERVICE], PRICE_CREDIBILITY)
 
     price = F.col("price")
@@ -109,28 +127,50 @@ def _service_outlook(tables: Tables, as_of: date) -> DataFrame:
     return prices.predict(totals, "price").select(
         *SERVICE,
         "posted",
-        money(price * F.col("unbilled_exams")).alias("late_billing"),
-        money(price * F.col("booked_exams")).alias("booked"),
-        money(price * unbooked_exams).alias("unbooked"),
+        money(price * F.greatest("unbilled_exams", F.lit(0))).alias("late_billing"),
+        money(price * F.greatest("booked_exams", F.lit(0))).alias("booked"),
+        money(price * unbooked_exams + F.col("fees")).alias("unbooked"),
         "budget_revenue",
+        "price",
         # Unbooked work counts twice: its level is estimated from about as many days as it is forecast for.
-        (DISPERSION * price * price * uncertain_exams).alias("variance"),
+        (DISPERSION * price * price * uncertain_exams + 2 * F.col("fee_squares")).alias("variance"),
     )
 
 
-def _remaining_exams(daily: DataFrame, holidays: DataFrame, as_of: date, span: Period) -> DataFrame:
-    """Each service's exams from ``as_of`` to the end of ``span``, at its recent level and last year's season."""
+def _daily_exams(tables: Tables, elapsed: Period, last: date) -> DataFrame:
+    """The exams known at the end of ``elapsed``, grossed up for those of its days that are yet to be keyed in."""
+    keyed_in = F.coalesce(day_of("recorded_at"), "date")
+    known = exam_lines(tables, SERVICE, Period(last=last)).where(keyed_in <= elapsed.last)
+    lagged = materialize(by_lag(known, "exams", keyed_in))
+    daily = with_completion(sum_by(lagged, SERVICE_DAY, ["exams"]), lagged, elapsed, "exams", "keyed_share")
+    return daily.select(*SERVICE_DAY, (F.col("exams") / F.coalesce("keyed_share", F.lit(1.0))).alias("exams"))
+
+
+def _remaining_work(daily: DataFrame, billed: DataFrame, holidays: DataFrame, as_of: date, span: Period) -> DataFrame:
+    """Each service's exams from ``as_of`` to the end of ``span``, at its level and last year's season.
+
+    Revenue on days without exams, such as sundries, goes on as ``fees``; their squares give its variance.
+    The level weighs all history, the latest most, so a service that has paused fades out and does not vanish.
+    """
     history, remaining = last_days(as_of, DAYS_IN_52_WEEKS), Period(as_of + ONE_DAY, span.last)
     pattern = network_pattern(daily, holidays, history, span)
+    # Days before the records begin say nothing about any service's level.
+    recorded = materialize(pattern.join(daily.select("date").distinct(), "date", "left_semi"))
 
-    def at_level(recent: Period, ahead: Period) -> DataFrame:
+    def at_level(rows: DataFrame, past: Period, ahead: Period, name: str = "projected") -> DataFrame:
         typical = pattern.where(ahead.contains()).select(repeatable_sum(F.col("typical"))).scalar()
-        return service_levels(daily, pattern, recent).select(*SERVICE, (F.col("level") * typical).alias("projected"))
+        return service_levels(rows, recorded, past).select(*SERVICE, (F.col("level") * typical).alias(name))
 
     # The season is how far the same projection, made 52 weeks ago, was off for the services of that time.
-    recent = last_days(as_of, RECENT_DAYS)
-    then, came = recent.weeks_earlier(52), remaining.weeks_earlier(52)
-    outcome = at_level(then, came).join(sum_by(daily.where(came.contains()), SERVICE, ["exams"]), SERVICE, "left")
+    then, came = Period(last=as_of - timedelta(weeks=52)), remaining.weeks_earlier(52)
+    done = sum_by(daily.where(came.contains()), SERVICE, ["exams"])
+    outcome = at_level(daily, then, came).join(done, SERVICE, "left")
     season = credible_ratio(F.sum("exams"), repeatable_sum(F.col("projected")), SEASON_CREDIBILITY)
     seasonal = F.col("projected") * outcome.select(season).first()[0]
-    return at_level(recent, remaining).select(*SERVICE, seasonal.alias("remaining_exams"))
+    so_far = Period(last=as_of)
+    fees = materialize(sum_by(billed, SERVICE_DAY, ["revenue"]).join(daily, SERVICE_DAY, "left_anti"))
+    return stack(
+        at_level(daily, so_far, remaining).select(*SERVICE, seasonal.alias("remaining_exams")),
+        at_level(fees.withColumn("exams", as_double("revenue")), so_far, remaining, "fees"),
+        at_level(fees.withColumn("exams", F.pow("revenue", 2)), so_far, remaining, "fee_squares"),
+    )

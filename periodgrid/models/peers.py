@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodgrid.operators.aggregates import collect_dimension, sum_by
+from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.kmeans import kmeans
 from periodgrid.plans.activity import CLINIC, MODALITY, SERVICE, exam_lines, listed_clinics, listed_modalities
 from periodgrid.sources.tables import Source, Tables, open_tables
@@ -23,9 +23,9 @@ def modality_profiles(tables: Tables) -> DataFrame:
     mixes = services.groupBy(*CLINIC).agg(
         F.sum("exams").alias("exams"), F.map_from_entries(F.collect_list(F.struct(*MODALITY, "exams"))).alias("mix")
     )
-    axes = [row.modality_key for row in collect_dimension(modalities)]
-    shares = F.array(*(F.zeroifnull(F.col("mix")[modality]) / F.col("exams") for modality in axes))
-    return mixes.select(*CLINIC, "exams", shares.cast("array<double>").alias("profile"))
+    axes = modalities.select(F.sort_array(F.collect_list("modality_key"))).scalar()
+    shares = F.transform("axes", lambda modality: F.zeroifnull(F.col("mix")[modality]) / F.col("exams"))
+    return mixes.withColumn("axes", F.explode(F.array(axes))).select(*CLINIC, "exams", shares.alias("profile"))
 
 
 def clinic_peer_groups(spark: SparkSession, source: Source, groups: int = 4) -> DataFrame:

@@ -1,43 +1,34 @@
-"""Iterative proportional fitting of a sparse table with many rows and few columns."""
+"""Iterative proportional fitting of a sparse table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodgrid.functions.numbers import array_literal, as_double
-from periodgrid.operators.aggregates import collect_dimension
-from periodgrid.storage import materialize
+from periodgrid.functions.numbers import as_double
+from periodgrid.storage import stage
+
+SWEEPS_PER_PLAN = 4
 
 
 def balance(cells: DataFrame, row: str, column: str, seed: str, target: str, sweeps: int) -> DataFrame:
     """Add ``balanced``: the positive ``seed``, scaled in turn to each row's and each column's total ``target``.
 
-    A cell is always its seed times a row factor times a column factor, and a row's factor follows
-    from the column factors. So each row's cells are packed into an array once, and a sweep is one
-    scan that shuffles nothing but a partial sum per column. ``column`` must be a short dimension.
+    A cell is always its seed times a row factor times a column factor, and either set of factors follows
+    from the other. So the cells are stored once and a sweep passes on only factors, as tables of any size.
     """
-    cells = materialize(cells)
-    total_target = as_double(F.sum(target))
-    targets = collect_dimension(cells.groupBy(column).agg(total_target))
-    members = F.lit([member for member, _ in targets]).cast(f"array<{dict(cells.dtypes)[column]}>")
-    cell = F.struct(
-        (F.array_position(members, F.col(column)) - 1).alias("position"),
-        as_double(seed).alias("seed"),
-        F.struct(*cells.columns).alias("source"),
-    )
-    packed = materialize(cells.groupBy(row).agg(total_target.alias("target"), F.collect_list(cell).alias("cells")))
-
-    def fitted(before: list[float], after: list[float]) -> DataFrame:
-        """The cells, with rows scaled under the column factors ``before`` and columns by those ``after``."""
-        old, new = array_literal(before), array_literal(after)
-        row_total = F.aggregate("cells", F.lit(0.0), lambda total, one: total + one["seed"] * old[one["position"]])
-        scaled = packed.withColumn("row_factor", F.col("target") / row_total)
-        unpacked = scaled.select("row_factor", F.inline("cells"))
-        return unpacked.withColumn("balanced", F.col("seed") * F.col("row_factor") * new[F.col("position")])
-
-    previous = factors = [1.0] * len(targets)
-    for _ in range(sweeps):
-        reached = dict(fitted(factors, factors).groupBy("position").sum("balanced").collect())
-        previous, factors = factors, [factors[at] * wanted / reached[at] for at, (_, wanted) in enumerate(targets)]
-    return fitted(previous, factors).select("source.*", "balanced")
+    cells = stage(cells, "cells")
+
+    def factors(key: str, others: DataFrame) -> DataFrame:
+        other_key, other_factor = others.columns
+        needed = as_double(F.sum(target)) / F.sum(as_double(seed) * F.col(other_factor))
+        return cells.join(others, other_key).groupBy(key).agg(needed.alias(f"{key}_factor"))
+
+    by_row, by_column = (cells.select(key, F.lit(1.0).alias(f"{key}_factor")).distinct() for key in (row, column))
+    for remaining in reversed(range(sweeps)):
+        by_row = factors(row, by_column)
+        if remaining % SWEEPS_PER_PLAN == 0:
+            by_row = stage(by_row, "factors")
+        by_column = factors(column, by_row)
+    balanced = as_double(seed) * F.col(f"{row}_factor") * F.col(f"{column}_factor")
+    return cells.join(by_row, row).join(by_column, column).select(*cells.columns, balanced.alias("balanced"))

@@ -7,9 +7,7 @@ gives the same non-empty clusters on every run, and advances many starts in the
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -17,8 +15,6 @@ from pyspark.sql import functions as F
 
 from periodgrid.functions.numbers import array_literal, repeatable_sum
 
-SEED_POOL = 1000
-MAX_ITERATIONS = 300
 SETTLED = 1e-12
 
 Centres = list[list[float]]
@@ -34,75 +30,78 @@ class Clustering:
 
     def assign(self, points: DataFrame, vector: str) -> DataFrame:
         """Add each point's ``cluster`` and its squared ``distance`` from that cluster's mean."""
-        width = len(self.centres[0])
         centres, means = (array_literal(values, "array<array<double>>") for values in (self.centres, self.means))
-        clustered = points.withColumn("cluster", _nearest(F.col(vector), centres, len(self.centres), width)["cluster"])
-        return clustered.withColumn("distance", _squared_distance(F.col(vector), means[F.col("cluster")], width))
+        clustered = points.withColumn("cluster", _nearest(F.col(vector), centres)["cluster"])
+        return clustered.withColumn("distance", _squared_distance(F.col(vector), means[F.col("cluster")]))
 
 
 def kmeans(points: DataFrame, vector: str, k: int, starts: int = 32) -> Clustering:
-    """The best of several runs of Lloyd's algorithm; fewer than ``k`` distinct points form one cluster each.
+    """The best of several settled runs of Lloyd's algorithm; fewer than ``k`` distinct points form one cluster each.
 
-    ``points`` is read once per iteration, so pass stored rows. Only per-cluster sums are collected.
+    ``points`` is read once per seed and per iteration, so pass stored rows. Only seeds and per-cluster sums
+    are collected.
     """
-    pool = points.select(vector).distinct().orderBy(F.xxhash64(vector), vector).limit(SEED_POOL).collect()
-    if not pool:
+    points = points.select(F.col(vector).alias("point"))
+    running = _spread_out_seeds(points, k, starts)
+    if not running[0]:
         return Clustering([[0.0]], [[0.0]], 0.0)
-    candidates = np.array([row[0] for row in pool])
-    k, width = min(k, len(pool)), candidates.shape[1]
-    running = [_spread_out_seeds(candidates, k, np.random.default_rng(start)) for start in range(starts)]
 
-    nearest = _nearest(F.col(vector), F.col("centres"), k, width).alias("nearest")
+    axes = range(len(running[0][0]))
     summary = [
-        F.array(*(repeatable_sum(F.col(vector)[axis]) / F.count("*") for axis in range(width))).alias("mean"),
-        repeatable_sum(F.col("nearest.distance")).alias("cost"),
+        F.array(*(repeatable_sum(F.col("point")[axis]) / F.count("*") for axis in axes)).alias("mean"),
+        repeatable_sum(F.col("distance")).alias("cost"),
+        F.max(F.struct("distance", "point")).alias("farthest"),
     ]
     finished = []
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        every_start = F.posexplode(array_literal(running, "array<array<array<double>>>")).alias("start", "centres")
-        assigned = points.select(vector, every_start).select(vector, "start", nearest)
-        clusters = sorted(assigned.groupBy("start", "nearest.cluster").agg(*summary).collect())
-        by_start = groupby(clusters, lambda row: row.start)
-        steps = [_step(running[start], list(rows), candidates) for start, rows in by_start]
+    while running:
+        clusters = sorted(_assigned(points, running).groupBy("start", "cluster").agg(*summary).collect())
+        steps = [_step(running[start], list(rows)) for start, rows in groupby(clusters, lambda row: row.start)]
         running = []
         for step in steps:
-            if iteration == MAX_ITERATIONS or np.square(np.subtract(step.means, step.centres)).sum() <= SETTLED:
+            if np.square(np.subtract(step.means, step.centres)).sum() <= SETTLED:
                 finished.append(step)
             elif step.means not in running:
                 running.append(step.means)
-        if not running:
-            break
     return min(finished, key=lambda clustering: clustering.cost)
 
 
-def _step(centres: Centres, clusters: list[Row], candidates: np.ndarray) -> Clustering:
-    """Move centres to their clusters' means. An empty cluster restarts at the loneliest candidate."""
+def _step(centres: Centres, clusters: list[Row]) -> Clustering:
+    """Move centres to their clusters' means. An empty cluster restarts at the point farthest from its centre."""
     means = {row.cluster: row.mean for row in clusters}
-    for empty in set(range(len(centres))) - set(means):
-        means[empty] = candidates[_gaps(candidates, list(means.values())).argmax()].tolist()
-    return Clustering(centres, [means[cluster] for cluster in sorted(means)], sum(row.cost for row in clusters))
+    loneliest = max(row.farthest for row in clusters).point
+    moved = [means.get(cluster, loneliest) for cluster in range(len(centres))]
+    return Clustering(centres, moved, sum(row.cost for row in clusters))
 
 
-def _spread_out_seeds(candidates: np.ndarray, k: int, random: np.random.Generator) -> Centres:
-    """The k-means++ rule: draw each seed with a chance that grows with its distance from the others."""
-    seeds = [random.choice(candidates).tolist()]
-    while len(seeds) < k:
-        gaps = _gaps(candidates, seeds)
-        seeds.append(random.choice(candidates, p=gaps / gaps.sum()).tolist())
+def _spread_out_seeds(points: DataFrame, k: int, starts: int) -> list[Centres]:
+    """The k-means++ rule over all points: a seed's chance is its squared distance from the earlier seeds.
+
+    Each distinct point draws an exponential waiting time at that rate, from a hash, and the soonest wins.
+    """
+    seeds: list[Centres] = [[] for _ in range(starts)]
+    for number in range(k):
+        uniform = (F.pmod(F.xxhash64("point", "start", F.lit(number)), F.lit(2**52)) + 1) / 2**52
+        rate = F.coalesce("distance", F.lit(1.0))
+        soonest = F.min(F.struct((-F.log(uniform) / rate).alias("wait"), "point"))["point"]
+        for start, seed in _assigned(points, seeds).where(rate > 0).groupBy("start").agg(soonest).collect():
+            seeds[start].append(seed)
     return seeds
 
 
-def _gaps(candidates: np.ndarray, centres: Centres) -> np.ndarray:
-    return np.square(candidates[:, None] - np.array(centres)).sum(axis=2).min(axis=1)
+def _assigned(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    """Every point once for each run, with its nearest ``cluster`` and its ``distance`` in that ``start``."""
+    every_start = F.posexplode(array_literal(runs, "array<array<array<double>>>")).alias("start", "centres")
+    nearest = _nearest(F.col("point"), F.col("centres"))
+    return points.select("point", every_start).select("point", "start", F.inline(F.array(nearest)))
+
 
+def _squared_distance(point: Column, centre: Column) -> Column:
+    gaps = F.zip_with(point, centre, lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-def _squared_distance(vector: Column, centre: Column, width: int) -> Column:
-    return reduce(add, (F.pow(vector[axis] - centre[axis], 2) for axis in range(width)))
 
+def _nearest(point: Column, centres: Column) -> Column:
+    def option(centre: Column, cluster: Column) -> Column:
+        return F.struct(_squared_distance(point, centre).alias("distance"), cluster.alias("cluster"))
 
-def _nearest(vector: Column, centres: Column, k: int, width: int) -> Column:
-    options = (
-        F.struct(_squared_distance(vector, centres[cluster], width).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster in range(k)
-    )
-    return F.array_min(F.array(*options))
+    return F.array_min(F.transform(centres, option))

@@ -1,7 +1,7 @@
 """Jobs that SQL cannot restate, checked against brute force or on held-out data."""
 
-from datetime import date
-from itertools import combinations
+from datetime import date, timedelta
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from periodgrid.budgets.shaping import budget_balancing
 from periodgrid.crosscheck import sql_for
-from periodgrid.models.accruals import invoice_credit_risk, unbilled_revenue_accrual
+from periodgrid.models.accruals import invoice_credit_risk, late_revenue_nowcast, unbilled_revenue_accrual
 from periodgrid.models.forecast import exam_volume_forecast
 from periodgrid.models.gap_search import DIMENSIONS, variance_driver_search
 from periodgrid.models.outlook import PARTS, year_end_outlook
@@ -19,7 +19,7 @@ from periodgrid.models.sketches import QUANTILES, approx_case_revenue_quantiles,
 from periodgrid.models.trends import weekly_volume_decomposition
 from periodgrid.plans.activity import SERVICE, SERVICE_DAY
 from periodgrid.sources.tables import federate, open_tables
-from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, data_folder, rows_of, run_sql, write_source
 
 CASES, LINES, SERVICE_LINES, BUDGET = (
     f"({sql_for(name)})" for name in ("placed_cases", "placed_lines", "service_lines", "service_budget")
@@ -223,6 +223,7 @@ def test_the_outlook_adds_up_across_levels(spark, odd_source):
     assert clinics[amounts].sum().equals(network[amounts].sum())
     assert (outlook[PARTS].sum(axis=1) == outlook.expected).all()
     assert ((outlook.low <= outlook.expected) & (outlook.expected <= outlook.high)).all()
+    assert (outlook.low >= outlook.posted).all()
     assert outlook.budget_chance.between(0, 1).equals(outlook.budget_revenue > 0)
 
 
@@ -233,14 +234,77 @@ def test_last_year_s_outlook_came_true(spark):
             WHERE financial_year = 2024 GROUP BY ROLLUP (clinic_key, modality_key)""",
         source,
     )
-    outlook = result_of(year_end_outlook(spark, source, as_of=date(2024, 3, 15))).merge(outcome)
-    outlook = outlook[outlook.posted > 10_000]
+    tables = federate(open_tables(spark, source), {"budget": spark.read.parquet(f"{source}/budget_archive.parquet")})
+    outlook = result_of(year_end_outlook(spark, tables, as_of=date(2024, 3, 15)))
+    outlook = outlook.merge(outcome, how="left").fillna({"actual": 0})
+    outlook.loc[(outlook.level == "service") & (outlook.posted <= 10_000), "level"] = "small service"
     in_range = ((outlook.low <= outlook.actual) & (outlook.actual <= outlook.high)).groupby(outlook.level).mean()
     network = outlook[outlook.level == "network"].iloc[0]
     assert float(network.expected) == pytest.approx(float(network.actual), rel=0.03)
     assert in_range["network"] == 1
     assert 0.7 <= in_range["clinic"] <= 0.95
     assert 0.7 <= in_range["service"] <= 0.95
+    assert 0.7 <= in_range["small service"] <= 0.95
+
+    budgeted = outlook.dropna(subset="budget_chance")
+    met = (budgeted.actual >= budgeted.budget_revenue).astype(float)
+    assert ((budgeted.budget_chance - met) ** 2).mean() < 0.6 * met.var()
+    assert budgeted.budget_chance.mean() == pytest.approx(met.mean(), abs=0.1)
+
+
+def test_a_paused_service_still_gets_a_forecast(spark, tmp_path):
+    days = [date(2025, 3, 15) - timedelta(days=age) for age in range(400)]
+    visits = list(enumerate([(day, "OPEN") for day in days] + [(day, "PAUSED") for day in days[90:]]))
+    source = write_source(
+        tmp_path,
+        exams=[(1, "US")],
+        case_event=[(serial, *visit) for serial, visit in visits],
+        case_procedure=[(serial, serial, 1, 1) for serial, _ in visits],
+        account_transact=[(serial, serial) for serial, _ in visits],
+        account_journal=[(serial, serial, None, 1, 100, day) for serial, (day, _) in visits],
+    )
+    unbooked = dict(rows_of(year_end_outlook(spark, source).where("level = 'service'"), "clinic_key", "unbooked"))
+    assert 0 < unbooked["PAUSED"] < unbooked["OPEN"] / 2
+
+
+def test_the_nowcast_follows_billing_to_any_age(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        exams=[(1, "US")],
+        case_event=[(1, "2023-01-01", "A"), (2, "2025-03-10", "A"), (3, "2024-11-01", "A")],
+        account_transact=[(1, 1), (2, 2), (3, 3)],
+        account_journal=[
+            (1, 1, None, 1, 30, "2023-01-01"),
+            (2, 1, None, 1, 30, "2023-05-06"),
+            (3, 1, None, 1, 20, "2023-12-01"),
+            (4, 2, None, 1, 10, "2025-03-10"),
+            (5, 3, None, 1, 20, "2024-11-01"),
+        ],
+    )
+    assert rows_of(late_revenue_nowcast(spark, source, days=150), "date", "completion", "expected_revenue") == [
+        ("2024-11-01", 0.8, 25),
+        ("2025-03-10", 0.5, 20),
+    ]
+
+
+def test_the_gap_search_finds_a_planted_price_cut_and_a_planted_loss_of_volume(spark, tmp_path):
+    visits = list(enumerate(product((2023, 2024), range(8, 12), range(1, 8), "ABCDE", (1, 2))))
+    quantity = {at: 1 if (year, month, site) == (2024, 9, "D") else 2 for at, (year, month, _, site, _) in visits}
+    price = {at: 60 if (year, site, exam) == (2024, "B", 2) else 100 for at, (year, _, _, site, exam) in visits}
+    source = write_source(
+        tmp_path,
+        exams=[(1, "US"), (2, "CT")],
+        case_event=[(at, date(*visit[:3]), visit[3]) for at, visit in visits],
+        case_procedure=[(at, at, visit[4], quantity[at]) for at, visit in visits],
+        account_transact=[(at, at) for at, _ in visits],
+        account_journal=[(at, at, None, visit[4], quantity[at] * price[at]) for at, visit in visits],
+    )
+    found = variance_driver_search(spark, source).where("comparison = 'prior_year'")
+    assert rows_of(found, "rank", "clinic_key", "modality_key", "month", "gap", "volume_effect", "price_effect") == [
+        (1, "B", "CT", None, -2240, 0, -2240),
+        (2, "D", None, "2024-09-01", -1400, -1400, 0),
+        (3, None, None, None, 0, 0, 0),
+    ]
 
 
 def test_the_gap_search_picks_what_an_exhaustive_search_would(spark, odd_source):
@@ -262,14 +326,16 @@ def test_the_gap_search_picks_what_an_exhaustive_search_would(spark, odd_source)
     ).assign(gap=lambda t: t.revenue - t.baseline, weight=lambda t: t.revenue.abs() + t.baseline.abs())
 
     def gain(part, whole):
-        rest = whole - part
-        explained = part.gap**2 / part.weight + rest.gap**2 / rest.weight - whole.gap**2 / whole.weight
-        return explained[rest.weight > 0.001]
+        excess = np.sign(whole.gap) * (part.gap - whole.gap * part.weight / whole.weight)
+        return excess[whole.weight - part.weight > 0.001]
 
     found = result_of(variance_driver_search(spark, odd_source, length=3))
     for comparison, cells in lines.groupby("comparison"):
         segments = found[found.comparison == comparison]
-        assert list(segments["rank"]) == [1, 2, 3, 4]
+        *drivers, remainder = np.sign(cells.gap.sum()) * segments.gap.astype(float)
+        assert list(segments["rank"]) == list(range(1, len(segments) + 1))
+        assert min(drivers) > 0 and (len(drivers) == 3 or remainder <= 0)
+        assert (segments.volume_effect + segments.price_effect == segments.gap).all()
         for _, segment in segments.iterrows():
             fixed = segment[DIMENSIONS].dropna()
             covered = (cells[fixed.index] == fixed).all(axis=1)
