@@ -13,7 +13,7 @@ from periodgrid.operators.aggregates import keep_latest, sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.ordered import order_by, sum_before, value_after, value_before
 from periodgrid.plans.activity import BUDGET_CELL, BUDGETS, budget_rows
-from periodgrid.sinks.monthly import Layout, MonthlyTable
+from periodgrid.sinks.stepped import Layout, MonthlyTable
 from periodgrid.sources.tables import Source, open_tables
 from periodgrid.storage import materialize, scratch_path, store
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from periodgrid.operators.aggregates import keep_latest, sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.plans.activity import ACTUALS, SERVICE_DAY, activity_lines
-from periodgrid.sinks.monthly import Layout, MonthlyTable
+from periodgrid.sinks.stepped import Layout, MonthlyTable
 from periodgrid.sources.tables import Source, federate, open_tables
 from periodgrid.storage import materialize, scratch_path
 
@@ -16,7 +16,7 @@ STORED_CASES = Layout(
     "cases",
     "ce_serial bigint, ce_start timestamp_ntz, ce_site string, ce_patient bigint, change_id bigint, deleted boolean",
     ["ce_serial"],
-    dated_by="ce_start",
+    filed_by="ce_start",
 )
 
 

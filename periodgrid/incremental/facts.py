@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from periodgrid.functions.dates import day_of, month_of
 from periodgrid.functions.labels import first_label
 from periodgrid.operators.aggregates import sum_by
+from periodgrid.operators.columns import stack
 from periodgrid.periods import ONE_DAY, Period, calendar_month, trailing_year
 from periodgrid.plans.activity import ACTUALS, SERVICE, SERVICE_DAY, activity_lines, cases, revenue_lines
-from periodgrid.sinks.monthly import Layout, MonthlyTable, in_months, months_in
+from periodgrid.sinks.stepped import Layout, MonthlyTable, in_months, months_in
 from periodgrid.sources.tables import Source, Tables, open_tables
 from periodgrid.storage import scratch_path, store
 
@@ -62,13 +63,29 @@ def fact_history_backfill(spark: SparkSession, source: Source, target: str | Non
     return backfill(spark, source, target)
 
 
-def merge_batch(fact: MonthlyTable, lines: DataFrame, batch: int) -> None:
-    """Add a numbered batch of newly recorded lines to their service dates, unless it is already in."""
+def merge_batch(fact: MonthlyTable, lines: DataFrame, batch: int, totals_folder: str) -> None:
+    """Add the lines of a numbered batch to their service dates, as far as they are not yet in.
+
+    Each merge keeps the batch's totals in ``totals_folder``, and the next merge of that batch adds only the
+    difference. So a replay changes nothing, and rows that have joined the batch since are counted.
+    """
 
     def add_up(rows: DataFrame) -> DataFrame:
         return sum_by(rows, SERVICE_DAY, ACTUALS, F.max("last_batch").alias("last_batch"))
 
-    fact.merge(add_up(lines.withColumn("last_batch", F.lit(batch))), add_up, step=f"batch-{batch}")
+    def step(merge: int) -> str:
+        return f"batch-{batch}-again-{merge}" if merge else f"batch-{batch}"
+
+    merge = next(number for number in count() if not fact.is_done(step(number)))
+    news = store(sum_by(lines, SERVICE_DAY, ACTUALS, F.count("*").alias("lines")), totals_folder, step(merge))
+    if merge:
+        measures = [*ACTUALS, "lines"]
+        merged = fact.spark.read.schema(news.schema).parquet(f"{totals_folder}/{step(merge - 1)}")
+        both = stack(news, merged.withColumns({name: -F.col(name) for name in measures}))
+        news = sum_by(both, SERVICE_DAY, measures).where("exams <> 0 OR revenue <> 0 OR lines <> 0")
+        if news.isEmpty():
+            return
+    fact.merge(news.withColumn("last_batch", F.lit(batch)), add_up, step(merge))
 
 
 def late_posting_merge(
@@ -81,17 +98,19 @@ def late_posting_merge(
     """Keep the stored daily fact current by merging procedures and postings in the order they were recorded.
 
     ``cutoffs`` divide the rows into batches by the day they were keyed in or posted; rows without
-    such a day belong to batch 0. ``batches`` are the ones to merge, and a repeated one counts once.
-    So merge a batch only when it is complete.
+    such a day belong to batch 0. ``batches`` are the ones to merge. Every row counts once, however often
+    its batch is merged and however late the row joins it.
     """
-    fact = MonthlyTable(spark, target or scratch_path(spark, "merge"), MERGED_FACT)
+    target = target or scratch_path(spark, "merge")
+    fact = MonthlyTable(spark, target, MERGED_FACT)
     lines = activity_lines(open_tables(spark, source))
     recorded = day_of("recorded_at")
     periods = [Period(first, following - ONE_DAY) for first, following in pairwise([date.min, *cutoffs])]
     periods.append(Period(first=max(cutoffs, default=date.min)))
     for batch in batches:
         in_batch = periods[batch].contains(recorded)
-        merge_batch(fact, lines.where(in_batch | recorded.isNull() if batch == 0 else in_batch), batch)
+        own = lines.where(in_batch | recorded.isNull() if batch == 0 else in_batch)
+        merge_batch(fact, own, batch, f"{target}/merged_batches")
     return fact.read()
 
 

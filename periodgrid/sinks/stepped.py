@@ -1,10 +1,10 @@
-"""A Parquet table, partitioned by month, that is changed in restartable steps.
+"""Partitioned Parquet tables that are changed in restartable steps.
 
-A step rewrites only the months that it touches. Their new contents are written aside first and then
+A step rewrites only the partitions that it touches. Their new contents are written aside first and then
 copied in, so a step that stops half-way is finished by the next one, and a repeated step is skipped.
-The table takes one writer at a time. Its folder holds:
+A table takes one writer at a time. Its folder holds:
 
-    rows/month=.../   the data, readable by any Parquet tool
+    rows/month=.../   the data, readable by any Parquet tool; or rows/bucket=.../
     done/<step>       one marker per finished step
     staged/...        the new contents of a step in progress
 """
@@ -12,32 +12,36 @@ The table takes one writer at a time. Its folder holds:
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from periodgrid.functions.dates import day_of, month_of
 from periodgrid.operators.columns import stack
 from periodgrid.periods import date_literal
 from periodgrid.storage import Folder, ScratchFolder, materialize, store
 
-NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Runs of 2 ** 16 consecutive serial numbers are dealt in turn to this many buckets.
+BUCKETS = 16_384
+RUN_BITS = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns and non-null key. Rows are filed under the ``month`` of ``dated_by``."""
+    """A table's name, columns and non-null key, and the column from which a row's partition follows."""
 
     name: str
     schema: str
     keys: Sequence[str]
-    dated_by: str = "date"
+    filed_by: str = "date"
 
 
 def months_in(rows: DataFrame, dated_by: str = "date") -> list[date | None]:
@@ -47,24 +51,37 @@ def months_in(rows: DataFrame, dated_by: str = "date") -> list[date | None]:
 
 def in_months(months: Collection[date | None], month: Column) -> Column:
     """Whether ``month`` is one of ``months``, in a form that prunes partitions."""
-    listed = month.isin([date_literal(value) for value in months if value is not None])
-    return listed | month.isNull() if None in months else listed
+    return _is_one_of(month, months, date_literal)
 
 
-class MonthlyTable:
+def _is_one_of(column: Column, values: Collection, literal: Callable[[object], Column]) -> Column:
+    listed = column.isin([literal(value) for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
+class SteppedTable(ABC):
     """The table ``layout`` inside ``folder``. Opening it finishes any step that was interrupted."""
 
+    partition: StructField
+
     def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
         self.spark = spark
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
         self.columns = self.schema.fieldNames()
-        if "month" not in self.columns:
-            self.schema.add("month", DateType())
+        if self.partition.name not in self.columns:
+            self.schema.add(self.partition)
         home = Folder(spark, folder) / layout.name
         self._rows, self._done, self._staged = home / "rows", home / "done", home / "staged"
         self._recover()
 
+    @abstractmethod
+    def partition_of_row(self) -> Column:
+        """The partition that a row belongs in. There must be few enough to list."""
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        return [row[0] for row in rows.select(self.partition_of_row()).distinct().collect()]
+
     def exists(self) -> bool:
         """Whether any step has finished. Files of an unfinished first load do not count."""
         return self._done.exists()
@@ -72,30 +89,32 @@ class MonthlyTable:
     def is_done(self, step: str) -> bool:
         return (self._done / step).exists()
 
-    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
-        """The stored rows, of the given months only if any are given."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The stored rows, of the given partitions only if any are given."""
         if not self.exists():
             return self.spark.createDataFrame([], self.layout.schema).limit(0)
         rows = self.spark.read.schema(self.schema).parquet(self._rows.path)
-        return (rows if months is None else rows.where(in_months(months, F.col("month")))).select(*self.columns)
+        if partitions is not None:
+            rows = rows.where(_is_one_of(F.col(self.partition.name), partitions, self._literal))
+        return rows.select(*self.columns)
 
     def load(self, rows: DataFrame, *steps: str) -> None:
-        """Store ``rows`` as the whole contents of their months, and record ``steps`` as finished.
+        """Store ``rows`` as the whole contents of their partitions, and record ``steps`` as finished.
 
         The rows must not be derived from this table, which makes it safe to load them again.
         """
         self._recover()
-        self._write_months(rows)
+        self._write_partitions(rows)
         for step in steps:
             self._done.mark(step)
 
     def merge(
         self, changes: DataFrame, combine: Transform, step: str | None = None, reach: Transform | None = None
     ) -> None:
-        """Stack ``changes`` on the stored rows of their months, and keep what ``combine`` makes of them.
+        """Stack ``changes`` on the stored rows of their partitions, and keep what ``combine`` makes of them.
 
         Name the ``step`` if merging twice would count twice. If ``combine`` joins up rows of different
-        months, ``reach`` must give the stored rows that the changes may be joined with.
+        partitions, ``reach`` must give the stored rows that the changes may be joined with.
         """
         self._change(changes, lambda stored, new: combine(stack(stored, new)), step, reach)
 
@@ -109,8 +128,8 @@ class MonthlyTable:
         def replaced(new: DataFrame) -> DataFrame:
             return self.read().join(new, keys, "left_semi")
 
-        # Unless its date is part of its key, a row may move, and then also changes the month that it leaves.
-        self._change(changes, apply, step, None if self.layout.dated_by in keys else replaced)
+        # Unless it is filed by its key, a row may move, and then also changes the partition that it leaves.
+        self._change(changes, apply, step, None if self.layout.filed_by in keys else replaced)
 
     def _recover(self) -> None:
         for name in self._staged.names():
@@ -134,11 +153,11 @@ class MonthlyTable:
             return
 
         changes = materialize(changes)
-        months = months_in(stack(changes, reach(changes)) if reach else changes, self.layout.dated_by)
-        contents = self._with_month(apply(self.read(months), changes)).withColumn("_is_row", F.lit(True))
-        # One placeholder per touched month tells a month that was emptied from one left alone.
-        each_month = F.explode(F.array(*map(date_literal, months))).alias("month")
-        placeholders = self.spark.range(1, numPartitions=1).select(each_month)
+        touched = self.partitions_of(stack(changes, reach(changes)) if reach else changes)
+        contents = self._with_partition(apply(self.read(touched), changes)).withColumn("_is_row", F.lit(True))
+        # One placeholder per touched partition tells one that was emptied from one left alone.
+        each_partition = F.explode(F.array(*map(self._literal, touched))).alias(self.partition.name)
+        placeholders = self.spark.range(1, numPartitions=1).select(each_partition)
         staged = ScratchFolder(self._staged, step)
         stack(contents, placeholders).write.parquet((staged / "contents").path)
         staged.mark("ready")
@@ -146,20 +165,43 @@ class MonthlyTable:
         staged.remove()
 
     def _copy_in(self, staged: Folder, step: str) -> None:
-        schema = StructType(list(self.schema)).add("_is_row", "boolean")
+        name, schema = self.partition.name, StructType(list(self.schema)).add("_is_row", "boolean")
         contents = self.spark.read.schema(schema).parquet((staged / "contents").path)
-        self._write_months(contents.where("_is_row"))
-        emptied = contents.groupBy("month").agg(F.count("_is_row").alias("rows")).where("rows = 0")
-        for month, _ in emptied.collect():
-            store(contents.limit(0).drop("month", "_is_row"), self._rows.path, f"month={month or NO_MONTH}")
+        self._write_partitions(contents.where("_is_row"))
+        emptied = contents.groupBy(name).agg(F.count("_is_row").alias("rows")).where("rows = 0")
+        for value, _ in emptied.collect():
+            folder = f"{name}={NULL_PARTITION if value is None else value}"
+            store(contents.limit(0).drop(name, "_is_row"), self._rows.path, folder)
         self._done.mark(step)
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        dated = rows.withColumn("month", month_of(day_of(self.layout.dated_by)))
-        return dated.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+    def _literal(self, partition: object) -> Column:
+        return F.lit(None if partition is None else str(partition)).cast(self.partition.dataType)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        filed = rows.withColumn(self.partition.name, self.partition_of_row())
+        return filed.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _write_months(self, rows: DataFrame) -> None:
-        """Rebalancing gives a small month one file, and spreads a large month over many tasks."""
-        writer = self._with_month(rows).hint("rebalance", "month").write.partitionBy("month")
+    def _write_partitions(self, rows: DataFrame) -> None:
+        """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
+        name = self.partition.name
+        writer = self._with_partition(rows).hint("rebalance", name).write.partitionBy(name)
         scope = "dynamic" if self.exists() else "static"
         writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._rows.path)
+
+
+class MonthlyTable(SteppedTable):
+    """Filed by the month of a date or time, for figures that change and are read by period."""
+
+    partition = StructField("month", DateType())
+
+    def partition_of_row(self) -> Column:
+        return month_of(day_of(self.layout.filed_by))
+
+
+class BucketedTable(SteppedTable):
+    """Filed by a serial number, for state that is looked up by key. Recent serials share a few buckets."""
+
+    partition = StructField("bucket", IntegerType())
+
+    def partition_of_row(self) -> Column:
+        return F.pmod(F.shiftright(self.layout.filed_by, RUN_BITS), F.lit(BUCKETS))

@@ -4,6 +4,7 @@ Billing runs months behind a visit and finance may not lose a line, so no job se
 Results do not depend on batch boundaries, arrival order or restarts. Each job keeps its checkpoint
 and its tables together in its ``target`` folder, and resumes when it is started on the same folder.
 
-Tables that a job only looks things up in are taken as they are when it starts, and are scanned in
-every batch. On large data, prefer a catch-up run every few minutes to polling every few seconds.
+A procedure or journal line whose transaction, case or exam has not arrived waits for it. Other tables
+that a job looks things up in are taken as they are when it starts. All of them are scanned in every
+batch. On large data, prefer a catch-up run every few minutes to polling every few seconds.
 """

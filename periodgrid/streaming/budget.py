@@ -10,10 +10,10 @@ from periodgrid.functions.numbers import money
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.ordered import order_by_serial, sum_before
-from periodgrid.plans.activity import CLINIC, budget_lines, revenue_lines
-from periodgrid.sinks.monthly import Layout, in_months, months_in
-from periodgrid.sources.tables import federate
+from periodgrid.plans.activity import CLINIC, budget_lines
+from periodgrid.sinks.stepped import Layout, in_months, months_in
 from periodgrid.storage import materialize
+from periodgrid.streaming.placement import follow_lines
 from periodgrid.streaming.runner import CATCH_UP, BatchLog, Pace, StreamJob
 
 CLINIC_MONTH = ["month", *CLINIC]
@@ -23,7 +23,7 @@ STANDINGS = Layout(
     "month date, clinic_key string, budget_revenue decimal(28,2), revenue decimal(28,2), "
     "reached_serial bigint, reached_at timestamp_ntz, last_serial bigint",
     CLINIC_MONTH,
-    dated_by="month",
+    filed_by="month",
 )
 
 
@@ -42,12 +42,11 @@ def stream_budget_reached(
     budgets = materialize(sum_by(budget_lines(job.tables, CLINIC), [month, *CLINIC], ["budget_revenue"]))
 
     def advance(lines: DataFrame, batch: int) -> None:
-        arrived = log.write(lines, batch)
+        arrived = log.write(lines.select(month, *CLINIC, "jo_serial", "recorded_at", "revenue"), batch)
         openings = materialize(_openings(arrived, standings.read(), budgets))
         standings.upsert(_standings_after(_lines_to_count(arrived, openings, log), openings), step=f"batch-{batch}")
 
-    lines = revenue_lines(federate(job.tables, {"account_journal": job.stream("account_journal")}), CLINIC)
-    job.run(lines.select(month, *CLINIC, "jo_serial", "recorded_at", "revenue").writeStream.foreachBatch(advance))
+    follow_lines(job, ["account_journal"], standings, advance, CLINIC)
     return standings.read().where("budget_revenue > 0").drop("last_serial")
 
 

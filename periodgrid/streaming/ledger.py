@@ -13,9 +13,9 @@ from periodgrid.functions.numbers import money
 from periodgrid.incremental.facts import FACT_COLUMNS
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.periods import DEFAULT_AS_OF, trailing_year
-from periodgrid.plans.activity import ACTUALS, MODALITY, SERVICE, SERVICE_DAY, activity_lines, catalogue
-from periodgrid.sinks.monthly import Layout
-from periodgrid.sources.tables import federate
+from periodgrid.plans.activity import ACTUALS, MODALITY, SERVICE, SERVICE_DAY, catalogue
+from periodgrid.sinks.stepped import Layout
+from periodgrid.streaming.placement import follow_lines
 from periodgrid.streaming.runner import CATCH_UP, Pace, StreamJob
 
 LIVE_FACT = Layout("live_fact", f"{FACT_COLUMNS}, last_update timestamp_ntz", SERVICE_DAY)
@@ -23,7 +23,7 @@ POSTING_WINDOWS = Layout(
     "posting_windows",
     "window_start timestamp_ntz, modality_key string, line_count bigint, charges decimal(28,2), credits decimal(28,2)",
     ["window_start", *MODALITY],
-    dated_by="window_start",
+    filed_by="window_start",
 )
 
 
@@ -70,8 +70,8 @@ def stream_daily_fact(
 ) -> DataFrame:
     """Keep each service's daily exams and revenue current as procedures and journal lines arrive.
 
-    The stored table is the only state. That keeps the stream itself stateless, which lets adaptive
-    execution size and split its joins in every batch.
+    The stored table and the lines that still lack a parent row are the only state. That keeps the stream
+    itself stateless, which lets adaptive execution size and split its joins in every batch.
     """
     job = StreamJob(spark, "daily_fact", source, target, pace)
     fact = job.table(LIVE_FACT)
@@ -79,10 +79,10 @@ def stream_daily_fact(
     def add_up(rows: DataFrame) -> DataFrame:
         return sum_by(rows, SERVICE_DAY, ACTUALS, F.max("last_update").alias("last_update"))
 
-    streams = {name: job.stream(name) for name in ("case_procedure", "account_journal")}
-    lines = activity_lines(federate(job.tables, streams), SERVICE, trailing_year(as_of))
-    writer = lines.select(*SERVICE_DAY, *ACTUALS, F.col("recorded_at").alias("last_update")).writeStream
-    job.run(writer.foreachBatch(lambda rows, batch: fact.merge(add_up(rows), add_up, step=f"batch-{batch}")))
+    def add(lines: DataFrame, batch: int) -> None:
+        fact.merge(add_up(lines.withColumnRenamed("recorded_at", "last_update")), add_up, step=f"batch-{batch}")
+
+    follow_lines(job, ["case_procedure", "account_journal"], fact, add, SERVICE, trailing_year(as_of))
     return fact.read()
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from periodgrid.sinks.monthly import Layout, MonthlyTable
+from periodgrid.sinks.stepped import BucketedTable, Layout, MonthlyTable
 from periodgrid.sources.tables import ParquetFolder
 from periodgrid.storage import scratch_path, store
 
@@ -40,6 +39,9 @@ class StreamJob:
     def table(self, layout: Layout) -> MonthlyTable:
         return MonthlyTable(self.spark, self.target, layout)
 
+    def state(self, layout: Layout) -> BucketedTable:
+        return BucketedTable(self.spark, self.target, layout)
+
     def run(self, writer: DataStreamWriter) -> None:
         """Start the stream and block until it ends. A failed batch raises here."""
         if self.pace.every_seconds is None:
@@ -65,7 +67,6 @@ class BatchLog:
         """Store one batch's rows, and return them from storage."""
         return store(rows, self._path, f"batch={batch}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all stored batches, or of those ``before`` one."""
-        rows = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._path)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+    def read(self) -> DataFrame:
+        """The rows of all stored batches."""
+        return self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._path).drop("batch")

@@ -9,33 +9,38 @@ from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import time_slot
 from periodgrid.incremental.cases import case_changes
-from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.columns import stack
 from periodgrid.operators.series import label_sessions
 from periodgrid.periods import DEFAULT_AS_OF
 from periodgrid.plans.activity import CLINIC, cases
-from periodgrid.sinks.monthly import Layout
+from periodgrid.sinks.stepped import Layout
 from periodgrid.storage import materialize
-from periodgrid.streaming.runner import CATCH_UP, BatchLog, Pace, StreamJob
+from periodgrid.streaming.runner import CATCH_UP, Pace, StreamJob
 
 CASE_STATES = Layout(
     "case_states",
     "ce_serial bigint, change_id bigint, change_count bigint, deleted boolean, ce_start timestamp_ntz, ce_site string",
     ["ce_serial"],
-    dated_by="ce_start",
+    filed_by="ce_serial",
+)
+CASE_HISTORIES = Layout(
+    "case_histories",
+    "ce_serial bigint, change_id bigint, deleted boolean, ce_start timestamp_ntz, ce_site string",
+    ["ce_serial", "change_id"],
+    filed_by="ce_serial",
 )
 SESSIONS = Layout(
     "clinic_sessions",
     "clinic_key string, first_start timestamp_ntz, last_start timestamp_ntz, case_count bigint",
     [*CLINIC, "first_start"],
-    dated_by="first_start",
+    filed_by="first_start",
 )
-INVOICE_COLUMNS = "invoice_serial bigint, invoiced_at timestamp_ntz"
+# A row with a start is a visit and its first timely invoice. A row without is an invoice that awaits its visit.
 VISIT_INVOICES = Layout(
     "visit_invoices",
-    f"ce_serial bigint, ce_start timestamp_ntz, {INVOICE_COLUMNS}",
-    ["ce_serial", "ce_start"],
-    dated_by="ce_start",
+    "ce_serial bigint, ce_start timestamp_ntz, invoice_serial bigint, invoiced_at timestamp_ntz",
+    ["ce_serial"],
+    filed_by="ce_serial",
 )
 
 
@@ -44,24 +49,20 @@ def stream_case_state(spark: SparkSession, source: str, target: str | None = Non
 
     Copies are removed per batch, where Spark combines them on the map side. Its streaming
     ``dropDuplicates`` would send every copy of an endlessly redelivered message to one task.
+    Changes and states are filed by case, so a batch reads and rewrites only the buckets of its own cases.
     """
     job = StreamJob(spark, "case_state", source, target, pace)
-    changes = case_changes(job.stream("case_event_changes"))
-    states, seen = job.table(CASE_STATES), BatchLog(job, "seen_changes", changes.schema.toDDL())
-
-    def latest_state(rows: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("change_id", "deleted", "ce_start", "ce_site")).alias("latest")
-        return sum_by(rows, ["ce_serial"], ["change_count"], latest).select("ce_serial", "change_count", "latest.*")
-
-    def stored_states(changed: DataFrame) -> DataFrame:
-        return states.read().join(changed, "ce_serial", "left_semi")
+    histories, states = job.state(CASE_HISTORIES), job.state(CASE_STATES)
+    latest = F.max(F.struct("change_id", "deleted", "ce_start", "ce_site")).alias("latest")
 
     def advance(rows: DataFrame, batch: int) -> None:
-        arrived = seen.write(rows.distinct(), batch)
-        news = arrived.join(seen.read(before=batch), "change_id", "left_anti").withColumn("change_count", F.lit(1))
-        states.merge(latest_state(news), latest_state, step=f"batch-{batch}", reach=stored_states)
+        arrived, step = materialize(rows.distinct()), f"batch-{batch}"
+        histories.merge(arrived, lambda changes: changes.distinct(), step)
+        touched = histories.read(histories.partitions_of(arrived))
+        current = touched.groupBy("ce_serial").agg(F.count("*").alias("change_count"), latest)
+        states.load(current.select("ce_serial", "change_count", "latest.*"), step)
 
-    job.run(changes.writeStream.foreachBatch(advance))
+    job.run(case_changes(job.stream("case_event_changes")).writeStream.foreachBatch(advance))
     return states.read()
 
 
@@ -112,27 +113,24 @@ def stream_invoice_deadline(
 ) -> DataFrame:
     """For every visit whose deadline has passed by the end of ``as_of``: its first timely invoice, if any.
 
-    An invoice can arrive before its visit. It then waits in a log until the visit turns up.
+    An invoice can arrive before its visit. It then waits in the state of its case, and leaves it once the
+    visit turns up. A batch reads and rewrites only the buckets of its own cases.
     """
     job = StreamJob(spark, "invoice_deadline", source, target, pace)
-    table = job.table(VISIT_INVOICES)
-    waiting = BatchLog(job, "invoices_without_visit", f"ce_serial bigint, {INVOICE_COLUMNS}")
-    visit = list(VISIT_INVOICES.keys)
+    table, visit = job.state(VISIT_INVOICES), ["ce_serial", "ce_start"]
     deadline = F.col("ce_start") + F.lit(timedelta(hours=deadline_hours))
+    in_time = F.col("invoiced_at").between(F.col("ce_start"), deadline)
+    timely = F.when(in_time, F.struct("invoiced_at", "invoice_serial"))
 
-    def earliest_timely(rows: DataFrame) -> DataFrame:
-        in_time = F.col("invoiced_at").between(F.col("ce_start"), deadline)
-        timely = F.when(in_time, F.struct("invoiced_at", "invoice_serial"))
-        return rows.groupBy(*visit).agg(F.min(timely).alias("invoice")).select(*visit, "invoice.*")
+    def pair_up(rows: DataFrame) -> DataFrame:
+        starts = rows.where(F.isnotnull("ce_start")).select(*visit)
+        # Stored, because Spark cannot split a dominant case in a join that feeds an aggregation on the same key.
+        placed = materialize(rows.drop("ce_start").join(starts, "ce_serial", "left"))
+        visited = placed.where(F.isnotnull("ce_start")).groupBy(*visit).agg(F.min(timely).alias("invoice"))
+        return stack(visited.select(*visit, "invoice.*"), placed.where(F.isnull("ce_start")))
 
     def match(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(rows)
-        new_visits = arrived.where(F.isnull("invoice_serial")).select(*visit)
-        new_invoices = arrived.where(F.isnotnull("invoice_serial")).drop("ce_start")
-        looked_up = materialize(new_invoices.join(stack(new_visits, table.read().select(*visit)), "ce_serial", "left"))
-        waiting.write(looked_up.where(F.isnull("ce_start")).drop("ce_start"), batch)
-        news = stack(new_visits, looked_up.where(F.isnotnull("ce_start")), waiting.read().join(new_visits, "ce_serial"))
-        table.merge(earliest_timely(news), earliest_timely, step=f"batch-{batch}")
+        table.merge(rows, pair_up, step=f"batch-{batch}")
 
     visits = job.stream("case_event").where(F.isnotnull("ce_start")).select(*visit)
     invoices = (

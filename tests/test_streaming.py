@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from periodgrid.crosscheck import sql_for
 from periodgrid.jobs import JOBS
-from periodgrid.sinks.monthly import MonthlyTable
+from periodgrid.sinks.stepped import SteppedTable
 from periodgrid.streaming.budget import stream_budget_reached
 from periodgrid.streaming.ledger import stream_journal_ingest
 from periodgrid.streaming.runner import Pace
@@ -50,7 +50,7 @@ def test_order_batches_crashes_and_restarts_do_not_change_the_result(spark, tmp_
     deliver_piece(1)
     deliver_piece(2)
     if name != "stream_journal_ingest":
-        with stopping(MonthlyTable, "_write_months", "after"):
+        with stopping(SteppedTable, "_write_partitions", "after"):
             JOBS[name](spark, source, str(target), Pace(files_per_batch=1))
     result = JOBS[name](spark, source, str(target), Pace(files_per_batch=1))
 
@@ -101,3 +101,52 @@ def test_a_standing_continues_in_order_and_is_replayed_otherwise(spark, tmp_path
     assert post({10: -1}) == [(119, 14, "2025-01-14 00:00:00")]
     deliver(source, "budget", [("2025-01-20", "ALPHA", None, None, -45)])
     assert post({15: 1}) == [(120, 11, "2025-01-11 00:00:00")]
+
+
+@pytest.mark.parametrize("name", ["stream_daily_fact", "stream_budget_reached"])
+def test_a_line_waits_for_its_transaction_and_its_case(spark, tmp_path, name):
+    source = write_source(
+        tmp_path / "source",
+        clinics=[("A", "ALPHA")],
+        budget=[("2025-01-10", "ALPHA", None, None, 100)],
+        exams=[(1, "US")],
+        case_event=[(1, "2025-01-05", "A")],
+        account_transact=[(1, 1), (3, 3)],
+        account_journal=[(1, 1, None, 1, 100), (2, 2, None, 1, 50), (3, 3, None, 1, 1)],
+    )
+
+    def revenue():
+        return rows_of(JOBS[name](spark, source, str(tmp_path)), "revenue")
+
+    assert revenue() == [(100,)]
+    forget_last_commit(tmp_path)
+    deliver(source, "account_transact", [(2, 1)])
+    assert revenue() == [(150,)]
+    deliver(source, "case_event", [(3, "2025-01-05", "A")])
+    assert revenue() == [(151,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "early", "late"),
+    [
+        ("stream_case_state", "case_event_changes", [(1, 1, "I"), (2, 10**6, "I")], [(3, 10**6, "U")]),
+        (
+            "stream_invoice_deadline",
+            "case_event",
+            [(1, "2025-01-01"), (10**6, "2025-01-01")],
+            [(10**6 + 1, "2025-01-01")],
+        ),
+    ],
+)
+def test_a_small_batch_reads_only_the_state_of_its_own_cases(spark, tmp_path, name, table, early, late):
+    source = write_source(tmp_path / "source", **{table: early})
+    JOBS[name](spark, source, str(tmp_path))
+    others = {file: file.read_bytes() for file in tmp_path.glob("*/rows/bucket=0/*.parquet")}
+    assert others
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+    deliver(source, table, late)
+    JOBS[name](spark, source, str(tmp_path))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_matches_sql(JOBS[name](spark, source, str(tmp_path)), sql_for(name), source)
