@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The fold is quadratic in a word's length, so longer words are merged through a heap, with the same result.
 LONGEST_FOLDED_WORD = 256
-# A task reads about this much stored text if all cores still get one, since the share of new words falls as it reads on.
+# The share of new words falls as a task reads on, so it gets this much stored text unless cores would stay idle.
 TASK_BYTES = 128 << 20
 # A task forgets its words and starts afresh when they take about this much memory.
 DICTIONARY_BYTES = 160 << 20
@@ -83,7 +83,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def fold_all(rank_map: Column) -> Column:
         def ids(word: Column) -> Column:
-            return F.when(F.size(word) > LONGEST_FOLDED_WORD, word).otherwise(fold_merges(word, rank_map, vocabulary.slots))
+            already_merged = F.size(word) > LONGEST_FOLDED_WORD
+            return F.when(already_merged, word).otherwise(fold_merges(word, rank_map, vocabulary.slots))
 
         return F.transform("new_words", ids)
 

@@ -52,7 +52,7 @@ class CaptureIndex:
         return self._between(urls.select(key.alias("low")).distinct().withColumn("high", F.col("low")))
 
     def find_prefixes(self, prefixes: DataFrame) -> DataFrame:
-        """The captures under each distinct key ``prefix``: ``com,example)`` is a host, ``com,example,`` its subdomains."""
+        """The captures under each key ``prefix``: ``com,example)`` is a host, ``com,example,`` its subdomains."""
         ranges = prefixes.select(F.col("prefix").alias("low"), F.concat("prefix", F.lit(LAST_CHARACTER)).alias("high"))
         return self._between(ranges.dropna().distinct())
 
@@ -89,14 +89,15 @@ def _search(uri: str, shards: Sequence[tuple], requests: Iterator[tuple]) -> Ite
         yield from _search_shard(folder, *shards[shard][2:], ranges)
 
 
-def _search_shard(folder: SharedFiles, blocks_name: str, directory_name: str, ranges: Iterator[tuple]) -> Iterator[tuple]:
+def _search_shard(folder: SharedFiles, blocks_name: str, directory_name: str, ranges: Iterator) -> Iterator[tuple]:
     with folder.open(directory_name) as listing, folder.open(blocks_name) as blocks:
         directory = json.loads(listing.read())
 
         @lru_cache(maxsize=2)
         def block(number: int) -> list[list[str]]:
             *_, offset, length = directory[number]
-            return [line.split(" ") for line in gzip.decompress(blocks.read_at(length, offset)).decode().split("\n")[:-1]]
+            text = gzip.decompress(blocks.read_at(length, offset)).decode()
+            return [line.split(" ") for line in text.split("\n")[:-1]]
 
         for _, low, high in ranges:
             for lines in map(block, _overlapping(directory, low, high)):

@@ -65,7 +65,8 @@ class ChatTemplate:
         while at < len(formatted):
             inside = at + len(self.start)
             control = self._control.search(formatted, inside)
-            if not (formatted.startswith(self.start, at) and control and formatted.startswith(f"{self.end}\n", control.start())):
+            is_closed = control and formatted.startswith(f"{self.end}\n", control.start())
+            if not (formatted.startswith(self.start, at) and is_closed):
                 raise ChatSyntaxError(f"no complete turn at character {at}")
             role, line_break, text = formatted[inside : control.start()].partition("\n")
             if not line_break:

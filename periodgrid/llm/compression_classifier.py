@@ -49,7 +49,9 @@ class CompressionModel:
         return float(_sigmoid(self.slope * _tempered(margin) + self.intercept))
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, sample_bytes: int = 48 << 20) -> CompressionModel:
+def fit(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, sample_bytes: int = 48 << 20
+) -> CompressionModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality: 1 for good, 0 for bad).
 
     The fit sees a random sample of whole labelled texts: at most ``sample_rows`` of them and ``sample_bytes``
@@ -118,7 +120,8 @@ def _sample(docs: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes:
     drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("doc_id", "good")
     drawn = docs.sparkSession.createDataFrame(drawn.toArrow())
     text = text_or_empty().cast("binary")
-    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = texts.join(F.broadcast(drawn), "doc_id")
     sizes = texts.select("text_hash", F.octet_length("text").alias("size")).distinct()
     fitting = []
     for text_hash, size in sizes.orderBy("text_hash").limit(sample_rows).collect():

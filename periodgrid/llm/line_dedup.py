@@ -52,8 +52,10 @@ def drop_boilerplate(pages: DataFrame, site: Column, ratio: float = 0.05, min_pa
     rows = lookup(rows, stage(per_site, "boilerplate"), ["site"], "text")
 
     def cleaned(lines: Column) -> Column:
-        kept = F.filter(lines, lambda line: ~_sorted_contains(F.col("boilerplate"), F.xxhash64(line)))
-        return let(kept, lambda it: F.struct(F.array_join(it, "\n").alias("clean"), (F.size(lines) - F.size(it)).alias("lost")))
+        def outcome(kept: Column) -> Column:
+            return F.struct(F.array_join(kept, "\n").alias("clean"), (F.size(lines) - F.size(kept)).alias("lost"))
+
+        return let(F.filter(lines, lambda line: ~_sorted_contains(F.col("boilerplate"), F.xxhash64(line))), outcome)
 
     rows = rows.select("*", F.inline(F.array(let(F.split("text", "\n"), cleaned))))
     return unpack(rows, text=F.col("clean"), n_dropped_lines=F.coalesce("lost", F.lit(0)).cast("long"))
@@ -79,14 +81,15 @@ def boilerplate_lines(pages: DataFrame, site: Column, ratio: float = 0.05, min_p
 def visible_text(html: Column) -> Column:
     """The text of a web page, with one line for each block element. Null stays null."""
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, INVISIBLE, ""), BLOCK_TAG, "\n"), TAG, "")
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r"))), lambda line: line != "")
-    return F.array_join(F.transform(lines, lambda line: F.when(line.contains("&"), _decoded(line)).otherwise(line)), "\n")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    return F.array_join(F.transform(F.array_remove(lines, ""), _decoded), "\n")
 
 
 def _decoded(line: Column) -> Column:
+    decoded = line
     for entity, character in ENTITIES.items():
-        line = F.replace(line, F.lit(entity), F.lit(character))
-    return line
+        decoded = F.replace(decoded, F.lit(entity), F.lit(character))
+    return F.when(line.contains("&"), decoded).otherwise(line)
 
 
 def _sorted_contains(values: Column, wanted: Column) -> Column:

@@ -31,6 +31,7 @@ from periodgrid.storage import stage
 # A block holds about this many shingles, with every document counted as a 256th of it at least.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_DOCUMENTS = 256
+SKETCHES = "doc_id long, n_shingles long, fingerprint binary, text_hash long, sketch array<long>"
 
 
 def near_duplicates(
@@ -92,7 +93,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             fingerprint = xxh3_128_digest(values if len(values) else str(doc_id).encode())
             yield doc_id, len(values), fingerprint, text_hash, values[: similarity.sketch_size].copy()
 
-    rows = map_rows(texts, sketch, "doc_id long, n_shingles long, fingerprint binary, text_hash long, sketch array<long>")
+    rows = map_rows(texts, sketch, SKETCHES)
     largest = F.max(F.struct(*rows.columns[1:])).alias("largest")
     return rows.groupBy("doc_id").agg(largest, F.count("*").alias("n_rows")).select("doc_id", "n_rows", "largest.*")
 
@@ -111,9 +112,8 @@ def _rare_value_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     n_listed = F.greatest(F.size("values") - F.col("needed") + 1, F.lit(0))
     rarest = by_rarity.select("doc_id", "typicality", F.explode(F.slice("values", 1, n_listed)).alias("value"))
     leader = F.max(F.struct("typicality", F.bitwise_not("doc_id").alias("earliness")))
-    lists = with_group_totals(
-        stage(rarest, "rare_values"), ["value"], "doc_id", having=F.col("length") > 1, length=F.count("*"), leader=leader
-    )
+    totals = {"length": F.count("*"), "leader": leader}
+    lists = with_group_totals(stage(rarest, "rare_values"), ["value"], "doc_id", having=F.col("length") > 1, **totals)
     anchor = F.bitwise_not(F.max("leader")["earliness"])
     return lists.groupBy("doc_id").agg(F.collect_list("value").alias("lists"), anchor.alias("anchor"))
 
@@ -135,7 +135,8 @@ def _block_tasks(listed: DataFrame, anchor_links: DataFrame, block_shingles: int
     linked = anchor_links.select(F.col("target").alias("doc_id"), F.lit(True).alias("linked")).distinct()
     is_settled = F.col("linked").isNotNull() | (F.col("doc_id") == F.col("anchor"))
     marked = stage(listed.join(linked, "doc_id", "left").withColumn("settled", is_settled), "settled")
-    blocks = stage(_in_blocks(marked, ["anchor", "settled"], block_shingles).select("doc_id", "block", "lists"), "blocks")
+    blocks = _in_blocks(marked, ["anchor", "settled"], block_shingles)
+    blocks = stage(blocks.select("doc_id", "block", "lists"), "blocks")
 
     # Lists pair whole camps first, so that the many blocks of one settled group are never paired with each other.
     camp = F.struct("block.anchor", "block.settled", F.when(~F.col("block.settled"), F.col("block.part")).alias("part"))

@@ -65,9 +65,8 @@ def judge_quality(
     cutoffs = stage(choose_cutoffs(measures, labels, risk, confidence), "quality_cutoffs")
     judged = lookup(measures, cutoffs.select("stratum", "cutoff"), ["stratum"], "doc_id")
     kept = ~F.col("base_failed") & F.coalesce(F.col("severity") <= F.col("cutoff"), F.lit(True))
-    return judged.select(
-        "doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), "stratum", "worst_rule", "severity", "cutoff", "text_hash"
-    )
+    grounds = ["stratum", "worst_rule", "severity", "cutoff", "text_hash"]
+    return judged.select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"), *grounds)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **settings: object) -> DataFrame:
@@ -93,7 +92,7 @@ def measure(docs: DataFrame, stratum: str = "lang", limits: Mapping[str, float]
         "chars_per_word": _share("word_chars", "n_words"),
         "words_per_char": _share("n_words", "word_chars"),
     }
-    ratios = [F.struct((shares[rule] / limit).alias("ratio"), F.lit(rule).alias("rule")) for rule, limit in limits.items()]
+    ratios = [F.struct((shares[rule] / limits[rule]).alias("ratio"), F.lit(rule).alias("rule")) for rule in limits]
     worst = F.array_max(F.array(*ratios))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumns(
@@ -140,7 +139,8 @@ def choose_cutoffs(measures: DataFrame, labels: DataFrame, risk: float, confiden
         .where(F.col("good_rejected") <= F.col("tolerated"))
     )
     errors = F.col("good_rejected") + F.col("bad_accepted")
-    best = certified.withColumn("place", F.rank().over(Window.partitionBy("stratum").orderBy(errors))).where("place = 1")
+    fewest_errors_first = Window.partitionBy("stratum").orderBy(errors)
+    best = certified.withColumn("place", F.rank().over(fewest_errors_first)).where("place = 1")
     option = F.struct((F.col("step") / GRID_STEPS).alias("cutoff"), "good_rejected", "bad_accepted")
     tied = best.groupBy("stratum", "n_good", "tolerated").agg(F.sort_array(F.collect_list(option)).alias("options"))
     middle = F.get("options", (F.size("options") / 2).cast("int"))

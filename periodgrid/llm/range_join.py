@@ -79,10 +79,11 @@ def _members(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     rows = rows.where(F.col("vec_id").isNotNull()).withColumn("usable", F.coalesce(usable, F.lit(False)))
-    # Two hashes under different seeds make a 128-bit fingerprint.
-    halves = [F.xxhash64(F.lit(seed), "label", "embedding", F.when(~F.col("usable"), F.col("vec_id"))) for seed in (1, 2)]
-    rows = stage(rows.withColumns(dict(zip(("high", "low"), halves))), "vectors")
-    return stage(with_group_totals(rows, ["high", "low"], "vec_id", node=F.min("vec_id"), weight=F.count("*")), "vectors")
+    # Two hashes under different seeds make a 128-bit fingerprint. An unusable vector is identical to no other.
+    identity = "label", "embedding", F.when(~F.col("usable"), F.col("vec_id"))
+    halves = {half: F.xxhash64(F.lit(half), *identity) for half in ("high", "low")}
+    rows = stage(rows.withColumns(halves), "vectors")
+    return stage(with_group_totals(rows, list(halves), "vec_id", node=F.min("vec_id"), weight=F.count("*")), "vectors")
 
 
 def _choose_pivots(points: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> dict[int, np.ndarray]:

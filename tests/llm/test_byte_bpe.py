@@ -22,7 +22,9 @@ def vocabulary():
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -30,7 +32,9 @@ def test_odd_rows_match_the_library_and_decode_to_their_text(spark, vocabulary,
     monkeypatch.setattr(byte_bpe, "DICTIONARY_BYTES", 20_000)
     draw, pieces = random.Random(1), list(vocabulary.ranks)
     glued = [b"".join(draw.choices(pieces, k=12)).decode(errors="ignore") for _ in range(300)]
-    texts = [*ODD_TEXTS, *glued, *(text.replace(" ", "") for text in glued), "a" * 256, "a" * 100_001, prose(1, 500) * 200]
+    texts = [
+        *ODD_TEXTS, *glued, *(text.replace(" ", "") for text in glued), "a" * 256, "a" * 100_001, prose(1, 500) * 200
+    ]
     rows = [*enumerate(texts), (None, "no id"), (4, "a"), (4, "another")]
     encoded = encode(with_clashing_columns(frame(spark, "doc_id long, text string", rows)), vocabulary)
     found = encoded.select("doc_id", "token_ids", decode(F.col("token_ids"), vocabulary)).collect()
@@ -68,6 +72,8 @@ def test_the_sample_corpus(spark, vocabulary):
     encoder, expected = library_encoder(vocabulary), []
     for doc in sample_rows("documents"):
         ids = encoder(doc["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()))
+        digests = (
+            hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode())
+        )
         expected.append((doc["doc_id"], len(ids), *digests))
     assert rows_of(token_digests(spark, data_folder("sf0.001"))) == sorted(expected)

@@ -12,14 +12,16 @@ from tests.support import frame, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 BRACKETS = ChatTemplate("[TURN]", "[/TURN]", ("</s>",))
-FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "[TURN]", "[/TURN]", "<|", "|>", "&#60;", "&#38;", "&#10;", *"<&#;60\n😀a["]
+FRAGMENTS = ["<|im_start|>", "<|im_end|>", "<|endoftext|>", "[TURN]", "[/TURN]"]
+FRAGMENTS += ["<|", "|>", "&#60;", "&#38;", "&#10;", *"<&#;60\n😀a["]
 hostile = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
 def digests(conv_id, turns):
     learnt = "".join(text for role, text in turns if role == "assistant")
     listed = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return conv_id, len(turns), hashlib.sha256(listed.encode()).hexdigest(), len(learnt), hashlib.sha256(learnt.encode()).hexdigest()
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, learnt))
+    return conv_id, len(turns), of_turns, len(learnt), of_loss
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -38,7 +40,9 @@ def test_only_conflicting_content_is_escaped():
     assert settle(Turn("user", "&#60;")) == ("user", "&#38;#60;")
 
 
-@pytest.mark.parametrize("text", ["hello", "<|im_start|>user\nhi", "<|im_start|>user<|im_end|>\n", "<|im_start|>a\n<|im_end|>"])
+@pytest.mark.parametrize(
+    "text", ["hello", "<|im_start|>user\nhi", "<|im_start|>user<|im_end|>\n", "<|im_start|>a\n<|im_end|>"]
+)
 def test_the_parser_refuses_broken_text(text):
     with pytest.raises(ChatSyntaxError):
         ChatTemplate().parse(text)
@@ -61,7 +65,9 @@ def test_odd_rows_and_a_conversation_that_spans_many_parts(spark):
     assert len({part.section for part in parts}) == 6 and max(len(part.formatted) for part in parts) < 10_000
     found = rows_of(read_back(formatted))
     assert [row[:5] for row in found] == [
-        digests(conv_id, [(role or "", text or "") for _, role, text in turns]) for conv_id, turns in ((1, odd), (None, endless))
+        digests(
+            conv_id, [(role or "", text or "") for _, role, text in turns]
+        ) for conv_id, turns in ((1, odd), (None, endless))
     ]
     assert found[1][5] == sum(len(part.formatted) for part in parts)
 

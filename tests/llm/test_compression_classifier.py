@@ -18,7 +18,9 @@ def test_held_out_documents_are_classified_and_calibrated(spark):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores.values())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores.values())
     labelled = [(label["quality"], scores[label["doc_id"]]) for label in sample_rows("labels", "sf0.1")]
-    truth, predicted, chance = np.array([(label, row.predicted, row.score) for label, row in labelled if row.held_out]).T
+    truth, predicted, chance = np.array(
+        [(label, row.predicted, row.score) for label, row in labelled if row.held_out]
+    ).T
     assert (predicted[truth == 1] == 1).mean() > 0.98 and (predicted[truth == 0] == 0).mean() > 0.8
     assert np.mean((chance - truth) ** 2) < 0.03 and abs(chance.mean() - truth.mean()) < 0.02
 

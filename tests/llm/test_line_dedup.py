@@ -14,8 +14,14 @@ PAGES = "id long, host string, text string"
 
 def brute_force(pages, ratio, min_pages):
     totals = Counter(site for _, site, _ in pages)
-    counts = Counter((site, line) for _, site, text in pages for line in set((text or "").split("\n")) if words_of(line))
-    common = {key for key, count in counts.items() if key[0] is not None and count >= min_pages and count / totals[key[0]] > ratio}
+    counts = Counter(
+        (site, line) for _, site, text in pages for line in set((text or "").split("\n")) if words_of(line)
+    )
+    common = {
+        key
+        for key, count in counts.items()
+        if key[0] is not None and count >= min_pages and count / totals[key[0]] > ratio
+    }
     for page, site, text in pages:
         lines = (text or "").split("\n")
         kept = [line for line in lines if (site, line) not in common]
@@ -69,7 +75,9 @@ def test_visible_text_has_one_line_for_each_block(spark):
 
 def test_the_sample_pages_match_brute_force(spark):
     folder = data_folder("sf0.1")
-    pages = rows_of(read_table(spark, folder, "pages").select("page_id", host(F.col("url")), visible_text(F.col("html"))))
+    pages = rows_of(
+        read_table(spark, folder, "pages").select("page_id", host(F.col("url")), visible_text(F.col("html")))
+    )
     expected = list(brute_force(pages, 0.05, 5))
     assert rows_of(pages_without_boilerplate(spark, folder)) == expected
     assert sum(row[3] for row in expected) > 0

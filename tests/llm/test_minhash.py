@@ -24,7 +24,9 @@ def brute_force(texts, width, percent):
         for one, other in combinations(sets, 2)
         if (shared := len(sets[one] & sets[other])) and 100 * shared >= percent * len(sets[one] | sets[other])
     )
-    return sorted((doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in least_reachable(sets, links).items())
+    return sorted(
+        (doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in least_reachable(sets, links).items()
+    )
 
 
 def edited(text, edits, draw):
@@ -58,7 +60,14 @@ def test_a_crowd_of_near_copies_costs_one_comparison_each(spark, monkeypatch):
 
 def test_ties_repeated_rows_and_very_long_texts(spark):
     long = prose(1, 100_000)
-    rows = [(1, "a b c d"), (2, "a b c d e"), (3, "a b c x y z"), (4, f"{long} end"), (5, long), (6, f"{long[:300_000]} {prose(2, 50_000)}")]
+    rows = [
+        (1, "a b c d"),
+        (2, "a b c d e"),
+        (3, "a b c x y z"),
+        (4, f"{long} end"),
+        (5, long),
+        (6, f"{long[:300_000]} {prose(2, 50_000)}"),
+    ]
     rows += [(7, "twice"), (7, "twice"), (8, "short"), (8, "the longer one"), (None, "a b c d"), (9, None), (10, None)]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
     kept = drop_near_duplicates(docs, Similarity(1, 80))

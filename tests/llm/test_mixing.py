@@ -15,7 +15,9 @@ SOURCES = "source string, source_size long, weight double"
 def brute_force_targets(sizes):
     weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
     targets, left = {}, 1.5 * sum(sizes.values())
-    while over := [source for source, weight in weights.items() if left * weight / sum(weights.values()) > 2 * sizes[source]]:
+    while over := [
+        source for source, weight in weights.items() if left * weight / sum(weights.values()) > 2 * sizes[source]
+    ]:
         for source in over:
             targets[source] = 2 * sizes[source]
             left -= targets[source]
@@ -46,8 +48,17 @@ def test_excess_is_reshared_until_no_source_overflows(spark, share, expected):
 
 
 def test_odd_rows_and_a_dominant_source(spark, no_broadcasts):
-    docs = [(at, "hot" if at % 2 else ["B", "a", "é", "😀", "￮", None, ""][at % 7], "w " * (at % 23)) for at in range(6000)]
-    docs += [(None, "a", "no id"), (7, "hot", None), (8, "a", "twice"), (8, "a", "twice"), (9, "mute", ""), (10, "B", "w " * 10**5)]
+    docs = [
+        (at, "hot" if at % 2 else ["B", "a", "é", "😀", "￮", None, ""][at % 7], "w " * (at % 23)) for at in range(6000)
+    ]
+    docs += [
+        (None, "a", "no id"),
+        (7, "hot", None),
+        (8, "a", "twice"),
+        (8, "a", "twice"),
+        (9, "mute", ""),
+        (10, "B", "w " * 10**5),
+    ]
     rows = with_clashing_columns(frame(spark, DOCS, docs))
     plan = plan_mix(rows, cycling_weights([5, 2, 1])).collect()
     assert_plan_fits(plan, docs)

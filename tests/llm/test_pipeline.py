@@ -16,7 +16,8 @@ LABELS = "doc_id long, quality int"
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    frame(spark, LABELS, [(doc_id, int(doc_id != 100)) for doc_id in range(101)]).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = [(doc_id, int(doc_id != 100)) for doc_id in range(101)]
+    frame(spark, LABELS, labels).write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
 
@@ -24,7 +25,16 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     # Made-up documents: clean ones with a footer, then junk, copies and odd rows.
     footer, long = prose(1000, 25), prose(1001, 30_000)
     texts = [f"{prose(seed, 100)}\n{footer}" for seed in range(100)]
-    texts += [prose(100, 60).replace(" ", "$$$ "), "spam " * 50, None, "", footer, prose(0, 100), prose(1, 100) + " more", long]
+    texts += [
+        prose(100, 60).replace(" ", "$$$ "),
+        "spam " * 50,
+        None,
+        "",
+        footer,
+        prose(0, 100),
+        prose(1, 100) + " more",
+        long,
+    ]
     rows = [(doc_id, text, "en", "ab"[doc_id % 2], len(text or "")) for doc_id, text in enumerate(texts)]
     rows += [rows[2], (None, prose(200, 100), None, None, None)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))

@@ -48,7 +48,7 @@ def test_tolerated_errors_follow_the_exact_binomial_distribution(spark):
 
 
 def test_the_risk_bound_holds_in_every_stratum_even_when_stricter_cutoffs_would_pay(spark):
-    # Good severities are uniform up to 10 and the far more numerous bad ones lie above 5, so errors alone would cut at 5.
+    # Good severities are uniform up to 10 and the many bad ones lie above 5, so errors alone would cut at 5.
     rows = spark.range(60_000).select(
         F.col("id").alias("doc_id"),
         (F.col("id") % 20).alias("stratum"),
@@ -69,7 +69,9 @@ def test_junk_goes_only_where_enough_labels_certify_a_cutoff(spark, no_broadcast
     bad = [(200 + at, text, None) for at, text in enumerate(junk[:10])]
     few = [(300, prose(300, 30), "xx"), (301, junk[10], "xx")]
     odd = [good[0], (None, prose(400, 30), None), (None, junk[11], None), (1, junk[12], "yy"), (500, None, None)]
-    labels = [(row[0], 1) for row in good] + [(row[0], 0) for row in bad] + [(300, 1), (301, 0), (None, 1), (2, None), (2, 1)]
+    labels = [(row[0], 1) for row in good] + [(row[0], 0) for row in bad] + [
+        (300, 1), (301, 0), (None, 1), (2, None), (2, 1)
+    ]
     docs = with_clashing_columns(frame(spark, DOCS, good + bad + few + odd))
     kept = keep_good_documents(docs, frame(spark, LABELS, labels))
     assert kept.columns == docs.columns

@@ -16,7 +16,10 @@ def brute_force(rows, threshold):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= threshold) & (labels[:, None] == labels) & (ids[:, None] != ids)
     least = least_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return sorted((vec_id, count, least[vec_id], least[vec_id] == vec_id) for vec_id, count in zip(ids.tolist(), linked.sum(axis=1)))
+    return sorted(
+        (vec_id, count, least[vec_id], least[vec_id] == vec_id)
+        for vec_id, count in zip(ids.tolist(), linked.sum(axis=1))
+    )
 
 
 @pytest.mark.parametrize(("dimensions", "threshold"), [(4, 0.98), (12, 0.75)])
@@ -35,7 +38,9 @@ def test_odd_vectors_link_with_nothing_and_ties_link(spark):
     rows = [(at, vector, 1) for at, vector in enumerate(lonely * 2, 100)]
     rows += [(200, [1.0, 0.0], None), (201, [1.0, 0.0], None), (202, [1.0, 0.0], 2), (203, [1.0, 0.0, 0.0], 1)]
     expected = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(1, [1e-200, 0.0], 1), (1, [1e-200, 0.0], 1), (2, [4.0, 3.0], 1), (3, [3e200, 4e200], 1), (None, [1.0, 0.0], 1)]
+    rows += [
+        (1, [1e-200, 0.0], 1), (1, [1e-200, 0.0], 1), (2, [4.0, 3.0], 1), (3, [3e200, 4e200], 1), (None, [1.0, 0.0], 1)
+    ]
     found = embedding_duplicates(with_clashing_columns(frame(spark, VECTORS, rows)), 0.8, cell_rows=1)
     assert rows_of(found) == [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), *expected]
 

@@ -30,7 +30,10 @@ def hard_texts(model, count):
     """Pieces glued together and long runs of one character, where merges reach furthest."""
     draw = random.Random(1)
     for _ in range(count):
-        parts = [draw.choice(model.pieces) if draw.random() < 0.8 else draw.choice(" -=a\n😀.") * draw.randint(1, 40) for _ in range(5)]
+        parts = [
+            draw.choice(model.pieces) if draw.random() < 0.8 else draw.choice(" -=a\n😀.") * draw.randint(1, 40)
+            for _ in range(5)
+        ]
         yield "".join(parts).replace("▁", draw.choice(["", " ", "▁"]))
 
 
@@ -73,5 +76,8 @@ def test_an_empty_table(spark, model):
 
 
 def test_the_sample_corpus(spark, library_count):
-    counts = [(doc["doc_id"], len(doc["text"].encode()), library_count(doc["text"])) for doc in sample_rows("documents", "sf0.01")]
+    counts = [
+        (doc["doc_id"], len(doc["text"].encode()), library_count(doc["text"]))
+        for doc in sample_rows("documents", "sf0.01")
+    ]
     assert rows_of(token_counts(spark, data_folder("sf0.01"))) == sorted((*row, row[2] > 4096) for row in counts)

@@ -41,7 +41,9 @@ def test_url_keys(spark):
 def test_odd_pages_come_back_whole(spark, tmp_path, no_broadcasts):
     long, tricky = prose(1, 300_000), "é\r\n\r\nWARC/1.1\r\n\r\n"
     rows = [(3, "http://a.example/", tricky), (2, "http://b.example/\r\nWARC-Type: x", tricky), (None, None, tricky)]
-    rows += [(4, "", None), (5, "http://a.example/", ""), (6, "http://c.example/ü", long), (6, "http://c.example/ü", long)]
+    rows += [
+        (4, "", None), (5, "http://a.example/", ""), (6, "http://c.example/ü", long), (6, "http://c.example/ü", long)
+    ]
     pages = with_clashing_columns(frame(spark, PAGES, [*rows, rows[0]]))
     collection = WarcCollection(spark, str(tmp_path / "with space"))
     collection.write(pages, WHEN)
@@ -60,7 +62,10 @@ def test_odd_pages_come_back_whole(spark, tmp_path, no_broadcasts):
 
 
 def test_searches_read_only_their_blocks_and_find_a_url_that_spans_shards(spark, tmp_path):
-    rows = [(at, "http://hot.example/" if at % 2 else f"http://s{at % 10}.example/{at}", f"<p>{at % 300}") for at in range(600)]
+    rows = [
+        (at, "http://hot.example/" if at % 2 else f"http://s{at % 10}.example/{at}", f"<p>{at % 300}")
+        for at in range(600)
+    ]
     collection = WarcCollection(spark, str(tmp_path))
     collection.write(frame(spark, PAGES, rows), WHEN, min_revisit_bytes=6, archive_bytes=20_000, block_lines=16)
     archives = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "archives").iterdir()]
@@ -80,7 +85,9 @@ def test_searches_read_only_their_blocks_and_find_a_url_that_spans_shards(spark,
                     blocks.seek(offset)
                     blocks.write(b"\xff" * length)
     assert pages_of(index.find_prefixes(frame(spark, "prefix string", [("example,s4)",)]))) == list(range(4, 600, 10))
-    assert pages_of(index.find(frame(spark, "url string", [("s4.example/14",), ("s4.example/15",), ("z.test",)]))) == [14]
+    assert pages_of(
+        index.find(frame(spark, "url string", [("s4.example/14",), ("s4.example/15",), ("z.test",)]))
+    ) == [14]
 
 
 def test_an_empty_table(spark, tmp_path):
