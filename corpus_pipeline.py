@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each operator states what it does with null, empty and repeated rows."""
+    """Apply all stages to the folder's documents. Each operator says how it treats null and repeated rows."""
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
