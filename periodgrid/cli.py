@@ -14,8 +14,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from periodgrid.errors import MissingSettingError, PublishError
+from periodgrid.functions.dates import DateFormat
 from periodgrid.jobs import JOB_GROUPS, JOBS, Job
-from periodgrid.plans.extracts import SourceDatabases
+from periodgrid.plans.extracts import COLUMN_NAMES, SourceDatabases
 from periodgrid.plans.refresh import catalog_target, database_target, refresh
 from periodgrid.plans.snapshot import SNAPSHOT_NAME
 from periodgrid.report_pack import write_report_pack
@@ -58,6 +59,14 @@ def _parser() -> argparse.ArgumentParser:
     scheduled.add_argument("--table", default=SNAPSHOT_NAME, help="name of the reporting table")
     scheduled.add_argument("--databases", type=Path, help="TOML file of planning, clinical and reporting connections")
     scheduled.add_argument("--require-unique-keys", action="store_true", help="fail if an input repeats a key")
+    scheduled.add_argument(
+        "--date-format",
+        nargs="+",
+        action="append",
+        default=[],
+        metavar=("EXTRACT", "PATTERN"),
+        help="how an extract writes its dates, such as: fetch_budget dd/MM/yyyy",
+    )
     scheduled.set_defaults(run=_run_refresh)
 
     pack = commands.add_parser("pack", help="write the weekly reports", description=_summary(write_report_pack))
@@ -119,7 +128,10 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         table = database_target(databases["reporting"], options.table)
     else:
         table = catalog_target(spark, options.target, options.table)
-    refresh(spark, source, options.target, options.as_of, table, options.require_unique_keys)
+    formats = {name: DateFormat(tuple(patterns), trim=True) for name, *patterns in options.date_format}
+    if not all(name in COLUMN_NAMES and known.patterns for name, known in formats.items()):
+        raise MissingSettingError(f"--date-format takes one of {', '.join(COLUMN_NAMES)}, and then its patterns")
+    refresh(spark, source, options.target, options.as_of, table, options.require_unique_keys, formats)
 
 
 def _run_pack(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -11,6 +13,20 @@ from periodgrid.periods import FINANCIAL_YEAR_START_MONTH
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FIRST_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+# What each field of a date pattern accepts, and a time of day as ISO 8601 or SQL would append it.
+PATTERN_FIELDS = {
+    "yyyy": "(?<y>[0-9]{4})",
+    "MM": "(?<m>[0-9]{2})",
+    "M": "(?<m>[0-9]{1,2})",
+    "dd": "(?<d>[0-9]{2})",
+    "d": "(?<d>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "H": "(?:[01]?[0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+    "T": "T",
+}
+TIME_OF_DAY = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 
 
 def day_of(moment: str) -> Column:
@@ -43,6 +59,36 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
+def parse_iso_moment(text: Column) -> Column:
+    """Read yyyy-MM-dd with an optional time of day, which is dropped. Anything else after the date gives null."""
+    return parse_iso_date(F.regexp_replace(text, TIME_OF_DAY, ""))
+
+
+@dataclass(frozen=True)
+class DateFormat:
+    """Reads text that matches one of ``patterns``, such as ``dd/MM/yyyy`` or ``M/d/yyyy HH:mm``, from end to end.
+
+    Times are dropped, and other text gives null. With ``trim``, outer spaces are ignored.
+    """
+
+    patterns: tuple[str, ...]
+    trim: bool = False
+
+    def __call__(self, text: Column) -> Column:
+        text = F.trim(text) if self.trim else text
+        layouts = map(_pattern_as_regex, self.patterns)
+        days = (F.when(text.rlike(layout), F.regexp_replace(text, layout, "${y}-${m}-${d}")) for layout in layouts)
+        return F.coalesce(*(F.when(~day.startswith("0000"), day.try_cast("date")) for day in days))
+
+
+def _pattern_as_regex(pattern: str) -> str:
+    parts = [part[0] for part in re.finditer(r"(.)\1*", pattern)]
+    fields = [part for part in parts if part.isascii() and part.isalpha()]
+    if set(fields) - set(PATTERN_FIELDS) or sorted(field[0] for field in fields if field[0] in "Mdy") != list("Mdy"):
+        raise ValueError(f"{pattern!r} needs a year, a month and a day, and no field but {', '.join(PATTERN_FIELDS)}")
+    return r"\A" + "".join(PATTERN_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
+
+
 def parse_leading_date(text: Column | str) -> Column:
     """Read the yyyy-MM-dd date that opens a text, ignoring a time of day after it."""
     return parse_iso_date(F.substring(text, 1, len("yyyy-MM-dd")))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodgrid.functions.dates import parse_leading_date
+from periodgrid.functions.dates import parse_iso_moment
 from periodgrid.functions.numbers import null_if_nan
 from periodgrid.periods import Period
 
@@ -33,18 +33,17 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: column(name).cast(kind) for name, kind in types.items()})
 
 
-def coerce_date(rows: DataFrame, name: str = "date", pattern: str | None = None) -> DataFrame:
+def coerce_date(rows: DataFrame, name: str = "date", parse: Callable[[Column], Column] = parse_iso_moment) -> DataFrame:
     """Make a column, if the table has it, a date. Unreadable text becomes null; times are dropped.
 
-    Text is expected to open with yyyy-MM-dd unless ``pattern`` gives another format.
+    Text is expected to be yyyy-MM-dd with an optional time, unless ``parse`` reads another format.
     """
     kind = dict(rows.dtypes).get(name)
     if kind is None:
         return rows
     if kind != "string":
         return cast_columns(rows, {name: "date"})
-    text = column(name)
-    return rows.withColumn(name, F.try_to_date(text, pattern) if pattern else parse_leading_date(text))
+    return rows.withColumn(name, parse(column(name)))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

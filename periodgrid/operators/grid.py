@@ -1,7 +1,7 @@
 """Dense grids: a row for every day and every combination of dimension members.
 
-The cells are generated where they are needed. The dimension that grows is spread over the cluster,
-and each task unfolds the short dimensions and the days for its own members.
+A grid is a product by definition. Its cells are generated where they are needed: the combinations of
+members are spread over the cluster, and each task unfolds the days for its own.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from periodgrid.operators.columns import fill_zero, stack
 from periodgrid.periods import Period
 from periodgrid.session import shuffle_partitions
 
-MAX_SHIPPED_BYTES = 1 << 20
-
 
 def days_of(spark: SparkSession, period: Period) -> DataFrame:
     """One row for each ``date`` of a period."""
@@ -34,15 +32,12 @@ def date_spine(*tables: DataFrame) -> DataFrame:
     return all_dates(*tables).distinct()
 
 
-def for_each_member(rows: DataFrame, members: DataFrame, max_bytes: int = MAX_SHIPPED_BYTES) -> DataFrame:
+def for_each_member(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Repeat every row for every row of the dimension ``members``.
 
-    A dimension that measures at most ``max_bytes`` is shipped to the tasks as an array. A larger
-    one is shuffled: the rows are divided into tiles, and each tile receives a copy of it.
+    The rows are divided into tiles and each tile receives a copy of the dimension through the shuffle,
+    so neither side has to be measured or to fit in memory.
     """
-    size = members.select(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
-    if size <= max_bytes:
-        return _unfold(rows, members)
     tiles = shuffle_partitions(rows.sparkSession)
     tiled = rows.withColumn("_tile", F.pmod(F.hash(*rows.columns), F.lit(tiles)))
     copies = members.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))

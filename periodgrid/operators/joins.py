@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodgrid.operators.columns import rename
-from periodgrid.operators.skew import crowded_keys, shuffle_load
-from periodgrid.storage import materialize
+from periodgrid.operators.skew import crowded_keys
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,15 +24,15 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     Spark cannot split a skewed key on the optional side of an outer join. Here such a key's rows
     are dealt out over several salts, and the row that looks them up is sent to each salt.
     """
-    load = shuffle_load(table, keys)
-    if not load.is_skewed:
-        return lookup(rows, table, keys)
-
-    crowded = F.broadcast(materialize(crowded_keys(table, keys, load)))
+    crowded = F.broadcast(crowded_keys(table, keys))
     salts = F.coalesce("pieces", F.lit(1))
-    # Exact copies cannot be told apart by a hash. Their partition differs, and is the same on a retry.
-    dealt = lookup(table, crowded, keys).select(
-        *table.columns, (F.spark_partition_id() % salts).alias("_salt"), F.lit(True).alias("_found")
+    # Exact copies cannot be told apart by a hash, so rows are dealt out by their position in the task.
+    # Sorting them first makes a retried task deal the same rows to the same salts.
+    position = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = (
+        lookup(table, crowded, keys)
+        .sortWithinPartitions(F.when(F.isnotnull("pieces"), F.xxhash64(F.to_json(F.struct(*table.columns)))))
+        .select(*table.columns, (position % salts).alias("_salt"), F.lit(True).alias("_found"))
     )
     asking = lookup(rows, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return (

@@ -37,10 +37,11 @@ def shuffle_load(rows: DataFrame, keys: Sequence[str]) -> ShuffleLoad:
     return ShuffleLoad(sum(loads) / tasks, max(loads, default=0))
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], load: ShuffleLoad) -> DataFrame:
-    """The keys with over half a task's fair share, and the number of ``pieces`` to cut each into.
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with over half a task's fair share and more than a trivial number of rows, and their ``pieces``.
 
     However large the table is, there are fewer than two such keys per task.
     """
-    pieces = F.ceil(F.count("*") / (load.fair_share / 2))
-    return rows.groupBy(*keys).agg(pieces.alias("pieces")).where("pieces > 1")
+    half_share = rows.select(F.count("*") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
+    pieces = F.ceil(F.col("count") / F.greatest(half_share, F.lit(TRIVIAL_ROWS), F.lit(1))).alias("pieces")
+    return rows.groupBy(*keys).count().select(*keys, pieces).where("pieces > 1")

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.errors import require_settings
-from periodgrid.operators.columns import coerce_date, rename, stack
+from periodgrid.functions.dates import parse_leading_date
+from periodgrid.operators.columns import rename, stack
 from periodgrid.periods import DEFAULT_AS_OF, Period, prior_trailing_year, trailing_year
 from periodgrid.plans.daily_fact import DELIVERED_NAMES, fact_rows
 from periodgrid.sources.database import Database
-from periodgrid.sources.queries import QueryRunner, run_query_files, spark_sql_runner, stage_tables
+from periodgrid.sources.queries import QueryRunner, read_query_files, run_query_files, spark_sql_runner, stage_tables
 from periodgrid.sources.tables import Source, Tables, federate, open_tables
+from periodgrid.sources.text_dates import DateFormats, warn_of_unreadable_dates, with_dates
 from periodgrid.storage import materialize, scratch_path
 
 QUERY_FOLDER = Path(__file__).parent / "source_queries"
@@ -38,12 +40,27 @@ COLUMN_NAMES = {
     "fetch_clinics": {"sl_key": "clinic_key", "clinic_short": "clinic"},
     "fetch_modality": {"sl_key": "modality_key", "modality_short": "modality"},
 }
+# Holidays are typed by hand, often with a remark after the date.
+USUAL_DATE_FORMATS = {"fetch_public_holidays": parse_leading_date}
+
+
+def query_files(system: str, query_folder: Path) -> list[Path]:
+    return [query_folder / system / f"{name}.sql" for name in EXTRACTS[system]]
+
+
+def query_dates(current: Period, prior: Period) -> dict[str, date]:
+    """The dates that a query file may name, as in ``:current_first``."""
+    return {
+        "current_first": current.first,
+        "current_last": current.last,
+        "prior_first": prior.first,
+        "prior_last": prior.last,
+    }
 
 
 def run_extracts(runners: Mapping[str, QueryRunner], query_folder: Path = QUERY_FOLDER) -> Tables:
     """Run each source system's query files with its runner, and put all results in one catalog."""
-    files = {system: [query_folder / system / f"{name}.sql" for name in EXTRACTS[system]] for system in runners}
-    return federate(*(run_query_files(files[system], run) for system, run in runners.items()))
+    return federate(*(run_query_files(query_files(system, query_folder), run) for system, run in runners.items()))
 
 
 @dataclass(frozen=True)
@@ -60,8 +77,20 @@ class SourceDatabases:
     def __post_init__(self) -> None:
         require_settings(planning=self.planning, clinical=self.clinical, query_folder=self.query_folder)
 
-    def extract(self) -> Tables:
-        return run_extracts({"planning": self.planning.query, "clinical": self.clinical.query}, self.query_folder)
+    def extract(self, as_of: date) -> Tables:
+        """The extracts of the weekly run at ``as_of``. The files may name that date and the `query_dates`.
+
+        An extract with dates is read in ranges of its period, so no query runs just to find its bounds.
+        """
+        current, prior = trailing_year(as_of), prior_trailing_year(as_of)
+        dates = {"as_of": as_of, **query_dates(current, prior)}
+        queries = {system: read_query_files(query_files(system, self.query_folder)) for system in EXTRACTS}
+        extracts = {}
+        for system, texts in queries.items():
+            for name, sql in texts.items():
+                bounds = (prior.first, prior.last) if name == "fetch_prior_year" else (current.first, as_of)
+                extracts[name] = getattr(self, system).query(sql, bounds=bounds, dates=dates)
+        return extracts
 
 
 def extract(
@@ -73,14 +102,8 @@ def extract(
     """
     if fact is None:
         fact = fact_rows(tables, current.spanning(prior))
-    dates = {
-        "current_first": current.first,
-        "current_last": current.last,
-        "prior_first": prior.first,
-        "prior_last": prior.last,
-    }
     views = federate(tables, {"daily_fact": materialize(rename(fact, DELIVERED_NAMES))})
-    run = spark_sql_runner(spark, views, {name: day.isoformat() for name, day in dates.items()})
+    run = spark_sql_runner(spark, views, {name: day.isoformat() for name, day in query_dates(current, prior).items()})
     return run_extracts(dict.fromkeys(EXTRACTS, run))
 
 
@@ -89,9 +112,22 @@ def extract_as_of(spark: SparkSession, source: Source, as_of: date) -> Tables:
     return extract(spark, open_tables(spark, source), trailing_year(as_of), prior_trailing_year(as_of))
 
 
-def conformed(extracts: Tables, name: str) -> DataFrame:
+def conformed(extracts: Tables, name: str, date_formats: DateFormats | None = None) -> DataFrame:
     """An extract under the snapshot's column names, with unreadable dates turned into null."""
-    return coerce_date(rename(extracts[name], COLUMN_NAMES[name]))
+    renamed = {name: rename(extracts[name], COLUMN_NAMES[name])}
+    return with_dates(renamed, name, {**USUAL_DATE_FORMATS, **(date_formats or {})})
+
+
+def unreadable_dates(extracts: Tables, date_formats: DateFormats | None = None) -> dict[str, int]:
+    """Warn of the dates that `conformed` cannot read, and return their number per extract."""
+    renamed = {name: rename(rows, COLUMN_NAMES[name]) for name, rows in extracts.items()}
+    return warn_of_unreadable_dates(renamed, {**USUAL_DATE_FORMATS, **(date_formats or {})})
+
+
+def stage_query(database: Database, file: Path, target: str) -> DataFrame:
+    """Run one extract's query file on its database, store the result in ``target``, and return it conformed."""
+    staged = stage_tables(database.spark, run_query_files([file], database.query), target)
+    return conformed(staged, *staged)
 
 
 def describe_extracts(extracts: Tables) -> DataFrame:

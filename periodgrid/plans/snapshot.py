@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.operators.columns import cast_columns, fill_zero, nan_to_null, slice_rows
-from periodgrid.operators.grid import date_spine, for_each_date_in, for_each_member
+from periodgrid.operators.grid import for_each_date_in, for_each_member
 from periodgrid.operators.joins import lookup, salted_lookup
 from periodgrid.operators.prior_year import align_prior_year, move_to_next_year, prior_names
 from periodgrid.periods import DEFAULT_AS_OF, Period, prior_trailing_year, trailing_year
@@ -23,6 +24,7 @@ from periodgrid.plans.extracts import conformed, extract, extract_as_of
 from periodgrid.sinks.csv_files import export_csv, read_csv
 from periodgrid.sinks.definition import Field, TableDefinition
 from periodgrid.sources.tables import Source, Tables, federate, open_tables
+from periodgrid.sources.text_dates import DateFormats
 from periodgrid.storage import scratch_path
 
 # The name, columns and limits of the reporting table that dashboards read.
@@ -56,6 +58,7 @@ SNAPSHOT_TABLE = TableDefinition(
     ]
 )
 PRIOR_ACTUALS = prior_names(ACTUALS)
+CALENDAR_NUMBERS = [field.name for field in SNAPSHOT_TABLE.fields if field.type == "int"]
 
 
 @dataclass(frozen=True)
@@ -71,15 +74,16 @@ class SnapshotInputs:
     prior: DataFrame
 
     @classmethod
-    def from_extracts(cls, extracts: Tables) -> SnapshotInputs:
+    def from_extracts(cls, extracts: Tables, date_formats: DateFormats | None = None) -> SnapshotInputs:
+        typed = partial(conformed, extracts, date_formats=date_formats)
         return cls(
-            calendar=conformed(extracts, "fetch_dates"),
-            holidays=conformed(extracts, "fetch_public_holidays").select("date", "public_holiday"),
-            clinics=conformed(extracts, "fetch_clinics").select("clinic_key", "clinic", "clinic_description"),
-            modalities=conformed(extracts, "fetch_modality").select("modality_key", "modality", "modality_description"),
-            budget=conformed(extracts, "fetch_budget").select(*BUDGET_CELL, *BUDGETS),
-            current=conformed(extracts, "fetch_current_year").select(*SERVICE_DAY, *ACTUALS),
-            prior=conformed(extracts, "fetch_prior_year").select(*SERVICE_DAY, *PRIOR_ACTUALS),
+            calendar=typed("fetch_dates"),
+            holidays=typed("fetch_public_holidays").select("date", "public_holiday"),
+            clinics=typed("fetch_clinics").select("clinic_key", "clinic", "clinic_description"),
+            modalities=typed("fetch_modality").select("modality_key", "modality", "modality_description"),
+            budget=typed("fetch_budget").select(*BUDGET_CELL, *BUDGETS),
+            current=typed("fetch_current_year").select(*SERVICE_DAY, *ACTUALS),
+            prior=typed("fetch_prior_year").select(*SERVICE_DAY, *PRIOR_ACTUALS),
         )
 
     @classmethod
@@ -113,41 +117,42 @@ class SnapshotInputs:
     def with_holidays(self, cells: DataFrame) -> DataFrame:
         return lookup(cells, self.holidays, ["date"])
 
-    def with_day_details(self, cells: DataFrame) -> DataFrame:
-        """Calendar and holidays together. They are combined per day, so each cell takes one value in one lookup."""
-        days = self.with_holidays(self.with_calendar(date_spine(self.calendar, self.holidays)))
-        details = days.select("date", F.struct(*days.drop("date").columns).alias("details"))
-        return lookup(cells, details, ["date"]).select(*cells.columns, "details.*")
+    def in_report_types(self) -> SnapshotInputs:
+        """Calendar numbers and exams done as whole numbers; budgets, with their fractions, and money as doubles."""
+        return replace(
+            self,
+            calendar=cast_columns(nan_to_null(self.calendar), dict.fromkeys(CALENDAR_NUMBERS, "int")),
+            budget=cast_columns(self.budget, dict.fromkeys(BUDGETS, "double")),
+            current=cast_columns(nan_to_null(self.current), {"exams": "bigint", "revenue": "double"}),
+            prior=cast_columns(nan_to_null(self.prior), {"exams_prior": "bigint", "revenue_prior": "double"}),
+        )
 
 
 def exact_snapshot(inputs: SnapshotInputs) -> DataFrame:
     """The snapshot's rows with every figure in the type of its input, so that decimal cents stay exact.
 
-    Actual and prior figures share a key and so one shuffle of the grid; the budget needs a second.
-    The wide calendar columns are attached after both.
+    Actual and prior figures share a key and so one shuffle of the grid; the budget needs a second. The
+    grid passes through both with only its codes and names. Descriptions and day details come last, and
+    bring back the repeats of the lists. Nothing runs until the result is used.
     """
+    clinic, modality = ["clinic_key", "clinic"], ["modality_key", "modality"]
+    services = for_each_member(inputs.clinics.select(*clinic), inputs.modalities.select(*modality)).distinct()
     rows = (
-        inputs.grid()
+        for_each_date_in(services, *inputs.dated())
         .transform(inputs.with_actuals)
         .transform(inputs.with_prior_year)
         .transform(inputs.with_budget)
-        .transform(inputs.with_day_details)
+        .transform(lookup, inputs.clinics, clinic)
+        .transform(lookup, inputs.modalities, modality)
+        .transform(inputs.with_calendar)
+        .transform(inputs.with_holidays)
     )
     return fill_zero(rows.select(*SNAPSHOT_TABLE.names), SNAPSHOT_TABLE.names)
 
 
 def build_snapshot(inputs: SnapshotInputs) -> DataFrame:
-    """The snapshot, with exams done as whole numbers and all other figures as doubles.
-
-    The sparse inputs are converted rather than the dense result, which also makes the shuffles narrower.
-    """
-    converted = replace(
-        inputs,
-        budget=cast_columns(inputs.budget, dict.fromkeys(BUDGETS, "double")),
-        current=cast_columns(nan_to_null(inputs.current), {"exams": "bigint", "revenue": "double"}),
-        prior=cast_columns(nan_to_null(inputs.prior), {"exams_prior": "bigint", "revenue_prior": "double"}),
-    )
-    return exact_snapshot(converted)
+    """The snapshot in the report's types. The sparse inputs are converted, which also narrows the shuffles."""
+    return exact_snapshot(inputs.in_report_types())
 
 
 def comparison_snapshot(

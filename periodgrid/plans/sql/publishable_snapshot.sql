@@ -1,7 +1 @@
-SELECT * REPLACE (CAST(exams AS DOUBLE) AS exams, CAST(exams_prior AS DOUBLE) AS exams_prior)
-FROM {comparison_snapshot}
-WHERE date IS NOT NULL
-    AND greatest(0, length(day_name), length(month_name), length(clinic_key), length(modality_key)) <= 10
-    AND greatest(0, length(financial_year), length(public_holiday)) <= 50
-    AND greatest(0, length(clinic), length(clinic_description)) <= 100
-    AND greatest(0, length(modality), length(modality_description)) <= 100
+SELECT * EXCLUDE (violations) FROM {checked_snapshot} WHERE violations IS NULL

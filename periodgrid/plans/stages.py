@@ -1,6 +1,7 @@
 """Each intermediate result of the weekly run, for tracing a doubtful figure step by step.
 
-Every function applies one of the run's own operators to whole source tables and stops there.
+Each function applies one step of the run to whole source tables and stops there. Two only illustrate a rule:
+the run derives its cut-off from one date and not per row, and leaves the writing of dates to its sinks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from periodgrid.functions.dates import format_date, is_leap_year, shift_year, window_cutoff
 from periodgrid.operators.aggregates import keep_first, row_counts
-from periodgrid.operators.columns import cast_columns, coerce_date, fill_zero, nan_to_null, slice_rows
+from periodgrid.operators.columns import coerce_date, fill_zero, nan_to_null, slice_rows, stack
 from periodgrid.operators.grid import all_dates, date_spine
 from periodgrid.operators.prior_year import anchor_year, drop_leap_day
 from periodgrid.periods import DEFAULT_AS_OF, financial_year_of, prior_trailing_year, trailing_year
@@ -28,7 +29,13 @@ from periodgrid.plans.activity import (
 )
 from periodgrid.plans.daily_fact import fact_rows, in_report_order, revenue_totals, volume_totals
 from periodgrid.plans.extracts import conformed, describe_extracts, extract_as_of, run_extracts
-from periodgrid.plans.snapshot import SNAPSHOT_TABLE, SnapshotInputs, build_snapshot, comparison_snapshot
+from periodgrid.plans.snapshot import (
+    CALENDAR_NUMBERS,
+    SNAPSHOT_TABLE,
+    SnapshotInputs,
+    build_snapshot,
+    comparison_snapshot,
+)
 from periodgrid.sinks.csv_files import export_csv, read_csv
 from periodgrid.sources.queries import spark_sql_runner
 from periodgrid.sources.tables import Source, open_tables
@@ -135,9 +142,12 @@ def filled_budget(spark: SparkSession, source: Source) -> DataFrame:
     return fill_zero(budget_rows(open_tables(spark, source)), BUDGETS)
 
 
-def budget_in_whole_exams(spark: SparkSession, source: Source) -> DataFrame:
-    """The budget in the types of the actual figures: whole exams, and revenue as a double."""
-    return cast_columns(filled_budget(spark, source), {"budget_exams": "bigint", "budget_revenue": "double"})
+def inputs_in_report_types(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The numbers of the budget, the current fact and the calendar, in the types that the snapshot gives them."""
+    inputs = SnapshotInputs.as_of(spark, source, as_of).in_report_types()
+    calendar = inputs.calendar.select("date", *CALENDAR_NUMBERS)
+    parts = {"budget": nan_to_null(inputs.budget), "current": inputs.current, "calendar": calendar}
+    return stack(*(rows.select(F.lit(name).alias("input"), "*") for name, rows in parts.items()))
 
 
 def budget_slice(
@@ -149,7 +159,7 @@ def budget_slice(
 
 
 def revision_dates(spark: SparkSession, source: Source) -> DataFrame:
-    """Each revision's date as typed, and as an extract would read it: null unless it is an ISO date."""
+    """Each revision's date as typed, and as an extract would read it: null unless it is an ISO date or time."""
     revisions = open_tables(spark, source)["budget_revisions"]
     return coerce_date(revisions.select("revision_id", F.col("date").alias("typed"), "date"))
 
@@ -225,9 +235,9 @@ def grid_with_holidays(spark: SparkSession, source: Source, as_of: date = DEFAUL
     return inputs.with_holidays(inputs.grid())
 
 
-def publishable_snapshot(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The snapshot rows that the reporting table accepts, in its types."""
-    return SNAPSHOT_TABLE.accepted(comparison_snapshot(spark, source, as_of))
+def checked_snapshot(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every snapshot row in the reporting table's types, with the ``violations`` of its limits, if any."""
+    return SNAPSHOT_TABLE.check(comparison_snapshot(spark, source, as_of))
 
 
 def run_row_counts(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -23,6 +23,8 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Daily totals compress well, so partitions of the default megabyte would leave most cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A write into a few sub-folders keeps a file open in each instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 

@@ -1,4 +1,11 @@
-"""A Parquet table in Spark's catalog whose contents are replaced as a whole."""
+"""A Parquet table in Spark's catalog whose contents are replaced as a whole.
+
+New rows are written beside the published ones, and the table is then pointed at them, so a stop at any
+moment leaves either the old rows or the new ones. It takes one writer at a time. Its folder holds:
+
+    even/, odd/      the published rows in one, and the previous or next rows in the other
+    published/<n>    one marker for each publication; the highest number says which of the two counts
+"""
 
 from __future__ import annotations
 
@@ -8,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from periodgrid.errors import PublishError
-from periodgrid.sinks.definition import Field, TableDefinition
+from periodgrid.sinks.definition import ACCEPTED, DividedRows, Field, TableDefinition
 from periodgrid.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -24,34 +31,60 @@ class CatalogTable:
     location: str
 
     def create_if_absent(self) -> None:
-        """Create the table. One of that name elsewhere, or other files at its location, are an error."""
-        home = Folder(self.spark, self.location)
-        home.require_replaceable()
-        if self.spark.catalog.tableExists(self.name):
-            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-            locations = [Folder(self.spark, row.data_type).uri() for row in details if row.col_name == "Location"]
-            if locations != [home.uri()]:
-                raise PublishError(f"table {self.name} already exists, but not at {self.location}")
-        else:
-            home.create()
+        """Create the table, or point it at the published rows. One of that name elsewhere is an error."""
+        self._home.require_replaceable("even", "odd", "published")
+        version = self._version()
+        published, other = (self._side(number) / ACCEPTED for number in (version, version + 1))
+        if not self.spark.catalog.tableExists(self.name):
+            published.create()
             columns = ", ".join(map(_declaration, self.definition.fields))
-            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet LOCATION {{home}}", home=home.uri())
-
-    def replace(self, rows: DataFrame) -> bool:
-        """Replace all rows, keeping the definition. Return false, changing nothing, if there are none.
+            self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet LOCATION {{at}}", at=published.uri())
+            return
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        locations = [Folder(self.spark, row.data_type).uri() for row in details if row.col_name == "Location"]
+        if locations == [other.uri()]:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{at}}", at=published.uri())
+        elif locations != [published.uri()]:
+            raise PublishError(f"table {self.name} already exists, but not at {self.location}")
 
-        The overwrite is not atomic. Pass rows that are already stored, so that it is only a copy.
-        """
+    def prepare(self, rows: DataFrame) -> DividedRows:
+        """Write the next rows where `publish` will look for them. Readers do not see them yet."""
         self.create_if_absent()
-        if rows.isEmpty():
+        return self.definition.divide(rows, self._side(self._version() + 1))
+
+    def publish(self, prepared: DividedRows) -> bool:
+        """Switch to the accepted rows. Return false, changing nothing, if there are none."""
+        if not prepared.n_accepted:
             log.warning("nothing to publish; %s keeps its rows", self.name)
             return False
-        self.definition.conform(rows).write.insertInto(self.name, overwrite=True)
+        (self._home / "published").mark(str(self._version() + 1))
+        self.create_if_absent()
         return True
 
+    def replace(self, rows: DataFrame) -> bool:
+        """Replace all rows, keeping the definition. Rows that break its limits are an error."""
+        prepared = self.prepare(rows)
+        if prepared.n_quarantined:
+            raise PublishError(f"the rows in {prepared.quarantine.path} break the limits of {self.name}")
+        return self.publish(prepared)
+
+    def published_folder(self) -> str:
+        """Where the published rows are, for readers that do not share this catalog."""
+        return (self._side(self._version()) / ACCEPTED).path
+
     def read(self) -> DataFrame:
         return self.definition.conform(self.spark.table(self.name))
 
+    @property
+    def _home(self) -> Folder:
+        return Folder(self.spark, self.location)
+
+    def _version(self) -> int:
+        return max((int(name) for name in (self._home / "published").names() if name.isdigit()), default=0)
+
+    def _side(self, version: int) -> Folder:
+        return self._home / ("odd" if version % 2 else "even")
+
 
 def _declaration(field: Field) -> str:
     kind = field.type if field.max_length is None else f"varchar({field.max_length})"

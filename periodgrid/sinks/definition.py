@@ -9,9 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from periodgrid.storage import Folder
+
+ACCEPTED, QUARANTINE = "area=accepted", "area=quarantine"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -29,6 +33,16 @@ class Field:
         return missing | (F.zeroifnull(F.length(self.name)) > self.max_length)
 
 
+@dataclass(frozen=True)
+class DividedRows:
+    """Stored rows: those that a table accepts, and those that break its limits."""
+
+    accepted: Folder
+    quarantine: Folder
+    n_accepted: int
+    n_quarantined: int
+
+
 @dataclass(frozen=True)
 class TableDefinition:
     fields: Sequence[Field]
@@ -54,6 +68,25 @@ class TableDefinition:
         broken = (F.when(field.is_broken(), field.name) for field in self.limited_fields)
         return F.nullif(F.concat_ws(",", *broken), F.lit(""))
 
+    def check(self, rows: DataFrame) -> DataFrame:
+        """All rows, conformed, with their ``violations``."""
+        return self.conform(rows).withColumn("violations", self.violations())
+
+    def divide(self, rows: DataFrame, folder: Folder) -> DividedRows:
+        """Check, count and store the rows in one write, replacing an earlier such write to ``folder``."""
+        folder.require_replaceable(ACCEPTED, QUARANTINE)
+        areas = folder / ACCEPTED, folder / QUARANTINE
+        for area in areas:
+            area.require_replaceable()
+        counts = Observation()
+        checked = self.check(rows).observe(counts, F.count("*").alias("all"), F.count("violations").alias("broken"))
+        labelled = checked.withColumn("area", F.when(F.isnull("violations"), "accepted").otherwise("quarantine"))
+        writer = labelled.write.partitionBy("area").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(folder.path)
+        for area in areas:
+            area.create()
+        return DividedRows(*areas, counts.get["all"] - counts.get["broken"], counts.get["broken"])
+
     def accepted(self, rows: DataFrame) -> DataFrame:
         """The conformed rows that break no limit."""
         return self.conform(rows).where(self.violations().isNull())

@@ -29,13 +29,14 @@ def spark_sql_runner(spark: SparkSession, tables: Tables, parameters: Mapping[st
     return run
 
 
-def run_query_files(files: Iterable[Path], run: QueryRunner) -> dict[str, DataFrame]:
-    """Run each file's query, naming the result by the file name up to its first dot.
+def read_query_files(files: Iterable[Path]) -> dict[str, str]:
+    """Each file's query, by the file name up to its first dot."""
+    return {file.name.partition(".")[0]: file.read_text(encoding="utf-8-sig") for file in files}
 
-    All files are read before any query runs, so a missing one fails the job at once.
-    """
-    queries = {file.name.partition(".")[0]: file.read_text(encoding="utf-8") for file in files}
-    return {name: run(sql) for name, sql in queries.items()}
+
+def run_query_files(files: Iterable[Path], run: QueryRunner) -> dict[str, DataFrame]:
+    """Run each file's query. All files are read first, so a missing one fails the job at once."""
+    return {name: run(sql) for name, sql in read_query_files(files).items()}
 
 
 def warn_if_empty(rows: DataFrame, name: str) -> DataFrame:

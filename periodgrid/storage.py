@@ -5,7 +5,9 @@ Everything goes through Hadoop's file system layer, so any location that Spark c
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -55,9 +57,9 @@ class Folder:
             return set()
         return {status.getPath().getName() for status in self._files.listStatus(self._path)}
 
-    def require_replaceable(self) -> None:
-        """Refuse to go on if the folder holds anything but the files of an earlier Spark write."""
-        if not all(map(SPARK_OUTPUT.fullmatch, self.names())):
+    def require_replaceable(self, *own_entries: str) -> None:
+        """Refuse to go on if the folder holds anything but ``own_entries`` and the files of an earlier Spark write."""
+        if not all(map(SPARK_OUTPUT.fullmatch, self.names() - set(own_entries))):
             raise PublishError(f"{self.path} holds other files and is left alone")
 
     def uri(self) -> str:
@@ -90,6 +92,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise MissingSettingError(f"missing setting: {SHARED_FOLDER_SETTING}")
         folder = tempfile.mkdtemp(prefix="periodgrid-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -8,8 +8,10 @@ from statistics import median_high, median_low
 import pytest
 from pyspark.sql import functions as F
 
+from periodgrid.functions.dates import DateFormat, parse_iso_moment
 from periodgrid.operators import columns, ordered
 from periodgrid.operators.aggregates import keep_first, sum_by
+from periodgrid.operators.balancing import balance
 from periodgrid.operators.grid import for_each_day, for_each_member
 from periodgrid.operators.hierarchy import trace_roots
 from periodgrid.operators.joins import lookup, salted_lookup
@@ -44,9 +46,26 @@ def test_rename_swaps_names_takes_dots_and_ignores_absent_ones(spark):
     assert columns.project(rows, {"c.amount": "c", "a": "z"}).first().asDict() == {"c": 3, "z": 1}
 
 
-def test_dates_are_coerced_from_text_with_a_pattern(spark):
-    rows = frame(spark, "date string", [("31.12.2024",), ("31.11.2024",)])
-    assert rows_of(columns.coerce_date(rows, pattern="dd.MM.yyyy")) == [("2024-12-31",), (None,)]
+@pytest.mark.parametrize(
+    ("parse", "readable", "unreadable"),
+    [
+        (
+            parse_iso_moment,
+            ["2024-01-01", "2024-01-01 23:59", "2024-01-01T00:00:00.5+10:00"],
+            ["2024-01-019", "2024-01-01 x", "2024-01-01 25:00", "2024-01-01\n", "2024-1-1", "", None],
+        ),
+        (
+            DateFormat(("dd.MM.yyyy",)),
+            ["01.01.2024"],
+            ["31.11.2024", "1.1.2024", " 01.01.2024", "01x01x2024", "01.01.0000"],
+        ),
+        (DateFormat(("M/d/yyyy HH:mm", "yyyyMMdd"), trim=True), [" 1/1/2024 18:30", "20240101"], ["13/1/2024 18:30"]),
+    ],
+)
+def test_text_dates_must_match_their_format_to_the_end(spark, parse, readable, unreadable):
+    rows = frame(spark, "text string, date string", [(text, text) for text in readable + unreadable])
+    expected = dict.fromkeys(readable, "2024-01-01") | dict.fromkeys(unreadable)
+    assert dict(rows_of(columns.coerce_date(rows, parse=parse))) == expected
 
 
 def test_missing_numbers(spark):
@@ -70,18 +89,29 @@ def test_lookups_match_nulls_repeat_rows_and_keep_the_unmatched(spark, always_sk
     assert sorted(rows_of(joined), key=repr) == sorted(expected, key=repr)
 
 
-def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, always_skewed):
-    copies = spark.range(8000, numPartitions=8).select((F.col("id") * 0).alias("key"))
+@pytest.mark.parametrize("span", [8000, 64_000], ids=["arriving in eight partitions", "arriving in one"])
+def test_salted_lookup_spreads_a_hot_key_over_tasks(spark, always_skewed, span):
+    copies = spark.range(span, numPartitions=8).where("id < 8000").select((F.col("id") * 0).alias("key"))
     with session_settings(spark, NO_BROADCAST_OR_COALESCING):
         assert largest_partition(lookup(spark.range(5).toDF("key"), copies, ["key"])) >= 8000
         assert largest_partition(salted_lookup(spark.range(5).toDF("key"), copies, ["key"])) < 4000
 
 
-@pytest.mark.parametrize("max_bytes", [0, 1000], ids=["shuffled", "shipped"])
-def test_every_row_meets_every_member(spark, max_bytes):
+def test_salts_do_not_depend_on_the_order_in_which_a_task_reads_its_rows(spark, always_skewed):
+    def tasks_by_value(values):
+        table = frame(spark, "key long, value long", [(0, value) for value in values])
+        return rows_of(
+            salted_lookup(spark.range(5).toDF("key"), table, ["key"]).select("value", F.spark_partition_id())
+        )
+
+    with session_settings(spark, NO_BROADCAST_OR_COALESCING | {"spark.sql.leafNodeDefaultParallelism": 2}):
+        assert tasks_by_value(range(200)) == tasks_by_value([*range(99, -1, -1), *range(199, 99, -1)])
+
+
+def test_every_row_meets_every_member(spark):
     names, numbers = ["a", "a", "b", None], [1, 1, None]
     rows, members = frame(spark, "name string", zip(names)), frame(spark, "number int", zip(numbers))
-    grid = for_each_member(rows, members, max_bytes)
+    grid = for_each_member(rows, members)
     assert sorted(rows_of(grid), key=repr) == sorted(product(names, numbers), key=repr)
 
 
@@ -145,3 +175,17 @@ def test_kmeans_forms_one_cluster_per_distinct_point_if_there_are_few(spark):
     points = frame(spark, "vector array<double>", [([0.0, 1.0],)] * 5 + [([1.0, 0.0],)])
     assigned = kmeans(points, "vector", k=4).assign(points, "vector")
     assert rows_of(assigned.groupBy("cluster", "distance").count(), "count", "distance") == [(1, 0), (5, 0)]
+
+
+def test_kmeans_finds_three_rare_points_among_thousands(spark):
+    rng = random.Random(7)
+    usual = [[0.3 + rng.random() / 1000 for _ in range(3)] for _ in range(5000)]
+    points = frame(spark, "vector array<double>", zip([*usual, [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]))
+    assigned = kmeans(points, "vector", k=4, starts=4).assign(points, "vector")
+    assert rows_of(assigned.groupBy("cluster").count(), "count") == [(1,), (1,), (1,), (5000,)]
+
+
+def test_balancing_takes_any_number_of_columns(spark):
+    cells = spark.range(24_000).selectExpr("id % 2 AS r", "id div 2 AS c", "1 + id % 7 AS seed", "1 + id % 5 AS target")
+    totals = sum_by(balance(cells, "r", "c", "seed", "target", sweeps=2), ["c"], ["balanced", "target"])
+    assert totals.where("abs(balanced - target) < 1e-9").count() == 12_000

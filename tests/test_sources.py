@@ -1,12 +1,14 @@
 """Reading from databases, and the shared folder."""
 
 from dataclasses import replace
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from periodgrid.errors import MissingSettingError
 from periodgrid.plans.federated import case_extract
+from periodgrid.sources.sql_text import as_subquery
 from periodgrid.sources.tables import open_tables
 from periodgrid.storage import scratch_path, shared_folder
 from tests.support import frame, rows_of, write_source
@@ -22,6 +24,55 @@ def test_a_divided_read_neither_loses_nor_repeats_rows(spark, database, connecti
     assert rows_of(read) == rows_of(rows)
 
 
+def test_given_bounds_only_divide_the_read(spark, database):
+    rows = frame(spark, "N long", zip([-5, 1, 50, 900, None]))
+    rows.write.jdbc(database.url, "numbers")
+    read = database.query("SELECT n FROM numbers /* all; of them */ ORDER BY n;", bounds=(0, 100))
+    assert read.rdd.getNumPartitions() == 3 and rows_of(read) == rows_of(rows)
+
+
+@pytest.mark.parametrize(
+    ("product", "written", "expected"),
+    [
+        (
+            "sqlserver",
+            ";WITH a (x) AS (SELECT 1) SELECT [it's] FROM a ORDER BY x;",
+            ("WITH a (x) AS (SELECT 1) ", "SELECT [it's] FROM a"),
+        ),
+        ("sqlserver", "SELECT TOP 3 x FROM a ORDER BY x", ("", "SELECT TOP 3 x FROM a ORDER BY x")),
+        (
+            "postgresql",
+            "with a as (select 1) select * from a order /* c */ by 1",
+            ("", "with a as (select 1) select * from a"),
+        ),
+        (
+            "postgresql",
+            "SELECT DISTINCT ON (x) y FROM a ORDER BY x, z",
+            ("", "SELECT DISTINCT ON (x) y FROM a ORDER BY x, z"),
+        ),
+        (
+            "postgresql",
+            r"SELECT $q$;--$q$, E'\';', x::day, :day",
+            ("", r"SELECT $q$;--$q$, E'\';', x::day, {d '2025-03-15'}"),
+        ),
+        (
+            "derby",
+            "/* a /* b */ ' */SELECT ':day; --' AS \"a--b\"; -- it's over",
+            ("", "SELECT ':day; --' AS \"a--b\""),
+        ),
+        ("derby", "SELECT rank() OVER (ORDER BY x) FROM a", ("", "SELECT rank() OVER (ORDER BY x) FROM a")),
+    ],
+)
+def test_a_query_as_written_becomes_a_subquery(product, written, expected):
+    assert as_subquery(written, product, {"day": date(2025, 3, 15)}) == expected
+
+
+@pytest.mark.parametrize("written", ["-- nothing", "SELECT 1; SELECT 2", "SELECT 1 /* open"])
+def test_anything_but_one_whole_statement_is_refused(written):
+    with pytest.raises(ValueError):
+        as_subquery(written, "derby")
+
+
 def test_an_empty_query_result_only_warns(database, caplog):
     database.execute("CREATE TABLE numbers (n INT)")
     assert database.query("SELECT n FROM numbers", split_by="N").count() == 0
