@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from periodgrid.audits import billing, chains, coverage, keys, reconciliation
-from periodgrid.budgets import revisions, shaping
-from periodgrid.incremental import cases, facts
+from periodgrid.budgets import draft, revisions, shaping
+from periodgrid.incremental import cases, close, facts, star_schema
 from periodgrid.models import accruals, forecast, gap_search, outlook, peers, sketches, trends
 from periodgrid.plans import calendar, daily_fact, extracts, orders, reconciled, refresh, snapshot, stages
 from periodgrid.reports import growth, operations, restatement, revenue, variance
@@ -80,6 +80,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         revisions.budget_version_history,
         shaping.budget_daily_phasing,
         shaping.budget_balancing,
+        draft.next_year_budget_draft,
     ],
     "Incremental loads": [
         facts.fact_history_backfill,
@@ -87,6 +88,8 @@ JOB_GROUPS: dict[str, list[Job]] = {
         facts.trailing_window_rollover,
         cases.case_change_upsert,
         cases.case_change_fact_delta,
+        close.month_end_close,
+        star_schema.dashboard_star_schema,
     ],
     "Streams": [
         ledger.stream_journal_ingest,

@@ -9,14 +9,18 @@ from periodgrid.budgets.revisions import budget_revision_load, budget_revision_u
 from periodgrid.crosscheck import sql_for
 from periodgrid.incremental import facts
 from periodgrid.incremental.cases import case_change_upsert
+from periodgrid.incremental.close import close_books
+from periodgrid.incremental.star_schema import load_star_schema
 from periodgrid.operators.aggregates import sum_by
-from periodgrid.sinks.monthly import Layout, MonthlyTable
+from periodgrid.periods import Period
+from periodgrid.sinks.stepped import Layout, MonthlyTable
 from periodgrid.sources.tables import federate, open_tables
-from tests.support import assert_matches_sql, frame, rows_of, stopping
+from tests.support import assert_matches_sql, deliver, frame, rows_of, stopping, write_source
 
 TOTALS = Layout("totals", "date date, amount long", ["date"])
 THINGS = Layout("things", "id int, date date", ["id"])
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 15) for month in (1, 2, 3))
+ONE_BILL = {"exams": [(1, "US")], "case_event": [(1, "2025-01-05", "A")], "account_transact": [(1, 1)]}
 
 
 def add(spark, folder, step, rows):
@@ -44,7 +48,7 @@ def test_a_step_rewrites_only_its_months_and_counts_once(spark, tmp_path):
 def test_a_step_that_stops_around_its_write_counts_once(spark, tmp_path, stopped_step, moment):
     for step, rows in {"first": [(JANUARY, 1)], "second": [(JANUARY, 10), (MARCH, 20)]}.items():
         if step == stopped_step:
-            with stopping(MonthlyTable, "_write_months", moment):
+            with stopping(MonthlyTable, "_write_partitions", moment):
                 add(spark, tmp_path, step, rows)
         table = add(spark, tmp_path, step, rows)
     assert rows_of(table.read(), "amount") == [(11,), (20,)]
@@ -62,7 +66,7 @@ def test_a_backfill_resumes_without_redoing_finished_months(spark, odd_source, t
     target = str(tmp_path)
     assert facts.backfill(spark, odd_source, target, stop_after=3).select("month").distinct().count() == 3
     finished = data_files(tmp_path)
-    with stopping(MonthlyTable, "_write_months", "after"):
+    with stopping(MonthlyTable, "_write_partitions", "after"):
         facts.backfill(spark, odd_source, target, months_per_pass=5)
     history = facts.backfill(spark, odd_source, target, months_per_pass=12)
     assert_matches_sql(history, sql_for("fact_history_backfill"), odd_source)
@@ -77,6 +81,46 @@ def test_late_batches_can_be_merged_in_any_order(spark, odd_source, tmp_path):
     assert_matches_sql(fact, sql_for("late_posting_merge"), odd_source)
 
 
+def test_postings_that_join_a_merged_batch_later_still_count_once(spark, tmp_path):
+    source = write_source(tmp_path / "source", **ONE_BILL, account_journal=[(5, 1, None, 1, 100, "2025-03-10")])
+    assert rows_of(facts.late_posting_merge(spark, source, str(tmp_path), batches=[0, 2]), "revenue") == [(100,)]
+    deliver(source, "account_journal", [(6, 1, None, 1, 50, "2025-03-20"), (4, 1, None, 1, 1, "2025-01-06")])
+    with stopping(MonthlyTable, "_write_partitions", "after"):
+        facts.late_posting_merge(spark, source, str(tmp_path))
+    assert rows_of(facts.late_posting_merge(spark, source, str(tmp_path)), "revenue", "last_batch") == [(151, 2)]
+
+
+def test_closed_months_never_change_and_stragglers_become_adjustments(spark, tmp_path):
+    lines = [(1, 1, None, 1, 100, "2025-02-05 23:59"), (2, 1, None, 1, 20, "2025-02-06"), (3, 1, None, 1, 3)]
+    source = write_source(tmp_path / "source", **ONE_BILL, account_journal=lines)
+    with stopping(MonthlyTable, "_write_partitions", "after"):
+        close_books(spark, source, str(tmp_path), date(2025, 2, 5))
+    close_books(spark, source, str(tmp_path), date(2025, 2, 5))
+    files = data_files(tmp_path)
+    deliver(source, "account_journal", [(4, 1, None, 1, 7, "2025-01-31")])
+    books = close_books(spark, source, str(tmp_path), date(2025, 3, 4))
+    assert rows_of(books, "period", "own_revenue", "adjustments", "closed_by") == [
+        ("2025-01-01", 100, 0, "2025-02-05"),
+        ("2025-02-01", 0, 27, None),
+        (None, 3, 0, None),
+    ]
+    assert data_files(tmp_path) == files
+
+
+def test_members_keep_their_ids_and_the_star_loses_no_figure(spark, odd_source, tmp_path):
+    def members():
+        return set(rows_of(spark.read.parquet(f"{tmp_path}/clinic_dimension/rows"), "clinic_key", "clinic_id"))
+
+    load_star_schema(spark, odd_source, str(tmp_path), Period(date(2023, 3, 1), date(2023, 3, 2)))
+    early = members()
+    star = load_star_schema(spark, odd_source, str(tmp_path))
+    assert_matches_sql(star.drop("clinic_id", "modality_id"), sql_for("dashboard_figures"), odd_source)
+    rows, late = rows_of(star), members()
+    assert early < late and (None, 0) in late and len(late) == len({number for _, number in late})
+    assert min(number for key, number in late - early if key is not None) > max(number for _, number in early)
+    assert rows_of(load_star_schema(spark, odd_source, str(tmp_path))) == rows
+
+
 def test_a_stopped_or_repeated_rollover_ends_in_the_new_run(spark, odd_source, tmp_path):
     target = str(tmp_path)
     with stopping(MonthlyTable, "_copy_in", "before"):
