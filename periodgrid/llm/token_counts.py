@@ -58,7 +58,8 @@ def count_tokens(docs: DataFrame, model: PieceModel, chunk_size: int = 16_384) -
     short = map_rows(texts.where(~is_long), partial(_count_whole, transducer), COUNTS)
 
     identity = ["doc_id", "n_bytes", "text_hash"]
-    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_size}}}"), 0)
+    # Possessive, because Java's greedy repetition recurses wherever the width of the characters changes.
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_size}}}+"), 0)
     chunks = (
         texts.where(is_long)
         .withColumn("text_hash", F.xxhash64("text"))

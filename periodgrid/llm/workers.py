@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -17,18 +18,20 @@ from periodgrid.storage import Folder, scratch_path
 PACKAGE = Path(__file__).resolve().parents[1]
 ARCHIVE = f"{PACKAGE.name}-workers.zip"
 ROWS_AT_ONCE = 256
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, once for each application."""
     context = spark.sparkContext
-    if any(file.endswith(ARCHIVE) for file in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
-    context.addPyFile(Folder(spark, scratch_path(spark, "package")).write(ARCHIVE, content.getvalue()))
+    with _SHIPPING:
+        if any(file.endswith(ARCHIVE) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(PACKAGE.rglob("*.py")):
+                archive.writestr(module.relative_to(PACKAGE.parent).as_posix(), module.read_bytes())
+        context.addPyFile(Folder(spark, scratch_path(spark, "package")).write(ARCHIVE, content.getvalue()))
 
 
 def map_batches(

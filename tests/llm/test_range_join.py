@@ -25,7 +25,8 @@ def brute_force(rows, threshold):
 @pytest.mark.parametrize(("dimensions", "threshold"), [(4, 0.98), (12, 0.75)])
 def test_links_across_cells_tiles_and_crowds_match_brute_force(spark, no_broadcasts, dimensions, threshold):
     draw = np.random.default_rng(dimensions)
-    crowd = np.ones(dimensions) + draw.normal(size=(300, dimensions)) * draw.uniform(0, 4 * (1 - threshold) + 0.1, (300, 1))
+    scatter = draw.uniform(0, 4 * (1 - threshold) + 0.1, (300, 1))
+    crowd = np.ones(dimensions) + draw.normal(size=(300, dimensions)) * scatter
     vectors = np.vstack([draw.normal(size=(900, dimensions)), crowd])
     vectors = draw.permutation(np.vstack([vectors, vectors[::10], 3 * vectors[::50]]))
     rows = [(at, vector, int(at % 5 == 0)) for at, vector in enumerate(vectors.tolist())]

@@ -71,6 +71,12 @@ def test_odd_rows_and_very_long_texts(spark, model, library_count):
     assert all(row.tokens_by_chunk[-1] == row.n_tokens for row in found)
 
 
+def test_large_chunks_of_narrow_and_wide_characters_in_turn(spark, model, library_count):
+    text = "a😀" * 150_000
+    counts = count_tokens(documents(spark, [text]), model, chunk_size=200_000)
+    assert rows_of(counts, "tokens_by_chunk") == [([library_count(text[:200_000]), library_count(text)],)]
+
+
 def test_an_empty_table(spark, model):
     assert count_tokens(documents(spark, []), model).count() == 0
 
