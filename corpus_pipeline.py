@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
 Every stage is stored on shared storage and read again by the next, so a lost executor costs a task and not
-the run. To run it by itself: ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
+the run. All stages take texts of any length whole and turn no rows into no rows, and all but the last pass
+on further columns, whatever their names.
+
+To run it by itself: ``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 """
 
 from __future__ import annotations
@@ -24,30 +27,53 @@ from periodgrid.storage import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, with cutoffs certified per language on the labels."""
+    """Drop the documents that the quality rules reject, with cutoffs certified per language on the labels.
+
+    Null and empty texts go, and a document exactly at a cutoff stays. A null language is a language. Rows
+    with null or repeated ids are each judged by their own text.
+    """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats, and drop the documents that were nothing else."""
+    """Remove the lines that a source repeats, and drop the documents that were nothing else.
+
+    The source stands for the host. ``n_chars`` is recounted, and a column ``n_dropped_lines`` is not passed on.
+    Null and empty texts, rows without a source and lines exactly at the ratio stay. Repeated rows all count.
+    """
     cleaned = drop_boilerplate(docs, F.col("source")).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD)).drop("n_dropped_lines")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its 5-word shingles."""
+    """Keep the first document of each group that shares 80% of its 5-word shingles.
+
+    A pair at exactly 80% is linked. Null and wordless texts and rows without an id stay; of rows that share
+    an id, one stays.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight. A repeated document keeps its id."""
+    """Repeat or leave out documents until each source has its weight. A repeated document keeps its id.
+
+    A null source is a source, null and empty texts weigh nothing, and rows equal in id and text are drawn together.
+    """
     return mix(docs, SOURCE_WEIGHTS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of doc_id, n_tokens and token_ids for each row of the mix."""
-    encoded = byte_bpe.encode(docs, byte_bpe.Vocabulary.load(tokenizer_file(BYTE_RANKS)))
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Per row of the mix: doc_id, n_tokens, token_ids, and the digest of the bytes that the ids decode to.
+
+    Null and empty texts have no tokens, equal merges go from left to right, and repeated rows repeat.
+    """
+    vocabulary = byte_bpe.Vocabulary.load(tokenizer_file(BYTE_RANKS))
+    return byte_bpe.encode(docs, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        F.sha2(byte_bpe.decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
