@@ -31,6 +31,8 @@ from periodgrid.storage import stage
 # A block holds about this many shingles, with every document counted as a 256th of it at least.
 BLOCK_SHINGLES = 1 << 18
 BLOCK_DOCUMENTS = 256
+# A block that meets only its anchor costs one more text, so it can be small and spread a crowd more evenly.
+ANCHOR_BLOCK_DOCUMENTS = 32
 SKETCHES = "doc_id long, n_shingles long, fingerprint binary, text_hash long, sketch array<long>"
 
 
@@ -121,7 +123,7 @@ def _rare_value_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 def _anchor_tasks(listed: DataFrame, block_shingles: int) -> DataFrame:
     """Tasks in which an anchor probes a block of the documents that chose it."""
     followers = listed.where(F.col("doc_id") != F.col("anchor")).select("doc_id", "anchor", "n_shingles")
-    blocks = stage(_in_blocks(followers, ["anchor"], block_shingles), "anchor_blocks")
+    blocks = stage(_in_blocks(followers, ["anchor"], block_shingles, ANCHOR_BLOCK_DOCUMENTS), "anchor_blocks")
     anchors = blocks.select("block", F.col("anchor").alias("doc_id")).distinct()
     return (
         blocks.select("block", "doc_id", F.lit(False).alias("probes"))
@@ -135,7 +137,7 @@ def _block_tasks(listed: DataFrame, anchor_links: DataFrame, block_shingles: int
     linked = anchor_links.select(F.col("target").alias("doc_id"), F.lit(True).alias("linked")).distinct()
     is_settled = F.col("linked").isNotNull() | (F.col("doc_id") == F.col("anchor"))
     marked = stage(listed.join(linked, "doc_id", "left").withColumn("settled", is_settled), "settled")
-    blocks = _in_blocks(marked, ["anchor", "settled"], block_shingles)
+    blocks = _in_blocks(marked, ["anchor", "settled"], block_shingles, BLOCK_DOCUMENTS)
     blocks = stage(blocks.select("doc_id", "block", "lists"), "blocks")
 
     # Lists pair whole camps first, so that the many blocks of one settled group are never paired with each other.
@@ -160,8 +162,8 @@ def _block_tasks(listed: DataFrame, anchor_links: DataFrame, block_shingles: int
     )
 
 
-def _in_blocks(docs: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
-    load = F.sum(F.greatest("n_shingles", F.lit(block_shingles // BLOCK_DOCUMENTS)))
+def _in_blocks(docs: DataFrame, keys: list[str], block_shingles: int, block_documents: int) -> DataFrame:
+    load = F.sum(F.greatest("n_shingles", F.lit(block_shingles // block_documents)))
     sized = with_group_totals(docs, keys, "doc_id", n_parts=F.ceil(load / block_shingles))
     return sized.withColumn("block", F.struct(*keys, F.pmod(F.xxhash64("doc_id"), "n_parts").alias("part")))
 
