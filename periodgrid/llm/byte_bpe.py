@@ -79,7 +79,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()))
     number = partial(_number_words, vocabulary.pattern, ranks, DICTIONARY_BYTES)
-    numbered = map_rows(texts.coalesce(_task_count(docs)), number, NUMBERED)
+    numbered = map_rows(texts.coalesce(_task_count(docs)), number, NUMBERED, read_first=True)
 
     def fold_all(rank_map: Column) -> Column:
         def ids(word: Column) -> Column:
@@ -89,7 +89,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return F.transform("new_words", ids)
 
     folded = numbered.select("doc_id", "fresh", "codes", let(literal_rank_map(vocabulary), fold_all).alias("new_ids"))
-    return map_batches(folded, partial(_string_together, arrow_schema(ENCODED)), ENCODED)
+    return map_batches(folded, partial(_string_together, arrow_schema(ENCODED)), ENCODED, read_first=True)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:

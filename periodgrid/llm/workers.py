@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -35,13 +36,23 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str | StructType
+    rows: DataFrame,
+    step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+    read_first: bool = False,
 ) -> DataFrame:
+    """Stream each partition through ``step`` as Arrow batches.
+
+    With ``read_first`` a worker takes in its whole partition, compressed, before it answers. That is for
+    partitions of bounded size with heavy traffic both ways, as a socket that is full in both directions can stall.
+    """
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(lambda batches: step(_held_compressed(batches) if read_first else batches), schema)
 
 
-def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, read_first: bool = False
+) -> DataFrame:
     """Stream each partition through ``step`` as tuples. Only a few rows are Python objects at any time."""
     layout = arrow_schema(schema)
 
@@ -55,7 +66,7 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]]
         if pending:
             yield record_batch(zip(*pending), layout)
 
-    return map_batches(rows.toDF(*(f"field_{place}" for place in range(len(rows.columns)))), run, schema)
+    return map_batches(rows.toDF(*(f"field_{place}" for place in range(len(rows.columns)))), run, schema, read_first)
 
 
 def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -69,3 +80,17 @@ def arrow_schema(schema: str) -> pa.Schema:
 
 def record_batch(columns: Iterable, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, layout)], schema=layout)
+
+
+def _held_compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slices = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+    held = deque(map(_compressed, slices))
+    while held:
+        yield from pa.ipc.open_stream(held.popleft(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
+def _compressed(batch: pa.RecordBatch) -> bytes:
+    sink, options = io.BytesIO(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue()
