@@ -198,7 +198,7 @@ class _Dictionary(dict):
 
 def _number_words(pattern: str, ranks: Broadcast, memory: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Per text: its words as numbers, and the words that are new. ``fresh`` marks the start of a dictionary."""
-    split = regex.compile(pattern).findall
+    split = partial(regex.compile(pattern).findall, concurrent=False)
     used = memory
     for doc_id, text in rows:
         fresh = used >= memory
