@@ -22,10 +22,10 @@ WITH holidays AS {holiday_dates}, base AS (
 )
 SELECT
     date, clinic_key, modality_key, clinic, modality,
-    CASE WHEN date IN (FROM holidays) THEN 0 ELSE coalesce(usual, 0) * coalesce(factor, 1) * 1.03 END AS budget_exams,
+    CASE WHEN is_holiday THEN 0 ELSE coalesce(usual, 0) * coalesce(factor, 1) * 1.03 END AS budget_exams,
     budget_exams * revenue / exams * 1.04 AS budget_revenue
 FROM (
-    SELECT *, isodow(date) AS weekday, month(date) AS month
+    SELECT *, isodow(date) AS weekday, month(date) AS month, date IN (FROM holidays) AS is_holiday
     FROM (SELECT *, DATE '2025-07-01' + CAST(unnest(range(365)) AS INTEGER) AS date FROM services)
 )
 LEFT JOIN weekdays USING (clinic_key, modality_key, weekday)
