@@ -38,10 +38,11 @@ def shuffle_load(rows: DataFrame, keys: Sequence[str]) -> ShuffleLoad:
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with over half a task's fair share and more than a trivial number of rows, and their ``pieces``.
+    """The largest keys with more than a trivial number of rows, and the number of ``pieces`` to cut each into.
 
-    However large the table is, there are fewer than two such keys per task.
+    Two per task are enough, however large the table is: no other key has over half a task's fair share.
     """
-    half_share = rows.select(F.count("*") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
-    pieces = F.ceil(F.col("count") / F.greatest(half_share, F.lit(TRIVIAL_ROWS), F.lit(1))).alias("pieces")
-    return rows.groupBy(*keys).count().select(*keys, pieces).where("pieces > 1")
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    pieces = F.least(F.ceil(F.col("count") / max(TRIVIAL_ROWS, 1)), F.lit(most))
+    largest = rows.groupBy(*keys).count().where(pieces > 1).orderBy(F.desc("count"), *keys).limit(most)
+    return largest.select(*keys, pieces.alias("pieces"))

@@ -19,7 +19,7 @@ from periodgrid.sources.database import Database
 from periodgrid.sources.queries import QueryRunner, read_query_files, run_query_files, spark_sql_runner, stage_tables
 from periodgrid.sources.tables import Source, Tables, federate, open_tables
 from periodgrid.sources.text_dates import DateFormats, warn_of_unreadable_dates, with_dates
-from periodgrid.storage import materialize, scratch_path
+from periodgrid.storage import scratch_path, stage
 
 QUERY_FOLDER = Path(__file__).parent / "source_queries"
 
@@ -102,7 +102,7 @@ def extract(
     """
     if fact is None:
         fact = fact_rows(tables, current.spanning(prior))
-    views = federate(tables, {"daily_fact": materialize(rename(fact, DELIVERED_NAMES))})
+    views = federate(tables, {"daily_fact": stage(rename(fact, DELIVERED_NAMES), "daily_fact")})
     run = spark_sql_runner(spark, views, {name: day.isoformat() for name, day in query_dates(current, prior).items()})
     return run_extracts(dict.fromkeys(EXTRACTS, run))
 

@@ -36,8 +36,8 @@ def shuffled_columns(node):
 
 @pytest.mark.parametrize("name", ["daily_fact", "month_end_run_rate", "snapshot_slice"])
 def test_the_whole_journal_is_shuffled_once(spark, odd_source, monkeypatch, name):
-    stored, materialize = [], extracts.materialize
-    monkeypatch.setattr(extracts, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    stored, stage = [], extracts.stage
+    monkeypatch.setattr(extracts, "stage", lambda rows, label: stored.append(rows) or stage(rows, label))
     result = JOBS[name](spark, odd_source)
     shuffles = list(shuffled_columns(physical_plan(stored[0] if stored else result)))
     assert [columns for columns in shuffles if "revenue" in columns and not {"date", "clinic_key"} & columns] == [
