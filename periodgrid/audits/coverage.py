@@ -24,9 +24,11 @@ from periodgrid.sources.tables import Source, open_tables
 def off_grid_budget(spark: SparkSession, source: Source) -> DataFrame:
     """Budget that matches no calendar day or listed name, and whether tidying its names would rescue it."""
     tables = open_tables(spark, source)
+    # Distinct days are bounded by the calendar, and broadcasting them keeps a dominant date out of any shuffle.
+    days = F.broadcast(reporting_days(tables).select("date"))
     # Summing per pair of names first leaves the name lookups a few rows per service.
     groups = (
-        flag_members(budget_rows(tables), reporting_days(tables).select("date"), "in_calendar")
+        flag_members(budget_rows(tables), days, "in_calendar")
         .groupBy("clinic", "modality", F.isnull("date").alias("undated"), "in_calendar")
         .agg(F.count("*").alias("row_count"), F.sum("budget_revenue").alias("budget_revenue"))
     )

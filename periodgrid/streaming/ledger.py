@@ -91,16 +91,24 @@ def stream_posting_monitor(
 ) -> DataFrame:
     """Charges and credits per modality over 24-hour windows, to spot a stalled or runaway billing run.
 
-    The state is four small rows per day and modality, however many lines are posted.
+    The state is four small rows per day and modality, however many lines are posted. Lines are summed per
+    exam before they meet the catalogue, so a dominant exam costs one row per window and task.
     """
     job = StreamJob(spark, "posting_monitor", source, target, pace)
-    windows = job.table(POSTING_WINDOWS)
+    windows, measures = job.table(POSTING_WINDOWS), ["line_count", "charges", "credits"]
+    typed_exams = catalogue(job.tables).where(F.isnotnull("modality_key"))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return sum_by(rows, POSTING_WINDOWS.keys, measures)
+
+    def add(lines: DataFrame, batch: int) -> None:
+        per_exam = sum_by(lines, ["window_start", F.col("jo_ref_key").alias("ex_serial")], measures)
+        windows.merge(add_up(per_exam.join(typed_exams, "ex_serial")), add_up, step=f"batch-{batch}")
+
     lines = (
         job.stream("account_journal")
-        .join(catalogue(job.tables).where(F.isnotnull("modality_key")), F.col("jo_ref_key") == F.col("ex_serial"))
         .withColumns({"charges": F.greatest("jo_amount", F.lit(0)), "credits": F.least("jo_amount", F.lit(0))})
         .withColumns({"line_count": F.lit(1), "window_start": F.window("jo_posted", "24 hours", "6 hours").start})
     )
-    totals = sum_by(lines, POSTING_WINDOWS.keys, ["line_count", "charges", "credits"])
-    job.run(totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: windows.upsert(rows)))
+    job.run(lines.writeStream.foreachBatch(add))
     return windows.read()
