@@ -103,8 +103,8 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every page's visible text, without the lines that are on over 5% of its host's pages."""
+    """Every page's visible text, without the lines that are on over 2% of its host's pages and on three at least."""
     pages = read_table(spark, sf_dir, "pages").select(
         "page_id", urls.host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
     )
-    return drop_boilerplate(pages, F.col("host"))
+    return drop_boilerplate(pages, F.col("host"), ratio=0.02, min_pages=3)

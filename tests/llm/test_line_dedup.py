@@ -78,6 +78,6 @@ def test_the_sample_pages_match_brute_force(spark):
     pages = rows_of(
         read_table(spark, folder, "pages").select("page_id", host(F.col("url")), visible_text(F.col("html")))
     )
-    expected = list(brute_force(pages, 0.05, 5))
+    expected = list(brute_force(pages, 0.02, 3))
     assert rows_of(pages_without_boilerplate(spark, folder)) == expected
     assert sum(row[3] for row in expected) > 0
