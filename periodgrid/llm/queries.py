@@ -20,7 +20,7 @@ from periodgrid.llm.sketches import Similarity
 from periodgrid.llm.token_counts import count_tokens
 from periodgrid.llm.transducer import PieceModel
 from periodgrid.llm.warc import WarcCollection, resolve_revisits
-from periodgrid.storage import scratch_path
+from periodgrid.storage import scratch_path, stage
 
 GOOD_FROM_SCORE = 0.3
 CONTEXT_TOKENS = 4096
@@ -107,4 +107,4 @@ def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = read_table(spark, sf_dir, "pages").select(
         "page_id", urls.host(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text")
     )
-    return drop_boilerplate(pages, F.col("host"), ratio=0.02, min_pages=3)
+    return drop_boilerplate(stage(pages, "page_texts"), F.col("host"), ratio=0.02, min_pages=3)
