@@ -56,4 +56,4 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
 def test_an_empty_corpus(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.count() == 0
+    assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"] and result.count() == 0
