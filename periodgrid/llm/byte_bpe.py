@@ -11,9 +11,11 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodgrid.llm.columns import let, text_or_empty
-from periodgrid.llm.workers import ROWS_AT_ONCE, arrow_schema, map_batches, map_rows
+from periodgrid.llm.workers import arrow_schema, map_batches, map_rows
 
 # How the public byte-level vocabularies cut a text into words; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -213,22 +215,33 @@ def _number_words(pattern: str, ranks: Broadcast, memory: int, rows: Iterator[tu
 
 def _string_together(layout: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace word numbers by ids. Rows arrive in the order of `_number_words`, as no shuffle lies between."""
-    known: list[bytes] = []
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            rows = batch.slice(start, ROWS_AT_ONCE)
-            packed = []
-            for fresh, codes, new_ids in zip(rows["fresh"].to_pylist(), rows["codes"].to_pylist(), rows["new_ids"]):
-                if fresh:
-                    known = []
-                known += _packed(new_ids.values)
-                packed.append(b"".join(map(known.__getitem__, memoryview(codes).cast("i"))))
+        fresh = batch["fresh"].to_pylist()
+        starts = [row for row, restarts in enumerate(fresh) if restarts or row == 0]
+        for start, stop in pairwise([*starts, batch.num_rows]):
+            if fresh[start]:
+                known = _WordIds()
+            rows = batch[start:stop]
+            known.extend(rows["new_ids"].flatten())
+            packed = list(map(known.packed, rows["codes"].to_pylist()))
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             token_ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"), layout[1].type)
             yield pa.record_batch([rows["doc_id"], token_ids, pa.array(packed, pa.binary())], schema=layout)
 
 
-def _packed(id_lists: pa.ListArray) -> list[bytes]:
-    ids = id_lists.flatten().to_numpy().astype("<u4").tobytes()
-    ends = (4 * np.cumsum(id_lists.value_lengths().to_numpy())).tolist()
-    return [ids[start:end] for start, end in zip([0, *ends], ends)]
+class _WordIds:
+    """The ids of all numbered words, end to end."""
+
+    def __init__(self) -> None:
+        self.ids, self.bounds = array("i"), array("q", [0])
+
+    def extend(self, words: pa.ListArray) -> None:
+        self.bounds.frombytes((len(self.ids) + np.cumsum(words.value_lengths().to_numpy(), dtype=np.int64)).tobytes())
+        self.ids.frombytes(words.flatten().to_numpy().tobytes())
+
+    def packed(self, codes: bytes) -> bytes:
+        numbers, bounds = np.frombuffer(codes, np.int32), np.frombuffer(self.bounds, np.int64)
+        ends = bounds[1:].take(numbers)
+        sizes = ends - bounds.take(numbers)
+        shifts = (ends - sizes.cumsum()).repeat(sizes)
+        return np.frombuffer(self.ids, np.int32).take(shifts + np.arange(len(shifts))).astype("<u4").tobytes()
