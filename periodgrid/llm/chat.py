@@ -16,11 +16,13 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodgrid.llm.columns import text_or_empty
+from periodgrid.llm.hot_keys import lookup
 from periodgrid.llm.workers import map_rows
+from periodgrid.storage import stage
 
 FORMATTED = (
     "conv_id long, section long, part int, formatted string, loss_mask array<struct<start: int, stop: int>>,"
@@ -103,33 +105,46 @@ def format_chats(
 ) -> DataFrame:
     """Render ``turns`` (conv_id, turn, role, text) as ``formatted`` text with a ``loss_mask`` of code-point spans.
 
-    An ordinary conversation gives one row. So that none has to fit in one task or row, every
-    ``section_turns`` turn numbers form a section, and a section is cut into parts after ``part_chars``
-    characters, between turns. The rows in order of (section, part), null last, add up to the conversation.
+    A conversation of up to ``part_chars`` characters gives one row, marked as ``whole``. So that a longer one need
+    not fit in one task or row, every ``section_turns`` of its turn numbers form a section, and a section is cut
+    into parts after ``part_chars`` characters, between turns. Its rows in order of (section, part), null last,
+    add up to the conversation.
 
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text, and repeated
     rows are repeated turns. A null id is a conversation. Other columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / section_turns).alias("section"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
+        F.col("conv_id").cast("long"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
     )
-    order = ["conv_id", "section", F.col("turn").asc_nulls_last(), "role", "text"]
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*order)
-    return map_rows(ordered, partial(_format_sections, template, part_chars), FORMATTED)
+    sizes = rows.groupBy("conv_id").agg(F.sum(F.length("role") + F.length("text") + 1).alias("size"))
+    oversized = stage(sizes.where(F.col("size") > part_chars).select("conv_id"), "long_chats")
+
+    def render(how: str, section: Column) -> DataFrame:
+        chosen = lookup(rows, oversized, ["conv_id"], F.struct("turn", "text"), how)
+        sections = chosen.select("conv_id", section.cast("long").alias("section"), "turn", "role", "text")
+        order = ["conv_id", "section", F.col("turn").asc_nulls_last(), "role", "text"]
+        ordered = sections.repartition("conv_id", "section").sortWithinPartitions(*order)
+        return map_rows(ordered, partial(_format_sections, template, part_chars), FORMATTED)
+
+    # The mark is a constant of each branch, so a reader that filters on it runs only that branch.
+    whole = render("left_anti", F.lit(0)).withColumn("whole", F.lit(True))
+    divided = render("left_semi", F.floor(F.col("turn") / section_turns)).withColumn("whole", F.lit(False))
+    return whole.unionByName(divided)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation: counts and SHA-256 digests of the parsed turns, and of the unescaped text under the mask.
 
-    A digest is sequential by nature, so a conversation's parts stream through one task, one at a time.
+    Whole conversations are read where they lie. A digest is sequential by nature, so the parts of a divided one
+    stream through one task, one at a time.
     """
+
+    def digest(rows: DataFrame) -> DataFrame:
+        return map_rows(rows.select("conv_id", "formatted", "loss_mask"), partial(_digest, template), DIGESTS)
+
     order = ["conv_id", F.col("section").asc_nulls_last(), "part"]
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
-    return map_rows(ordered.select("conv_id", "formatted", "loss_mask"), partial(_digest, template), DIGESTS)
+    divided = formatted.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions(*order)
+    return digest(formatted.where("whole")).unionByName(digest(divided))
 
 
 def _escape(conflict: str, content: str) -> str:

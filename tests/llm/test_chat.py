@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from periodgrid.llm.chat import ChatSyntaxError, ChatTemplate, Turn, format_chats, read_back
-from tests.llm.support import prose, with_clashing_columns
+from periodgrid.storage import stage
+from tests.llm.support import plan_of, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -72,5 +73,16 @@ def test_odd_rows_and_a_conversation_that_spans_many_parts(spark):
     assert found[1][5] == sum(len(part.formatted) for part in parts)
 
 
+def test_only_divided_conversations_are_gathered_to_be_read_back(spark):
+    # Each turn counts as 20 characters, so the first conversation is exactly at the limit.
+    turn = ("assistant", "😀" * 10)
+    rows = [(1, number, *turn) for number in (-3, 5000, None)] + [(2, 700 * number, *turn) for number in range(4)]
+    formatted = format_chats(frame(spark, TURNS, rows), part_chars=60)
+    assert rows_of(formatted, "conv_id", "whole") == [(1, True), (2, False), (2, False), (2, False)]
+    assert plan_of(read_back(formatted.where("whole"))).count("Exchange hashpartitioning") == 1
+    scattered = stage(formatted.repartition(3), "formatted")
+    assert [row[:5] for row in rows_of(read_back(scattered))] == [digests(1, [turn] * 3), digests(2, [turn] * 4)]
+
+
 def test_an_empty_table(spark):
     assert read_back(format_chats(frame(spark, TURNS, []))).count() == 0
