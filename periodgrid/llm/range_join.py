@@ -51,11 +51,15 @@ def embedding_duplicates(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    members = _members(vectors)
-    points = members.where(F.col("vec_id") == F.col("node")).where("usable")
-    points = points.select("node", "weight", "label", F.size("embedding").alias("dimensions"), "embedding")
+    rows = _one_per_id(vectors)
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    usable = rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
+    usable = usable.withColumn("dimensions", F.size("embedding"))
+    copies = _copies(usable)
+    points = _with_nodes(usable, copies).where(F.col("vec_id") == F.col("node"))
+    points = points.select("node", "weight", "label", "dimensions", "embedding")
     radius = math.sqrt(2 - 2 * threshold)
-    pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(points, radius, cell_rows, max_pivots))
+    pivots = vectors.sparkSession.sparkContext.broadcast(_choose_pivots(usable, radius, cell_rows, max_pivots))
     schema = f"{points.schema.toDDL()}, cell int, probed array<int>"
     placed = stage(map_rows(points, partial(_place, pivots, radius), schema), "cells")
 
@@ -64,7 +68,8 @@ def embedding_duplicates(
     components = connected_components(found.select("node", "partner"))
     per_point = stage(counts.join(components, "node", "left"), "linked_points")
     component = F.coalesce("component_id", "node")
-    return lookup(members.select("vec_id", "node", "weight"), per_point, ["node"], "vec_id").select(
+    members = stage(_with_nodes(rows.select("vec_id"), copies), "members")
+    return lookup(members, per_point, ["node"], "vec_id").select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
         component.alias("component_id"),
@@ -72,25 +77,37 @@ def embedding_duplicates(
     )
 
 
-def _members(vectors: DataFrame) -> DataFrame:
-    """Every vector, with the least id (``node``) and the number (``weight``) of those identical to it."""
-    content = F.max(F.struct(F.col("label").cast("string").alias("label"), "embedding")).alias("content")
-    rows = vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(content).select("vec_id", "content.*")
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    rows = rows.where(F.col("vec_id").isNotNull()).withColumn("usable", F.coalesce(usable, F.lit(False)))
-    # Two hashes under different seeds make a 128-bit fingerprint. An unusable vector is identical to no other.
-    identity = "label", "embedding", F.when(~F.col("usable"), F.col("vec_id"))
-    halves = {half: F.xxhash64(F.lit(half), *identity) for half in ("high", "low")}
-    rows = stage(rows.withColumns(halves), "vectors")
-    return stage(with_group_totals(rows, list(halves), "vec_id", node=F.min("vec_id"), weight=F.count("*")), "vectors")
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """(vec_id, label, embedding) with each id once. Only the vectors of repeated ids are shuffled."""
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding")
+    rows = rows.where(F.col("vec_id").isNotNull())
+    repeated = stage(rows.groupBy("vec_id").count().where("count > 1").select("vec_id"), "repeated_ids")
+    single, rivals = (lookup(rows, repeated, ["vec_id"], "embedding", how) for how in ("left_anti", "left_semi"))
+    greatest = rivals.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("content"))
+    return single.unionByName(greatest.select("vec_id", "content.*"))
+
+
+def _copies(usable: DataFrame) -> DataFrame:
+    """The vectors that have identical ones, with the least id (``node``) and the number (``weight``) of them all."""
+    # Two hashes under different seeds make a 128-bit fingerprint.
+    halves = {half: F.xxhash64(F.lit(half), "label", "embedding") for half in ("high", "low")}
+    fingerprints = stage(usable.withColumns(halves).select("vec_id", *halves), "fingerprints")
+    totals = {"node": F.min("vec_id"), "weight": F.count("*")}
+    copies = with_group_totals(fingerprints, list(halves), "vec_id", having=F.col("weight") > 1, **totals)
+    return stage(copies.drop(*halves), "copies")
+
+
+def _with_nodes(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add ``node`` and ``weight``. A vector without copies stands for itself."""
+    alone = {"node": F.coalesce("node", "vec_id"), "weight": F.coalesce("weight", F.lit(1))}
+    return lookup(rows, copies, ["vec_id"], "vec_id").withColumns(alone)
 
 
 def _choose_pivots(points: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> dict[int, np.ndarray]:
     """Unit pivots by number of dimensions. Each is the centre of a sampled vector's neighbours, one for a crowd."""
     largest = points.groupBy("label", "dimensions").count().agg(F.max("count")).first()[0] or 0
     n_pivots = min(math.ceil(largest / cell_rows), max_pivots)
-    sample = points.orderBy(F.xxhash64("node")).limit(n_pivots * SAMPLE_PER_PIVOT).toArrow()
+    sample = points.orderBy(F.xxhash64("vec_id")).limit(n_pivots * SAMPLE_PER_PIVOT).toArrow()
     pivots = {}
     for dimensions in set(sample["dimensions"].to_pylist()):
         unused = _unit(_matrix(sample["embedding"].filter(sample["dimensions"].to_numpy() == dimensions)))
