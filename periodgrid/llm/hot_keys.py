@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 # One bit of a long for each. Adaptive execution splits a salted partition further if it is still too large.
 SALTS = 64
 BROADCAST_BYTES = 16 << 20
+# A Bloom filter has at most this many 64-bit words. With under four bits for each key it would stop too few rows.
+FILTER_WORDS = 1 << 19
+FILTER_KEYS = 16 * FILTER_WORDS
 
 
 def with_group_totals(
@@ -40,13 +44,23 @@ def with_group_totals(
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | Column, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table``, by a broadcast if that measures small enough and else by salted keys."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    """Join ``rows`` to a stored ``table``, moving few of them. ``how`` is inner, left, left_semi or left_anti.
+
+    A table that measures small enough is broadcast. Of a larger one a Bloom filter of fixed size is, and only the
+    rows that pass it are shuffled, by salted keys. If the table would flood the filter, all rows are. The result
+    is the same each way. ``rows`` is read up to three times, so it should be cheap or stored.
+    """
+    n_keys, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (size or 0) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
-    salted = rows.withColumn("salt", _salt(spread_by))
-    copies = join_null_safe(salted.select(*keys, "salt").distinct(), table, keys)
-    return join_null_safe(salted, copies, [*keys, "salt"], how).drop("salt")
+    if n_keys > FILTER_KEYS:
+        return _salted_join(rows, table, keys, spread_by, how)
+    candidates, unmatched = _screen(rows, table, keys)
+    joined = _salted_join(candidates, table, keys, spread_by, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    blanks = (F.lit(None).cast(field.dataType) for field in joined.schema[len(rows.columns) :])
+    return joined.union(unmatched.select("*", *blanks))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -56,6 +70,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str | Column, how: str
+) -> DataFrame:
+    salted = rows.withColumn("salt", _salt(spread_by))
+    copies = join_null_safe(salted.select(*keys, "salt").distinct(), table, keys)
+    return join_null_safe(salted, copies, [*keys, "salt"], how).drop("salt")
+
+
+def _screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match, and those that surely have none. A key sets three bits of one word."""
+    digest = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    words = table.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    passes = F.coalesce("filter_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)
+
+
 def _salt(spread_by: str | Column) -> Column:
     """A function of the row's content, so a retried task sends every row where its first attempt did."""
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")

@@ -3,8 +3,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from periodgrid.llm import hot_keys
 from periodgrid.llm.components import connected_components
-from periodgrid.llm.hot_keys import lookup, with_group_totals
+from periodgrid.llm.hot_keys import join_null_safe, lookup, with_group_totals
 from tests.llm.support import least_reachable
 from tests.support import frame, rows_of, session_settings
 
@@ -27,6 +28,25 @@ def test_one_key_that_arrives_in_one_partition_is_spread(spark, no_broadcasts, w
     assert sum(loads) == 20_000 and max(loads) < 6_000
 
 
+@pytest.mark.parametrize("limits", [{}, {"FILTER_WORDS": 1}, {"FILTER_KEYS": 0}], ids=["filter", "flooded", "none"])
+def test_a_large_lookup_equals_a_plain_join_whatever_its_filter_lets_pass(spark, no_broadcasts, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(hot_keys, name, value)
+    rows = spark.range(300).select("id", F.nullif(F.col("id") % 200, F.lit(7)).cast("int").alias("key"))
+    table = spark.range(0, 250, 7).select(F.nullif("id", F.lit(14)).alias("key"), F.array("id").alias("value"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        found, expected = lookup(rows, table, ["key"], "id", how), join_null_safe(rows, table, ["key"], how)
+        assert found.dtypes == expected.dtypes and rows_of(found) == rows_of(expected)
+
+
+def test_a_large_lookup_shuffles_little_more_than_the_rows_that_match(spark, no_broadcasts, monkeypatch):
+    moved, join = [], hot_keys._salted_join
+    monkeypatch.setattr(hot_keys, "_salted_join", lambda rows, *rest: moved.append(rows.count()) or join(rows, *rest))
+    monkeypatch.setattr(hot_keys, "FILTER_WORDS", 2048)
+    assert lookup(spark.range(100_000), spark.range(0, 100_000, 10), ["id"], "id", "left_anti").count() == 90_000
+    assert 10_000 <= moved[0] < 12_000
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     draw = random.Random(1)
     chain = draw.sample(range(100), 100)
