@@ -19,6 +19,8 @@ from periodgrid.storage import Folder, scratch_path
 PACKAGE = Path(__file__).resolve().parents[1]
 ARCHIVE = f"{PACKAGE.name}-workers.zip"
 ROWS_AT_ONCE = 256
+# By default Spark sends 10,000 whole texts at once, and the executor and the worker each keep room for them.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 _SHIPPING = threading.Lock()
 
 
@@ -41,12 +43,15 @@ def map_batches(
     schema: str,
     read_first: bool = False,
 ) -> DataFrame:
-    """Stream each partition through ``step`` as Arrow batches.
+    """Stream each partition through ``step`` as Arrow batches, which are small unless the session sets their size.
 
     With ``read_first`` a worker takes in its whole partition, compressed, before it answers. That is for
     partitions of bounded size with heavy traffic both ways, as a socket that is full in both directions can stall.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(lambda batches: step(_held_compressed(batches) if read_first else batches), schema)
 
 
@@ -85,6 +90,7 @@ def record_batch(columns: Iterable, layout: pa.Schema) -> pa.RecordBatch:
 def _held_compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slices = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, ROWS_AT_ONCE))
     held = deque(map(_compressed, slices))
+    pa.default_memory_pool().release_unused()
     while held:
         yield from pa.ipc.open_stream(held.popleft(), options=pa.ipc.IpcReadOptions(use_threads=False))
 

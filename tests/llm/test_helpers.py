@@ -1,9 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from periodgrid.llm import hot_keys
+from periodgrid.llm import hot_keys, workers
 from periodgrid.llm.components import connected_components
 from periodgrid.llm.hot_keys import join_null_safe, lookup, with_group_totals
 from tests.llm.support import least_reachable
@@ -47,6 +48,15 @@ def test_a_large_lookup_shuffles_little_more_than_the_rows_that_match(spark, no_
     assert 10_000 <= moved[0] < 12_000
 
 
+def test_long_texts_reach_a_worker_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_rows": [batch.num_rows], "n_bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(400, numPartitions=1).select(F.lpad(F.col("id").cast("string"), 50_000, "x").alias("text"))
+    n_rows, n_bytes = zip(*rows_of(workers.map_batches(texts, sizes, "n_rows long, n_bytes long")))
+    assert sum(n_rows) == 400 and max(n_bytes) < workers.BATCH_BYTES + 100_000
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     draw = random.Random(1)
     chain = draw.sample(range(100), 100)
