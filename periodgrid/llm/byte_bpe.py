@@ -20,12 +20,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodgrid.llm.columns import let, text_or_empty
+from periodgrid.llm.word_split import WordSplitter, too_new_for_tiktoken
 from periodgrid.llm.workers import arrow_schema, map_batches, map_rows
 
 # How the public byte-level vocabularies cut a text into words; merges never cross a cut.
@@ -80,7 +80,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()))
-    number = partial(_number_words, vocabulary.pattern, ranks, DICTIONARY_BYTES)
+    number = partial(_number_words, vocabulary.pattern, too_new_for_tiktoken(), ranks, DICTIONARY_BYTES)
     numbered = map_rows(texts.coalesce(_task_count(docs)), number, NUMBERED, read_first=True)
 
     def fold_all(rank_map: Column) -> Column:
@@ -198,9 +198,9 @@ class _Dictionary(dict):
         return code
 
 
-def _number_words(pattern: str, ranks: Broadcast, memory: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _number_words(pattern: str, too_new: str, ranks: Broadcast, memory: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Per text: its words as numbers, and the words that are new. ``fresh`` marks the start of a dictionary."""
-    split = partial(regex.compile(pattern).findall, concurrent=False)
+    split = WordSplitter(pattern, too_new)
     used = memory
     for doc_id, text in rows:
         fresh = used >= memory

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from periodgrid.llm import byte_bpe
 from periodgrid.llm.byte_bpe import Vocabulary, decode, encode, merge_by_heap
 from periodgrid.llm.queries import BYTE_RANKS, token_digests, tokenizer_file
+from periodgrid.llm.word_split import WordSplitter, too_new_for_tiktoken
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample_rows, with_clashing_columns
 from tests.support import data_folder, frame, rows_of
 
@@ -56,6 +57,19 @@ def test_ties_and_merges_that_outrank_their_parts(spark):
         assert word in shuffled.ranks or merge_by_heap(word, shuffled.ranks) == ids
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_character_falls_in_the_class_that_the_library_gives_it(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matched = library_encoder(Vocabulary(dict(zip(SINGLE_BYTES, range(256))), pattern))(text)
+    assert set(WordSplitter(pattern, too_new_for_tiktoken())(text)) ^ set(bytes(matched).decode()) == set()
+
+
+def test_the_newest_letters_and_digits_are_encoded_like_the_library(spark, vocabulary):
+    texts = [f"it{new}'s {new}'ll 1{new}... 😀{new}." for new in "\u088f\ua7ce\U00011de0\U000323b0\U00010d50"]
+    found = rows_of(encode(documents(spark, texts), vocabulary), "doc_id", "token_ids")
+    assert found == list(enumerate(map(library_encoder(vocabulary), texts)))
+
+
 def test_decoding_keeps_broken_utf8_and_skips_unknown_ids(spark):
     vocabulary = Vocabulary(dict(zip(SINGLE_BYTES, range(256))))
     ids = frame(spark, "ids array<int>", [([255, 0, None, -1, 999, 195],), ([],), (None,)])
