@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +77,16 @@ def stream_daily_fact(
     job = StreamJob(spark, "daily_fact", source, target, pace)
     fact = job.table(LIVE_FACT)
 
+    def condense(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return sum_by(lines, keys, ACTUALS, F.max("recorded_at").alias("recorded_at"))
+
     def add_up(rows: DataFrame) -> DataFrame:
         return sum_by(rows, SERVICE_DAY, ACTUALS, F.max("last_update").alias("last_update"))
 
     def add(lines: DataFrame, batch: int) -> None:
         fact.merge(add_up(lines.withColumnRenamed("recorded_at", "last_update")), add_up, step=f"batch-{batch}")
 
-    follow_lines(job, ["case_procedure", "account_journal"], fact, add, SERVICE, trailing_year(as_of))
+    follow_lines(job, ["case_procedure", "account_journal"], fact, add, SERVICE, trailing_year(as_of), condense)
     return fact.read()
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from periodgrid.streaming.runner import StreamJob
 
 LINES = {"case_procedure": procedures, "account_journal": journal_lines}
 PARENTS = ["account_transact", "case_event", "exams"]
+LINKS = ["at_serial", "ce_serial", "ex_serial"]
 
 
 def follow_lines(
@@ -26,11 +29,15 @@ def follow_lines(
     apply: Callable[[DataFrame, int], None],
     keys: Sequence[str],
     period: Period = ALL_DATES,
+    condense: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> None:
     """Hand each line of the ``streamed`` tables to ``apply`` once, in the first batch that can place it.
 
     ``apply`` must record its work as the step ``batch-<number>`` of ``table``. Lines that lack a parent row are
     parked and tried again in every batch, and new parent rows start a batch of their own.
+
+    A job that needs only totals gives ``condense``, which sums lines by the keys that it is handed. A batch then
+    stores one row for each place and for each set of missing parents, instead of every line.
     """
 
     def advance(lines: DataFrame, batch: int) -> None:
@@ -40,9 +47,12 @@ def follow_lines(
         folder = f"{job.target}/parked/{job.name}"
         if batch:
             parked = job.spark.read.parquet(f"{folder}/{(batch - 1) % 2}").where("waits")
-            lines = stack(lines, parked.select(*lines.columns))
-        looked_up = store(_with_parents(lines, job.tables), folder, str(batch % 2))
-        apply(looked_up.where(F.col("has_exam") & period.contains()).dropna(subset=list(keys)), batch)
+            lines = stack(lines, parked).select(*lines.columns)
+        is_wanted = reduce(and_, map(F.isnotnull, keys), period.contains())
+        looked_up = _with_parents(lines, job.tables).where(F.col("waits") | is_wanted)
+        if condense:
+            looked_up = condense(looked_up, ["waits", *LINKS, "date", *keys])
+        apply(store(looked_up, folder, str(batch % 2)).where("NOT waits"), batch)
 
     lines = (LINES[name]({name: job.stream(name)}) for name in streamed)
     no_links = (F.lit(None).cast("bigint").alias(link) for link in ("at_serial", "ce_serial"))
@@ -51,7 +61,7 @@ def follow_lines(
 
 
 def _with_parents(lines: DataFrame, tables: Tables) -> DataFrame:
-    """The lines with what is known of their place, and whether each ``waits`` for a row that may still come."""
+    """The lines with what is known of their place. One that ``waits`` for a row that may come keeps its links."""
     found = F.lit(True)
     billed = transactions(tables).select("at_serial", F.col("ce_serial").alias("billed"), found.alias("has_bill"))
     visits = cases(tables).select("ce_serial", "date", "clinic_key", found.alias("has_case"))
@@ -64,5 +74,6 @@ def _with_parents(lines: DataFrame, tables: Tables) -> DataFrame:
         .join(visits, "ce_serial", "left")
         .join(exams, "ex_serial", "left")
         .withColumn("waits", F.isnull("has_case") | F.isnull("has_exam"))
-        .drop("billed", "has_bill", "has_case")
+        .withColumns({link: F.when(F.col("waits"), F.col(link)) for link in LINKS})
+        .drop("billed", "has_bill", "has_case", "has_exam")
     )

@@ -9,7 +9,7 @@ from periodgrid.crosscheck import sql_for
 from periodgrid.jobs import JOBS
 from periodgrid.sinks.stepped import SteppedTable
 from periodgrid.streaming.budget import stream_budget_reached
-from periodgrid.streaming.ledger import stream_journal_ingest
+from periodgrid.streaming.ledger import stream_daily_fact, stream_journal_ingest
 from periodgrid.streaming.runner import Pace
 from periodgrid.streaming.visits import stream_clinic_sessions
 from tests.odd_tables import odd_tables
@@ -126,6 +126,25 @@ def test_a_line_waits_for_its_transaction_and_its_case(spark, tmp_path, name):
     assert revenue() == [(151,)]
 
 
+def test_a_batch_of_the_daily_fact_stores_totals_also_of_the_lines_that_wait(spark, tmp_path):
+    source = write_source(
+        tmp_path / "source",
+        exams=[(1, "US")],
+        case_event=[(1, "2025-01-05", "A"), (2, "2020-01-05", "A")],
+        account_transact=[(1, 1)],
+        case_procedure=[(serial, 1 + serial % 2, 1, 1, "2025-01-06") for serial in range(20)],
+        account_journal=[(day, 1, None, 2, "0.10", f"2025-01-{day}") for day in range(10, 30)],
+    )
+
+    def figures():
+        return rows_of(stream_daily_fact(spark, source, str(tmp_path)), "exams", "revenue", "last_update")
+
+    assert figures() == [(10, 0, "2025-01-06 00:00:00")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/parked/daily_fact/0"), "waits") == [(False,), (True,)]
+    deliver(source, "exams", [(2, "us")])
+    assert figures() == [(10, 2, "2025-01-29 00:00:00")]
+
+
 @pytest.mark.parametrize(
     ("name", "table", "early", "late"),
     [
