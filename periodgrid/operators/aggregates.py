@@ -41,9 +41,10 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows in each table, all counted in one query."""
+    """The number of rows in each table, all counted by one aggregation."""
+    marks = stack(*(rows.select(F.lit(place).alias("place")) for place, rows in enumerate(tables.values())))
     counts = (
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
+        F.struct(F.lit(name).alias("table_name"), F.count_if(F.col("place") == place).alias("row_count"))
+        for place, name in enumerate(tables)
     )
-    return stack(*counts)
+    return marks.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
