@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from periodgrid.llm.columns import let, text_or_empty
 from periodgrid.llm.word_split import WordSplitter, too_new_for_tiktoken
-from periodgrid.llm.workers import arrow_schema, map_batches, map_rows
+from periodgrid.llm.workers import arrow_schema, map_batches, map_rows, set_if_unset
 
 # How the public byte-level vocabularies cut a text into words; merges never cross a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +42,8 @@ BYTES_PER_ENTRY = 120
 ID_BITS = 32
 NO_MERGE = 1 << 62
 SPREAD = 40_503
+# A plan's description spells out the rank map, and Spark keeps that text for every finished query.
+PLAN_TEXT_SETTING, PLAN_TEXT_LENGTH = "spark.sql.maxPlanStringLength", 256 << 10
 
 NUMBERED = "doc_id long, fresh boolean, codes binary, new_words array<array<int>>"
 ENCODED = "doc_id long, token_ids array<int>, packed_ids binary"
@@ -78,6 +80,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have no tokens; texts and words of any length are encoded whole. Each row gives one
     row, whatever its id, so repeated rows repeat and no rows give none. Other columns are ignored.
     """
+    set_if_unset(docs.sparkSession, PLAN_TEXT_SETTING, PLAN_TEXT_LENGTH)
     ranks = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()))
     number = partial(_number_words, vocabulary.pattern, too_new_for_tiktoken(), ranks, DICTIONARY_BYTES)

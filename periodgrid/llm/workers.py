@@ -37,6 +37,11 @@ def ship_package(spark: SparkSession) -> None:
         context.addPyFile(Folder(spark, scratch_path(spark, "package")).write(ARCHIVE, content.getvalue()))
 
 
+def set_if_unset(spark: SparkSession, setting: str, value: int) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def map_batches(
     rows: DataFrame,
     step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -50,8 +55,7 @@ def map_batches(
     """
     spark = rows.sparkSession
     ship_package(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    set_if_unset(spark, BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(lambda batches: step(_held_compressed(batches) if read_first else batches), schema)
 
 

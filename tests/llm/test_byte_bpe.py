@@ -12,7 +12,7 @@ from periodgrid.llm.byte_bpe import Vocabulary, decode, encode, merge_by_heap
 from periodgrid.llm.queries import BYTE_RANKS, token_digests, tokenizer_file
 from periodgrid.llm.word_split import WordSplitter, too_new_for_tiktoken
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample_rows, with_clashing_columns
-from tests.support import data_folder, frame, rows_of
+from tests.support import data_folder, frame, rows_of, session_settings
 
 SINGLE_BYTES = [bytes([value]) for value in range(256)]
 
@@ -43,7 +43,9 @@ def test_odd_rows_match_the_library_and_decode_to_their_text(spark, vocabulary,
     assert Counter((doc_id, tuple(ids), text) for doc_id, ids, text in found) == Counter(
         (doc_id, tuple(expected(text)), (text or "").encode()) for doc_id, text in rows
     )
-    assert "Exchange" not in plan_of(encoded)
+    assert len(plan_of(encoded)) <= byte_bpe.PLAN_TEXT_LENGTH
+    with session_settings(spark, {byte_bpe.PLAN_TEXT_SETTING: 1 << 30}):
+        assert "Exchange" not in plan_of(encoded)
 
 
 def test_ties_and_merges_that_outrank_their_parts(spark):
