@@ -34,7 +34,9 @@ ENTITIES = {
 }
 
 
-def drop_boilerplate(pages: DataFrame, site: Column, ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(
+    pages: DataFrame, site: Column, ratio: float = 0.05, min_pages: int = 5, *, copies_once: bool = False
+) -> DataFrame:
     """Remove each site's boilerplate from the column ``text``, and count it in ``n_dropped_lines``.
 
     A line, split at line feeds and compared exactly, is boilerplate if it is on more than ``ratio`` of the
@@ -44,8 +46,11 @@ def drop_boilerplate(pages: DataFrame, site: Column, ratio: float = 0.05, min_pa
     Every row is a page, repeated rows included, and every row is returned with all its columns. A null or
     empty text counts towards its site's pages and is returned as it is. Pages with a null site belong to no
     site and lose nothing. An existing ``n_dropped_lines`` is replaced. No rows give no rows.
+
+    With ``copies_once``, a site's rows that have the same set of lines with words count as one page, for each
+    line and in the site's total. Copying a text then never makes it boilerplate. All copies are still returned.
     """
-    found = boilerplate_lines(pages, site, ratio, min_pages)
+    found = boilerplate_lines(pages, site, ratio, min_pages, copies_once=copies_once)
     # A site has fewer than (its mean number of lines per page) / ratio of these, however many pages it has.
     per_site = found.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate"))
     rows = pack(pages, site=site, text=F.col("text"))
@@ -61,16 +66,19 @@ def drop_boilerplate(pages: DataFrame, site: Column, ratio: float = 0.05, min_pa
     return unpack(rows, text=F.col("clean"), n_dropped_lines=F.coalesce("lost", F.lit(0)).cast("long"))
 
 
-def boilerplate_lines(pages: DataFrame, site: Column, ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
-    """The boilerplate as (site, line_hash, pages, site_pages). Only counts of 64-bit hashes are shuffled."""
+def boilerplate_lines(
+    pages: DataFrame, site: Column, ratio: float = 0.05, min_pages: int = 5, *, copies_once: bool = False
+) -> DataFrame:
+    """The boilerplate as (site, line_hash, pages, site_pages). Only 64-bit hashes and their counts are shuffled."""
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
     lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD))
     hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    hashed = pages.where(site.isNotNull()).select(site.alias("site"), hashes.alias("hashes"))
+    if copies_once:
+        hashed = hashed.withColumn("hashes", F.sort_array("hashes")).distinct()
     # Every page also has the null line, so the same pass counts the site's pages.
-    marks = pages.where(site.isNotNull()).select(
-        site.alias("site"), F.explode(F.array_append(hashes, F.lit(None).cast("long"))).alias("line_hash")
-    )
+    marks = hashed.select("site", F.explode(F.array_append("hashes", F.lit(None).cast("long"))).alias("line_hash"))
     counts = marks.groupBy("site", "line_hash").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     counts = stage(counts, "line_counts")
     totals = counts.where(F.col("line_hash").isNull()).select("site", F.col("pages").alias("site_pages"))

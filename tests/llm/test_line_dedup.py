@@ -63,6 +63,14 @@ def test_very_long_repeated_pages(spark):
     assert rows_of(cleaned, "id", "text", "n_dropped_lines") == [(1, "own", 60_000), (2, "", 60_000), (2, "", 60_000)]
 
 
+def test_copies_counted_once_neither_make_nor_hide_boilerplate(spark):
+    texts = ["menu\none", "menu\ntwo", "end\n\nstory", *["story\nend"] * 20]
+    pages = frame(spark, PAGES, [(page, "a", text) for page, text in enumerate(texts)])
+    cleaned = drop_boilerplate(pages, F.col("host"), ratio=0.4, min_pages=2, copies_once=True)
+    assert rows_of(cleaned, "id", "text") == list(enumerate(["one", "two", *texts[2:]]))
+    assert "Python" not in plan_of(cleaned)
+
+
 def test_an_empty_table(spark):
     assert drop_boilerplate(frame(spark, PAGES, []), F.col("host")).count() == 0
 

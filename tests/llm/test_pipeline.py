@@ -53,6 +53,19 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert rows_of(results[-1].select("doc_id", text)) == [row[:2] for row in mixed]
 
 
+def test_a_text_on_a_third_of_the_rows_leaves_one_whole_document(spark, folder):
+    # Made-up documents, all with a footer. Every third is the same text of three lines.
+    footer, copied = prose(1000, 10), "\n".join(prose(seed, 80) for seed in (1001, 1002, 1003))
+    bodies = [prose(seed, 100) if seed % 3 else copied for seed in range(90)]
+    texts = [f"{body}\n{footer}" for body in bodies]
+    rows = [(doc_id, text, "en", "ab"[doc_id % 2], len(text)) for doc_id, text in enumerate(texts)]
+    docs = frame(spark, DOCUMENTS, rows)
+    for name, step in corpus_pipeline.STAGES[:3]:
+        docs = stage(step(spark, docs, folder), name)
+    others = [(doc_id, body) for doc_id, body in enumerate(bodies) if body != copied]
+    assert rows_of(docs, "doc_id", "text") == [(0, copied), *others]
+
+
 def test_an_empty_corpus(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
