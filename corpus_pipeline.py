@@ -38,11 +38,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and drop the documents that were nothing else.
 
+    A line goes if it is in more than 1% of its source's documents and in at least five. The share is low because
+    a source has many different footers and notices, each in few of its documents.
+
     The source stands for the host. ``n_chars`` is recounted, and a column ``n_dropped_lines`` is not passed on.
     Null and empty texts, rows without a source and lines exactly at the ratio stay. Copies of a text count once
     in their source, so a much-copied document is not taken for boilerplate and the next stage can keep one of them.
     """
-    cleaned = drop_boilerplate(docs, F.col("source"), copies_once=True)
+    cleaned = drop_boilerplate(docs, F.col("source"), ratio=0.01, min_pages=5, copies_once=True)
     cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD)).drop("n_dropped_lines")
 

@@ -66,6 +66,20 @@ def test_a_text_on_a_third_of_the_rows_leaves_one_whole_document(spark, folder):
     assert rows_of(docs, "doc_id", "text") == [(0, copied), *others]
 
 
+def test_a_line_goes_if_over_one_percent_and_at_least_five_of_a_sources_documents_have_it(spark, folder):
+    # Made-up sources: their documents, how many of those have the notice, and whether it is boilerplate there.
+    sources = {"over": (400, 5, True), "at": (500, 5, False), "few": (100, 4, False)}
+    rows, expected = [], []
+    for source, (n_docs, n_notices, goes) in sources.items():
+        for number in range(n_docs):
+            body = f"story {number}"
+            text = f"{body}\nnotice" if number < n_notices else body
+            expected.append((len(rows), body if goes else text))
+            rows.append((len(rows), text, "en", source, len(text)))
+    cleaned = corpus_pipeline.remove_boilerplate(spark, frame(spark, DOCUMENTS, rows), folder)
+    assert rows_of(cleaned, "doc_id", "text") == expected
+
+
 def test_an_empty_corpus(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
