@@ -64,16 +64,19 @@ def _with_parents(lines: DataFrame, tables: Tables) -> DataFrame:
     """The lines with what is known of their place. One that ``waits`` for a row that may come keeps its links."""
     found = F.lit(True)
     billed = transactions(tables).select("at_serial", F.col("ce_serial").alias("billed"), found.alias("has_bill"))
-    visits = cases(tables).select("ce_serial", "date", "clinic_key", found.alias("has_case"))
+    visits = cases(tables).select(F.col("ce_serial").alias("visit"), "date", "clinic_key", found.alias("has_case"))
     exams = catalogue(tables).select("ex_serial", "modality_key", found.alias("has_exam"))
+    lines = lines.where("ex_serial IS NOT NULL")
+    # An outer join sends all null keys to one task. So procedures, which have no transaction, pass that join by,
+    # and lines that still lack their case are spread by their transaction.
+    is_own_visit = (F.coalesce("ce_serial", "at_serial") == F.col("visit")) & F.isnotnull("ce_serial")
     return (
-        lines.where("ex_serial IS NOT NULL")
-        .join(billed, "at_serial", "left")
+        stack(lines.where("at_serial IS NOT NULL").join(billed, "at_serial", "left"), lines.where("at_serial IS NULL"))
         .withColumn("ce_serial", F.coalesce("billed", "ce_serial"))
         .where("ce_serial IS NOT NULL OR (at_serial IS NOT NULL AND has_bill IS NULL)")
-        .join(visits, "ce_serial", "left")
+        .join(visits, is_own_visit, "left")
         .join(exams, "ex_serial", "left")
         .withColumn("waits", F.isnull("has_case") | F.isnull("has_exam"))
         .withColumns({link: F.when(F.col("waits"), F.col(link)) for link in LINKS})
-        .drop("billed", "has_bill", "has_case", "has_exam")
+        .drop("billed", "visit", "has_bill", "has_case", "has_exam")
     )
