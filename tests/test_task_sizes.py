@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from periodgrid.jobs import JOBS
 from periodgrid.sources.tables import federate, open_tables
 from periodgrid.streaming.placement import _with_parents
 from tests.support import session_settings, write_source
@@ -60,3 +61,14 @@ def test_streamed_lines_with_a_null_link_do_not_meet_in_one_task(spark, source,
     loads = [list(shuffle.mapStats().get().bytesByPartitionId()) for shuffle in shuffles_of(lines)]
     assert loads and all(max(load) <= sum(load) / 4 for load in loads)
     assert lines.selectExpr("count(*)", "count(date)", "count_if(NOT waits)").first() == (VISITS, placed, placed)
+
+
+def test_the_cells_of_the_snapshot_are_not_shuffled_to_meet_their_figures(spark, source):
+    snapshot = JOBS["comparison_snapshot"](spark, source)
+    grids = [
+        shuffle.getRuntimeStatistics().rowCount().get()
+        for shuffle in shuffles_of(snapshot)
+        if {"date", "clinic_key", "clinic"} <= (names := set(shuffle.schema().fieldNames()))
+        and "budget_exams" not in names
+    ]
+    assert max(grids) == 50 * 2 * 6
