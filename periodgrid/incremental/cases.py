@@ -74,5 +74,6 @@ def case_change_fact_delta(spark: SparkSession, source: Source) -> DataFrame:
         "account_transact": of_changed_cases("account_transact", "at_source_key"),
     }
     deltas = {f"{name}_delta": F.col(name) * F.col("sign") for name in ACTUALS}
-    totals = sum_by(activity_lines(federate(tables, affected)).withColumns(deltas), SERVICE_DAY, list(deltas))
+    lines = activity_lines(federate(tables, affected), few_cases=True)
+    totals = sum_by(lines.withColumns(deltas), SERVICE_DAY, list(deltas))
     return totals.where("exams_delta <> 0 OR revenue_delta <> 0")

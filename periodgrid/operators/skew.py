@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from periodgrid.session import shuffle_partitions
 # A task is overloaded if it gets this many times its fair share of rows, and more than a trivial number.
 OVERLOAD_FACTOR = 1.5
 TRIVIAL_ROWS = 50_000
+# A task can sort, join and sum this many narrow rows in a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+# Files smaller than this are not worth a scan to count their rows.
+TRIVIAL_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -37,6 +42,22 @@ def shuffle_load(rows: DataFrame, keys: Sequence[str]) -> ShuffleLoad:
     return ShuffleLoad(sum(loads) / tasks, max(loads, default=0))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Do the shuffle of a coming join on ``keys``, with as many tasks as keep each one's rows bounded.
+
+    Adaptive execution sizes tasks by compressed bytes, which lets millions of narrow rows meet in one. It is
+    still left in charge of a table that is small, and of one with a dominant key, which it can split.
+    """
+    spark = rows.sparkSession
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < TRIVIAL_BYTES:
+        return rows
+    load, least = shuffle_load(rows, keys), shuffle_partitions(spark)
+    tasks = ceil(load.fair_share * least / ROWS_PER_TASK)
+    if tasks <= min(least, spark.sparkContext.defaultParallelism) or load.busiest - load.fair_share > ROWS_PER_TASK:
+        return rows
+    return rows.repartition(max(tasks, least), *keys)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The largest keys with more than a trivial number of rows, and the number of ``pieces`` to cut each into.
 

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from periodgrid.functions.dates import day_of
 from periodgrid.functions.keys import normalize_key
 from periodgrid.operators.columns import project, stack
+from periodgrid.operators.skew import in_bounded_tasks
 from periodgrid.periods import ALL_DATES, Period
-from periodgrid.sources.tables import Tables
+from periodgrid.sources.tables import Tables, federate
 
 CLINIC = ["clinic_key"]
 MODALITY = ["modality_key"]
@@ -90,8 +91,18 @@ def revenue_lines(tables: Tables, keys: Sequence[str] = SERVICE, period: Period
     return _with_exam(journal_lines(tables).join(billed, "at_serial").drop("at_serial"), tables, keys)
 
 
-def activity_lines(tables: Tables, keys: Sequence[str] = SERVICE, period: Period = ALL_DATES) -> DataFrame:
-    """Procedures and postings together. They are stacked and not joined, so nothing multiplies."""
+def activity_lines(
+    tables: Tables, keys: Sequence[str] = SERVICE, period: Period = ALL_DATES, few_cases: bool = False
+) -> DataFrame:
+    """Procedures and postings together. They are stacked and not joined, so nothing multiplies.
+
+    The tasks that place the lines also begin to sum them, and hold nearly a total per line. So large
+    tables of lines are counted first, and joined in tasks of bounded size. With ``few_cases`` they are left
+    as they are, since Spark may then broadcast the cases and shuffle no line at all.
+    """
+    links = {} if few_cases else {"case_procedure": "cx_ce_serial", "account_journal": "jo_at_serial"}
+    divided = {name: in_bounded_tasks(tables[name].where(F.isnotnull(link)), [link]) for name, link in links.items()}
+    tables = federate(tables, divided)
     return stack(exam_lines(tables, keys, period), revenue_lines(tables, keys, period))
 
 

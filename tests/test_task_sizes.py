@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from periodgrid.jobs import JOBS
+from periodgrid.operators.aggregates import sum_by
+from periodgrid.operators.skew import in_bounded_tasks
 from periodgrid.sources.tables import federate, open_tables
 from periodgrid.streaming.placement import _with_parents
 from tests.support import session_settings, write_source
@@ -72,3 +74,29 @@ def test_the_cells_of_the_snapshot_are_not_shuffled_to_meet_their_figures(spark,
         and "budget_exams" not in names
     ]
     assert max(grids) == 50 * 2 * 6
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "lines"),
+    [
+        ("variance_driver_search", "models.gap_search", 2 * VISITS),
+    ],
+)
+def test_a_task_sums_a_bounded_number_of_lines(spark, source, monkeypatch, name, module, lines):
+    summed = []
+    monkeypatch.setattr("periodgrid.operators.skew.TRIVIAL_BYTES", 0)
+    monkeypatch.setattr("periodgrid.operators.skew.ROWS_PER_TASK", 200)
+    monkeypatch.setattr(f"periodgrid.{module}.sum_by", lambda rows, *rest: summed.append(rows) or sum_by(rows, *rest))
+    tables = open_tables(spark, source)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        JOBS[name](spark, federate(tables, {"exams": F.broadcast(tables["exams"])}))
+        loads = [load for _, load in summed[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == lines
+    assert max(loads) < 300
+
+
+def test_a_dominant_key_is_left_to_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr("periodgrid.operators.skew.TRIVIAL_BYTES", 0)
+    monkeypatch.setattr("periodgrid.operators.skew.ROWS_PER_TASK", 200)
+    rows = spark.range(VISITS).select(F.greatest("id", F.lit(VISITS // 3)).alias("key"))
+    assert in_bounded_tasks(rows, ["key"]) is rows
