@@ -82,6 +82,8 @@ def test_the_cells_of_the_snapshot_are_not_shuffled_to_meet_their_figures(spark,
         ("variance_driver_search", "models.gap_search", 2 * VISITS),
         ("snapshot_reconciled", "operators.comparison", 2 * VISITS),
         ("same_weekday_comparison", "reports.growth", 2 * VISITS),
+        # The first sitting loads July to September, 92 days.
+        ("fact_history_backfill", "incremental.facts", 2 * sum(n % 179 < 92 for n in range(VISITS))),
     ],
 )
 def test_a_task_sums_a_bounded_number_of_lines(spark, source, monkeypatch, name, module, lines):
