@@ -42,6 +42,11 @@ def revenue_totals(tables: Tables, period: Period) -> DataFrame:
 
 def drill_across(volume: DataFrame, revenue: DataFrame, how: str = "left") -> DataFrame:
     """Put revenue totals beside volume totals. ``how="full"`` also keeps revenue without volume."""
+    if how == "left":
+        # A plain join would drop null sites from the revenue's cases only, so each side would shuffle its own cases.
+        matches = [F.col(f"done.{key}").eqNullSafe(F.col(f"billed.{key}")) for key in SERVICE_DAY]
+        both = volume.alias("done").join(revenue.dropna(subset=SERVICE_DAY).alias("billed"), matches, how)
+        return both.select("done.*", *(f"billed.{name}" for name in revenue.columns if name not in SERVICE_DAY))
     return volume.join(revenue, SERVICE_DAY, how)
 
 

@@ -104,3 +104,9 @@ def test_a_dominant_key_is_left_to_adaptive_execution(spark, monkeypatch):
     monkeypatch.setattr("periodgrid.operators.skew.ROWS_PER_TASK", 200)
     rows = spark.range(VISITS).select(F.greatest("id", F.lit(VISITS // 3)).alias("key"))
     assert in_bounded_tasks(rows, ["key"]) is rows
+
+
+def test_volume_and_revenue_share_one_shuffle_of_the_cases(spark, source):
+    shuffles = shuffles_of(JOBS["daily_fact"](spark, source))
+    of_cases = [shuffle for shuffle in shuffles if {"ce_serial", "ce_site"} <= set(shuffle.schema().fieldNames())]
+    assert len({shuffle.mapStats().get().shuffleId() for shuffle in of_cases}) == 1
