@@ -29,6 +29,11 @@ SERVICE_DAY = ["date", *SERVICE]
 BUDGET_CELL = ["date", "clinic", "modality"]
 ACTUALS = ["exams", "revenue"]
 BUDGETS = ["budget_exams", "budget_revenue"]
+PARENT_LINKS = {
+    "case_procedure": "cx_ce_serial",
+    "account_transact": "at_source_key",
+    "account_journal": "jo_at_serial",
+}
 
 
 def cases(tables: Tables) -> DataFrame:
@@ -97,10 +102,11 @@ def activity_lines(
     """Procedures and postings together. They are stacked and not joined, so nothing multiplies.
 
     The tasks that place the lines also begin to sum them, and hold nearly a total per line. So large
-    tables of lines are counted first, and joined in tasks of bounded size. With ``few_cases`` they are left
-    as they are, since Spark may then broadcast the cases and shuffle no line at all.
+    tables of lines are counted first, and joined in tasks of bounded size, as are the transactions that lead
+    postings to their cases. With ``few_cases`` they are left as they are, since Spark may then broadcast the
+    cases and shuffle no line at all.
     """
-    links = {} if few_cases else {"case_procedure": "cx_ce_serial", "account_journal": "jo_at_serial"}
+    links = {} if few_cases else PARENT_LINKS
     divided = {name: in_bounded_tasks(tables[name].where(F.isnotnull(link)), [link]) for name, link in links.items()}
     tables = federate(tables, divided)
     return stack(exam_lines(tables, keys, period), revenue_lines(tables, keys, period))

@@ -5,12 +5,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from periodgrid.crosscheck import sql_for
 from periodgrid.jobs import JOBS
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.skew import in_bounded_tasks
 from periodgrid.sources.tables import federate, open_tables
 from periodgrid.streaming.placement import _with_parents
-from tests.support import session_settings, write_source
+from tests.support import assert_matches_sql, session_settings, write_source
 
 VISITS = 4000
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -110,3 +111,16 @@ def test_volume_and_revenue_share_one_shuffle_of_the_cases(spark, source):
     shuffles = shuffles_of(JOBS["daily_fact"](spark, source))
     of_cases = [shuffle for shuffle in shuffles if {"ce_serial", "ce_site"} <= set(shuffle.schema().fieldNames())]
     assert len({shuffle.mapStats().get().shuffleId() for shuffle in of_cases}) == 1
+
+
+def test_a_task_joins_a_bounded_number_of_transactions_to_their_cases(spark, source, monkeypatch):
+    monkeypatch.setattr("periodgrid.operators.skew.TRIVIAL_BYTES", 0)
+    monkeypatch.setattr("periodgrid.operators.skew.ROWS_PER_TASK", 200)
+    comparison = JOBS["same_weekday_comparison"](spark, source)
+    tasks = [
+        shuffle.shuffle().numMappers()
+        for shuffle in shuffles_of(comparison)
+        if {"at_serial", "date"} <= set(shuffle.schema().fieldNames())
+    ]
+    assert tasks and min(tasks) >= VISITS / 200
+    assert_matches_sql(comparison, sql_for("same_weekday_comparison"), source)
