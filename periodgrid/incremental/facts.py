@@ -36,7 +36,9 @@ def load_months(tables: Tables, history: MonthlyTable, months: Sequence[date]) -
     """Compute and store the given months in one pass over the sources, and record them as finished."""
     span = Period(min(months), calendar_month(max(months)).last)
     lines = activity_lines(tables, SERVICE, span).where(in_months(months, month_of()))
-    history.load(sum_by(lines, SERVICE_DAY, ACTUALS), *map(_month_step, months))
+    # A case adds at most one row per modality, so a month's cases tell its size without computing it twice.
+    sizes = dict(cases(tables).where(span.contains()).groupBy(month_of()).count().collect())
+    history.load(sum_by(lines, SERVICE_DAY, ACTUALS), *map(_month_step, months), sizes=sizes)
 
 
 def backfill(

@@ -42,6 +42,11 @@ def shuffle_load(rows: DataFrame, keys: Sequence[str]) -> ShuffleLoad:
     return ShuffleLoad(sum(loads) / tasks, max(loads, default=0))
 
 
+def tasks_for(row_count: float) -> int:
+    """The fewest tasks among which each gets a bounded share of ``row_count`` rows."""
+    return ceil(row_count / ROWS_PER_TASK)
+
+
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Do the shuffle of a coming join on ``keys``, with as many tasks as keep each one's rows bounded.
 
@@ -52,7 +57,7 @@ def in_bounded_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < TRIVIAL_BYTES:
         return rows
     load, least = shuffle_load(rows, keys), shuffle_partitions(spark)
-    tasks = ceil(load.fair_share * least / ROWS_PER_TASK)
+    tasks = tasks_for(load.fair_share * least)
     if tasks <= min(least, spark.sparkContext.defaultParallelism) or load.busiest - load.fair_share > ROWS_PER_TASK:
         return rows
     return rows.repartition(max(tasks, least), *keys)

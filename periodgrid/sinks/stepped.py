@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from periodgrid.functions.dates import day_of, month_of
 from periodgrid.operators.columns import stack
+from periodgrid.operators.skew import tasks_for
 from periodgrid.periods import date_literal
 from periodgrid.storage import Folder, ScratchFolder, materialize, store
 
@@ -98,13 +99,14 @@ class SteppedTable(ABC):
             rows = rows.where(_is_one_of(F.col(self.partition.name), partitions, self._literal))
         return rows.select(*self.columns)
 
-    def load(self, rows: DataFrame, *steps: str) -> None:
+    def load(self, rows: DataFrame, *steps: str, sizes: Mapping[object, int] | None = None) -> None:
         """Store ``rows`` as the whole contents of their partitions, and record ``steps`` as finished.
 
-        The rows must not be derived from this table, which makes it safe to load them again.
+        The rows must not be derived from this table, which makes it safe to load them again. ``sizes`` may
+        estimate each partition's rows, to bound what one task sorts and writes. It never changes what is stored.
         """
         self._recover()
-        self._write_partitions(rows)
+        self._write_partitions(rows, sizes)
         for step in steps:
             self._done.mark(step)
 
@@ -181,10 +183,21 @@ class SteppedTable(ABC):
         filed = rows.withColumn(self.partition.name, self.partition_of_row())
         return filed.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
-    def _write_partitions(self, rows: DataFrame) -> None:
-        """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
-        name = self.partition.name
-        writer = self._with_partition(rows).hint("rebalance", name).write.partitionBy(name)
+    def _in_tasks_by_size(self, rows: DataFrame, sizes: Mapping[object, int]) -> DataFrame:
+        """Give each partition as many tasks of its own as its size calls for. Unlisted ones go to any task."""
+        key, choices, tasks = F.hash(*self.layout.keys), [], 0
+        for partition, size in sizes.items():
+            pieces = max(tasks_for(size), 1)
+            is_own = F.col(self.partition.name).eqNullSafe(self._literal(partition))
+            choices.append(F.when(is_own, tasks + F.pmod(key, F.lit(pieces))))
+            tasks += pieces
+        return rows.repartitionById(tasks, F.coalesce(*choices, key))
+
+    def _write_partitions(self, rows: DataFrame, sizes: Mapping[object, int] | None = None) -> None:
+        """A small partition gets one file, and a large one is spread over many tasks: by ``sizes``, or by bytes."""
+        name, filed = self.partition.name, self._with_partition(rows)
+        spread = self._in_tasks_by_size(filed, sizes) if sizes else filed.hint("rebalance", name)
+        writer = spread.write.partitionBy(name)
         scope = "dynamic" if self.exists() else "static"
         writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(self._rows.path)
 

@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle, and how many of them meet in one task."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from periodgrid.crosscheck import sql_for
 from periodgrid.jobs import JOBS
 from periodgrid.operators.aggregates import sum_by
 from periodgrid.operators.skew import in_bounded_tasks
+from periodgrid.sinks.stepped import Layout, MonthlyTable
 from periodgrid.sources.tables import federate, open_tables
 from periodgrid.streaming.placement import _with_parents
 from tests.support import assert_matches_sql, session_settings, write_source
@@ -124,3 +126,18 @@ def test_a_task_joins_a_bounded_number_of_transactions_to_their_cases(spark, sou
     ]
     assert tasks and min(tasks) >= VISITS / 200
     assert_matches_sql(comparison, sql_for("same_weekday_comparison"), source)
+
+
+def test_a_task_writes_a_bounded_part_of_a_month_of_history(spark, source, monkeypatch):
+    monkeypatch.setattr("periodgrid.operators.skew.ROWS_PER_TASK", 200)
+    history = JOBS["fact_history_backfill"](spark, source)
+    assert max(Counter(history.select(F.input_file_name()).collect()).values()) < 300
+    assert_matches_sql(history, sql_for("fact_history_backfill"), source)
+
+
+@pytest.mark.parametrize("sizes", [{date(2024, 1, 1): 0}, {None: 1, date(2030, 1, 1): 2_000_000}])
+def test_wrong_sizes_do_not_change_what_is_loaded(spark, tmp_path, sizes):
+    rows = spark.range(90).selectExpr("id", "date'2024-01-01' + int(nullif(id, 0)) AS date")
+    table = MonthlyTable(spark, str(tmp_path), Layout("days", "id bigint, date date", ["id"]))
+    table.load(rows, "all", sizes=sizes)
+    assert sorted(table.read().collect()) == rows.collect()
