@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodgrid.operators.columns import fill_zero, stack
+from periodgrid.operators.skew import tasks_for
 from periodgrid.periods import Period
 from periodgrid.session import shuffle_partitions
 
@@ -61,11 +63,22 @@ def densify(facts: DataFrame, dimensions: Sequence[DataFrame], period: Period) -
     """Give daily ``facts`` a row for every day and combination of members, with 0 where they have none.
 
     Each dimension holds distinct keys, and the largest comes first. Facts off the grid vanish.
+
+    Cells compress so well that adaptive execution would have one task sort millions of them. So the
+    dimensions are counted first, and a large grid is joined in tasks of bounded size.
     """
     members = reduce(for_each_member, dimensions)
     cell = ["date", *members.columns]
-    cells = for_each_day(members, period).join(facts, cell, "left")
-    return fill_zero(cells, (name for name in facts.columns if name not in cell))
+    cells = for_each_day(members, period)
+    days = (period.last - period.first).days + 1
+    tasks = tasks_for(days * prod(dimension.count() for dimension in dimensions))
+    least = shuffle_partitions(facts.sparkSession)
+    if tasks > 1:
+        cells = cells.repartition(max(tasks, least), *cell)
+    if tasks > least:
+        # Spark would otherwise move the cells to the fewer tasks in which the facts were summed.
+        facts = facts.repartition(tasks, *cell)
+    return fill_zero(cells.join(facts, cell, "left"), (name for name in facts.columns if name not in cell))
 
 
 def _each_day(period: Period) -> Column:

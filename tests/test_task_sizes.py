@@ -115,6 +115,14 @@ def test_volume_and_revenue_share_one_shuffle_of_the_cases(spark, source):
     assert len({shuffle.mapStats().get().shuffleId() for shuffle in of_cases}) == 1
 
 
+def test_a_task_joins_a_bounded_number_of_grid_cells(spark, source, monkeypatch):
+    monkeypatch.setattr("periodgrid.operators.skew.ROWS_PER_TASK", 2000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        snapshot = JOBS["snapshot_reconciled"](spark, source).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert max(Counter(snapshot.select("task").collect()).values()) < 2400
+    assert_matches_sql(snapshot.drop("task"), sql_for("snapshot_reconciled"), source)
+
+
 def test_a_task_joins_a_bounded_number_of_transactions_to_their_cases(spark, source, monkeypatch):
     monkeypatch.setattr("periodgrid.operators.skew.TRIVIAL_BYTES", 0)
     monkeypatch.setattr("periodgrid.operators.skew.ROWS_PER_TASK", 200)
